@@ -102,7 +102,8 @@ def build_parser() -> argparse.ArgumentParser:
     classifying.add_argument("--folder", action="store_true", help="documents is a corpus folder")
     command("import-runs", import_runs, "runs", "output")
     command("merge-runs", merge_runs, "runs", "output")
-    command("update-model", update_model, "table", "changes").add_argument("output", metavar="model")
+    updating = command("update-model", update_model, "table", "changes")
+    updating.add_argument("output", metavar="model")
     return parser
 
 

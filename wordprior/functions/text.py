@@ -13,6 +13,11 @@ WORD_PATTERN = f"[^{WORD_SEPARATORS}]+"
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 HASH_BUCKETS = 65_536
 
+# Added once to a document's tokens, a mark lets the pass that counts words count documents too.
+# Marks start with a space, so no word equals one.
+DOCUMENT_MARK = " document"
+HELD_OUT_MARK = " held out"
+
 
 def words(text: Column | str = "text") -> Column:
     """The non-empty pieces between word separators."""
@@ -74,6 +79,16 @@ def hashed(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), HASH_BUCKETS).cast("string"))
 
 
+def marked(tokens: Column, mark: Column | str = DOCUMENT_MARK) -> Column:
+    """The tokens and a mark that stands for their document."""
+    return F.array_append(tokens, mark)
+
+
+def is_word(token: str = "token") -> Column:
+    """Whether a token that `marked` gave is from the text, and not a mark."""
+    return ~F.col(token).isin(DOCUMENT_MARK, HELD_OUT_MARK)
+
+
 def has_byte_order_mark(content: Column | str) -> Column:
     """Whether the bytes start with the UTF-8 byte-order mark."""
     return F.substring(content, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK)

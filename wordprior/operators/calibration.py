@@ -63,7 +63,7 @@ def one_vs_rest_auc(test_docs: DataFrame, model: Model) -> DataFrame:
 def margin_quantiles(
     docs: DataFrame, model: Model, percents: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
-    """``(predicted, pct, n_docs, margin)``: approximate percentiles of each class's winning lead."""
+    """``(predicted, pct, n_docs, margin)``: approximate percentiles of each class's lead."""
     margin = F.coalesce("margin", F.lit(0.0))
     quantiles = F.percentile_approx(margin, [percent / 100 for percent in percents])
     return (
@@ -86,10 +86,10 @@ def fit_temperature(
     keeps the step in which the slope changes sign. There is no row if no document's label competes.
     """
     scorer = Scorer.of(model)
-    scored = scorer.score(test_docs.where(position_of(scorer.labels) >= 0), keep=["label"])
+    own = position_of(scorer.labels)
+    scored = scorer.score(test_docs.where(own >= 0), keep=["label"])
     gaps, totals = materialize_observing(
-        scored.select(below_maximum("scores").alias("gaps"), position_of(scorer.labels).alias("own")),
-        n_docs=F.count("*"),
+        scored.select(below_maximum("scores").alias("gaps"), own.alias("own")), n_docs=F.count("*")
     )
     rows = []
     if totals["n_docs"]:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.operators.groups import group_total
+from wordprior.operators.groups import with_total
 
 
 def class_doc_counts(docs: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def log_priors(doc_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``by`` names the columns that tell several models in one table apart.
     """
     smoothed = F.col("n_train") + 1
-    share = smoothed / group_total(doc_counts, smoothed, by)
-    return doc_counts.withColumn("log_prior", F.log(share))
+    log_prior = F.log(smoothed / F.col("total"))
+    return with_total(doc_counts, smoothed, by).withColumn("log_prior", log_prior).drop("total")
 
 
 def add_counts(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

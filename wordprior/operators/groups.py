@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordprior.runtime import materialize
+from wordprior.runtime import materialize, materialize_observing
 
 
-def group_total(summary: DataFrame, value: Column, by: Sequence[str] = ()) -> Column:
-    """The sum of ``value`` over each row's group in a per-class summary, or over all of it."""
+def with_total(summary: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``total`` to a per-class summary: a count summed over the row's group, or over all."""
     if by:
-        return F.sum(value).over(Window.partitionBy(*by))
-    return summary.agg(F.sum(value)).scalar()
+        return summary.withColumn("total", F.sum(value).over(Window.partitionBy(*by)))
+    stored, metrics = materialize_observing(summary, total=F.sum(value))
+    return stored.withColumn("total", F.lit(metrics["total"]).cast("long"))
 
 
 def top_per_group(

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from wordprior.errors import UnusableModelError
 from wordprior.functions.numeric import f1_score, ratio
-from wordprior.operators.groups import group_total
+from wordprior.operators.groups import with_total
 from wordprior.operators.model import Model
 from wordprior.operators.scoring import predict
 from wordprior.operators.split import select_holdout
-from wordprior.runtime import materialize
 
 CELLS = ("tp", "fp", "fn", "tn")
 
@@ -32,22 +31,23 @@ def confusion_counts(
     predictions: DataFrame, classes: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """One-versus-rest ``tp, fp, fn, tn`` of ``(label, predicted)`` rows, for all of ``classes``."""
-    pairs = materialize(predictions.groupBy(*by, "label", "predicted").count())
-    right, wrong = F.when(is_correct(), F.col("count")), F.when(~is_correct(), F.col("count"))
-    parts = _stack(
-        pairs.select(*by, "label", right.alias("tp"), wrong.alias("fn")),
-        pairs.select(*by, F.col("predicted").alias("label"), wrong.alias("fp")),
-        classes.select(*by, "label", F.lit(True).alias("is_class")),
+    pairs = predictions.groupBy(*by, "label", "predicted").agg(
+        F.count_if(is_correct()).alias("n_right"), F.count_if(~is_correct()).alias("n_wrong")
     )
+    # A pair of classes counts once for the true class and once for the predicted one.
+    parts = pairs.selectExpr(
+        *by,
+        "stack(2, label, n_right, 0L, n_wrong, predicted, 0L, n_wrong, 0L) AS (label, tp, fp, fn)",
+        "false AS is_class",
+    ).union(classes.selectExpr(*by, "label", "0L", "0L", "0L", "true"))
     cells = parts.groupBy(*by, "label").agg(
-        *(F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in ("tp", "fp", "fn")),
+        *(F.sum(cell).alias(cell) for cell in ("tp", "fp", "fn")),
         F.bool_or("is_class").alias("is_class"),
     )
-    support = F.col("tp") + F.col("fn")
     return (
-        cells.withColumn("tn", group_total(cells, support, by) - support - F.col("fp"))
+        with_total(cells, F.col("tp") + F.col("fn"), by)
         .where("is_class")
-        .select(*by, "label", *CELLS)
+        .selectExpr(*by, "label", "tp", "fp", "fn", "total - tp - fp - fn AS tn")
     )
 
 
@@ -100,12 +100,14 @@ def quality_report(predictions: DataFrame, classes: DataFrame) -> DataFrame:
     There is a row of scope ``class`` per label, one of scope ``macro`` and one of scope ``micro``.
     Fields that do not apply are null.
     """
-    confusion = materialize(confusion_counts(predictions, classes))
+    confusion = confusion_counts(predictions, classes)
     summary = summarize(confusion)
-    return _stack(
-        class_precision_recall(confusion).select(F.lit("class").alias("scope"), "*"),
-        summary.select(F.lit("macro").alias("scope"), *_averages("macro")),
-        summary.select(F.lit("micro").alias("scope"), *CELLS, *_averages("micro")),
+    macro = summary.select(F.lit("macro").alias("scope"), *_averages("macro"))
+    micro = summary.select(F.lit("micro").alias("scope"), *CELLS, *_averages("micro"))
+    return (
+        class_precision_recall(confusion.select(F.lit("class").alias("scope"), "*"))
+        .unionByName(macro, allowMissingColumns=True)
+        .unionByName(micro, allowMissingColumns=True)
     )
 
 
@@ -125,9 +127,3 @@ def evaluate(docs: DataFrame, model: Model) -> DataFrame:
 
 def _averages(kind: str) -> list[Column]:
     return [F.col(f"{kind}_{name}").alias(name) for name in ("precision", "recall", "f1")]
-
-
-def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first

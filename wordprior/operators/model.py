@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wordprior.errors import UnusableModelError
 from wordprior.functions import text
+from wordprior.functions.text import DOCUMENT_MARK, HELD_OUT_MARK, is_word, marked
 from wordprior.operators import counts
 from wordprior.operators.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, split_train_test
 from wordprior.operators.tokens import tokenize
 from wordprior.runtime import collect_summary, materialize
 
+CLASS_COLUMNS = ("label", "n_train", "n_test", "log_prior", "total_tokens", "vocab_size")
+
 _TOKENIZERS = {"whitespace": text.words, "line": text.lines}
 _FEATURES = {
     "words": lambda tokens: tokens,
@@ -82,7 +86,7 @@ class Model:
     """A trained classifier, held as tables so that its size has no limit.
 
     Attributes:
-        classes: ``(label, n_train, n_test, log_prior, total_tokens, vocab_size)``.
+        classes: One row of `CLASS_COLUMNS` per class.
         term_counts: ``(label, token, n)`` for the pairs that occur.
         settings: How it was counted and how it scores.
         split: ``(doc_id, label, is_test)``, or None if it was trained without a hold-out.
@@ -93,10 +97,14 @@ class Model:
     settings: Settings
     split: DataFrame | None = None
 
+    @cached_property
+    def class_rows(self) -> list[Row]:
+        """The rows of ``classes``, sorted by label."""
+        return sorted(collect_summary(self.classes), key=lambda row: row.label)
+
     def candidates(self) -> list[Row]:
-        """The rows of the classes that can be predicted, those with words and a prior, by label."""
-        usable = self.classes.where("total_tokens > 0 AND log_prior IS NOT NULL")
-        return sorted(collect_summary(usable), key=lambda row: row.label)
+        """The `class_rows` of the classes that can be predicted: those with words and a prior."""
+        return [row for row in self.class_rows if row.total_tokens and row.log_prior is not None]
 
     def require_words(self) -> Model:
         """This model; fails if it could never predict anything."""
@@ -118,35 +126,32 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
     docs = docs.where(F.col("label").isNotNull())
     if "is_test" not in docs.columns:
         docs = split_train_test(docs, settings.test_fraction, settings.seed)
-    split = docs.select("doc_id", "label", "is_test")
+    tokens = settings.training_tokens()
+    if settings.count_scope == "train":
+        tokens = F.when(F.col("is_test"), F.array()).otherwise(tokens)
+    mark = F.when(F.col("is_test"), HELD_OUT_MARK).otherwise(DOCUMENT_MARK)
     return assemble(
-        counts.class_split_counts(split),
-        count_terms(docs, settings),
+        counts.class_term_counts(tokenize(docs, marked(tokens, mark))),
         settings,
-        split if has_split else None,
+        docs.select("doc_id", "label", "is_test") if has_split else None,
     )
 
 
-def count_terms(docs: DataFrame, settings: Settings) -> DataFrame:
-    """The term counts of ``(label, text, is_test)`` rows under the given settings."""
-    counted = docs if settings.count_scope == "all" else docs.where("NOT is_test")
-    return counts.class_term_counts(tokenize(counted, settings.training_tokens()))
-
-
-def assemble(
-    doc_counts: DataFrame,
-    term_counts: DataFrame,
-    settings: Settings,
-    split: DataFrame | None = None,
-) -> Model:
-    """A model from ``(label, n_train, n_test)`` and ``(label, token, n)``."""
-    term_counts = materialize(term_counts)
-    classes = (
-        counts.log_priors(doc_counts)
-        .join(counts.class_token_stats(term_counts), "label", "left")
-        .fillna(0, ["total_tokens", "vocab_size"])
+def assemble(tallies: DataFrame, settings: Settings, split: DataFrame | None = None) -> Model:
+    """A model from ``(label, token, n)``, in which the rows of marks count the documents."""
+    tallies = materialize(tallies)
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    classes = tallies.groupBy("label").agg(
+        total(F.col("token") == DOCUMENT_MARK).alias("n_train"),
+        total(F.col("token") == HELD_OUT_MARK).alias("n_test"),
+        total(is_word()).alias("total_tokens"),
+        F.count_if(is_word()).alias("vocab_size"),
     )
-    return Model(classes, term_counts, settings, split)
+    classes = counts.log_priors(classes).select(*CLASS_COLUMNS)
+    return Model(classes, tallies.where(is_word()), settings, split)
 
 
 def revise(model: Model, added: DataFrame, removed: DataFrame | None = None) -> Model:
@@ -156,14 +161,10 @@ def revise(model: Model, added: DataFrame, removed: DataFrame | None = None) ->
     """
     if model.split is not None:
         raise UnusableModelError("only a model trained without a hold-out can be revised")
-    docs = added.select("label", "text", F.lit(1).alias("n"))
+    docs = added.selectExpr("label", "text", "1 AS n")
     if removed is not None:
-        docs = docs.unionByName(removed.select("label", "text", F.lit(-1).alias("n")))
-    docs = docs.where(F.col("label").isNotNull())
-    doc_changes = docs.select("label", F.col("n").alias("n_train"), F.lit(0).alias("n_test"))
-    term_changes = tokenize(docs, model.settings.training_tokens())
-    return assemble(
-        counts.add_counts(model.classes, doc_changes, ["label"]),
-        counts.add_counts(model.term_counts, term_changes, ["label", "token"]),
-        model.settings,
-    )
+        docs = docs.union(removed.selectExpr("label", "text", "-1 AS n"))
+    changes = tokenize(docs.where("label IS NOT NULL"), marked(model.settings.training_tokens()))
+    documents = model.classes.select("label", F.lit(DOCUMENT_MARK), "n_train")
+    tallies = model.term_counts.select("label", "token", "n").union(documents)
+    return assemble(counts.add_counts(tallies, changes, ["label", "token"]), model.settings)

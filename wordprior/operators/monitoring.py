@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordprior.functions.arrays import let
 from wordprior.functions.dates import utc_date
 from wordprior.functions.numeric import ratio
-from wordprior.operators.groups import group_total, running_totals
+from wordprior.operators.groups import running_totals
 from wordprior.operators.metrics import is_correct
 from wordprior.operators.split import DEFAULT_SEED
 from wordprior.runtime import broadcast_if_small
@@ -31,10 +31,10 @@ def confusion_matrix(judged: DataFrame) -> DataFrame:
         F.desc("n_docs"), "label", "predicted"
     )
     pairs = judged.groupBy("model_name", "label", "predicted").agg(F.count("*").alias("n_docs"))
-    n_docs = F.col("n_docs")
+    support = F.sum("n_docs").over(Window.partitionBy("model_name", "label"))
     return pairs.select(
         "*",
-        (n_docs / group_total(pairs, n_docs, ["model_name", "label"])).alias("share_of_label"),
+        (F.col("n_docs") / support).alias("share_of_label"),
         F.when(~is_correct(), F.row_number().over(worst_first)).alias("error_rank"),
     )
 
@@ -97,10 +97,9 @@ def confidence_calibration(judged: DataFrame, n_bins: int = 10) -> DataFrame:
         )
     )
     gap = F.abs(F.col("accuracy") - F.col("mean_confidence"))
-    weighted_gaps = group_total(bins, F.col("n_docs") * gap, ["model_name"])
-    return bins.withColumn(
-        "calibration_error", weighted_gaps / group_total(bins, F.col("n_docs"), ["model_name"])
-    )
+    model = Window.partitionBy("model_name")
+    error = F.sum(F.col("n_docs") * gap).over(model) / F.sum("n_docs").over(model)
+    return bins.withColumn("calibration_error", error)
 
 
 def precision_recall_curves(judged: DataFrame) -> DataFrame:

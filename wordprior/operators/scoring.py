@@ -22,7 +22,6 @@ from wordprior.operators.groups import top_per_group
 from wordprior.operators.model import Model
 from wordprior.operators.tokens import tokenize
 from wordprior.operators.vectors import TokenTable, class_vectors, sum_vectors
-from wordprior.runtime import collect_summary
 
 NEGLIGIBLE_PROBABILITY = 1e-12
 
@@ -209,7 +208,7 @@ def least_certain(docs: DataFrame, model: Model, count: int = 20) -> DataFrame:
 
 def lookup_term_counts(tokens: DataFrame, model: Model) -> DataFrame:
     """Add ``candidate`` and ``n`` to rows with a ``token``: its count in every class, or 0."""
-    labels = sorted(row.label for row in collect_summary(model.classes.select("label")))
+    labels = [row.label for row in model.class_rows]
     table = TokenTable(class_vectors(model.term_counts, labels, F.col("n"), "counts"))
     n = F.coalesce(F.get("counts", "position"), F.lit(0)).cast("long")
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import constant
 from wordprior.functions.numeric import ratio
-from wordprior.functions.text import words
+from wordprior.functions.text import is_word, marked, words
 from wordprior.operators.metrics import is_correct
 from wordprior.operators.scoring import add_base, with_winner
 from wordprior.operators.tokens import tokenize
@@ -48,13 +48,13 @@ class TrialModels:
 
     @classmethod
     def of(cls, part_counts: DataFrame, n_trials: int, trains: str) -> TrialModels:
-        """Add up the result of `count_parts`; ``trains`` is SQL for "trial ``{i}`` uses the row"."""
+        """Add up rows of `count_parts`; the SQL ``trains`` tells if trial ``{i}`` uses a row."""
         element = f"if({trains}, n, 0)"
         keys = ["label", "token"]
         counts = materialize(
             sum_vectors(part_counts.repartition(*keys), keys, n_trials, element, "n")
         )
-        is_term, n = F.col("token").isNotNull(), F.col("col")
+        is_term, n = is_word(), F.col("col")
         totals = collect_summary(
             counts.select(*keys, F.posexplode("n"))
             .groupBy("pos", "label")
@@ -86,16 +86,19 @@ class TrialModels:
         smoothing: float | Sequence[float] = 1.0,
         vocab_sizes: np.ndarray | None = None,
         skip_unknown: bool = False,
+        uses: DataFrame | None = None,
     ) -> DataFrame:
         """Classify ``(trial, doc_id, label, token)`` rows, each document by its trial's model.
 
         ``smoothing`` may differ by trial, and ``vocab_sizes`` replaces ``n_distinct`` in it. With
         ``skip_unknown``, tokens that no class of the trial has seen are not scored at all.
+        ``uses`` gives the occurrences per ``(token, trial)`` where they are known already.
         """
         alphas = np.broadcast_to(np.asarray(smoothing, dtype=float), self.n_trials)
         keys = ("token", "trial")
         weight = F.log1p(F.get("n", "trial") / F.get(constant(alphas.tolist()), "trial"))
-        entries = count_uses(occurrences, keys).join(self.counts.hint("merge"), "token", "left")
+        wanted = count_uses(occurrences, keys) if uses is None else uses
+        entries = wanted.join(self.counts.hint("merge"), "token", "left")
         weights = class_vectors(entries, self.labels, weight, "weights", keep=["trial", "uses"])
         sums = sum_vectors(
             TokenTable(weights, keys).look_up(occurrences),
@@ -111,6 +114,11 @@ class TrialModels:
         scores = add_base(self._of_trial(np.log1p(self.n_docs)), self._of_trial(unseen))
         return with_winner(sums.withColumn("scores", scores), self.labels)
 
+    def predict_parts(self, docs: DataFrame, part: Column, part_counts: DataFrame) -> DataFrame:
+        """Classify every document by the trial that has the number of its own part."""
+        uses = part_counts.where(is_word()).groupBy("token", F.col("part").alias("trial"))
+        return self.predict(trial_occurrences(docs, part), uses=uses.agg(F.sum("n").alias("uses")))
+
     def accuracy(self, predictions: DataFrame) -> DataFrame:
         """``(trial, n_train, n_entries, n_test, n_correct, accuracy, macro_recall)`` per trial."""
         by_label = predictions.groupBy("trial", "label").agg(
@@ -139,10 +147,9 @@ class TrialModels:
 
 
 def count_parts(docs: DataFrame, part: Column) -> DataFrame:
-    """``(label, token, part, n)``. Rows with a null token count the documents."""
-    tokens = F.array_append(words(), F.lit(None).cast("string"))
+    """``(label, token, part, n)``. The rows of the document mark count the documents."""
     return (
-        tokenize(docs.select("label", part.alias("part"), "text"), tokens)
+        tokenize(docs.select("label", part.alias("part"), "text"), marked(words()))
         .groupBy("label", "token", "part")
         .agg(F.count("*").alias("n"))
     )

@@ -66,7 +66,9 @@ class SoftCounts:
         width = len(self.labels)
         weighted = docs.join(memberships, "doc_id").select("text", F.col("shares").alias("counts"))
         rows = self.table.rows.unionByName(tokenize(weighted, words()), allowMissingColumns=True)
-        counts = sum_vectors(rows, ["token"], width, "get(counts, {i})", "counts", uses=F.max("uses"))
+        counts = sum_vectors(
+            rows, ["token"], width, "get(counts, {i})", "counts", uses=F.max("uses")
+        )
         docs_then_tokens = f"coalesce(get(shares, {{i}}), get(shares, {{i}} - {width}) * n_tokens)"
         n_docs, n_tokens = np.split(vector_total(memberships, 2 * width, docs_then_tokens), 2)
         return SoftCounts(
@@ -123,9 +125,8 @@ def self_train(
     vocab_sizes = np.array([row.vocab_size for row in model.candidates()])
     vocab_elsewhere = vocab_sizes - counts.count_distinct()
     is_adopted = F.col("adopted_round").isNotNull()
-    whole_share = F.transform(
-        constant(counts.labels, "string"), lambda label: (label == F.col("predicted")).cast("double")
-    )
+    labels = constant(counts.labels, "string")
+    whole_share = F.transform(labels, lambda label: (label == F.col("predicted")).cast("double"))
     settled = []
     for iteration in range(1, max_iterations + 1):
         verdicts, totals = materialize_observing(

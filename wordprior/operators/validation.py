@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import constant
 from wordprior.functions.dates import utc_date
-from wordprior.functions.text import lines, words
+from wordprior.functions.text import is_word, lines, words
 from wordprior.operators.trials import TrialModels, count_parts, trial_occurrences, trial_value
 from wordprior.runtime import collect_summary, materialize
 
@@ -24,9 +24,10 @@ _OUTCOME = ("n_test", "n_correct", "accuracy")
 def cross_validate(docs: DataFrame, n_folds: int = 10) -> DataFrame:
     """Test each fold, the numeric ``doc_id`` modulo ``n_folds``, on a model of the others."""
     fold = F.pmod("doc_id", n_folds).cast("int")
-    models = TrialModels.of(count_parts(docs, fold), n_folds, "part != {i}")
+    counts = materialize(count_parts(docs, fold))
+    models = TrialModels.of(counts, n_folds, "part != {i}")
     return (
-        models.accuracy(models.predict(trial_occurrences(docs, fold)))
+        models.accuracy(models.predict_parts(docs, fold, counts))
         .where(F.col("n_test") > 0)
         .select(F.col("trial").alias("fold"), *_OUTCOME, "macro_recall")
     )
@@ -38,8 +39,9 @@ def monthly_backtest(docs: DataFrame) -> DataFrame:
     first_day = F.unix_date(F.trunc(utc_date("added_at"), "month"))
     months = sorted(day for (day,) in collect_summary(docs.select(first_day).distinct()))
     month_no = (F.array_position(constant(months, "int"), first_day) - 1).cast("int")
-    models = TrialModels.of(count_parts(docs, month_no), len(months), "part < {i}")
-    return models.accuracy(models.predict(trial_occurrences(docs, month_no))).select(
+    counts = materialize(count_parts(docs, month_no))
+    models = TrialModels.of(counts, len(months), "part < {i}")
+    return models.accuracy(models.predict_parts(docs, month_no, counts)).select(
         F.date_from_unix_date(trial_value(months, "int")).alias("month"), "n_train", *_OUTCOME
     )
 
@@ -73,9 +75,8 @@ def prune_vocabulary(docs: DataFrame, min_counts: Sequence[int] = (1, 2, 5, 20,
     total = F.sum("n").over(Window.partitionBy("token"))
     n_passed = sum((F.col("total") >= minimum).cast("int") for minimum in minimums)
     counts = count_parts(docs.where("NOT is_test"), F.lit(0)).withColumn("total", total)
-    models = TrialModels.of(
-        counts.withColumn("part", n_passed), len(minimums), "token IS NULL OR part > {i}"
-    )
+    part = F.when(is_word(), n_passed).otherwise(len(minimums))
+    models = TrialModels.of(counts.withColumn("part", part), len(minimums), "part > {i}")
     predictions = models.predict(_holdout_for_all(docs, models), skip_unknown=True)
     return models.accuracy(predictions).select(
         trial_value(minimums, "int").alias("min_count"), "n_entries", *_OUTCOME
@@ -86,7 +87,8 @@ def compare_counting_modes(docs: DataFrame) -> DataFrame:
     """Test the hold-out under all choices of ``count_scope``, ``vocabulary``, ``score_tokens``."""
     modes = list(product(("train", "all"), ("class", "global"), ("whitespace", "line")))
     scopes, vocabularies, tokenizers = zip(*modes)
-    counts = count_parts(docs, F.col("is_test"))
+    # Held-out documents may lend their words, but they never count towards a prior.
+    counts = count_parts(docs, F.col("is_test")).where(is_word() | ~F.col("part"))
     models = TrialModels.of(counts, len(modes), f"NOT part OR {{i}} >= {scopes.index('all')}")
 
     is_global = np.array(vocabularies)[:, None] == "global"

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import array_sum, constant, let, position_of
-from wordprior.operators.counts import class_split_counts
-from wordprior.operators.model import Settings, assemble, fit
+from wordprior.functions.text import words
+from wordprior.operators.counts import class_split_counts, class_token_stats, log_priors
+from wordprior.operators.model import Settings, fit
 from wordprior.operators.scoring import Scorer, add_base, unseen_log_likelihood, with_winner
 from wordprior.operators.tokens import word_counts
 from wordprior.operators.vectors import TokenTable, class_vectors, sum_vectors, vector_total
@@ -82,31 +83,31 @@ def predict_by_tfidf(docs: DataFrame) -> DataFrame:
 
     Here f of the D training documents hold the word. Words that training never saw are ignored.
     """
-    doc_counts, totals = materialize_observing(class_split_counts(docs), n_train=F.sum("n_train"))
+    priors = {row.label: row for row in collect_summary(log_priors(class_split_counts(docs)))}
+    n_train = sum(row.n_train for row in priors.values())
     damped = word_counts(docs, keep_empty=True).withColumn("amount", F.log1p("tf"))
     holders = F.sum("n_docs").over(Window.partitionBy("token"))
-    entries = (
+    entries = materialize(
         damped.where("NOT is_test AND token IS NOT NULL")
         .groupBy("label", "token")
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("n_docs"))
-        .withColumn("rarity", F.log(((totals["n_train"] or 0) + 1) / holders))
-        .select("label", "token", "rarity", (F.col("amount") * F.col("rarity")).alias("n"))
+        .withColumn("rarity", F.log((n_train + 1) / holders))
+        .selectExpr("label", "token", "rarity", "amount * rarity AS n")
     )
-    model = assemble(doc_counts, entries, Settings())
-    classes = model.candidates()
+    classes = sorted(collect_summary(class_token_stats(entries)))
     labels = [row.label for row in classes]
     weights = F.zip_with(
         "known",
         constant(unseen_log_likelihood(row.total_tokens, row.vocab_size) for row in classes),
         lambda known, unseen: F.col("rarity") * (known + unseen),
     )
-    table = class_vectors(model.term_counts, labels, F.log1p("n"), "known", keep=["rarity"])
+    table = class_vectors(entries, labels, F.log1p("n"), "known", keep=["rarity"])
     scorer = Scorer(
         labels,
-        [row.log_prior for row in classes],
+        [priors[label].log_prior for label in labels],
         [0.0] * len(labels),
         TokenTable(table.select("token", weights.alias("weights"))),
-        model.settings.scoring_tokens(),
+        words(),
     )
     scored = scorer.score_tokens(damped.where("is_test"), keep=["label"], amount="amount")
     return with_winner(scored, labels).drop("n_tokens")
@@ -119,15 +120,16 @@ def predict_leaving_one_out(docs: DataFrame) -> DataFrame:
     own counts are taken off that class's while it is scored.
     """
     model = fit(docs.select("doc_id", "label", "text"), Settings(test_fraction=0))
-    everything = collect_summary(model.classes)
-    classes = sorted((row for row in everything if row.total_tokens), key=lambda row: row.label)
+    classes = model.candidates()
     labels = [row.label for row in classes]
-    log_total = math.log(max(sum(row.n_train + 1 for row in everything) - 1, 1))
+    log_total = math.log(max(sum(row.n_train + 1 for row in model.class_rows) - 1, 1))
 
     def own(field: str) -> Column:
         return F.get(constant((row[field] for row in classes), "long"), "own")
 
-    table = TokenTable(class_vectors(model.term_counts, labels, F.log1p("n"), "weights"))
+    counts = class_vectors(model.term_counts, labels, F.col("n"), "counts")
+    weights = F.transform("counts", lambda n: F.log1p(n)).alias("weights")
+    table = TokenTable(counts.select("token", array_sum("counts").alias("uses"), weights))
     # Recovering the count from its weight keeps a second array out of the joined table.
     n_others = F.rint(F.expm1(F.get("weights", "own"))) - F.col("tf")
     sums = sum_vectors(

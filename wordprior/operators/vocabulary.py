@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import constant, label_at, leaders, position_of
 from wordprior.functions.numeric import in_millionths, ratio, to_significant_digits
-from wordprior.functions.text import words
+from wordprior.functions.text import is_word, marked, words
 from wordprior.operators.counts import class_doc_counts, class_term_counts
-from wordprior.operators.groups import group_total, top_per_group
+from wordprior.operators.groups import top_per_group, with_total
 from wordprior.operators.model import Model
 from wordprior.operators.scoring import Scorer
 from wordprior.operators.tokens import tokenize
@@ -29,7 +29,7 @@ def chi_square_words(docs: DataFrame, count: int = 100) -> DataFrame:
     class than outside take part.
     """
     sizes = class_doc_counts(docs).withColumnRenamed("n_docs", "n_class")
-    sizes = sizes.withColumn("n_all", group_total(sizes, F.col("n_class")))
+    sizes = with_total(sizes, F.col("n_class")).withColumnRenamed("total", "n_all")
     # These products outgrow both a long and the precision of a double on a large corpus.
     excess = F.expr(
         "CAST(n AS DECIMAL(18)) * CAST(n_all AS DECIMAL(18))"
@@ -85,13 +85,12 @@ def indicative_words(model: Model, count: int = 20) -> DataFrame:
 
 def unseen_word_rates(docs: DataFrame) -> DataFrame:
     """Count per label the held-out words that training never saw, in the class and anywhere."""
-    is_word = F.col("token").isNotNull()
     counts = (
-        tokenize(docs, words(), keep_empty=True)
+        tokenize(docs, marked(words()))
         .groupBy("label", "token")
         .agg(
-            F.count_if(is_word & ~F.col("is_test")).alias("trained"),
-            F.count_if(is_word & F.col("is_test")).alias("tested"),
+            F.count_if(is_word() & ~F.col("is_test")).alias("trained"),
+            F.count_if(is_word() & F.col("is_test")).alias("tested"),
         )
         .withColumn("trained_anywhere", F.sum("trained").over(Window.partitionBy("token")))
     )
@@ -153,18 +152,16 @@ def word_drift(docs: DataFrame, by: Sequence[str], corpus: DataFrame) -> DataFra
         tokenize(corpus, words()).groupBy("token").agg(F.count("*").alias("n_corpus")),
         n_tokens=F.sum("n_corpus"),
     )
-    # One null token per document lets the same pass count the documents.
-    tokens = F.array_append(words(), F.lit(None).cast("string"))
-    counts = materialize(tokenize(docs, tokens).groupBy(*by, "token").agg(F.count("*").alias("n")))
-    is_word = F.col("token").isNotNull()
+    tokens = tokenize(docs, marked(words()))
+    counts = materialize(tokens.groupBy(*by, "token").agg(F.count("*").alias("n")))
     sizes = counts.groupBy(*by).agg(
-        F.sum(F.when(~is_word, F.col("n"))).alias("n_docs"),
-        F.sum(F.when(is_word, F.col("n")).otherwise(0)).alias("n_tokens"),
+        F.sum(F.when(~is_word(), F.col("n"))).alias("n_docs"),
+        F.sum(F.when(is_word(), F.col("n")).otherwise(0)).alias("n_tokens"),
     )
     p = F.try_divide("n", "n_tokens")
     q = F.col("n_corpus") / F.lit(totals["n_tokens"]).cast("long")
     overlap = F.coalesce(F.sum(p * F.log(p / (p + q)) + q * F.log(q / (p + q))), F.lit(0.0))
-    is_unseen = is_word & F.col("n_corpus").isNull()
+    is_unseen = is_word() & F.col("n_corpus").isNull()
     both_have_words = (F.col("n_tokens") > 0) & F.lit(bool(totals["n_tokens"]))
     return (
         counts.join(broadcast_if_small(sizes), list(by))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordprior.errors import UnusableModelError
 from wordprior.functions.count_lines import DOC_COUNTS_FOLDER, TERMS_FOLDER
 from wordprior.operators import counts
 from wordprior.operators.metrics import evaluate_on
-from wordprior.operators.model import Model, Settings, assemble, count_terms
+from wordprior.operators.model import Model, Settings, fit
 from wordprior.operators.split import split_train_test
 from wordprior.operators.tokens import tokenize_whitespace
 from wordprior.runtime import materialize
@@ -51,10 +53,9 @@ def train_from_folder(
     """
     listed = corpus.list_documents(spark, corpus_dir).drop("name")
     split = materialize(split_train_test(listed, settings.test_fraction, settings.seed))
-    term_counts = count_terms(corpus.read_texts(split, corpus_dir), settings)
-    model = assemble(counts.class_split_counts(split), term_counts, settings, split).require_words()
+    model = replace(fit(corpus.read_texts(split, corpus_dir), settings), split=split)
+    doc_counts = model.require_words().classes.selectExpr("label", "n_train + n_test AS n_docs")
     with OutputFolder(spark, model_dir).publish() as version:
-        doc_counts = counts.class_doc_counts(split)
         count_files.write_doc_counts(doc_counts, version.path(DOC_COUNTS_FOLDER))
         count_files.write_term_counts(model.term_counts, version.path(TERMS_FOLDER))
         return write_model(model, version)

@@ -8,7 +8,7 @@ from wordprior.operators.model import SERVING_SETTINGS, Model, fit
 from wordprior.operators.split import apply_split
 from wordprior.runtime import scratch_folder
 from wordprior.sources.models import save_model
-from wordprior.sources.tables import read_table, read_text_table
+from wordprior.sources.tables import read_table, read_text_table, spread_if_small, table_path
 
 
 def labelled_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +18,9 @@ def labelled_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled documents with ``is_test`` from the saved split."""
-    docs = labelled_docs(spark, data_dir).drop("added_at")
-    return apply_split(docs, read_table(spark, data_dir, "saved_split"))
+    docs = read_table(spark, data_dir, "labelled_docs").where("label IS NOT NULL").drop("added_at")
+    docs = apply_split(docs, read_table(spark, data_dir, "saved_split"))
+    return spread_if_small(docs, table_path(data_dir, "labelled_docs"))
 
 
 def incoming_docs(spark: SparkSession, data_dir: str) -> DataFrame:

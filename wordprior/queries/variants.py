@@ -22,7 +22,7 @@ _PREDICTIONS = f"{sql.WINNERS} SELECT doc_id, label, predicted, score FROM predi
 
 
 def _held_out_scores(base: str, gain: str) -> str:
-    """Define ``scores`` as ``base`` plus ``gain`` per word of ``bags`` that is in ``vocabulary``."""
+    """Define ``scores`` as ``base`` plus ``gain`` per word of ``bags`` in ``vocabulary``."""
     return f"""{sql.HELD_OUT},
 scores AS (
     SELECT doc_id, label AS candidate, any_value({base}) + coalesce(sum({gain}), 0) AS score

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StringType
 from wordprior.errors import TooManyRowsError, WordpriorError
 
 BROADCAST_SETTING = "spark.wordprior.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 MAX_SUMMARY_ROWS = 200_000
 
 _ROW_OVERHEAD_BYTES = 48
@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise WordpriorError("set spark.checkpoint.dir to a folder on shared storage")
             folder = tempfile.mkdtemp(prefix="wordprior-")
         context.setCheckpointDir(folder)
@@ -90,8 +90,14 @@ def materialize_sized(table: DataFrame) -> tuple[DataFrame, int]:
 
 
 def broadcast_budget(spark: SparkSession) -> int:
-    """The most bytes that one broadcast may take."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The most bytes that one broadcast may take: as set, or else 1/32 of the smallest heap."""
+    chosen = spark.conf.get(BROADCAST_SETTING, None)
+    if chosen is not None:
+        return int(chosen)
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if not _is_local(spark):
+        heap = min(heap, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20)
+    return min(heap // 32, MAX_DEFAULT_BROADCAST_BYTES)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -108,3 +114,7 @@ def collect_summary(table: DataFrame) -> list[Row]:
             f"a per-class summary has over {MAX_SUMMARY_ROWS} rows; is the label column an id?"
         )
     return rows
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordprior.functions import count_lines, paths
-from wordprior.functions.count_lines import RESULT_PREFIX
+from wordprior.functions.count_lines import RESULT_PREFIX, TERMS_FOLDER
 from wordprior.runtime import broadcast_if_small, materialize
 from wordprior.sources.locations import Location
 
+_HIDDEN_CLASSES = f"*/{TERMS_FOLDER}/[_.]*"
+
 
 def write_doc_counts(doc_counts: DataFrame, folder: str) -> None:
     """Write ``(label, n_docs)`` to a new folder, sorted by label across its files."""
@@ -101,11 +103,16 @@ def read_run_lines(spark: SparkSession, runs_folder: str) -> DataFrame:
 
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(uri, path, block, line)`` of the result files at any depth; ``path`` is relative."""
-    found = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"{RESULT_PREFIX}*")
+    root = Location(spark, folder)
+    # Spark does not descend into a class folder that looks hidden, unless it is named as a root.
+    hidden = [f"{root}/{_HIDDEN_CLASSES}"] if root.has_match(_HIDDEN_CLASSES) else []
+    found = spark.read.text(
+        [str(root), *hidden], recursiveFileLookup=True, pathGlobFilter=f"{RESULT_PREFIX}*"
+    )
     uri = F.col("_metadata.file_path")
     return found.select(
         uri.alias("uri"),
-        _path_below(Location(spark, folder), uri).alias("path"),
+        _path_below(root, uri).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +20,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     @property
     def name(self) -> str:
@@ -40,6 +44,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below the folder matches a glob pattern."""
+        return bool(self._fs.globStatus((self / pattern)._path))
+
     def total_bytes(self) -> int:
         """The size of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordprior.sources.locations import Location
 
@@ -30,25 +31,39 @@ SCHEMAS = {
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "3650000d"
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of documents that are about to be tokenized.
+    """A table of documents that are about to be tokenized."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    A table with fewer full row groups than there are cores is first spread over all cores,
-    since tokenizing costs far more than that shuffle. Larger tables are scanned as they lie.
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table of a data folder lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def spread_if_small(docs: DataFrame, path: str) -> DataFrame:
+    """Deal documents out to all cores if the Parquet data at ``path`` would keep few of them busy.
+
+    Tokenizing costs far more than that shuffle. Large tables are left as they lie.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, f"{data_dir}/{name}.parquet").total_bytes() < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores, "doc_id")
-    return table
+    spark = docs.sparkSession
+    cores, n_bytes = spark.sparkContext.defaultParallelism, Location(spark, path).total_bytes()
+    if n_bytes >= cores * _ROW_GROUP_BYTES:
+        return docs
+    if n_bytes >= cores * _SMALLEST_SPLIT_BYTES:
+        splits_with_rows = spark.read.parquet(path).select(F.spark_partition_id()).distinct()
+        if 2 * splits_with_rows.count() > cores:
+            return docs
+    return docs.repartition(cores, "doc_id")
 
 
 def stream_table(

@@ -53,7 +53,7 @@ def track_confusion(
 def train_from_reviews(
     docs: DataFrame, reviews: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep ``term_counts`` of the reviewed documents current; a correction moves all their words."""
+    """Keep ``term_counts`` of the reviewed documents current; a correction moves their words."""
 
     def texts(new_docs: DataFrame) -> DataFrame:
         return new_docs.select("doc_id", "text")
