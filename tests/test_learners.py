@@ -47,6 +47,13 @@ def test_regression_falls_back_to_the_largest_class_with_nothing_to_learn(spark,
     assert_rows(learners.predict_by_logistic_regression(docs), [(9, "new", "b")])
 
 
+def test_regression_handles_two_classes_beside_a_count_model(spark):
+    rows = [(i, "ab"[i % 2], "xy"[i % 2], i < 2) for i in range(8)]
+    docs = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    fit(docs)
+    assert_rows(learners.predict_by_logistic_regression(docs), [(0, "a", "a"), (1, "b", "b")])
+
+
 def test_clusters_recover_topics_and_keep_every_document(spark):
     chance = random.Random(0)
     topics = [[f"{topic}{i}" for i in range(12)] for topic in ("sea", "ore", "bee")]

@@ -7,7 +7,7 @@ number of those words fixes the size of the models, whatever the size of the cor
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, Window
@@ -18,7 +18,7 @@ from wordprior.functions.text import words
 from wordprior.operators.counts import class_doc_counts
 from wordprior.operators.groups import top_per_group
 from wordprior.operators.split import DEFAULT_SEED
-from wordprior.runtime import broadcast_if_small, collect_summary, materialize
+from wordprior.runtime import broadcast_if_small, collect_summary, materialize, scratch_folder
 
 VOCABULARY_SIZE = 16_384
 UNCLUSTERED = -1
@@ -39,7 +39,10 @@ def predict_by_logistic_regression(
         labelCol="target", family="multinomial", regParam=regularization, maxIter=iterations
     )
     examples = vectorizer.transform(train).select("features", position_of(labels).alias("target"))
-    predictions = learner.fit(examples).transform(vectorizer.transform(test))
+    fitted = learner.fit(examples)
+    if len(labels) == 2:
+        fitted = _without_summary(fitted, scratch_folder(docs.sparkSession, "regression"))
+    predictions = fitted.transform(vectorizer.transform(test))
     predicted = label_at(labels, F.col("prediction").cast("int"))
     return predictions.select("doc_id", "label", predicted.alias("predicted"))
 
@@ -91,6 +94,12 @@ def _assign_clusters(docs: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     return means.fit(usable).transform(usable).unionByName(rest).drop("features")
 
 
+def _without_summary(model: LogisticRegressionModel, folder: str) -> LogisticRegressionModel:
+    """A two-class model's training summary holds the session, which cannot be sent to tasks."""
+    model.save(folder)
+    return LogisticRegressionModel.load(folder)
+
+
 def _with_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("words", F.array_distinct(words())).drop("text")
 

@@ -66,10 +66,10 @@ def summarize(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     tp, fp, fn = F.sum("tp"), F.sum("fp"), F.sum("fn")
     averages = {
-        "macro": (F.avg("precision"), F.avg("recall")),
+        "macro": (ratio(F.sum("precision"), F.count("*")), ratio(F.sum("recall"), F.count("*"))),
         "micro": (ratio(tp, tp + fp), ratio(tp, tp + fn)),
     }
-    columns = [F.sum(cell).alias(cell) for cell in CELLS]
+    columns = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in CELLS]
     for kind, (precision, recall) in averages.items():
         columns += [
             precision.alias(f"{kind}_precision"),

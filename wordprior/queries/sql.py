@@ -98,11 +98,10 @@ report AS (
     FROM (
         SELECT 'class' AS scope, * FROM cells
         UNION ALL BY NAME
-        SELECT 'macro' AS scope, avg(precision) AS precision, avg(recall) AS recall FROM cells
+        SELECT 'macro' AS scope, ifnull(avg(COLUMNS('precision|recall')), 0 / 0) FROM cells
         UNION ALL BY NAME
-        SELECT 'micro' AS scope, sum(COLUMNS('^(tp|fp|fn|tn)$'))::BIGINT,
-            sum(tp) / sum(tp + fp) AS precision, sum(tp) / sum(tp + fn) AS recall
-        FROM cells))"""
+        SELECT 'micro' AS scope, *, tp / (tp + fp) AS precision, tp / (tp + fn) AS recall
+        FROM (SELECT ifnull(sum(COLUMNS('^(tp|fp|fn|tn)$')), 0)::BIGINT FROM cells)))"""
 
 # Defines parsed(run_id, folder, file_name, line_no, line, key, field, n, is_fatal).
 COUNT_LINES = """

@@ -6,8 +6,6 @@ state store, which holds the ids only.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,18 +32,16 @@ def classify_stream(
     one that is current then, so newly published models take over without a restart.
     """
     models = OutputFolder(docs.sparkSession, model_dir)
-    first_number = models.current().number
-
-    @lru_cache(maxsize=1)
-    def scorer(number: int) -> Scorer:
-        return serving_scorer(models.version(number))
+    serving = models.current()
+    scorer = serving_scorer(serving)
 
     def apply_batch(rows: DataFrame, previous: Version | None, version: Version) -> None:
-        number = models.current().number if follow_model else first_number
-        predictions = scorer(number).predict(rows, keep=["received_at"])
-        version.append(
-            "predictions", predictions.withColumn("model_version", F.lit(number)), previous
-        )
+        nonlocal serving, scorer
+        if follow_model and (newest := models.current()).number != serving.number:
+            serving, scorer = newest, serving_scorer(newest)
+        predictions = scorer.predict(rows, keep=["received_at"])
+        stamped = predictions.withColumn("model_version", F.lit(serving.number))
+        version.append("predictions", stamped, previous)
 
     distinct = docs.select("doc_id", "text", "received_at").dropDuplicates(["doc_id"])
     return publish_batches(distinct, output_dir, apply_batch, trigger)
