@@ -61,6 +61,15 @@ def test_documents_are_the_visible_files_two_levels_down(spark, odd_root, tmp_pa
     )
 
 
+def test_the_audit_sees_every_file(spark, odd_root, tmp_path):
+    files = {row.path: row for row in folders.audit_corpus(spark, odd_root, tmp_path).collect()}
+    assert {path: row.n_bytes for path, row in files.items()} == {
+        path: len(content) for path, content in ODD_FILES.items()
+    }
+    assert (files["stray.txt"].parent, files["stray.txt"].status) == ("my corpus+%", "stray")
+    assert [path for path, row in files.items() if not row.is_utf8] == ["a/bad.txt"]
+
+
 def test_large_files_are_read_whole_in_small_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus, "_CONTENT_BYTES_PER_BATCH", 3000)
     files = {f"a/{number}": str(number) * 1000 for number in range(60)}

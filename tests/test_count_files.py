@@ -87,6 +87,13 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, s
     assert_rows(found, [("7", "terms/a b+%", "part-r-00000", *row) for row in enumerate(lines, 1)])
 
 
+def test_skipped_runs_are_not_opened(spark, tmp_path):
+    # Made up for the test: this file only claims to be compressed, so opening it would fail.
+    files = {"1/terms/a/part-r-00000.gz": "x\t1\n", "2/terms/a/part-r-00000": "y\t1\n"}
+    found = count_files.read_run_lines(spark, write_tree(tmp_path, files), skip=["1"])
+    assert_rows(found.select("run_id", "line"), [("2", "y\t1")])
+
+
 def test_importing_takes_the_last_count_and_reports_what_it_left_out(spark, tmp_path):
     out = tmp_path / "out"
     assert_rows(

@@ -14,7 +14,7 @@ from wordprior.operators.metrics import evaluate
 from wordprior.operators.model import Settings
 from wordprior.plans import count_runs, folders, tables, upkeep
 from wordprior.runtime import collect_summary, create_session
-from wordprior.sources.corpus import read_corpus
+from wordprior.sources.corpus import read_unlabelled
 from wordprior.sources.models import load_model
 from wordprior.sources.outputs import OutputFolder
 
@@ -29,6 +29,11 @@ def export_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     folders.export_term_counts(spark, args.corpus, args.output)
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Flag the files of a corpus folder that training would skip or misread."""
+    folders.audit_corpus(spark, args.corpus, args.output)
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a corpus folder into a Parquet table."""
     folders.ingest_corpus(spark, args.corpus, args.output)
@@ -56,8 +61,11 @@ def evaluate_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def classify(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Classify a Parquet table of doc_id and text, or a corpus folder."""
-    docs = read_corpus(spark, args.documents) if args.folder else spark.read.parquet(args.documents)
+    """Classify a Parquet table of doc_id and text, or the files of a folder."""
+    if args.folder:
+        docs = read_unlabelled(spark, args.documents)
+    else:
+        docs = spark.read.parquet(args.documents)
     tables.classify_documents(args.model, docs, args.output)
 
 
@@ -91,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("count-files", count_files, "corpus", "output")
     command("export-counts", export_counts, "corpus", "output")
+    command("audit", audit, "corpus", "output")
     command("ingest", ingest, "corpus", "output")
     _add_settings(command("train", train, "corpus", "output"), folders.FOLDER_SETTINGS)
     from_table = command("train-table", train_table, "table", "output")
@@ -99,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("evaluate", evaluate_folder, "corpus", "model")
     command("evaluate-table", evaluate_table, "table", "model")
     classifying = command("classify", classify, "model", "documents", "output")
-    classifying.add_argument("--folder", action="store_true", help="documents is a corpus folder")
+    classifying.add_argument("--folder", action="store_true", help="documents is a folder of texts")
     command("import-runs", import_runs, "runs", "output")
     command("merge-runs", merge_runs, "runs", "output")
     updating = command("update-model", update_model, "table", "changes")

@@ -74,4 +74,4 @@ def softmax(scores: str) -> Column:
     def normalized(weights: Column) -> Column:
         return let(array_sum(weights), lambda total: F.transform(weights, lambda w: w / total))
 
-    return let(F.transform(below_maximum(scores), lambda gap: F.exp(gap)), normalized)
+    return let(F.transform(below_maximum(scores), F.exp), normalized)

@@ -19,6 +19,8 @@ from wordprior.operators.metrics import is_correct
 from wordprior.operators.split import DEFAULT_SEED
 from wordprior.runtime import broadcast_if_small
 
+_DRAWS_AT_ONCE = 500
+
 
 def judged_predictions(log: DataFrame) -> DataFrame:
     """The entries that have both a true and a predicted class, each once."""
@@ -162,22 +164,19 @@ def bootstrap_intervals(
     """
 
     def resample(cells: pd.DataFrame) -> pd.DataFrame:
-        def metrics(counts: np.ndarray) -> np.ndarray:
-            right, wrong = counts.reshape(-1, 2).T
-            support = right + wrong
-            recalls = right[support > 0] / support[support > 0]
-            return np.array([right.sum() / support.sum(), recalls.mean()])
-
         observed = cells.sort_values("label")[["n_right", "n_wrong"]].to_numpy().ravel()
         n_docs, random = observed.sum(), np.random.default_rng(seed)
-        draws = [metrics(random.multinomial(n_docs, observed / n_docs)) for _ in range(n_resamples)]
-        low, high = np.percentile(draws, [2.5, 97.5], axis=0)
+        draws = [
+            _accuracy_and_recall(random.multinomial(n_docs, observed / n_docs, _DRAWS_AT_ONCE))
+            for _ in range(0, n_resamples, _DRAWS_AT_ONCE)
+        ]
+        low, high = np.percentile(np.hstack(draws), [2.5, 97.5], axis=1)
         return pd.DataFrame(
             {
                 "model_name": cells["model_name"].iloc[0],
                 "metric": ["accuracy", "macro_recall"],
                 "n_docs": n_docs,
-                "estimate": metrics(observed),
+                "estimate": _accuracy_and_recall(observed),
                 "low": low,
                 "high": high,
             }
@@ -192,6 +191,14 @@ def bootstrap_intervals(
     )
 
 
+def _accuracy_and_recall(cells: np.ndarray) -> np.ndarray:
+    """Both metrics from counts whose last axis has each label's right and then its wrong rows."""
+    right = cells[..., 0::2]
+    support = right + cells[..., 1::2]
+    macro_recall = (right / np.maximum(support, 1)).sum(axis=-1) / (support > 0).sum(axis=-1)
+    return np.stack([right.sum(axis=-1) / support.sum(axis=-1), macro_recall])
+
+
 def _has_confidence() -> Column:
     """Whether the confidence lies from 0 to 1. Spark orders NaN above every number."""
     return F.col("confidence").between(0, 1)

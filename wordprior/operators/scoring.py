@@ -65,7 +65,7 @@ class Scorer:
         )
 
     def stored(self) -> Scorer:
-        """The same scorer with its weights computed once, for large inputs or repeated use."""
+        """The same scorer with its weights computed once, for repeated use."""
         return replace(self, table=self.table.stored())
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

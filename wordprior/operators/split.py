@@ -11,7 +11,7 @@ from wordprior.runtime import broadcast_if_small, materialize
 DEFAULT_TEST_FRACTION = 0.1
 DEFAULT_SEED = 42
 
-_BUCKET_BITS = 14
+_BUCKET_BITS = 11
 
 
 def split_train_test(

@@ -81,12 +81,11 @@ class SoftCounts:
 
     def scorer(self, vocab_sizes: np.ndarray | int) -> Scorer:
         """The add-one smoothed classifier of these counts, over words."""
-        weights = F.transform("counts", lambda n: F.log1p(n)).alias("weights")
         return Scorer(
             self.labels,
             np.log1p(self.n_docs).tolist(),
             (-np.log(self.n_tokens + vocab_sizes)).tolist(),
-            replace(self.table, rows=self.table.rows.select("token", "uses", weights)),
+            self.table.with_weights("counts", F.transform("counts", F.log1p)),
             words(),
         )
 

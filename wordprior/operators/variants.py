@@ -18,7 +18,7 @@ from wordprior.operators.model import Settings, fit
 from wordprior.operators.scoring import Scorer, add_base, unseen_log_likelihood, with_winner
 from wordprior.operators.tokens import word_counts
 from wordprior.operators.vectors import TokenTable, class_vectors, sum_vectors, vector_total
-from wordprior.runtime import collect_summary, materialize, materialize_observing
+from wordprior.runtime import collect_summary, materialize
 
 
 def predict_by_complement(docs: DataFrame) -> DataFrame:
@@ -30,11 +30,8 @@ def predict_by_complement(docs: DataFrame) -> DataFrame:
     model = fit(docs)
     classes = model.candidates()
     labels, zeros = [row.label for row in classes], [0.0] * len(classes)
-    counts, totals = materialize_observing(
-        class_vectors(model.term_counts, labels, F.col("n").cast("double"), "counts"),
-        n_words=F.count("*"),
-    )
-    smoothed_total = sum(row.total_tokens for row in classes) + totals["n_words"]
+    counts = TokenTable(class_vectors(model.term_counts, labels, F.col("n"), "counts")).stored()
+    smoothed_total = sum(row.total_tokens for row in classes) + counts.rows.count()
     complement_sizes = constant(smoothed_total - row.total_tokens for row in classes)
     weights = let(
         array_sum("counts"),
@@ -42,8 +39,7 @@ def predict_by_complement(docs: DataFrame) -> DataFrame:
             "counts", complement_sizes, lambda n, size: F.log(size / (everywhere - n + 1))
         ),
     )
-    table = TokenTable(counts.select("token", weights.alias("weights")))
-    scorer = Scorer(labels, zeros, zeros, table, model.settings.scoring_tokens())
+    scorer = Scorer(labels, zeros, zeros, counts.with_weights("counts", weights), words())
     return scorer.predict(docs.where("is_test"), keep=["label"])
 
 
@@ -56,23 +52,19 @@ def predict_by_presence(docs: DataFrame, smoothing: float = 0.01) -> DataFrame:
     model = fit(docs, Settings(features="distinct"))
     classes = model.candidates()
     labels = [row.label for row in classes]
-    chances = F.zip_with(
+    log_odds = F.zip_with(
         "counts",
         constant(row.n_train for row in classes),
-        lambda holding, n_docs: (holding + smoothing) / (n_docs + 2 * smoothing),
-    )
-    table = materialize(
-        class_vectors(model.term_counts, labels, F.col("n"), "counts").select(
-            "token", chances.alias("chances")
-        )
+        lambda holding, n_docs: F.log((holding + smoothing) / (n_docs - holding + smoothing)),
     )
-    all_lacking = vector_total(table, len(labels), "log1p(-get(chances, {i}))")
-    log_odds = F.transform("chances", lambda chance: F.log(chance / (1 - chance)))
+    counts = TokenTable(class_vectors(model.term_counts, labels, F.col("n"), "counts"))
+    table = counts.with_weights("counts", log_odds).stored()
+    all_lacking = vector_total(table.rows, len(labels), "-log1p(exp(get(weights, {i})))")
     scorer = Scorer(
         labels,
         [row.log_prior + lacking for row, lacking in zip(classes, all_lacking)],
         [0.0] * len(labels),
-        TokenTable(table.select("token", log_odds.alias("weights"))),
+        table,
         model.settings.scoring_tokens(),
     )
     return scorer.predict(docs.where("is_test"), keep=["label"])
@@ -128,7 +120,7 @@ def predict_leaving_one_out(docs: DataFrame) -> DataFrame:
         return F.get(constant((row[field] for row in classes), "long"), "own")
 
     counts = class_vectors(model.term_counts, labels, F.col("n"), "counts")
-    weights = F.transform("counts", lambda n: F.log1p(n)).alias("weights")
+    weights = F.transform("counts", F.log1p).alias("weights")
     table = TokenTable(counts.select("token", array_sum("counts").alias("uses"), weights))
     # Recovering the count from its weight keeps a second array out of the joined table.
     n_others = F.rint(F.expm1(F.get("weights", "own"))) - F.col("tf")

@@ -22,12 +22,19 @@ MAX_SUMS = 64
 
 
 def sum_vectors(
-    rows: DataFrame, by: Sequence[str], width: int, element: str, name: str, **totals: Column
+    rows: DataFrame,
+    by: Sequence[str],
+    width: int,
+    element: str,
+    name: str,
+    only_at: str | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """Sum vectors of ``width`` elements per group, into the array column ``name``.
 
     ``element`` is the SQL for element ``{i}`` of a row's vector; null counts as 0. ``totals`` are
-    further aggregates. Long vectors are summed in slices, so the plan's size has a limit.
+    further aggregates. Long vectors are summed in slices, so the plan's size has a limit. If a row
+    has just one element, ``only_at`` names the column with its position, to skip the other slices.
     """
     others = [total.alias(alias) for alias, total in totals.items()]
 
@@ -37,14 +44,21 @@ def sum_vectors(
 
     if width <= MAX_SUMS:
         return rows.groupBy(*by).agg(sums(range(width)), *others)
+    starts = constant(range(0, width, MAX_SUMS), "int")
+    position = F.coalesce(only_at, F.lit(0)) if only_at else None
     slices = (
-        rows.withColumn("slice_start", F.explode(constant(range(0, width, MAX_SUMS), "int")))
-        .groupBy(*by, "slice_start")
-        .agg(sums([f"(slice_start + {i})" for i in range(MAX_SUMS)]), *others)
+        rows.withColumn("start", position - position % MAX_SUMS if only_at else F.explode(starts))
+        .groupBy(*by, "start")
+        .agg(sums([f"(start + {i})" for i in range(MAX_SUMS)]), *others)
+        .groupBy(*by)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("start", name))).alias(name),
+            *(F.max(alias).alias(alias) for alias in totals),
+        )
     )
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("slice_start", name)))[name])
-    whole = F.slice(F.concat(in_order, F.array_repeat(F.lit(0), width)), 1, width)
-    return slices.groupBy(*by).agg(whole.alias(name), *(F.max(t).alias(t) for t in totals))
+    zeros = F.array_repeat(F.lit(0), MAX_SUMS)
+    in_order = F.transform(starts, lambda start: F.coalesce(F.try_element_at(name, start), zeros))
+    return slices.withColumn(name, F.slice(F.flatten(in_order), 1, width))
 
 
 def vector_total(rows: DataFrame, width: int, element: str) -> np.ndarray:
@@ -64,8 +78,8 @@ def class_vectors(
     ``keep`` names further key columns. The narrow rows are shuffled, not the wide arrays.
     """
     narrow = entries.select("token", *keep, position_of(labels).alias("slot"), value.alias("value"))
-    element = "if(slot = {i}, value, NULL)"
-    return sum_vectors(narrow.repartition("token"), ["token", *keep], len(labels), element, name)
+    keys, element = ["token", *keep], "if(slot = {i}, value, NULL)"
+    return sum_vectors(narrow.repartition("token"), keys, len(labels), element, name, "slot")
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -98,6 +112,10 @@ class TokenTable:
         rows, n_bytes = materialize_sized(self.rows)
         return replace(self, rows=rows, n_bytes=n_bytes)
 
+    def with_weights(self, source: str, weights: Column) -> TokenTable:
+        """Replace the array ``source`` by ``weights`` of equal length, which keeps the size."""
+        return replace(self, rows=self.rows.withColumn("weights", weights).drop(source))
+
     def look_up(self, occurrences: DataFrame) -> DataFrame:
         """Left join token occurrences to this table, without ever shuffling a frequent token.
 
@@ -107,11 +125,10 @@ class TokenTable:
         """
         keys = list(self.keys)
         budget = broadcast_budget(occurrences.sparkSession)
-        table = self
-        if "uses" not in self.rows.columns and (self.n_bytes is None or self.n_bytes > budget):
-            wanted = count_uses(occurrences, keys)
-            table = TokenTable(wanted.join(self.rows.hint("merge"), keys, "left"), self.keys)
-        table = table.stored()
+        table = self.stored()
+        if table.n_bytes > budget and "uses" not in table.rows.columns:
+            wanted = count_uses(occurrences, keys).join(table.rows.hint("merge"), keys, "left")
+            table = TokenTable(wanted, self.keys).stored()
         if table.n_bytes <= budget:
             return occurrences.join(F.broadcast(table.rows.drop("uses")), keys, "left")
 

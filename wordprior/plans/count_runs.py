@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordprior.operators import count_runs
 from wordprior.operators.counts import add_counts
+from wordprior.runtime import collect_summary
 from wordprior.sources.count_files import read_run_lines
 from wordprior.sources.models import write_model
 from wordprior.sources.outputs import OutputFolder, Version
@@ -46,13 +47,12 @@ def merge_runs(spark: SparkSession, runs_dir: str, store_dir: str) -> DataFrame:
     """
     store = OutputFolder(spark, store_dir)
     previous = store.latest()
-    parsed = count_runs.parse_lines(read_run_lines(spark, runs_dir), terms_only=True)
-    known_runs = previous.read("merged_runs") if previous else parsed.select("run_id").limit(0)
-    parsed = parsed.join(known_runs, "run_id", "left_anti")
+    known = previous.notes["merged_runs"] if previous else []
+    parsed = count_runs.parse_lines(read_run_lines(spark, runs_dir, skip=known), terms_only=True)
     with store.publish() as version:
         counts = _accept(parsed, version).selectExpr("label", "token", "n", "1L AS n_runs")
         new_runs = parsed.select("run_id").subtract(version.read("rejected_runs").select("run_id"))
-        version.write("merged_runs", known_runs.union(new_runs))
+        version.notes["merged_runs"] = known + [row.run_id for row in collect_summary(new_runs)]
         stored = previous.read("term_counts") if previous else None
         return version.write("term_counts", add_counts(stored, counts, ["label", "token"]))
 

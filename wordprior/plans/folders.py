@@ -12,9 +12,10 @@ from wordprior.operators import counts
 from wordprior.operators.metrics import evaluate_on
 from wordprior.operators.model import Model, Settings, fit
 from wordprior.operators.split import split_train_test
-from wordprior.operators.tokens import tokenize_whitespace
+from wordprior.operators.tokens import audit_files, tokenize_whitespace
 from wordprior.runtime import materialize
 from wordprior.sources import corpus, count_files
+from wordprior.sources.locations import Location
 from wordprior.sources.models import load_model, write_model
 from wordprior.sources.outputs import OutputFolder
 
@@ -44,6 +45,13 @@ def ingest_corpus(spark: SparkSession, corpus_dir: str, output_dir: str) -> Data
         return version.write("documents", corpus.read_corpus(spark, corpus_dir))
 
 
+def audit_corpus(spark: SparkSession, corpus_dir: str, output_dir: str) -> DataFrame:
+    """Publish the table ``files``, which flags the files that training would skip or misread."""
+    files = corpus.read_all_files(spark, corpus_dir)
+    with OutputFolder(spark, output_dir).publish() as version:
+        return version.write("files", audit_files(files, Location(spark, corpus_dir).name))
+
+
 def train_from_folder(
     spark: SparkSession, corpus_dir: str, model_dir: str, settings: Settings = FOLDER_SETTINGS
 ) -> Model:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.operators.model import Model, Settings, fit
-from wordprior.operators.scoring import Scorer
+from wordprior.operators.scoring import predict
 from wordprior.operators.sketches import build_count_sketches
 from wordprior.operators.split import (
     DEFAULT_SEED,
@@ -64,9 +64,9 @@ def classify_documents(model_dir: str, docs: DataFrame, output_dir: str) -> Data
     incomplete or without any word.
     """
     spark = docs.sparkSession
-    scorer = Scorer.of(load_model(spark, model_dir).require_words()).stored()
+    model = load_model(spark, model_dir).require_words()
     with OutputFolder(spark, output_dir).publish() as version:
-        return version.write("predictions", scorer.predict(docs.dropDuplicates(["doc_id"])))
+        return version.write("predictions", predict(docs.dropDuplicates(["doc_id"]), model))
 
 
 def save_count_sketches(docs: DataFrame, output_dir: str) -> DataFrame:

@@ -13,13 +13,12 @@ from wordprior.plans import tables
 from wordprior.queries import sql
 from wordprior.queries.inputs import incoming_docs, saved_serving_model, serving_model
 from wordprior.runtime import scratch_folder
-from wordprior.sources.tables import read_table, read_text_table
+from wordprior.sources.tables import read_table
 
 
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, load it, and write every new document's most likely class."""
-    docs = read_text_table(spark, data_dir, "incoming_docs")
-    model_dir = saved_serving_model(spark, data_dir)
+    docs, model_dir = incoming_docs(spark, data_dir), saved_serving_model(spark, data_dir)
     return tables.classify_documents(model_dir, docs, scratch_folder(spark, "predictions"))
 
 

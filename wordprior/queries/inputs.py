@@ -25,7 +25,8 @@ def split_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incoming_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents to classify, each once."""
-    return read_text_table(spark, data_dir, "incoming_docs").dropDuplicates(["doc_id"])
+    docs = read_table(spark, data_dir, "incoming_docs").dropDuplicates(["doc_id"])
+    return spread_if_small(docs, table_path(data_dir, "incoming_docs"))
 
 
 def serving_model(spark: SparkSession, data_dir: str) -> Model:

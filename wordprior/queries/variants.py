@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordprior.operators import variants
 from wordprior.operators.learners import predict_by_logistic_regression
 from wordprior.operators.model import Settings, fit
-from wordprior.operators.scoring import Scorer, predict
+from wordprior.operators.scoring import predict
 from wordprior.queries import sql
 from wordprior.queries.inputs import labelled_docs, split_docs
 from wordprior.runtime import scratch_folder
@@ -111,7 +111,7 @@ def hashed_word_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of at most 65,536 counts per class and no words, and classify the hold-out."""
     docs = split_docs(spark, data_dir)
     model = save_model(fit(docs, Settings(features="hashed")), scratch_folder(spark, "model"))
-    return Scorer.of(model).stored().predict(docs.where("is_test"), keep=["label"]).drop("score")
+    return predict(docs.where("is_test"), model, keep=["label"]).drop("score")
 
 
 def linear_rival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -43,7 +43,7 @@ def list_corpus_files(spark: SparkSession, root: str) -> DataFrame:
 
     The label is the name of the folder that directly holds the file.
     """
-    return _list_visible(spark, root, recursive=True).select(
+    return _list_files(spark, root, ~paths.is_hidden(), recursive=True).select(
         "path",
         paths.parent_folder(Location(spark, root).name).alias("label"),
         paths.file_name().alias("name"),
@@ -52,7 +52,7 @@ def list_corpus_files(spark: SparkSession, root: str) -> DataFrame:
 
 def list_documents(spark: SparkSession, root: str) -> DataFrame:
     """``(doc_id, label, name)`` of the visible files at ``label/name``; the path is the id."""
-    files = _list_visible(spark, root, recursive=False)
+    files = _list_files(spark, root, ~paths.is_hidden(), recursive=False)
     return files.where(paths.is_document()).select(*_document_keys())
 
 
@@ -67,9 +67,20 @@ def read_corpus(spark: SparkSession, root: str) -> DataFrame:
     return read_texts(list_documents(spark, root), root)
 
 
+def read_unlabelled(spark: SparkSession, root: str) -> DataFrame:
+    """``(doc_id, text)`` of every visible file at any depth, for classifying them."""
+    return read_texts(list_corpus_files(spark, root).selectExpr("path AS doc_id"), root)
+
+
+def read_all_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, content)`` of every file, hidden ones too, with its bytes as they are."""
+    return _with_content(_list_files(spark, root, F.lit(True), recursive=True), root, "path")
+
+
 def read_class_lines(spark: SparkSession, root: str, labels: Sequence[str]) -> DataFrame:
     """``(label, name, line)`` of the files at any depth below some classes; no other is opened."""
-    files = _list_visible(spark, root, recursive=True, only=labels)
+    wanted = paths.top_folder().isin(list(labels)) & ~paths.is_hidden()
+    files = _list_files(spark, root, wanted, recursive=True).where(paths.depth() > 1)
     return _with_content(files, root, "path").select(
         paths.top_folder().alias("label"),
         paths.file_name().alias("name"),
@@ -102,7 +113,7 @@ def watch_corpus(spark: SparkSession, root: str, files_per_batch: int = 100_000)
     )
 
 
-def _document_keys():
+def _document_keys() -> tuple[Column, ...]:
     return (
         F.col("path").alias("doc_id"),
         paths.top_folder().alias("label"),
@@ -110,18 +121,14 @@ def _document_keys():
     )
 
 
-def _list_visible(
-    spark: SparkSession, root: str, recursive: bool, only: Sequence[str] | None = None
-) -> DataFrame:
-    """The ``path`` of files in the root and its folders, or just in the folders ``only`` names."""
+def _list_files(spark: SparkSession, root: str, wanted: Column, recursive: bool) -> DataFrame:
+    """The ``path`` of the ``wanted`` files. Top-level folders that are not wanted stay closed."""
     if not Location(spark, root).exists():
         raise FileNotFoundError(f"there is no corpus folder at {root}")
     start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
-    top = _open_folders(start, root, recursive=False).where(~paths.is_hidden())
-    if only is not None:
-        top = top.where(F.col("is_folder") & F.col("path").isin(list(only)))
+    top = _open_folders(start, root, recursive=False).where(wanted)
     entries = _open_folders(top.repartition(task_count(spark)), root, recursive)
-    return entries.where(~F.col("is_folder") & ~paths.is_hidden()).select("path")
+    return entries.where(~F.col("is_folder") & wanted).select("path")
 
 
 def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:

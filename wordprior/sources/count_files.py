@@ -10,12 +10,14 @@ What this module writes has the same shape, so new counts can be pooled with tho
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordprior.functions import count_lines, paths
+from wordprior.functions.arrays import constant
 from wordprior.functions.count_lines import RESULT_PREFIX, TERMS_FOLDER
 from wordprior.runtime import broadcast_if_small, materialize
 from wordprior.sources.locations import Location
@@ -70,14 +72,15 @@ def read_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_run_lines(spark: SparkSession, runs_folder: str) -> DataFrame:
+def read_run_lines(spark: SparkSession, runs_folder: str, skip: Collection[str] = ()) -> DataFrame:
     """``(run_id, folder, file_name, line_no, line)`` of the result files of all runs in a folder.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
-    the number of lines in the blocks before it.
+    the number of lines in the blocks before it. The files of the runs in ``skip`` are not opened.
     """
     found = materialize(
         read_result_lines(spark, runs_folder)
+        .where(~F.array_contains(constant(skip, "string"), paths.top_folder()))
         .withColumn("row_id", F.monotonically_increasing_id())
         .select("uri", "block", "row_id", "line")
     )
