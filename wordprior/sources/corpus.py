@@ -24,7 +24,6 @@ from wordprior.sources.tables import ANY_FILE_AGE
 
 _PATHS_PER_BATCH = 10_000
 _CONTENT_BYTES_PER_BATCH = 32 * 1024 * 1024
-_SMALL_FILE_COST_BYTES = 16 * 1024
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
@@ -93,13 +92,9 @@ def watch_corpus(spark: SparkSession, root: str, files_per_batch: int = 100_000)
 
     Every file is delivered once, however old it is. Zero-byte files are not delivered.
     """
-    # The file source's defaults suit few large files; a session of its own tunes it for many small.
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", _SMALL_FILE_COST_BYTES)
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
     folder = str(Location(spark, root))
     files = (
-        session.readStream.format("binaryFile")
+        spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", True)
         .option("maxFileAge", ANY_FILE_AGE)
@@ -107,7 +102,8 @@ def watch_corpus(spark: SparkSession, root: str, files_per_batch: int = 100_000)
         .load(folder)
     )
     return (
-        files.withColumn("path", F.substr("path", F.lit(len(folder) + 2)))
+        files.coalesce(task_count(spark))
+        .withColumn("path", F.substr("path", F.lit(len(folder) + 2)))
         .where(paths.is_document())
         .select(*_document_keys(), decode_text("content").alias("text"))
     )

@@ -6,6 +6,10 @@ state store, which holds the ids only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +47,7 @@ def classify_stream(
         stamped = predictions.withColumn("model_version", F.lit(serving.number))
         version.append("predictions", stamped, previous)
 
-    distinct = docs.select("doc_id", "text", "received_at").dropDuplicates(["doc_id"])
+    distinct = _first_deliveries(docs.select("doc_id", "text", "received_at"))
     return publish_batches(distinct, output_dir, apply_batch, trigger)
 
 
@@ -70,9 +74,24 @@ def count_daily_volume(
         )
         write_counts("daily_volume", changes, ["day", "predicted"], previous, version)
 
-    return publish_batches(dated.dropDuplicates(["doc_id"]), output_dir, apply_batch, trigger)
+    return publish_batches(_first_deliveries(dated), output_dir, apply_batch, trigger)
 
 
 def serving_scorer(version: Version) -> Scorer:
     """The scorer of a saved model, prepared once for use on many batches."""
     return Scorer.of(read_model(version).require_words()).stored()
+
+
+def _first_deliveries(docs: DataFrame) -> DataFrame:
+    """Each document of a stream once.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` shuffles every row. Copies are therefore
+    thinned out where they are read, so that a flood of them does not land on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["doc_id"].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return docs.mapInArrow(thin_out, docs.schema).dropDuplicates(["doc_id"])
