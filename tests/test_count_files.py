@@ -58,7 +58,7 @@ def test_a_malformed_count_is_fatal(spark, tmp_path, read, files):
 
 def test_written_counts_are_sorted_spread_and_read_back_unchanged(spark, tmp_path, setting):
     odd_words = ['"q', "\\", "x\vy", "\x85", *HIGH_CHARACTERS]
-    rows = [(label, word, 2**40) for label in ("01", "1", "b c+%20", "k=v") for word in odd_words]
+    rows = [(label, word, 2**40) for label in ("01", "1", "b c+%20", "k=v:") for word in odd_words]
     rows += [("hot", f"w{number}", number) for number in range(3000)]
     folder = tmp_path / "a b+%" / "terms"
     counts = spark.createDataFrame(rows, "label string, token string, n long")

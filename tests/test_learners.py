@@ -54,6 +54,13 @@ def test_regression_handles_two_classes_beside_a_count_model(spark):
     assert_rows(learners.predict_by_logistic_regression(docs), [(0, "a", "a"), (1, "b", "b")])
 
 
+def test_a_large_catch_all_class_does_not_swallow_the_others(spark):
+    pairs = [(label, f"w{n}") for n in range(20) for label in [str(n)] * 3 + ["hot"] * 2]
+    rows = [(i, *pair, False) for i, pair in enumerate(pairs)] + [(-1, "7", "w7", True)]
+    docs = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    assert_rows(learners.predict_by_logistic_regression(docs), [(-1, "7", "7")])
+
+
 def test_clusters_recover_topics_and_keep_every_document(spark):
     chance = random.Random(0)
     topics = [[f"{topic}{i}" for i in range(12)] for topic in ("sea", "ore", "bee")]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HIDDEN_PREFIXES = ("_", ".")
+
 
 def depth(path: str = "path") -> Column:
     """The number of segments."""
@@ -28,7 +30,7 @@ def parent_folder(root_name: str, path: str = "path") -> Column:
 
 def is_hidden(path: str = "path") -> Column:
     """Whether any segment starts with an underscore or a dot."""
-    return F.col(path).rlike("(^|/)[_.]")
+    return F.col(path).rlike(f"(^|/)[{''.join(HIDDEN_PREFIXES)}]")
 
 
 def is_document(path: str = "path") -> Column:

@@ -25,9 +25,13 @@ UNCLUSTERED = -1
 
 
 def predict_by_logistic_regression(
-    docs: DataFrame, regularization: float = 0.2, iterations: int = 12
+    docs: DataFrame, regularization: float = 0.2, iterations: int = 12, balance: float = 0.5
 ) -> DataFrame:
-    """``(doc_id, label, predicted)`` of the ``is_test`` documents, trained on the others."""
+    """``(doc_id, label, predicted)`` of the ``is_test`` documents, trained on the others.
+
+    Regularizing weakens the words but not the intercepts, which lets a large class swallow the
+    others. Documents therefore weigh their class's size to the power of minus ``balance``.
+    """
     docs = _with_words(docs)
     train, test = materialize(docs.where("NOT is_test")), docs.where("is_test")
     sizes = sorted(collect_summary(class_doc_counts(train)), key=lambda c: (-c.n_docs, c.label))
@@ -36,10 +40,11 @@ def predict_by_logistic_regression(
     if vectorizer is None:
         return test.select("doc_id", "label", label_at(labels, F.lit(0)).alias("predicted"))
     learner = LogisticRegression(
-        labelCol="target", family="multinomial", regParam=regularization, maxIter=iterations
+        weightCol="weight", family="multinomial", regParam=regularization, maxIter=iterations
     )
-    examples = vectorizer.transform(train).select("features", position_of(labels).alias("target"))
-    fitted = learner.fit(examples)
+    examples = vectorizer.transform(train).select("features", position_of(labels).alias("label"))
+    weight = F.get(constant(row.n_docs**-balance for row in sizes), "label")
+    fitted = learner.fit(examples.withColumn("weight", weight))
     if len(labels) == 2:
         fitted = _without_summary(fitted, scratch_folder(docs.sparkSession, "regression"))
     predictions = fitted.transform(vectorizer.transform(test))
@@ -106,13 +111,13 @@ def _with_words(docs: DataFrame) -> DataFrame:
 
 def _fit_vectorizer(docs: DataFrame, min_docs: int) -> PipelineModel | None:
     """The steps from ``words`` to ``features``; None if no word is in ``min_docs`` documents."""
-    if docs.isEmpty():
-        return None
-    counter = CountVectorizer(
-        inputCol="words", outputCol="held", vocabSize=VOCABULARY_SIZE, minDF=min_docs
-    ).fit(docs)
-    if not counter.transform(docs).schema["held"].metadata["ml_attr"]["num_attrs"]:
+    holders = docs.select(F.explode("words").alias("token")).groupBy("token").count()
+    common = holders.where(F.col("count") >= min_docs).orderBy(F.desc("count"), "token")
+    # Choosing the words here breaks ties the same way on every run, which MLlib would not.
+    chosen = materialize(common.limit(VOCABULARY_SIZE).select(F.array("token").alias("words")))
+    if chosen.isEmpty():
         return None
+    counter = CountVectorizer(inputCol="words", outputCol="held").fit(chosen)
     weighting = IDF(inputCol="held", outputCol="weighted")
     scaling = Normalizer(inputCol="weighted", outputCol="features")
     return Pipeline(stages=[counter, weighting, scaling]).fit(docs)

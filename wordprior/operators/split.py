@@ -67,12 +67,12 @@ def select_holdout(docs: DataFrame, split: DataFrame) -> DataFrame:
 
     A document that was removed or relabelled since is not found, and only then is its text null.
     """
-    texts = docs.select("doc_id", "label", F.coalesce("text", F.lit("")).alias("text"))
-    return (
-        split.where("is_test")
-        .join(texts, ["doc_id", "label"], "left")
-        .select("doc_id", "label", F.col("text").isNotNull().alias("found"), "text")
-    )
+    keys, listed = ["doc_id", "label"], split.where("is_test")
+    # An outer join cannot broadcast the side that it keeps. The semi join can, if the list is
+    # small, and then only the listed texts are shuffled.
+    texts = docs.select(*keys, "text").join(listed, keys, "left_semi").fillna({"text": ""})
+    found = F.col("text").isNotNull().alias("found")
+    return listed.join(texts, keys, "left").select(*keys, found, "text")
 
 
 def split_totals(split: DataFrame) -> DataFrame:

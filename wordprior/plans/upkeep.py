@@ -16,7 +16,7 @@ from wordprior.operators.changes import apply_changes, last_changes, newer_chang
 from wordprior.operators.metrics import is_correct
 from wordprior.operators.model import Model, fit, revise
 from wordprior.operators.scoring import predict
-from wordprior.runtime import materialize, materialize_observing
+from wordprior.runtime import broadcast_if_small, materialize, materialize_observing
 from wordprior.sources.models import load_model, read_model, save_model, write_model
 from wordprior.sources.outputs import OutputFolder
 
@@ -24,15 +24,13 @@ from wordprior.sources.outputs import OutputFolder
 def store_corpus(docs: DataFrame, store_dir: str) -> None:
     """Start a stored corpus, or start it over, from ``(doc_id, label, text)``."""
     with OutputFolder(docs.sparkSession, store_dir).publish() as version:
-        version.notes["base"] = version.number
         version.write("documents", docs.select("doc_id", "label", "text"))
 
 
 def read_stored_corpus(spark: SparkSession, store_dir: str) -> DataFrame:
     """``(doc_id, label, text, last_change_id)`` as of the last complete merge."""
-    store = OutputFolder(spark, store_dir)
-    current = store.current()
-    base = store.version(current.notes["base"]).read("documents")
+    current = OutputFolder(spark, store_dir).current()
+    base = current.read("documents")
     if not current.has("changes"):
         return base.withColumn("last_change_id", F.lit(None).cast("long"))
     return apply_changes(base, current.read("changes"))
@@ -43,7 +41,8 @@ def merge_changes(changes: DataFrame, store_dir: str) -> None:
     store = OutputFolder(changes.sparkSession, store_dir)
     current = store.current()
     earlier = current.read("changes") if current.has("changes") else None
-    with store.publish(base=current.notes["base"]) as version:
+    with store.publish() as version:
+        version.keep("documents", current)
         version.write("changes", last_changes(changes, earlier))
 
 
@@ -69,10 +68,10 @@ def update_model(model_dir: str, docs: DataFrame, changes: DataFrame) -> Model:
     if totals["n_docs"] == 0:
         return read_model(current)
 
-    def edited(rows: DataFrame) -> DataFrame:
-        return rows.join(fresh, "doc_id", "left_semi")
-
-    outdated = materialize(apply_changes(edited(docs), edited(applied)))
+    edited = broadcast_if_small(fresh.select("doc_id"))
+    outdated = apply_changes(
+        docs.join(edited, "doc_id", "left_semi"), applied.join(edited, "doc_id", "left_semi")
+    )
     model = revise(read_model(current), added=fresh.where("NOT is_delete"), removed=outdated)
     with folder.publish() as version:
         version.write("changes", last_changes(fresh, applied))

@@ -10,20 +10,17 @@ What this module writes has the same shape, so new counts can be pooled with tho
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordprior.functions import count_lines, paths
-from wordprior.functions.arrays import constant
 from wordprior.functions.count_lines import RESULT_PREFIX, TERMS_FOLDER
 from wordprior.runtime import broadcast_if_small, materialize
 from wordprior.sources.locations import Location
 
-_HIDDEN_CLASSES = f"*/{TERMS_FOLDER}/[_.]*"
-
 
 def write_doc_counts(doc_counts: DataFrame, folder: str) -> None:
     """Write ``(label, n_docs)`` to a new folder, sorted by label across its files."""
@@ -78,17 +75,16 @@ def read_run_lines(spark: SparkSession, runs_folder: str, skip: Collection[str]
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
     the number of lines in the blocks before it. The files of the runs in ``skip`` are not opened.
     """
-    found = materialize(
-        read_result_lines(spark, runs_folder)
-        .where(~F.array_contains(constant(skip, "string"), paths.top_folder()))
-        .withColumn("row_id", F.monotonically_increasing_id())
-        .select("uri", "block", "row_id", "line")
-    )
+    root = Location(spark, runs_folder)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no folder of counting runs at {runs_folder}")
+    lines = _scan(spark, list(_folders_to_scan(root, skip)))
+    found = materialize(lines.withColumn("row_id", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("uri").orderBy("block")
     blocks = (
         found.groupBy("uri", "block")
         .agg(F.max("row_id").alias("last_id"), F.count("*").alias("n_lines"))
-        .withColumn("path", _path_below(Location(spark, runs_folder), F.col("uri")))
+        .withColumn("path", _path_below(root))
         .where(paths.depth() > 2)
         .select(
             "uri",
@@ -105,24 +101,31 @@ def read_run_lines(spark: SparkSession, runs_folder: str, skip: Collection[str]
 
 
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(uri, path, block, line)`` of the result files at any depth; ``path`` is relative."""
+    """``(path, line)`` of the result files at any depth, with paths relative to the folder."""
     root = Location(spark, folder)
-    # Spark does not descend into a class folder that looks hidden, unless it is named as a root.
-    hidden = [f"{root}/{_HIDDEN_CLASSES}"] if root.has_match(_HIDDEN_CLASSES) else []
-    found = spark.read.text(
-        [str(root), *hidden], recursiveFileLookup=True, pathGlobFilter=f"{RESULT_PREFIX}*"
-    )
-    uri = F.col("_metadata.file_path")
-    return found.select(
-        uri.alias("uri"),
-        _path_below(root, uri).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
+    return _scan(spark, [str(root)]).select(_path_below(root).alias("path"), "line")
+
+
+def _scan(spark: SparkSession, folders: list[str]) -> DataFrame:
+    found = spark.read.text(folders, recursiveFileLookup=True, pathGlobFilter=f"{RESULT_PREFIX}*")
+    return found.selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS line"
     )
 
 
-def _path_below(root: Location, uri: Column) -> Column:
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _folders_to_scan(root: Location, skip: Collection[str]) -> Iterator[str]:
+    """The run folders, and class folders that look hidden, which Spark enters only if named."""
+    for run in sorted(set(root.children()).difference(skip)):
+        if not run.startswith(paths.HIDDEN_PREFIXES):
+            yield f"{root}/{run}"
+            terms = root / run / TERMS_FOLDER
+            for label in terms.children():
+                if label.startswith(paths.HIDDEN_PREFIXES):
+                    yield f"{terms}/{label}"
+
+
+def _path_below(root: Location) -> Column:
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     return F.substr(decoded, F.lit(len(str(root)) + 2))
 
 

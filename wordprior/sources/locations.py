@@ -44,10 +44,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether anything below the folder matches a glob pattern."""
-        return bool(self._fs.globStatus((self / pattern)._path))
-
     def total_bytes(self) -> int:
         """The size of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -11,7 +11,9 @@ A job writes into a new version folder, and then publishes it by creating one sm
 
 Readers follow the highest marker. They therefore see all of the newest complete run and nothing
 of any other, also while a job is writing. Each folder is meant to have one writer at a time.
-What earlier runs wrote is never deleted here; that is left to the storage's retention rules.
+
+What earlier runs wrote is never deleted here. A version may build on tables of earlier ones, and
+its marker lists every path that it needs; any other earlier version is safe to clean up.
 """
 
 from __future__ import annotations
@@ -79,6 +81,10 @@ class Version:
         self.parts[name] = {part: (self.root / part).total_bytes()}
         return self._scan(name, [part])
 
+    def keep(self, name: str, previous: Version) -> None:
+        """Carry a table over from the previous version without copying it."""
+        self.schemas[name], self.parts[name] = previous.schemas[name], previous.parts[name]
+
     def append(self, name: str, rows: DataFrame, previous: Version | None) -> None:
         """Store a table as the previous version's rows, which stay where they lie, plus new ones.
 
@@ -106,12 +112,17 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
         self._markers = self.root / "_published"
+        self._highest_seen = 0
 
     def latest(self) -> Version | None:
         """The current version, or None if nothing has been published."""
-        names = self._markers.children()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.version(max(numbers)) if numbers else None
+        if not self._highest_seen:
+            names = (name for name in self._markers.children() if name.endswith(".json"))
+            self._highest_seen = max((int(name.removesuffix(".json")) for name in names), default=0)
+        # A stream asks for every batch, so later calls only look for what came since.
+        while self._marker(self._highest_seen + 1).exists():
+            self._highest_seen += 1
+        return self.version(self._highest_seen) if self._highest_seen else None
 
     def current(self) -> Version:
         """The current version; fails if nothing has been published."""
