@@ -31,15 +31,15 @@ def has_words(text: Column | str = "text") -> Column:
 
 def lines(text: Column | str = "text") -> Column:
     """The untrimmed pieces between CRLF, LF or CR; only an empty last piece is dropped."""
-    unified = F.coalesce(text, F.lit(""))
-    for line_end in ("\r\n", "\r"):
-        unified = F.replace(unified, F.lit(line_end), F.lit("\n"))
-
-    def without_empty_end(pieces: Column) -> Column:
-        ends_empty = F.element_at(pieces, -1) == ""
-        return F.when(ends_empty, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-
-    return let(F.split(unified, "\n"), without_empty_end)
+    crlf, cr, lf = F.lit("\r\n"), F.lit("\r"), F.lit("\n")
+    last_line_end = (
+        F.when(F.endswith(text, crlf), 2)
+        .when(F.endswith(text, lf) | F.endswith(text, cr), 1)
+        .otherwise(0)
+    )
+    body = F.left(text, F.length(text) - last_line_end)
+    pieces = F.split(F.replace(F.replace(body, crlf, lf), cr, lf), "\n")
+    return F.when(F.octet_length(text) > 0, pieces).otherwise(F.array())
 
 
 def bag(tokens: Column) -> Column:

@@ -7,7 +7,7 @@ number of Spark jobs depends neither on the number of trials nor on the number o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,39 @@ from wordprior.operators.vectors import (
 from wordprior.runtime import collect_summary, materialize
 
 
+@dataclass(frozen=True)
+class TrialCases:
+    """The labelled documents that each trial is tested on.
+
+    Attributes:
+        occurrences: ``(doc_id, label, token, trial)``, with a null token for an empty document.
+        uses: ``(token, uses, trial)``: how many of those rows each token has in each trial.
+    """
+
+    occurrences: DataFrame
+    uses: DataFrame
+
+    @classmethod
+    def shared(cls, docs: DataFrame, trials: Iterable[int], tokens: Column) -> TrialCases:
+        """The same documents for several trials."""
+        trial = F.explode(constant(trials, "int"))
+        once = tokenize(docs.select("doc_id", "label", "text"), tokens, keep_empty=True)
+        return cls(once.withColumn("trial", trial), count_uses(once).withColumn("trial", trial))
+
+    @classmethod
+    def by_part(cls, docs: DataFrame, part: Column, part_counts: DataFrame) -> TrialCases:
+        """Each document for the trial that has the number of its own part."""
+        tested = docs.select("doc_id", "label", "text", part.alias("trial"))
+        uses = part_counts.where(is_word()).groupBy("token", F.col("part").alias("trial"))
+        return cls(tokenize(tested, words(), keep_empty=True), uses.agg(F.sum("n").alias("uses")))
+
+    def union(self, other: TrialCases) -> TrialCases:
+        """These cases and those of other trials."""
+        return TrialCases(
+            self.occurrences.unionByName(other.occurrences), self.uses.unionByName(other.uses)
+        )
+
+
 @dataclass(frozen=True)
 class TrialModels:
     """The counts of several models, numbered from 0.
@@ -80,28 +113,24 @@ class TrialModels:
         by_token = sum_vectors(self.counts, ["token"], self.n_trials, "get(n, {i})", "n")
         return vector_total(by_token, self.n_trials, "sign(get(n, {i}))")
 
-    def predict(
+    def test(
         self,
-        occurrences: DataFrame,
+        cases: TrialCases,
         smoothing: float | Sequence[float] = 1.0,
         vocab_sizes: np.ndarray | None = None,
         skip_unknown: bool = False,
-        uses: DataFrame | None = None,
     ) -> DataFrame:
-        """Classify ``(trial, doc_id, label, token)`` rows, each document by its trial's model.
+        """``(trial, n_train, n_entries, n_test, n_correct, accuracy, macro_recall)`` per trial.
 
         ``smoothing`` may differ by trial, and ``vocab_sizes`` replaces ``n_distinct`` in it. With
         ``skip_unknown``, tokens that no class of the trial has seen are not scored at all.
-        ``uses`` gives the occurrences per ``(token, trial)`` where they are known already.
         """
         alphas = np.broadcast_to(np.asarray(smoothing, dtype=float), self.n_trials)
-        keys = ("token", "trial")
-        weight = F.log1p(F.get("n", "trial") / F.get(constant(alphas.tolist()), "trial"))
-        wanted = count_uses(occurrences, keys) if uses is None else uses
-        entries = wanted.join(self.counts.hint("merge"), "token", "left")
+        weight = F.log1p(F.get("n", "trial") / trial_value(alphas.tolist(), "double"))
+        entries = cases.uses.join(self.counts.hint("merge"), "token", "left")
         weights = class_vectors(entries, self.labels, weight, "weights", keep=["trial", "uses"])
         sums = sum_vectors(
-            TokenTable(weights, keys).look_up(occurrences),
+            TokenTable(weights, ("token", "trial")).look_up(cases.occurrences),
             ["trial", "doc_id", "label"],
             len(self.labels),
             "get(weights, {i})",
@@ -112,15 +141,9 @@ class TrialModels:
         with np.errstate(divide="ignore"):
             unseen = np.log(alphas[:, None] / (self.n_tokens + alphas[:, None] * sizes))
         scores = add_base(self._of_trial(np.log1p(self.n_docs)), self._of_trial(unseen))
-        return with_winner(sums.withColumn("scores", scores), self.labels)
+        return self._outcomes(with_winner(sums.withColumn("scores", scores), self.labels))
 
-    def predict_parts(self, docs: DataFrame, part: Column, part_counts: DataFrame) -> DataFrame:
-        """Classify every document by the trial that has the number of its own part."""
-        uses = part_counts.where(is_word()).groupBy("token", F.col("part").alias("trial"))
-        return self.predict(trial_occurrences(docs, part), uses=uses.agg(F.sum("n").alias("uses")))
-
-    def accuracy(self, predictions: DataFrame) -> DataFrame:
-        """``(trial, n_train, n_entries, n_test, n_correct, accuracy, macro_recall)`` per trial."""
+    def _outcomes(self, predictions: DataFrame) -> DataFrame:
         by_label = predictions.groupBy("trial", "label").agg(
             F.count("*").alias("n_test"), F.count_if(is_correct()).alias("n_correct")
         )
@@ -158,9 +181,3 @@ def count_parts(docs: DataFrame, part: Column) -> DataFrame:
 def trial_value(values: Sequence, element_type: str) -> Column:
     """The one of ``values`` that belongs to the row's ``trial``."""
     return F.get(constant(values, element_type), "trial")
-
-
-def trial_occurrences(docs: DataFrame, trial: Column, tokens: Column | None = None) -> DataFrame:
-    """The input of `TrialModels.predict`; ``trial`` may be an ``explode`` to test in several."""
-    tested = docs.select(trial.alias("trial"), "doc_id", "label", "text")
-    return tokenize(tested, words() if tokens is None else tokens, keep_empty=True)

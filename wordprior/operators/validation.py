@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import constant
 from wordprior.functions.dates import utc_date
 from wordprior.functions.text import is_word, lines, words
-from wordprior.operators.trials import TrialModels, count_parts, trial_occurrences, trial_value
+from wordprior.operators.trials import TrialCases, TrialModels, count_parts, trial_value
 from wordprior.runtime import collect_summary, materialize
 
 _OUTCOME = ("n_test", "n_correct", "accuracy")
@@ -27,7 +27,7 @@ def cross_validate(docs: DataFrame, n_folds: int = 10) -> DataFrame:
     counts = materialize(count_parts(docs, fold))
     models = TrialModels.of(counts, n_folds, "part != {i}")
     return (
-        models.accuracy(models.predict_parts(docs, fold, counts))
+        models.test(TrialCases.by_part(docs, fold, counts))
         .where(F.col("n_test") > 0)
         .select(F.col("trial").alias("fold"), *_OUTCOME, "macro_recall")
     )
@@ -41,7 +41,7 @@ def monthly_backtest(docs: DataFrame) -> DataFrame:
     month_no = (F.array_position(constant(months, "int"), first_day) - 1).cast("int")
     counts = materialize(count_parts(docs, month_no))
     models = TrialModels.of(counts, len(months), "part < {i}")
-    return models.accuracy(models.predict_parts(docs, month_no, counts)).select(
+    return models.test(TrialCases.by_part(docs, month_no, counts)).select(
         F.date_from_unix_date(trial_value(months, "int")).alias("month"), "n_train", *_OUTCOME
     )
 
@@ -53,7 +53,7 @@ def learning_curve(docs: DataFrame, sixteenths: Sequence[int] = (1, 2, 4, 8, 16)
     first_trial = sum((digit >= size).cast("int") for size in sizes)
     counts = count_parts(docs.where("NOT is_test"), first_trial)
     models = TrialModels.of(counts, len(sizes), "part <= {i}")
-    return models.accuracy(models.predict(_holdout_for_all(docs, models))).select(
+    return models.test(_holdout_for_all(docs, models)).select(
         trial_value(sizes, "int").alias("sixteenths"), "n_train", *_OUTCOME
     )
 
@@ -61,10 +61,8 @@ def learning_curve(docs: DataFrame, sixteenths: Sequence[int] = (1, 2, 4, 8, 16)
 def tune_smoothing(docs: DataFrame, alphas: Sequence[float] = (0.01, 0.1, 0.5, 1, 2)) -> DataFrame:
     """Test the hold-out under each smoothing strength and mark the best, the largest on ties."""
     models = TrialModels.of(count_parts(docs.where("NOT is_test"), F.lit(0)), len(alphas), "true")
-    predictions = models.predict(_holdout_for_all(docs, models), smoothing=alphas)
-    results = materialize(
-        models.accuracy(predictions).select(trial_value(alphas, "double").alias("alpha"), *_OUTCOME)
-    )
+    outcomes = models.test(_holdout_for_all(docs, models), smoothing=alphas)
+    results = materialize(outcomes.select(trial_value(alphas, "double").alias("alpha"), *_OUTCOME))
     best = results.agg(F.max_by("alpha", F.struct("n_correct", "alpha"))).scalar()
     return results.withColumn("is_best", F.col("alpha") == best)
 
@@ -77,8 +75,7 @@ def prune_vocabulary(docs: DataFrame, min_counts: Sequence[int] = (1, 2, 5, 20,
     counts = count_parts(docs.where("NOT is_test"), F.lit(0)).withColumn("total", total)
     part = F.when(is_word(), n_passed).otherwise(len(minimums))
     models = TrialModels.of(counts.withColumn("part", part), len(minimums), "part > {i}")
-    predictions = models.predict(_holdout_for_all(docs, models), skip_unknown=True)
-    return models.accuracy(predictions).select(
+    return models.test(_holdout_for_all(docs, models), skip_unknown=True).select(
         trial_value(minimums, "int").alias("min_count"), "n_entries", *_OUTCOME
     )
 
@@ -93,9 +90,11 @@ def compare_counting_modes(docs: DataFrame) -> DataFrame:
 
     is_global = np.array(vocabularies)[:, None] == "global"
     vocab_sizes = np.where(is_global, models.count_vocabularies()[:, None], models.n_distinct)
-    tokens = F.when(trial_value(tokenizers, "string") == "line", lines()).otherwise(words())
-    predictions = models.predict(_holdout_for_all(docs, models, tokens), vocab_sizes=vocab_sizes)
-    return models.accuracy(predictions).select(
+    by_words, by_lines = (
+        TrialCases.shared(docs.where("is_test"), range(first, len(modes), 2), tokens)
+        for first, tokens in enumerate([words(), lines()])
+    )
+    return models.test(by_words.union(by_lines), vocab_sizes=vocab_sizes).select(
         trial_value(scopes, "string").alias("count_scope"),
         trial_value(vocabularies, "string").alias("vocabulary"),
         trial_value(tokenizers, "string").alias("score_tokens"),
@@ -103,8 +102,5 @@ def compare_counting_modes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _holdout_for_all(
-    docs: DataFrame, models: TrialModels, tokens: Column | None = None
-) -> DataFrame:
-    every_trial = F.explode(constant(range(models.n_trials), "int"))
-    return trial_occurrences(docs.where("is_test"), every_trial, tokens)
+def _holdout_for_all(docs: DataFrame, models: TrialModels) -> TrialCases:
+    return TrialCases.shared(docs.where("is_test"), range(models.n_trials), words())

@@ -80,10 +80,11 @@ def read_class_lines(spark: SparkSession, root: str, labels: Sequence[str]) -> D
     """``(label, name, line)`` of the files at any depth below some classes; no other is opened."""
     wanted = paths.top_folder().isin(list(labels)) & ~paths.is_hidden()
     files = _list_files(spark, root, wanted, recursive=True).where(paths.depth() > 1)
-    return _with_content(files, root, "path").select(
+    texts = _with_content(files, root, "path").withColumn("text", decode_text("content"))
+    return texts.select(
         paths.top_folder().alias("label"),
         paths.file_name().alias("name"),
-        F.explode(lines(decode_text("content"))).alias("line"),
+        F.explode(lines()).alias("line"),
     )
 
 
