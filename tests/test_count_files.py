@@ -8,6 +8,7 @@ from tests.odd_tables import HIGH_CHARACTERS
 from tests.plain import write_tree
 from wordprior import load_model, predict, read_output
 from wordprior.errors import MissingOutputError
+from wordprior.operators.model import from_counts
 from wordprior.plans import count_runs
 from wordprior.sources import count_files
 
@@ -39,6 +40,16 @@ def test_term_counts_skip_lines_without_a_count(spark, tmp_path):
     )
 
 
+def test_a_model_can_be_made_of_count_files_in_any_two_folders(spark, tmp_path):
+    documents = write_tree(tmp_path / "documents", {"part-r-00000": "a\t1\nb\t2\n"})
+    terms = write_tree(tmp_path / "words", {"a/part-r-00000": "x\t3\n", "b/part-r-0": "y\t9\n"})
+    model = from_counts(
+        count_files.read_doc_counts(spark, documents), count_files.read_term_counts(spark, terms)
+    )
+    docs = spark.createDataFrame([(1, "x\n"), (2, "")], ["doc_id", "text"])
+    assert_rows(predict(docs, model), [(1, "a", math.log(2 / 5)), (2, "b", math.log(3 / 5))])
+
+
 def test_document_counts_come_from_every_result_file(spark, tmp_path):
     folder = write_tree(tmp_path, {"part-r-00000": "01\t1\n", "part-r-00001": "two words\t4\n"})
     assert_rows(count_files.read_doc_counts(spark, folder), [("01", 1), ("two words", 4)])

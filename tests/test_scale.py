@@ -11,8 +11,9 @@ from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from wordprior import Settings, fit, predict, runtime
 from wordprior.errors import TooManyRowsError
 from wordprior.operators.groups import running_totals, top_per_group
+from wordprior.operators.lookup import LookupTable
 from wordprior.operators.tokens import word_counts
-from wordprior.operators.vectors import MAX_SUMS, TokenTable
+from wordprior.operators.vectors import MAX_SUMS
 from wordprior.queries import classification, validation, variants
 from wordprior.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def test_a_model_too_large_to_broadcast_gives_the_same_result(
 def test_hot_tokens_are_not_shuffled_even_if_the_model_lacks_them(spark, setting):
     token = "CASE id % 4 WHEN 0 THEN '7' WHEN 1 THEN 'unseen' WHEN 2 THEN string(id) END AS token"
     occurrences = spark.range(0, 40_000, numPartitions=8).selectExpr("id", token)
-    table = TokenTable(spark.range(40_000).selectExpr("string(id) AS token", "id AS value"))
+    table = LookupTable(spark.range(40_000).selectExpr("string(id) AS token", "id AS value"))
     with (
         setting(runtime.BROADCAST_SETTING, 1000),
         setting("spark.sql.adaptive.coalescePartitions.enabled", "false"),

@@ -17,6 +17,8 @@ from wordprior.runtime import collect_summary, create_session
 from wordprior.sources.corpus import read_unlabelled
 from wordprior.sources.models import load_model
 from wordprior.sources.outputs import OutputFolder
+from wordprior.streaming.sink import UNTIL_CAUGHT_UP
+from wordprior.streaming.train import count_watched_folder
 
 
 def count_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,6 +87,12 @@ def update_model(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.update_model(args.output, docs, changes)
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the words of a corpus folder's new files to a stored table of counts."""
+    trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
+    count_watched_folder(spark, args.corpus, args.counts, trigger).awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="wordprior", description=__doc__)
@@ -113,6 +121,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge-runs", merge_runs, "runs", "output")
     updating = command("update-model", update_model, "table", "changes")
     updating.add_argument("output", metavar="model")
+    watching = command("watch", watch, "corpus", "counts")
+    watching.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
     return parser
 
 

@@ -16,26 +16,23 @@ CHANGE_ORDER = ("changed_at", "change_id")
 REVIEW_ORDER = ("reviewed_at", "review_id")
 
 
-def last_changes(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The last change of each document. Deletes stay, so that a late older edit cannot undo one."""
-    return _last_per_document(
-        changes if earlier is None else changes.unionByName(earlier), CHANGE_ORDER
-    )
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each document, deletes included."""
+    return _last_per_document(changes, CHANGE_ORDER)
 
 
 def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """The last changes that come after what ``applied`` holds for their document."""
-    order = F.struct(*CHANGE_ORDER)
-    return (
-        last_changes(changes)
-        .join(applied.select("doc_id", order.alias("applied")), "doc_id", "left")
-        .where(F.col("applied").isNull() | (order > F.col("applied")))
-        .select(changes.columns)
+    """The last changes that come after all that ``applied`` holds for their document."""
+    is_outdated = (F.col("new.doc_id") == F.col("old.doc_id")) & (
+        F.struct(*(f"new.{column}" for column in CHANGE_ORDER))
+        <= F.struct(*(f"old.{column}" for column in CHANGE_ORDER))
     )
+    return last_changes(changes).alias("new").join(applied.alias("old"), is_outdated, "left_anti")
 
 
-def apply_changes(docs: DataFrame, last: DataFrame) -> DataFrame:
-    """``(doc_id, label, text, last_change_id)`` after the result of `last_changes` is applied."""
+def apply_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(doc_id, label, text, last_change_id)`` of the documents that exist after the changes."""
+    last = last_changes(changes)
     untouched = docs.select("doc_id", "label", "text").join(last, "doc_id", "left_anti")
     rewritten = last.where("NOT is_delete").select(
         "doc_id", "label", "text", F.col("change_id").alias("last_change_id")

@@ -130,14 +130,41 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
     if settings.count_scope == "train":
         tokens = F.when(F.col("is_test"), F.array()).otherwise(tokens)
     mark = F.when(F.col("is_test"), HELD_OUT_MARK).otherwise(DOCUMENT_MARK)
-    return assemble(
+    return _assemble(
         counts.class_term_counts(tokenize(docs, marked(tokens, mark))),
         settings,
         docs.select("doc_id", "label", "is_test") if has_split else None,
     )
 
 
-def assemble(tallies: DataFrame, settings: Settings, split: DataFrame | None = None) -> Model:
+def from_counts(
+    doc_counts: DataFrame, term_counts: DataFrame, settings: Settings = SERVING_SETTINGS
+) -> Model:
+    """A model from ``(label, n_docs)`` and ``(label, token, n)`` that were counted elsewhere."""
+    return _assemble(_as_tallies(doc_counts, term_counts), settings)
+
+
+def revise(model: Model, added: DataFrame, removed: DataFrame | None = None) -> Model:
+    """The model that training afresh would give, counting only the documents that come and go.
+
+    Both tables have ``label`` and ``text``; ``removed`` holds documents as they were trained on.
+    """
+    if model.split is not None:
+        raise UnusableModelError("only a model trained without a hold-out can be revised")
+    docs = added.selectExpr("label", "text", "1 AS n")
+    if removed is not None:
+        docs = docs.union(removed.selectExpr("label", "text", "-1 AS n"))
+    changes = tokenize(docs.where("label IS NOT NULL"), marked(model.settings.training_tokens()))
+    tallies = _as_tallies(model.classes.withColumnRenamed("n_train", "n_docs"), model.term_counts)
+    return _assemble(counts.add_counts(tallies, changes, ["label", "token"]), model.settings)
+
+
+def _as_tallies(doc_counts: DataFrame, term_counts: DataFrame) -> DataFrame:
+    documents = doc_counts.select("label", F.lit(DOCUMENT_MARK), "n_docs")
+    return term_counts.select("label", "token", "n").union(documents)
+
+
+def _assemble(tallies: DataFrame, settings: Settings, split: DataFrame | None = None) -> Model:
     """A model from ``(label, token, n)``, in which the rows of marks count the documents."""
     tallies = materialize(tallies)
 
@@ -152,19 +179,3 @@ def assemble(tallies: DataFrame, settings: Settings, split: DataFrame | None = N
     )
     classes = counts.log_priors(classes).select(*CLASS_COLUMNS)
     return Model(classes, tallies.where(is_word()), settings, split)
-
-
-def revise(model: Model, added: DataFrame, removed: DataFrame | None = None) -> Model:
-    """The model that training afresh would give, counting only the documents that come and go.
-
-    Both tables have ``label`` and ``text``; ``removed`` holds documents as they were trained on.
-    """
-    if model.split is not None:
-        raise UnusableModelError("only a model trained without a hold-out can be revised")
-    docs = added.selectExpr("label", "text", "1 AS n")
-    if removed is not None:
-        docs = docs.union(removed.selectExpr("label", "text", "-1 AS n"))
-    changes = tokenize(docs.where("label IS NOT NULL"), marked(model.settings.training_tokens()))
-    documents = model.classes.select("label", F.lit(DOCUMENT_MARK), "n_train")
-    tallies = model.term_counts.select("label", "token", "n").union(documents)
-    return assemble(counts.add_counts(tallies, changes, ["label", "token"]), model.settings)

@@ -19,9 +19,10 @@ from wordprior.functions.arrays import argmax, constant, label_at, leaders, posi
 from wordprior.functions.numeric import in_millionths
 from wordprior.functions.text import bag
 from wordprior.operators.groups import top_per_group
+from wordprior.operators.lookup import LookupTable
 from wordprior.operators.model import Model
 from wordprior.operators.tokens import tokenize
-from wordprior.operators.vectors import TokenTable, class_vectors, sum_vectors
+from wordprior.operators.vectors import class_vectors, sum_vectors
 
 NEGLIGIBLE_PROBABILITY = 1e-12
 
@@ -41,7 +42,7 @@ class Scorer:
     labels: Sequence[str]
     base: Sequence[float]
     per_token: Sequence[float]
-    table: TokenTable
+    table: LookupTable
     tokens: Column
 
     @classmethod
@@ -60,7 +61,7 @@ class Scorer:
                 unseen_log_likelihood(row.total_tokens, shared_size or row.vocab_size, smoothing)
                 for row in classes
             ],
-            TokenTable(weights),
+            LookupTable(weights),
             model.settings.scoring_tokens(),
         )
 
@@ -209,7 +210,7 @@ def least_certain(docs: DataFrame, model: Model, count: int = 20) -> DataFrame:
 def lookup_term_counts(tokens: DataFrame, model: Model) -> DataFrame:
     """Add ``candidate`` and ``n`` to rows with a ``token``: its count in every class, or 0."""
     labels = [row.label for row in model.class_rows]
-    table = TokenTable(class_vectors(model.term_counts, labels, F.col("n"), "counts"))
+    table = LookupTable(class_vectors(model.term_counts, labels, F.col("n"), "counts"))
     n = F.coalesce(F.get("counts", "position"), F.lit(0)).cast("long")
     return (
         table.look_up(tokens)

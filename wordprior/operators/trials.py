@@ -1,6 +1,6 @@
-"""Training and testing many related models at the cost of about one.
+"""Training and testing many related models together.
 
-The corpus is tokenized once, into counts per *part*: a fold, a month, a sample. Each *trial* then
+The corpus is counted once, separately per *part*: a fold, a month, a sample. Each *trial* then
 trains on some of the parts by adding up their counts, and all trials are scored in one job. The
 number of Spark jobs depends neither on the number of trials nor on the number of classes.
 """
@@ -17,16 +17,11 @@ from pyspark.sql import functions as F
 from wordprior.functions.arrays import constant
 from wordprior.functions.numeric import ratio
 from wordprior.functions.text import is_word, marked, words
+from wordprior.operators.lookup import LookupTable, count_uses
 from wordprior.operators.metrics import is_correct
 from wordprior.operators.scoring import add_base, with_winner
 from wordprior.operators.tokens import tokenize
-from wordprior.operators.vectors import (
-    TokenTable,
-    class_vectors,
-    count_uses,
-    sum_vectors,
-    vector_total,
-)
+from wordprior.operators.vectors import class_vectors, sum_vectors, vector_total
 from wordprior.runtime import collect_summary, materialize
 
 
@@ -87,21 +82,21 @@ class TrialModels:
         counts = materialize(
             sum_vectors(part_counts.repartition(*keys), keys, n_trials, element, "n")
         )
-        is_term, n = is_word(), F.col("col")
+        n = F.col("n")
         totals = collect_summary(
-            counts.select(*keys, F.posexplode("n"))
-            .groupBy("pos", "label")
+            counts.select(*keys, F.posexplode("n").alias("trial", "n"))
+            .groupBy("trial", "label")
             .agg(
-                F.sum(F.when(~is_term, n).otherwise(0)),
-                F.sum(F.when(is_term, n).otherwise(0)),
-                F.count_if(is_term & (n > 0)),
+                F.sum(F.when(~is_word(), n).otherwise(0)),
+                F.sum(F.when(is_word(), n).otherwise(0)),
+                F.count_if(is_word() & (n > 0)),
             )
         )
         columns = {label: i for i, label in enumerate(sorted({row.label for row in totals}))}
         matrices = np.zeros((3, n_trials, len(columns)), dtype=np.int64)
         for trial, label, *values in totals:
             matrices[:, trial, columns[label]] = values
-        return cls(counts.where(is_term), list(columns), *matrices)
+        return cls(counts.where(is_word()), list(columns), *matrices)
 
     @property
     def n_trials(self) -> int:
@@ -130,7 +125,7 @@ class TrialModels:
         entries = cases.uses.join(self.counts.hint("merge"), "token", "left")
         weights = class_vectors(entries, self.labels, weight, "weights", keep=["trial", "uses"])
         sums = sum_vectors(
-            TokenTable(weights, ("token", "trial")).look_up(cases.occurrences),
+            LookupTable(weights, ("token", "trial")).look_up(cases.occurrences),
             ["trial", "doc_id", "label"],
             len(self.labels),
             "get(weights, {i})",

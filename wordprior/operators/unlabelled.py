@@ -15,16 +15,11 @@ from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import array_sum, constant, softmax
 from wordprior.functions.text import words
+from wordprior.operators.lookup import LookupTable, count_uses
 from wordprior.operators.model import Model
 from wordprior.operators.scoring import Scorer, with_winner
 from wordprior.operators.tokens import tokenize
-from wordprior.operators.vectors import (
-    TokenTable,
-    class_vectors,
-    count_uses,
-    sum_vectors,
-    vector_total,
-)
+from wordprior.operators.vectors import class_vectors, sum_vectors, vector_total
 from wordprior.runtime import materialize, materialize_observing
 
 
@@ -44,7 +39,7 @@ class SoftCounts:
     labels: Sequence[str]
     n_docs: np.ndarray
     n_tokens: np.ndarray
-    table: TokenTable
+    table: LookupTable
 
     @classmethod
     def of(cls, model: Model, docs: DataFrame) -> SoftCounts:
@@ -58,7 +53,7 @@ class SoftCounts:
             labels,
             np.array([row.n_train for row in classes], dtype=float),
             np.array([row.total_tokens for row in classes], dtype=float),
-            TokenTable(counts).stored(),
+            LookupTable(counts).stored(),
         )
 
     def plus(self, docs: DataFrame, memberships: DataFrame) -> SoftCounts:
@@ -71,9 +66,8 @@ class SoftCounts:
         )
         docs_then_tokens = f"coalesce(get(shares, {{i}}), get(shares, {{i}} - {width}) * n_tokens)"
         n_docs, n_tokens = np.split(vector_total(memberships, 2 * width, docs_then_tokens), 2)
-        return SoftCounts(
-            self.labels, self.n_docs + n_docs, self.n_tokens + n_tokens, TokenTable(counts).stored()
-        )
+        table = LookupTable(counts).stored()
+        return SoftCounts(self.labels, self.n_docs + n_docs, self.n_tokens + n_tokens, table)
 
     def count_distinct(self) -> np.ndarray:
         """How many of the table's words each class has seen."""
@@ -85,7 +79,7 @@ class SoftCounts:
             self.labels,
             np.log1p(self.n_docs).tolist(),
             (-np.log(self.n_tokens + vocab_sizes)).tolist(),
-            self.table.with_weights("counts", F.transform("counts", F.log1p)),
+            self.table.replacing("counts", F.transform("counts", F.log1p).alias("weights")),
             words(),
         )
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from wordprior.functions.arrays import array_sum, constant, let, position_of
 from wordprior.functions.text import words
 from wordprior.operators.counts import class_split_counts, class_token_stats, log_priors
+from wordprior.operators.lookup import LookupTable
 from wordprior.operators.model import Settings, fit
 from wordprior.operators.scoring import Scorer, add_base, unseen_log_likelihood, with_winner
 from wordprior.operators.tokens import word_counts
-from wordprior.operators.vectors import TokenTable, class_vectors, sum_vectors, vector_total
+from wordprior.operators.vectors import class_vectors, sum_vectors, vector_total
 from wordprior.runtime import collect_summary, materialize
 
 
@@ -30,7 +31,7 @@ def predict_by_complement(docs: DataFrame) -> DataFrame:
     model = fit(docs)
     classes = model.candidates()
     labels, zeros = [row.label for row in classes], [0.0] * len(classes)
-    counts = TokenTable(class_vectors(model.term_counts, labels, F.col("n"), "counts")).stored()
+    counts = LookupTable(class_vectors(model.term_counts, labels, F.col("n"), "counts")).stored()
     smoothed_total = sum(row.total_tokens for row in classes) + counts.rows.count()
     complement_sizes = constant(smoothed_total - row.total_tokens for row in classes)
     weights = let(
@@ -39,7 +40,8 @@ def predict_by_complement(docs: DataFrame) -> DataFrame:
             "counts", complement_sizes, lambda n, size: F.log(size / (everywhere - n + 1))
         ),
     )
-    scorer = Scorer(labels, zeros, zeros, counts.with_weights("counts", weights), words())
+    table = counts.replacing("counts", weights.alias("weights"))
+    scorer = Scorer(labels, zeros, zeros, table, words())
     return scorer.predict(docs.where("is_test"), keep=["label"])
 
 
@@ -57,8 +59,8 @@ def predict_by_presence(docs: DataFrame, smoothing: float = 0.01) -> DataFrame:
         constant(row.n_train for row in classes),
         lambda holding, n_docs: F.log((holding + smoothing) / (n_docs - holding + smoothing)),
     )
-    counts = TokenTable(class_vectors(model.term_counts, labels, F.col("n"), "counts"))
-    table = counts.with_weights("counts", log_odds).stored()
+    counts = LookupTable(class_vectors(model.term_counts, labels, F.col("n"), "counts"))
+    table = counts.replacing("counts", log_odds.alias("weights")).stored()
     all_lacking = vector_total(table.rows, len(labels), "-log1p(exp(get(weights, {i})))")
     scorer = Scorer(
         labels,
@@ -98,7 +100,7 @@ def predict_by_tfidf(docs: DataFrame) -> DataFrame:
         labels,
         [priors[label].log_prior for label in labels],
         [0.0] * len(labels),
-        TokenTable(table.select("token", weights.alias("weights"))),
+        LookupTable(table.select("token", weights.alias("weights"))),
         words(),
     )
     scored = scorer.score_tokens(damped.where("is_test"), keep=["label"], amount="amount")
@@ -121,7 +123,7 @@ def predict_leaving_one_out(docs: DataFrame) -> DataFrame:
 
     counts = class_vectors(model.term_counts, labels, F.col("n"), "counts")
     weights = F.transform("counts", F.log1p).alias("weights")
-    table = TokenTable(counts.select("token", array_sum("counts").alias("uses"), weights))
+    table = LookupTable(counts.select("token", array_sum("counts").alias("uses"), weights))
     # Recovering the count from its weight keeps a second array out of the joined table.
     n_others = F.rint(F.expm1(F.get("weights", "own"))) - F.col("tf")
     sums = sum_vectors(

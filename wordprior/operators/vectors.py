@@ -7,7 +7,6 @@ with one row per token and class, that saves a join match and a hash lookup for
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import constant, position_of
-from wordprior.runtime import broadcast_budget, collect_summary, materialize_sized, row_bytes
 
 # The most sums in one aggregate. Spark stops generating code for much wider ones.
 MAX_SUMS = 64
@@ -85,69 +83,3 @@ def class_vectors(
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix, for use inside a task."""
     return vectors.flatten().to_numpy().reshape(len(vectors), width)
-
-
-def count_uses(occurrences: DataFrame, keys: Sequence[str] = ("token",)) -> DataFrame:
-    """The distinct keys that are about to be looked up, and in ``uses`` how often."""
-    wanted = occurrences.where(F.col("token").isNotNull())
-    return wanted.groupBy(*keys).agg(F.count("*").alias("uses"))
-
-
-@dataclass(frozen=True)
-class TokenTable:
-    """A table with one row per token, which may be far too large to broadcast.
-
-    ``rows`` may carry a column ``uses`` (see `count_uses`), which saves counting them again.
-    ``n_bytes`` is known once the table is stored.
-    """
-
-    rows: DataFrame
-    keys: tuple[str, ...] = ("token",)
-    n_bytes: int | None = None
-
-    def stored(self) -> TokenTable:
-        """The same table, computed once and measured."""
-        if self.n_bytes is not None:
-            return self
-        rows, n_bytes = materialize_sized(self.rows)
-        return replace(self, rows=rows, n_bytes=n_bytes)
-
-    def with_weights(self, source: str, weights: Column) -> TokenTable:
-        """Replace the array ``source`` by ``weights`` of equal length, which keeps the size."""
-        return replace(self, rows=self.rows.withColumn("weights", weights).drop(source))
-
-    def look_up(self, occurrences: DataFrame) -> DataFrame:
-        """Left join token occurrences to this table, without ever shuffling a frequent token.
-
-        A table that measures within the broadcast budget is broadcast. Otherwise only the rows of
-        the most used tokens are, as many as fit, and the other occurrences join by shuffle. Word
-        frequencies fall steeply, so those are few, and none of their keys can be hot.
-        """
-        keys = list(self.keys)
-        budget = broadcast_budget(occurrences.sparkSession)
-        table = self.stored()
-        if table.n_bytes > budget and "uses" not in table.rows.columns:
-            wanted = count_uses(occurrences, keys).join(table.rows.hint("merge"), keys, "left")
-            table = TokenTable(wanted, self.keys).stored()
-        if table.n_bytes <= budget:
-            return occurrences.join(F.broadcast(table.rows.drop("uses")), keys, "left")
-
-        is_frequent = _use_level() >= table._lowest_level_within(budget)
-        tried = occurrences.join(F.broadcast(table.rows.where(is_frequent)), keys, "left")
-        is_settled = F.col("uses").isNotNull() | F.col("token").isNull()
-        rare = tried.where(~is_settled).select(occurrences.columns)
-        shuffled = rare.join(table.rows.where(~is_frequent).hint("merge"), keys, "left")
-        return tried.where(is_settled).unionByName(shuffled).drop("uses")
-
-    def _lowest_level_within(self, budget: int) -> int:
-        """The lowest level of use whose rows fit the budget together with all higher levels."""
-        levels = self.rows.groupBy(_use_level().alias("level")).agg(F.sum(row_bytes(self.rows)))
-        for level, n_bytes in sorted(collect_summary(levels), reverse=True):
-            budget -= n_bytes
-            if budget < 0:
-                return level + 1
-        return 0
-
-
-def _use_level() -> Column:
-    return F.floor(F.log2("uses"))

@@ -51,7 +51,8 @@ def merge_runs(spark: SparkSession, runs_dir: str, store_dir: str) -> DataFrame:
     parsed = count_runs.parse_lines(read_run_lines(spark, runs_dir, skip=known), terms_only=True)
     with store.publish() as version:
         counts = _accept(parsed, version).selectExpr("label", "token", "n", "1L AS n_runs")
-        new_runs = parsed.select("run_id").subtract(version.read("rejected_runs").select("run_id"))
+        runs = parsed.select("run_id").distinct()
+        new_runs = runs.join(version.read("rejected_runs"), "run_id", "left_anti")
         version.notes["merged_runs"] = known + [row.run_id for row in collect_summary(new_runs)]
         stored = previous.read("term_counts") if previous else None
         return version.write("term_counts", add_counts(stored, counts, ["label", "token"]))

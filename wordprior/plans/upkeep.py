@@ -1,7 +1,8 @@
 """Jobs that keep a stored corpus and its model current as documents are edited.
 
-A stored corpus is a base table plus the last change of every edited document, joined when read.
-Merging a batch rewrites only those changes, so its cost does not depend on the corpus's size.
+A stored corpus is a base table plus a log of the changes that took effect, joined when read.
+Merging a batch only appends to that log, so its cost does not depend on the size of the corpus.
+Deletes stay in the log, which is what keeps a late, older edit from reviving a document.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordprior.operators.changes import apply_changes, last_changes, newer_changes
+from wordprior.operators.changes import apply_changes, newer_changes
 from wordprior.operators.metrics import is_correct
 from wordprior.operators.model import Model, fit, revise
 from wordprior.operators.scoring import predict
@@ -40,10 +41,10 @@ def merge_changes(changes: DataFrame, store_dir: str) -> None:
     """Merge a batch into a stored corpus. Batches may come in any order, and more than once."""
     store = OutputFolder(changes.sparkSession, store_dir)
     current = store.current()
-    earlier = current.read("changes") if current.has("changes") else None
+    applied = current.read("changes") if current.has("changes") else changes.limit(0)
     with store.publish() as version:
         version.keep("documents", current)
-        version.write("changes", last_changes(changes, earlier))
+        version.append("changes", newer_changes(changes, applied), current)
 
 
 def merge_backlog(changes: DataFrame, store_dir: str, n_batches: int = 3) -> None:
@@ -74,7 +75,7 @@ def update_model(model_dir: str, docs: DataFrame, changes: DataFrame) -> Model:
     )
     model = revise(read_model(current), added=fresh.where("NOT is_delete"), removed=outdated)
     with folder.publish() as version:
-        version.write("changes", last_changes(fresh, applied))
+        version.append("changes", fresh, current)
         return write_model(model, version)
 
 

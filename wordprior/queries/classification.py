@@ -68,7 +68,8 @@ QUALIFY rank <= 5"""
 
 def uncertain_documents_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's twenty narrowest wins among the documents that nobody has labelled yet."""
-    labelled = read_table(spark, data_dir, "doc_reviews").where("label IS NOT NULL")
+    reviews = read_table(spark, data_dir, "doc_reviews")
+    labelled = reviews.where("label IS NOT NULL").select("doc_id").distinct()
     docs = incoming_docs(spark, data_dir).where(has_words()).join(labelled, "doc_id", "left_anti")
     return scoring.least_certain(docs, serving_model(spark, data_dir))
 

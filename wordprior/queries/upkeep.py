@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordprior.operators.changes import apply_changes, label_from_reviews, last_changes
+from wordprior.operators.changes import apply_changes, label_from_reviews
 from wordprior.plans import upkeep
 from wordprior.queries import inputs, sql
-from wordprior.runtime import materialize, scratch_folder
+from wordprior.runtime import scratch_folder
 from wordprior.sources.models import load_model
 from wordprior.sources.tables import read_table
 
@@ -50,7 +50,7 @@ LEFT JOIN (WITH {sql.ALL_FOR_TRAINING},{sql.model()} SELECT * FROM counts) origi
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the edited corpus, and publish the result only if it does better on reviews."""
-    changes = materialize(last_changes(read_table(spark, data_dir, "corpus_changes")))
+    changes = read_table(spark, data_dir, "corpus_changes")
     reviews = read_table(spark, data_dir, "doc_reviews")
     return upkeep.retrain_and_promote(
         model_dir=inputs.saved_serving_model(spark, data_dir),

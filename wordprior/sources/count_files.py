@@ -59,7 +59,8 @@ def read_doc_counts(spark: SparkSession, folder: str) -> DataFrame:
 def read_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(label, token, n)`` from the result files in a folder's class folders.
 
-    A line without a count is skipped; a count that is not a whole number is fatal.
+    A line without a count is skipped; a count that is not a whole number is fatal. Each other line
+    gives a row; files that may list a word twice are a case for `wordprior.plans.count_runs`.
     """
     found = read_result_lines(spark, folder).where((paths.depth() == 2) & count_lines.has_count())
     return found.select(

@@ -75,6 +75,8 @@ class Version:
 
     def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table as Parquet and return the stored copy."""
+        if partition_by:
+            table = table.hint("rebalance", partition_by)
         table.write.parquet(self.path(name), partitionBy=partition_by)
         part = f"{self.name}/{name}"
         self.schemas[name] = table.schema.jsonValue()
@@ -91,7 +93,7 @@ class Version:
         So that it does not crumble into small files, its newest parts are merged now and then.
         An old part is only rewritten together with at least as much newer data.
         """
-        kept = dict(previous.parts[name]) if previous else {}
+        kept = dict(previous.parts.get(name, {})) if previous else {}
         if len(kept) >= MAX_PARTS:
             merged = dict([kept.popitem(), kept.popitem()])
             while kept and next(reversed(kept.values())) <= sum(merged.values()):

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordprior.functions.dates import hours_between
 from wordprior.operators.changes import REVIEW_ORDER
+from wordprior.operators.lookup import LookupTable
 from wordprior.operators.tokens import tokenize_whitespace
 from wordprior.runtime import broadcast_if_small, materialize
 from wordprior.sources.outputs import OutputFolder, Version
@@ -94,14 +95,15 @@ def _label_moves(
     version.append("documents", new_docs, previous)
     version.append("reviews", new_reviews, previous)
 
-    def marked(new: DataFrame, known: DataFrame | None, flag: str) -> DataFrame:
+    def flagged(new: DataFrame, known: DataFrame | None, flag: str) -> DataFrame:
         new = new.withColumn(flag, F.lit(False))
         return new if known is None else new.unionByName(known.withColumn(flag, F.lit(True)))
 
-    docs = marked(new_docs, known_docs, "knew_doc")
+    docs = flagged(new_docs, known_docs, "knew_doc")
+    without_texts = LookupTable(docs.drop("text"), keys=("doc_id",))
     order = F.struct(*REVIEW_ORDER)
     labels = (
-        docs.join(marked(new_reviews, known_reviews, "knew_review"), "doc_id")
+        without_texts.look_up(flagged(new_reviews, known_reviews, "knew_review"))
         .where(review_counts)
         .groupBy("doc_id")
         .agg(

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wordprior.errors import WordpriorError
 from wordprior.operators.counts import add_counts
 from wordprior.runtime import scratch_folder
 from wordprior.sources.locations import Location
@@ -38,7 +39,10 @@ def publish_batches(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         previous = output.latest()
-        if previous is None or previous.notes.get("batch_id", -1) < batch_id:
+        last_applied = previous.notes.get("batch_id", -1) if previous else -1
+        if batch_id < last_applied:
+            raise WordpriorError(f"the stream's progress in {output.root} is older than its output")
+        if batch_id > last_applied:
             with output.publish(batch_id=batch_id) as version:
                 apply_batch(rows, previous, version)
             own_tables.advance_to(version)
