@@ -11,10 +11,11 @@ from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from wordprior import Settings, fit, predict, runtime
 from wordprior.errors import TooManyRowsError
 from wordprior.operators.groups import running_totals, top_per_group
+from wordprior.operators.id_sets import IdSet
 from wordprior.operators.lookup import LookupTable
 from wordprior.operators.tokens import word_counts
 from wordprior.operators.vectors import MAX_SUMS
-from wordprior.queries import classification, validation, variants
+from wordprior.queries import classification, upkeep, validation, variants
 from wordprior.sources.tables import read_table
 
 
@@ -25,8 +26,10 @@ from wordprior.sources.tables import read_table
         (classification.explain_predictions, classification.EXPLAIN_PREDICTIONS_SQL, 2000),
         (validation.cross_validate, validation.CROSS_VALIDATE_SQL, 9000),
         (variants.leave_one_out_predictions, variants.LEAVE_ONE_OUT_PREDICTIONS_SQL, 2000),
+        (variants.tfidf_classifier, variants.TFIDF_CLASSIFIER_SQL, 1000),
+        (upkeep.update_model_from_changes, upkeep.UPDATE_MODEL_FROM_CHANGES_SQL, 0),
     ],
-    ids=["classify", "explain", "cross-validate", "leave-one-out"],
+    ids=["classify", "explain", "cross-validate", "leave-one-out", "tf-idf", "update"],
 )
 def test_a_model_too_large_to_broadcast_gives_the_same_result(
     spark, odd_dir, setting, report, statement, budget
@@ -51,6 +54,18 @@ def test_hot_tokens_are_not_shuffled_even_if_the_model_lacks_them(spark, setting
     assert max(task_sizes) <= 5000
 
 
+def test_ids_too_many_to_broadcast_still_spare_most_texts_the_shuffle(spark, setting):
+    docs = spark.range(0, 50_000, numPartitions=1).selectExpr("id AS doc_id", "string(id) AS text")
+    listed = spark.range(0, 60_000, 10).selectExpr("int(id) AS doc_id")
+    with setting(runtime.BROADCAST_SETTING, 20_000):
+        ids = IdSet(listed.union(listed))
+    assert_rows(ids.flag(docs, "is_listed"), [(i, str(i), i % 10 == 0) for i in range(50_000)])
+    assert (ids.select(docs).count(), ids.exclude(docs).count()) == (5000, 45_000)
+    task_sizes = rows_of(ids.flag(docs, "is_listed").groupBy(F.spark_partition_id()).count())
+    *shuffled, (_, never_shuffled) = sorted(task_sizes)
+    assert shuffled and never_shuffled > 40_000
+
+
 def test_more_classes_than_fit_one_aggregate(spark):
     chance = random.Random(1)
     rows = [

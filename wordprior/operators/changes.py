@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordprior.operators.id_sets import IdSet
+
 CHANGE_ORDER = ("changed_at", "change_id")
 REVIEW_ORDER = ("reviewed_at", "review_id")
 
@@ -32,10 +34,11 @@ def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
 
 def apply_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
     """``(doc_id, label, text, last_change_id)`` of the documents that exist after the changes."""
-    last = last_changes(changes)
-    untouched = docs.select("doc_id", "label", "text").join(last, "doc_id", "left_anti")
-    rewritten = last.where("NOT is_delete").select(
-        "doc_id", "label", "text", F.col("change_id").alias("last_change_id")
+    untouched = IdSet(changes).exclude(docs.select("doc_id", "label", "text"))
+    rewritten = (
+        last_changes(changes)
+        .where("NOT is_delete")
+        .selectExpr("doc_id", "label", "text", "change_id AS last_change_id")
     )
     return untouched.unionByName(rewritten, allowMissingColumns=True)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprior.functions.numeric import uniform_draw
+from wordprior.operators.id_sets import IdSet
 from wordprior.runtime import broadcast_if_small, materialize
 
 DEFAULT_TEST_FRACTION = 0.1
@@ -58,8 +59,7 @@ def stratified_split(docs: DataFrame, one_in: int = 10, seed: int = DEFAULT_SEED
 
 def apply_split(docs: DataFrame, split: DataFrame) -> DataFrame:
     """Add ``is_test`` from a saved split, by id. Documents that it does not list are training."""
-    held_out = split.where("is_test").select("doc_id", "is_test")
-    return docs.join(held_out, "doc_id", "left").fillna({"is_test": False})
+    return IdSet(split.where("is_test")).flag(docs, "is_test")
 
 
 def select_holdout(docs: DataFrame, split: DataFrame) -> DataFrame:
@@ -68,9 +68,7 @@ def select_holdout(docs: DataFrame, split: DataFrame) -> DataFrame:
     A document that was removed or relabelled since is not found, and only then is its text null.
     """
     keys, listed = ["doc_id", "label"], split.where("is_test")
-    # An outer join cannot broadcast the side that it keeps. The semi join can, if the list is
-    # small, and then only the listed texts are shuffled.
-    texts = docs.select(*keys, "text").join(listed, keys, "left_semi").fillna({"text": ""})
+    texts = IdSet(listed).select(docs.select(*keys, "text")).fillna({"text": ""})
     found = F.col("text").isNotNull().alias("found")
     return listed.join(texts, keys, "left").select(*keys, found, "text")
 

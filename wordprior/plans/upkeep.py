@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprior.operators.changes import apply_changes, newer_changes
+from wordprior.operators.id_sets import IdSet
 from wordprior.operators.metrics import is_correct
 from wordprior.operators.model import Model, fit, revise
 from wordprior.operators.scoring import predict
-from wordprior.runtime import broadcast_if_small, materialize, materialize_observing
+from wordprior.runtime import materialize, materialize_observing
 from wordprior.sources.models import load_model, read_model, save_model, write_model
 from wordprior.sources.outputs import OutputFolder
 
@@ -69,10 +70,8 @@ def update_model(model_dir: str, docs: DataFrame, changes: DataFrame) -> Model:
     if totals["n_docs"] == 0:
         return read_model(current)
 
-    edited = broadcast_if_small(fresh.select("doc_id"))
-    outdated = apply_changes(
-        docs.join(edited, "doc_id", "left_semi"), applied.join(edited, "doc_id", "left_semi")
-    )
+    edited = IdSet(fresh)
+    outdated = apply_changes(edited.select(docs), edited.select(applied))
     model = revise(read_model(current), added=fresh.where("NOT is_delete"), removed=outdated)
     with folder.publish() as version:
         version.append("changes", fresh, current)

@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordprior.functions.dates import hours_between
 from wordprior.operators.changes import REVIEW_ORDER
+from wordprior.operators.id_sets import IdSet
 from wordprior.operators.lookup import LookupTable
 from wordprior.operators.tokens import tokenize_whitespace
-from wordprior.runtime import broadcast_if_small, materialize
+from wordprior.runtime import materialize
 from wordprior.sources.outputs import OutputFolder, Version
 from wordprior.streaming.classify import serving_scorer
 from wordprior.streaming.sink import UNTIL_CAUGHT_UP, Trigger, publish_batches, write_counts
@@ -86,24 +87,24 @@ def _label_moves(
     ``n`` is 1 beside the new ``label`` and -1 beside the old one. ``remember`` turns new documents
     into what is kept of them, and ``review_counts`` tells whether a review of one is valid.
     """
-    known_docs, known_reviews = _history_of(events, previous)
     arrived = events.where("review_id IS NULL").dropDuplicates(["doc_id"])
     if previous:
+        known_docs, known_reviews = _history_of(events, previous)
         arrived = arrived.join(known_docs, "doc_id", "left_anti")
-    new_docs = materialize(remember(arrived))
-    new_reviews = events.where("review_id IS NOT NULL").select("doc_id", "label", *REVIEW_ORDER)
-    version.append("documents", new_docs, previous)
-    version.append("reviews", new_reviews, previous)
+    docs = materialize(remember(arrived))
+    reviews = events.where("review_id IS NOT NULL").select("doc_id", "label", *REVIEW_ORDER)
+    version.append("documents", docs, previous)
+    version.append("reviews", reviews, previous)
 
-    def flagged(new: DataFrame, known: DataFrame | None, flag: str) -> DataFrame:
-        new = new.withColumn(flag, F.lit(False))
-        return new if known is None else new.unionByName(known.withColumn(flag, F.lit(True)))
-
-    docs = flagged(new_docs, known_docs, "knew_doc")
-    without_texts = LookupTable(docs.drop("text"), keys=("doc_id",))
+    docs = docs.withColumn("knew_doc", F.lit(False))
+    reviews = reviews.withColumn("knew_review", F.lit(False))
+    if previous:
+        docs = docs.unionByName(known_docs.withColumn("knew_doc", F.lit(True)))
+        reviews = reviews.unionByName(known_reviews.withColumn("knew_review", F.lit(True)))
     order = F.struct(*REVIEW_ORDER)
     labels = (
-        without_texts.look_up(flagged(new_reviews, known_reviews, "knew_review"))
+        LookupTable(docs.drop("text"), keys=("doc_id",))
+        .look_up(reviews)
         .where(review_counts)
         .groupBy("doc_id")
         .agg(
@@ -116,18 +117,8 @@ def _label_moves(
     return moves.where(F.col("label").isNotNull()).join(docs, "doc_id")
 
 
-def _history_of(events: DataFrame, previous: Version | None) -> list[DataFrame | None]:
-    """The logged documents and reviews that have a ``doc_id`` of this batch.
-
-    The batch's range of ids is pushed to the scan. Where ids grow with time, old parts of the
-    logs are then skipped by their Parquet statistics.
-    """
-    if previous is None:
-        return [None, None]
-    touched = broadcast_if_small(events.select("doc_id").distinct())
-    lowest, highest = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
-    in_range = F.col("doc_id").between(F.lit(lowest), F.lit(highest))
-    return [
-        materialize(previous.read(log).where(in_range).join(touched, "doc_id", "left_semi"))
-        for log in ("documents", "reviews")
-    ]
+def _history_of(events: DataFrame, previous: Version) -> tuple[DataFrame, DataFrame]:
+    """The logged documents and reviews that have a ``doc_id`` of this batch."""
+    touched = IdSet(events)
+    docs, reviews = (touched.select(previous.read(log)) for log in ("documents", "reviews"))
+    return materialize(docs), reviews
