@@ -3,6 +3,7 @@ from hashlib import md5
 from pathlib import Path
 
 import pytest
+from pyarrow import fs as arrow_fs
 from pyspark.errors import PythonException
 
 from tests import plain
@@ -61,6 +62,12 @@ def test_documents_are_the_visible_files_two_levels_down(spark, odd_root, tmp_pa
     )
 
 
+def test_storage_that_is_not_mounted_gives_the_same_files(spark, odd_root, monkeypatch):
+    storage = arrow_fs.SubTreeFileSystem(str(Path(odd_root).parent), arrow_fs.LocalFileSystem())
+    monkeypatch.setattr(corpus, "open_folder", lambda *_: (storage, Path(odd_root).name))
+    assert_rows(corpus.read_all_files(spark, odd_root), ODD_FILES.items())
+
+
 def test_the_audit_sees_every_file(spark, odd_root, tmp_path):
     files = {row.path: row for row in folders.audit_corpus(spark, odd_root, tmp_path).collect()}
     assert {path: row.n_bytes for path, row in files.items()} == {

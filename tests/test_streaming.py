@@ -11,6 +11,7 @@ from tests import plain
 from tests.compare import assert_rows
 from tests.odd_tables import START, write_table
 from wordprior import fit, load_model, read_output, save_model
+from wordprior.cli import main
 from wordprior.operators.model import SERVING_SETTINGS
 from wordprior.queries.inputs import saved_serving_model
 from wordprior.sources.tables import stream_table
@@ -129,7 +130,7 @@ def test_the_watcher_counts_old_files_and_new_classes_once(spark, tmp_path):
     forget_last_commit(out)
     plain.write_tree(root, {"01/old": "\N{ZERO WIDTH NO-BREAK SPACE}x y", "b c+%20/1 +": "z"})
     os.utime(root / "01/old", (0, 0))
-    train.count_watched_folder(spark, root, out).awaitTermination()
+    assert main(["watch", str(root), str(out)]) == 0
     expected = [("01", "x", 3), ("01", "y", 1), ("b c+%20", "z", 1)]
     assert_rows(read_output(spark, out, "term_counts"), expected)
 

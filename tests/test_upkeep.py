@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.plain import PlainModel
 from wordprior import fit, load_model, save_model
+from wordprior.cli import main
 from wordprior.operators.model import SERVING_SETTINGS
 from wordprior.plans import upkeep
 from wordprior.sources.outputs import OutputFolder
-from wordprior.sources.tables import SCHEMAS, read_table
+from wordprior.sources.tables import SCHEMAS, read_table, table_path
 
 
 @pytest.fixture
@@ -53,6 +54,22 @@ def test_a_model_updated_batch_by_batch_equals_a_fresh_one(
     assert OutputFolder(spark, tmp_path).current().number == 3
 
 
+def test_the_command_line_trains_evaluates_and_updates_from_tables(
+    spark, odd_dir, edited_corpus, tmp_path, capsys
+):
+    docs, changes = table_path(odd_dir, "labelled_docs"), table_path(odd_dir, "corpus_changes")
+    split, model_dir = table_path(odd_dir, "saved_split"), str(tmp_path)
+    assert main(["train-table", docs, model_dir, "--split", split]) == 0
+    assert main(["evaluate-table", docs, model_dir]) == 0
+    assert capsys.readouterr().out.splitlines()[-1].startswith("micro")
+    assert main(["update-model", docs, changes, model_dir]) == 1
+
+    assert main(["train-table", docs, model_dir, "--test-fraction", "0"]) == 0
+    assert main(["update-model", docs, changes, model_dir]) == 0
+    fresh = PlainModel(row[1:3] for row in edited_corpus)
+    assert_rows(load_model(spark, model_dir).term_counts, fresh.term_counts())
+
+
 @pytest.mark.parametrize(("new_text", "winner"), [("y", "updated"), ("z z z", "current")])
 def test_only_a_better_model_is_promoted(spark, tmp_path, new_text, winner):
     def docs(*rows):

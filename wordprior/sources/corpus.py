@@ -7,7 +7,9 @@ listed by one task; the files are then spread evenly, so a large class is read b
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -138,17 +140,30 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder).cast(schema)
             for folder in batch["path"].filter(is_folder).to_pylist():
-                location = f"{base}/{folder}" if folder else base
-                found = filesystem.get_file_info(arrow_fs.FileSelector(location, False, recursive))
-                for start in range(0, len(found), _PATHS_PER_BATCH):
-                    chunk = found[start : start + _PATHS_PER_BATCH]
-                    relative = [entry.path[len(base) + 1 :] for entry in chunk]
-                    kinds = [entry.type == arrow_fs.FileType.Directory for entry in chunk]
-                    yield pa.record_batch([relative, kinds], schema=schema)
+                found = _walk(filesystem, f"{base}/{folder}" if folder else base, recursive)
+                while chunk := list(islice(found, _PATHS_PER_BATCH)):
+                    relative = [path[len(base) + 1 :] for path, _ in chunk]
+                    yield pa.record_batch([relative, [kind for _, kind in chunk]], schema=schema)
 
     return entries.mapInArrow(expand, "path string, is_folder boolean")
 
 
+def _walk(storage: arrow_fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, bool]]:
+    """The paths in a folder, and whether each is a folder.
+
+    Mounted storage is streamed in constant memory. Arrow hands over other listings in one piece.
+    """
+    if storage.type_name != "local":
+        for info in storage.get_file_info(arrow_fs.FileSelector(folder, recursive=recursive)):
+            yield info.path, info.type == arrow_fs.FileType.Directory
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            yield entry.path, entry.is_dir()
+            if recursive and entry.is_dir():
+                yield from _walk(storage, entry.path, recursive)
+
+
 def _with_content(files: DataFrame, root: str, path_column: str) -> DataFrame:
     """Add each file's bytes as ``content``, holding a bounded amount per task at a time."""
     spark = files.sparkSession

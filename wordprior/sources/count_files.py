@@ -33,8 +33,9 @@ def write_term_counts(term_counts: DataFrame, folder: str) -> None:
 
     Tasks get ranges of ``(label, token)``, so a large class is written as several files at once.
     """
-    unfit = F.raise_error(F.concat(F.lit("label cannot be a folder name: "), "label"))
-    label = F.when(F.col("label").rlike(r"\A([_.]|\z)|/"), unfit).otherwise(F.col("label"))
+    is_unfit = (F.col("label") == "") | (paths.depth("label") > 1) | paths.is_hidden("label")
+    refusal = F.raise_error(F.concat(F.lit("label cannot be a folder name: "), "label"))
+    label = F.when(is_unfit, refusal).otherwise(F.col("label"))
     (
         term_counts.repartitionByRange("label", "token")
         .withColumn("label", label)

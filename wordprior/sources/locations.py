@@ -11,8 +11,9 @@ class Location:
     """A fully qualified file or folder. ``str(location)`` is what Spark's readers take."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self.spark = spark
+        self._parse = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._parse(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -21,7 +22,7 @@ class Location:
 
     def __truediv__(self, name: str) -> Location:
         child = copy(self)
-        child._path = self._path.suffix(f"/{name}")
+        child._path = self._parse(f"{self}/{name}")
         return child
 
     @property

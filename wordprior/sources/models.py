@@ -26,10 +26,13 @@ def load_model(spark: SparkSession, model_dir: str, run_id: str | int | None = N
     For a folder that holds one model per counting run, ``run_id`` chooses among them.
     """
     model = read_model(OutputFolder(spark, model_dir).current())
-    if ("run_id" in model.classes.columns) != (run_id is not None):
-        raise UnusableModelError(f"give a run_id only if, and whenever, {model_dir} holds runs")
+    holds_runs = "run_id" in model.classes.columns
     if run_id is None:
+        if holds_runs:
+            raise UnusableModelError(f"{model_dir} holds one model per run; choose a run_id")
         return model
+    if not holds_runs:
+        raise UnusableModelError(f"{model_dir} holds a single model, not one per run")
     classes, term_counts = (
         table.where(F.col("run_id") == str(run_id)).drop("run_id")
         for table in (model.classes, model.term_counts)

@@ -44,7 +44,7 @@ def track_confusion(
         return scorer.predict(new_docs, keep=["received_at"]).drop("score")
 
     def apply_batch(events: DataFrame, previous: Version | None, version: Version) -> None:
-        moves = _label_moves(events, previous, version, classify, is_timely)
+        moves = _label_moves(*_log_batch(events, previous, version, classify), is_timely)
         changes = moves.select("label", "predicted", F.col("n").alias("n_docs"))
         write_counts("confusion", changes, ["label", "predicted"], previous, version)
 
@@ -61,7 +61,7 @@ def train_from_reviews(
         return new_docs.select("doc_id", "text")
 
     def apply_batch(events: DataFrame, previous: Version | None, version: Version) -> None:
-        moves = _label_moves(events, previous, version, texts, F.lit(True))
+        moves = _label_moves(*_log_batch(events, previous, version, texts), is_valid=F.lit(True))
         changes = tokenize_whitespace(moves.select("label", "text", "n"))
         write_counts("term_counts", changes, ["label", "token"], previous, version)
 
@@ -75,21 +75,22 @@ def _as_events(docs: DataFrame, reviews: DataFrame) -> DataFrame:
     return docs.unionByName(labelled, allowMissingColumns=True)
 
 
-def _label_moves(
+def _log_batch(
     events: DataFrame,
     previous: Version | None,
     version: Version,
     remember: Callable[[DataFrame], DataFrame],
-    review_counts: Column,
-) -> DataFrame:
-    """Log a batch, and give each document whose label it changes once per label that is affected.
+) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to the logs, and give all documents and all reviews of the ids that it touches.
 
-    ``n`` is 1 beside the new ``label`` and -1 beside the old one. ``remember`` turns new documents
-    into what is kept of them, and ``review_counts`` tells whether a review of one is valid.
+    ``remember`` turns new documents into what is kept of them. The columns ``knew_doc`` and
+    ``knew_review`` tell which rows were in the logs before.
     """
     arrived = events.where("review_id IS NULL").dropDuplicates(["doc_id"])
     if previous:
-        known_docs, known_reviews = _history_of(events, previous)
+        touched = IdSet(events)
+        known_docs = materialize(touched.select(previous.read("documents")))
+        known_reviews = touched.select(previous.read("reviews"))
         arrived = arrived.join(known_docs, "doc_id", "left_anti")
     docs = materialize(remember(arrived))
     reviews = events.where("review_id IS NOT NULL").select("doc_id", "label", *REVIEW_ORDER)
@@ -101,11 +102,19 @@ def _label_moves(
     if previous:
         docs = docs.unionByName(known_docs.withColumn("knew_doc", F.lit(True)))
         reviews = reviews.unionByName(known_reviews.withColumn("knew_review", F.lit(True)))
+    return docs, reviews
+
+
+def _label_moves(docs: DataFrame, reviews: DataFrame, is_valid: Column) -> DataFrame:
+    """The documents whose label a batch changes: ``n`` is 1 for the new ``label``, -1 for the old.
+
+    ``is_valid`` tells, from the columns of both, whether a review of a document counts.
+    """
     order = F.struct(*REVIEW_ORDER)
     labels = (
         LookupTable(docs.drop("text"), keys=("doc_id",))
         .look_up(reviews)
-        .where(review_counts)
+        .where(is_valid)
         .groupBy("doc_id")
         .agg(
             F.max_by("label", F.when(F.col("knew_doc") & F.col("knew_review"), order)).alias("old"),
@@ -115,10 +124,3 @@ def _label_moves(
     )
     moves = labels.selectExpr("doc_id", "stack(2, old, -1L, new, 1L) AS (label, n)")
     return moves.where(F.col("label").isNotNull()).join(docs, "doc_id")
-
-
-def _history_of(events: DataFrame, previous: Version) -> tuple[DataFrame, DataFrame]:
-    """The logged documents and reviews that have a ``doc_id`` of this batch."""
-    touched = IdSet(events)
-    docs, reviews = (touched.select(previous.read(log)) for log in ("documents", "reviews"))
-    return materialize(docs), reviews
