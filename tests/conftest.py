@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import OddTables, write_folder
+from wordprior.runtime import SESSION_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -14,10 +15,10 @@ def spark():
     """A local session, in a time zone far from UTC so that any dependence on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

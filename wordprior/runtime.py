@@ -16,20 +16,24 @@ BROADCAST_SETTING = "spark.wordprior.broadcastBytes"
 MAX_DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 MAX_SUMMARY_ROWS = 200_000
 
+# Nothing depends on these, but long jobs and streams benefit from them.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A few jobs in a row generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 _ROW_OVERHEAD_BYTES = 48
 
 
 def create_session(app_name: str = "wordprior") -> SparkSession:
-    """Get a session with the settings that long jobs and streams benefit from."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-        .getOrCreate()
-    )
+    """Get a session with the `SESSION_SETTINGS`."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
