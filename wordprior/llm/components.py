@@ -1,0 +1,34 @@
+"""Connected components of a table of links, without gathering them anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordprior.runtime import materialize_observing
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rewrite links between ids ``low`` < ``high`` until each leads to its component's smallest id.
+
+    In a round, an id's parent is its smallest neighbour below it. The link to the parent moves up
+    to the grandparent, and any other link moves to the parents of both its ends. Links never
+    multiply, and chains halve. ``links`` is read several times, so it should be stored.
+    """
+    while True:
+        parents = links.groupBy(F.col("high").alias("child")).agg(F.min("low").alias("parent"))
+        known = links.join(parents.toDF("high", "above_high"), "high").join(
+            parents.toDF("low", "above_low"), "low", "left"
+        )
+        to_parent = F.col("low") == F.col("above_high")
+        one = F.coalesce("above_low", "low")
+        other = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))
+        moved = (
+            known.where(one != other)
+            .groupBy(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+            .agg(F.bool_or(~to_parent | F.col("above_low").isNotNull()).alias("moved"))
+        )
+        stored, seen = materialize_observing(moved, n_moved=F.count_if("moved"))
+        links = stored.drop("moved")
+        if not seen["n_moved"]:
+            return links

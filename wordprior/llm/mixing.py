@@ -83,11 +83,9 @@ def count_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row as often as `count_copies` says, with its copies numbered from 1 in ``copy``."""
+    """Each row as often as `count_copies` says, with its columns unchanged."""
     counted = count_copies(docs.select("doc_id", "source", F.struct("*").alias("row")), plan)
-    numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(1), F.col("n_copies")))
-    copies = counted.select("row", F.explode(numbers).alias("copy"))
-    return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return counted.select(F.inline(F.array_repeat("row", F.col("n_copies").cast("int"))))
 
 
 def _share_out(sources: DataFrame, budget: float, max_rate: float) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordprior.llm import quality_rules
-from wordprior.llm.queries.inputs import documents
+from wordprior.llm import cotraining, quality_rules
+from wordprior.llm.queries.inputs import documents, quality_labels
 from wordprior.runtime import materialize
 
 RULE_VERDICTS_SQL = r"""
@@ -57,3 +58,13 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         (~quality_rules.MINIMAL.keeps()).alias("base_failed"),
         "kept",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's co-trained quality score, that of each view, and whether it is kept."""
+    docs = documents(spark, data_dir)
+    model = cotraining.fit_quality(docs, quality_labels(spark, data_dir))
+    kept = (F.col("quality_score") >= cotraining.THRESHOLD).alias("kept")
+    return cotraining.score_quality(docs, model).select(
+        "doc_id", "quality_score", kept, "content_score", "page_score"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wordprior.llm.bloom import look_up
 from wordprior.llm.columns import let, spare_name, text_or_empty
+from wordprior.llm.spans import merge_spans, outside
 from wordprior.runtime import materialize
 
 REACH = 200
@@ -95,7 +96,10 @@ def redact_secrets(
     All rows and columns stay, and texts without findings, null ones too, are unchanged.
     """
     secrets = spare_name(docs, "secrets")
-    redacted = let(F.col("text").cast("binary"), lambda raw: _blot(raw, F.col(secrets), placeholder))
+    spans = F.transform(
+        secrets, lambda s: F.struct(s["byte_start"].alias("start"), s["byte_end"].alias("end"))
+    )
+    redacted = F.array_join(outside(F.col("text").cast("binary"), merge_spans(spans)), placeholder)
     text = F.when(F.size(secrets) > 0, redacted).otherwise(F.col("text"))
     return scan_secrets(docs, reach, secrets).withColumn("text", text).drop(secrets)
 
@@ -174,16 +178,3 @@ def _with_partner(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
         distance.between(0, reach),
     ]
     return seeking.join(offered.alias("other"), linked, "left_semi").drop("stretch")
-
-
-def _blot(raw: Column, secrets: Column, placeholder: str) -> Column:
-    """Join what lies outside all findings.
-
-    With starts and ends sorted separately, such a gap runs from the i-th end to the next start.
-    """
-    ends = F.array_prepend(F.sort_array(secrets["byte_end"]), F.lit(0).cast("long"))
-    starts = F.array_append(secrets["byte_start"], F.length(raw).cast("long"))
-    gaps = F.zip_with(ends, starts, lambda a, b: F.struct(a.alias("at"), (b - a).alias("size")))
-    kept = F.filter(gaps, lambda gap, i: (gap["size"] > 0) | (i == 0) | (i == F.size(secrets)))
-    pieces = F.transform(kept, lambda gap: F.substring(raw, gap["at"] + 1, gap["size"]))
-    return F.array_join(pieces.cast("array<string>"), placeholder)
