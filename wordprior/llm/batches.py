@@ -12,8 +12,7 @@ import pyarrow.compute as pc
 # Small enough for the arrays derived from a piece to stay in the processor's cache.
 PIECE_BYTES = 1 << 19
 
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # What a row counts for beside its text, so that a piece of empty texts is bounded too.
 _ROW_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -102,9 +101,9 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers."""
-    mixed = values * MULTIPLIER
+    mixed = values * _MULTIPLIER
     mixed ^= mixed >> np.uint64(32)
-    mixed *= MULTIPLIER
+    mixed *= _MULTIPLIER
     mixed ^= mixed >> np.uint64(29)
     return mixed
 

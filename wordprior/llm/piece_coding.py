@@ -93,7 +93,7 @@ class _BatchDecoder:
     def __init__(self, model: PieceModel):
         self._adds_space = model.adds_space
         self._surfaces = pa.array(model.surfaces, pa.large_binary())
-        self._byte_ids = frozenset(model.byte_ids)
+        self._special_ids = set(range(len(model.surfaces))).difference(model.ids.values())
 
     def __call__(self, lists: pa.Array) -> list[pa.Array]:
         ids = lists.flatten()
@@ -106,7 +106,7 @@ class _BatchDecoder:
             text = "".join(_decode_bytes(data[a:b]) for a, b in pairwise(stops))
             if self._adds_space and text.startswith(" "):
                 opening = ids[ends.searchsorted(ends[first], "right") - 1].as_py()
-                text = text if opening in self._byte_ids else text[1:]
+                text = text if opening in self._special_ids else text[1:]
             texts.append(text)
         return [pa.array(texts, pa.string())]
 

@@ -36,7 +36,8 @@ def map_pieces(
             computed = compute(*piece.select(read).columns)
             yield pa.record_batch([*piece.select(kept).columns, *computed], result.names)
 
-    return table.mapInArrow(extend, result)
+    # mapInArrow would read a dot in a column's name as a field access.
+    return table.toDF(*(f"c{i}" for i in range(len(names)))).mapInArrow(extend, result)
 
 
 def finish_step(table: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ _FRAGMENT_WINDOWS = 1 << 10
 # Rows that share an id are told apart by ``version``, a hash of their text.
 _ROW = ("doc_id", "version")
 _PLACE = (*_ROW, "start", "n_windows")
-_PLACE_SCHEMA = "doc_id long, version int, start int, n_windows int"
+_PLACE_SCHEMA = "doc_id long, version int, start int, n_windows short"
 
 
 def remove_repeats(
@@ -99,13 +99,13 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_shards = max(n_bytes // _TEXT_BYTES_PER_SHARD, task_count(texts.sparkSession))
     schema = (
-        "doc_id array<long>, version array<int>, start array<int>, n_windows array<int>, "
-        "anchor array<long>, known array<boolean>, shard long"
+        "doc_id array<long>, version array<int>, start array<int>, n_windows array<short>, "
+        "anchor array<int>, known array<boolean>, shard long"
     )
     return (
         texts.mapInArrow(partial(_deal_anchors, length=length, n_shards=n_shards), schema)
         .groupBy("shard")
-        .applyInArrow(_keep_shared, f"{_PLACE_SCHEMA}, anchor long")
+        .applyInArrow(_keep_shared, f"{_PLACE_SCHEMA}, anchor int")
     )
 
 
@@ -115,7 +115,8 @@ def _deal_anchors(
     """Pack the fragments' places and anchors into one row per shard.
 
     Once two documents of a piece have shown an anchor, its further fragments are ``known`` to be
-    shared and go to any shard, so that a common anchor burdens none.
+    shared and go to any shard, so that a common anchor burdens none. Within a shard 32 bits of an
+    anchor will do, since a chance match only sends a fragment on to be sorted.
     """
     for piece in batches.row_pieces(rows, _TEXT_BYTES_PER_SHARD):
         smaller = batches.row_pieces([piece], _PIECE_BYTES)
@@ -127,8 +128,9 @@ def _deal_anchors(
         shards = (route % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
         order = np.argsort(shards, kind="stable")
         bounds = batches.run_bounds(shards[order])
-        dealt = fragments.append_column("known", pa.array(known)).take(order)
-        packed = {name: batches.list_array(dealt[name], bounds) for name in dealt.column_names}
+        columns = {name: fragments[name].to_numpy() for name in _PLACE}
+        columns |= {"anchor": anchors.astype(np.int32), "known": known}
+        packed = {name: batches.list_array(flat[order], bounds) for name, flat in columns.items()}
         yield pa.record_batch(packed | {"shard": shards[order[bounds[:-1]]].astype(np.int64)})
 
 
@@ -146,7 +148,7 @@ def _find_fragments(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
         {
             **{name: rows[name].take(row) for name in _ROW},
             "start": (starts - offsets[row]).astype(np.int32),
-            "n_windows": np.diff(bounds)[whole].astype(np.int32),
+            "n_windows": np.diff(bounds)[whole].astype(np.int16),
             "anchor": anchors[starts].view(np.int64),
         }
     )
@@ -154,13 +156,13 @@ def _find_fragments(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
     """Each window's anchor, by doubling the reach of the hashes and then that of their minima."""
-    anchor_length = max(2 * length // 3 - 1, 1)
+    anchor_length = (length + 1) // 2
     reach = min(anchor_length, 8)
     hashes = batches.eight_bytes(data)[: len(data) - reach + 1] << np.uint64(64 - 8 * reach)
     while reach < anchor_length:
         step = min(reach, anchor_length - reach)
         hashes, reach = batches.scramble(hashes[:-step]) + hashes[step:], reach + step
-    hashes *= batches.MULTIPLIER
+    hashes = batches.scramble(hashes)
     while reach < length:
         step = min(reach - anchor_length + 1, length - reach)
         hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
@@ -231,7 +233,7 @@ def _sort_bucket(fragments: pa.RecordBatch, length: int, is_part: bool) -> pa.Ta
     def report(windows: np.ndarray, n_windows: np.ndarray, text: pa.Array) -> pa.Table:
         rows = fragments.select([*_ROW, "start"]).take(row[windows])
         starts = rows["start"].to_numpy() + place[windows]
-        columns = [*rows.columns[:-1], starts.astype(np.int32), n_windows.astype(np.int32)]
+        columns = [*rows.columns[:-1], starts.astype(np.int32), n_windows.astype(np.int16)]
         return pa.table([*columns, text.cast(pa.binary())], [*_PLACE, "text"])
 
     bounds = batches.run_bounds(2 * row + repeated)
