@@ -111,7 +111,8 @@ def fit_quality(
     known = _hash_metadata(docs, metadata, "hashes").where(F.col("doc_id").isNotNull())
     packed = dict.fromkeys(_VIEWS, pa.binary())
     views = map_pieces(known.select("doc_id", "text", "hashes"), ["text", "hashes"], pack, packed)
-    views = materialize(views.select("doc_id", *_VIEWS))
+    once = views.groupBy("doc_id").agg(F.min(F.struct(*_VIEWS)).alias("views"))
+    views = materialize(once.select("doc_id", "views.*"))
     sample = _labelled_sample(views, labels, max_labels)
     truth = sample["label"].to_numpy()
     good_share = (truth.sum() + 1) / (len(truth) + 2)
@@ -169,9 +170,8 @@ def _labelled_sample(views: DataFrame, labels: DataFrame, max_labels: int) -> pa
     present = materialize(votes.join(views, "doc_id", "left_semi"))
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     chosen = present.where(draw * present.count() <= 2 * max_labels).orderBy(draw).limit(max_labels)
-    labelled = views.join(F.broadcast(chosen), "doc_id").groupBy("doc_id")
-    first = F.min(F.struct(*_VIEWS, (F.col("vote") > 0.5).cast("long").alias("label")))
-    return _fetch(labelled.agg(first.alias("row")).select("doc_id", "row.*"))
+    labelled = views.join(F.broadcast(chosen), "doc_id")
+    return _fetch(labelled.withColumn("label", (F.col("vote") > 0.5).cast("long")))
 
 
 def _confident_picks(
@@ -199,8 +199,7 @@ def _confident_picks(
         .where(F.abs("odds") >= float(np.log(CONFIDENCE / (1 - CONFIDENCE))))
         .withColumn("label", (F.col("odds") > 0).cast("long"))
         .withColumn("turn", F.row_number().over(surest))
-        .where((F.col("turn") <= n_picks) & (F.col("turn") <= quota))
-        .dropDuplicates(["doc_id", "teacher"]),
+        .where((F.col("turn") <= n_picks) & (F.col("turn") <= quota)),
         "teacher",
     )
     teachers = picks["teacher"].to_numpy()
