@@ -4,9 +4,11 @@ A *window* is the first ``min_length`` bytes of a suffix. Its *anchor* is the sm
 substrings of a shorter, fixed length, so equal windows have equal anchors. A *fragment* is a run of
 consecutive windows with one anchor; they travel together.
 
-1. Anchors alone are shuffled. One that no other document has rules out its suffixes for certain.
-2. The other fragments are dealt to small buckets by anchor. Each bucket builds the suffix array of
-   its fragments, in which equal windows are neighbours, and reports all but their first document.
+1. Anchors alone are shuffled. One that no other document has rules out its suffixes for certain, and
+   only the passages that remain are stored.
+2. Their fragments are dealt to small buckets by anchor. Each bucket builds the suffix array of its
+   fragments, in which equal windows are neighbours, and reports all but their first document.
+   Fragments overlap, so the buckets take turns in waves that each shuffle less than the corpus.
 3. A bucket that a common anchor overfills is split by document. The windows that come first in
    their part meet in a second suffix array, dealt by their own hash.
 """
@@ -14,24 +16,25 @@ consecutive windows with one anchor; they travel together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.llm import batches
 from wordprior.llm.columns import spare_name, text_or_empty, with_fields
 from wordprior.llm.deep_shallow import sort_suffixes
 from wordprior.llm.spans import merge_spans, outside
-from wordprior.llm.steps import finish_step
+from wordprior.llm.steps import finish_step, map_pieces
 from wordprior.runtime import broadcast_if_small, task_count
 
 MIN_LENGTH = 50
 BUCKET_WINDOWS = 250_000
 
 _TEXT_BYTES_PER_SHARD = 8 << 20
+_SMALLEST_WAVE_BYTES = 256 << 20
 _PIECE_BYTES = 1 << 17
 _FRAGMENT_WINDOWS = 1 << 10
 
@@ -39,6 +42,7 @@ _FRAGMENT_WINDOWS = 1 << 10
 _ROW = ("doc_id", "version")
 _PLACE = (*_ROW, "start", "n_windows")
 _PLACE_SCHEMA = "doc_id long, version int, start int, n_windows short"
+_FRAGMENT = pa.struct({"offset": pa.int32(), "n_windows": pa.int16(), "anchor": pa.int32()})
 
 
 def remove_repeats(
@@ -58,12 +62,10 @@ def remove_repeats(
     texts = docs.select(
         F.col("doc_id").cast("long"), F.hash(raw).alias("version"), raw.alias("text")
     ).where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
-    runs = _repeated_runs(texts, min_length, bucket_windows)
+    runs = _merge_runs(_repeated_runs(texts, min_length, bucket_windows), min_length - 1)
 
-    end = F.col("start") + F.col("n_windows") + (min_length - 1)
-    spans = merge_spans(F.collect_set(F.struct("start", end.alias("end"))))
     row, found = spare_name(docs, "row"), spare_name(docs, "found")
-    per_row = runs.groupBy(*_ROW).agg(spans.alias(found)).select(F.struct(*_ROW).alias(row), found)
+    per_row = runs.select(F.struct(*_ROW), "runs").toDF(row, found)
     same_row = (F.col("doc_id") == F.col(row)["doc_id"]) & (F.hash(raw) == F.col(row)["version"])
     removed = F.coalesce(F.col(found), F.array())
     kept = F.array_join(outside(raw, removed), "").cast("binary")
@@ -73,40 +75,65 @@ def remove_repeats(
 
 def _repeated_runs(texts: DataFrame, length: int, bucket_windows: int) -> DataFrame:
     """Runs of consecutive windows that an earlier document has too."""
-    marks = finish_step(_shared_anchors(texts, length))
-    n_buckets = (marks.agg(F.sum("n_windows")).first()[0] or 0) // bucket_windows + 1
-    marks = marks.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(n_buckets)))
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    passages = finish_step(_shared_passages(texts, length, n_bytes))
+    totals = passages.agg(F.sum(F.length("text") - (length - 1)), F.sum(F.size("fragments")))
+    n_windows, n_fragments = (total or 0 for total in totals.first())
+    offset = F.col("offset")
+    fragments = passages.select("*", F.inline("fragments")).select(
+        *_ROW,
+        (F.col("start") + offset).alias("start"),
+        "n_windows",
+        F.substring("text", offset + 1, F.col("n_windows") + (length - 1)).alias("text"),
+        F.pmod(F.xxhash64("anchor"), F.lit(n_windows // bucket_windows + 1)).alias("bucket"),
+    )
     crowded = (
-        marks.groupBy("bucket")
+        fragments.groupBy("bucket")
         .agg(F.floor(F.sum("n_windows") / bucket_windows).alias("n_parts"))
         .where("n_parts > 1")
     )
     part = F.pmod(F.xxhash64("doc_id", F.floor(F.col("start") / bucket_windows)), "n_parts")
-    fragments = _cut_fragments(texts, marks, length).join(
-        broadcast_if_small(crowded), "bucket", "left"
-    )
-    first_pass = finish_step(_sort_buckets(fragments, F.col("bucket"), part, length))
+    dealt = fragments.join(broadcast_if_small(crowded), "bucket", "left").withColumn("part", part)
+    n_waves = (n_windows + n_fragments * length) // max(n_bytes, _SMALLEST_WAVE_BYTES) + 1
+    waves = (dealt.where(F.col("bucket") % n_waves == wave) for wave in range(n_waves))
+    first_pass = reduce(DataFrame.union, (finish_step(_sort_buckets(w, length)) for w in waves))
 
     undecided = first_pass.where(F.col("text").isNotNull())
-    n_buckets = undecided.count() // bucket_windows + 1
-    bucket = F.pmod(F.xxhash64("text"), F.lit(n_buckets))
-    second_pass = _sort_buckets(undecided, bucket, F.lit(None).cast("long"), length)
-    return first_pass.where(F.col("text").isNull()).unionByName(second_pass)
+    bucket = F.pmod(F.xxhash64("text"), F.lit(undecided.count() * length // bucket_windows + 1))
+    dealt = undecided.withColumns({"bucket": bucket, "part": F.lit(None).cast("long")})
+    return first_pass.where(F.col("text").isNull()).union(_sort_buckets(dealt, length))
 
 
-def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """The places of the fragments whose anchor several documents have."""
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+def _merge_runs(places: DataFrame, overhang: int) -> DataFrame:
+    """Each row's maximal ``runs`` of the given windows, each lengthened by ``overhang`` first."""
+    end = F.col("start") + F.col("n_windows") + overhang
+    runs = merge_spans(F.collect_set(F.struct("start", end.alias("end"))))
+    return places.groupBy(*_ROW).agg(runs.alias("runs"))
+
+
+def _shared_passages(texts: DataFrame, length: int, n_bytes: int) -> DataFrame:
+    """The ``start``, ``text`` and ``fragments`` of the stretches whose anchors are not unique."""
     n_shards = max(n_bytes // _TEXT_BYTES_PER_SHARD, task_count(texts.sparkSession))
     schema = (
         "doc_id array<long>, version array<int>, start array<int>, n_windows array<short>, "
         "anchor array<int>, known array<boolean>, shard long"
     )
-    return (
+    shared = (
         texts.mapInArrow(partial(_deal_anchors, length=length, n_shards=n_shards), schema)
         .groupBy("shard")
-        .applyInArrow(_keep_shared, f"{_PLACE_SCHEMA}, anchor int")
+        .applyInArrow(_keep_shared, _PLACE_SCHEMA)
     )
+    runs = texts.join(finish_step(_merge_runs(shared, 0)), list(_ROW)).select("*", F.inline("runs"))
+    passage = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start") + (length - 1))
+
+    def list_fragments(passages: pa.Array) -> list[pa.Array]:
+        row, *fields, anchors = _find_fragments(passages, length)
+        fragments = pa.StructArray.from_arrays([*fields, anchors.astype(np.int32)], type=_FRAGMENT)
+        return [batches.list_array(fragments, row.searchsorted(np.arange(len(passages) + 1)))]
+
+    passages = runs.select(*_ROW, "start", passage.alias("text")).distinct()
+    added = {"fragments": pa.list_(_FRAGMENT)}
+    return map_pieces(passages, ["text"], list_fragments, added, _PIECE_BYTES)
 
 
 def _deal_anchors(
@@ -120,7 +147,7 @@ def _deal_anchors(
     """
     for piece in batches.row_pieces(rows, _TEXT_BYTES_PER_SHARD):
         smaller = batches.row_pieces([piece], _PIECE_BYTES)
-        fragments = pa.concat_batches([_find_fragments(part, length) for part in smaller])
+        fragments = pa.concat_batches([_place_fragments(part, length) for part in smaller])
         ids, anchors = fragments["doc_id"].to_numpy(), fragments["anchor"].to_numpy()
         codes, second = _second_documents(fragments["anchor"], ids)
         known = np.arange(len(ids)) > second[codes]
@@ -134,24 +161,23 @@ def _deal_anchors(
         yield pa.record_batch(packed | {"shard": shards[order[bounds[:-1]]].astype(np.int64)})
 
 
-def _find_fragments(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    data, offsets = batches.flat_bytes(rows["text"])
+def _place_fragments(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    row, *fields = _find_fragments(rows["text"], length)
+    return pa.record_batch([*rows.select(_ROW).take(row).columns, *fields], [*_PLACE, "anchor"])
+
+
+def _find_fragments(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """For each fragment: its text, its offset there, its number of windows, and its anchor."""
+    data, offsets = batches.flat_bytes(texts)
     anchors = _window_anchors(data, length)
     opens = np.ones(len(anchors) + 1, bool)
     opens[1:-1] = anchors[1:] != anchors[:-1]
     opens[::_FRAGMENT_WINDOWS] = opens[offsets[:-1]] = opens[offsets[1:] - length + 1] = True
     bounds = np.flatnonzero(opens)
-    row = np.repeat(np.arange(len(rows)), np.diff(np.searchsorted(bounds[:-1], offsets)))
+    row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(bounds[:-1], offsets)))
     whole = bounds[:-1] + length <= offsets[row + 1]
-    row, starts = row[whole], bounds[:-1][whole]
-    return pa.record_batch(
-        {
-            **{name: rows[name].take(row) for name in _ROW},
-            "start": (starts - offsets[row]).astype(np.int32),
-            "n_windows": np.diff(bounds)[whole].astype(np.int16),
-            "anchor": anchors[starts].view(np.int64),
-        }
-    )
+    row, starts, sizes = row[whole], bounds[:-1][whole], np.diff(bounds)[whole].astype(np.int16)
+    return row, (starts - offsets[row]).astype(np.int32), sizes, anchors[starts].view(np.int64)
 
 
 def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -187,20 +213,11 @@ def _keep_shared(shard: pa.Table) -> pa.Table:
     names = (*_PLACE, "anchor", "known")
     flat = {name: shard[name].combine_chunks().flatten() for name in names}
     known = flat.pop("known").to_numpy(zero_copy_only=False)
-    codes, second = _second_documents(flat["anchor"], flat["doc_id"].to_numpy())
+    codes, second = _second_documents(flat.pop("anchor"), flat["doc_id"].to_numpy())
     return pa.table(flat).filter(known | (second[codes] < len(codes)))
 
 
-def _cut_fragments(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
-    wanted = marks.groupBy(*_ROW).agg(
-        F.collect_set(F.struct("start", "n_windows", "bucket")).alias("marks")
-    )
-    fragment = F.substring("text", F.col("start") + 1, F.col("n_windows") + (length - 1))
-    marked = texts.join(wanted, list(_ROW)).select(*_ROW, "text", F.inline("marks"))
-    return marked.withColumn("text", fragment)
-
-
-def _sort_buckets(fragments: DataFrame, bucket: Column, part: Column, length: int) -> DataFrame:
+def _sort_buckets(fragments: DataFrame, length: int) -> DataFrame:
     """The repeated runs of each bucket, with null ``text``.
 
     A bucket with a ``part`` is only a share of one, so it also returns each window that it could
@@ -210,7 +227,7 @@ def _sort_buckets(fragments: DataFrame, bucket: Column, part: Column, length: in
     def sort(key: tuple, rows: pa.Table) -> pa.Table:
         return _sort_bucket(rows.combine_chunks().to_batches()[0], length, key[1].is_valid)
 
-    dealt = fragments.select(*_PLACE, "text", bucket.alias("bucket"), part.alias("part"))
+    dealt = fragments.select(*_PLACE, "text", "bucket", "part")
     return dealt.groupBy("bucket", "part").applyInArrow(sort, f"{_PLACE_SCHEMA}, text binary")
 
 
