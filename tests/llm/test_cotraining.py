@@ -14,7 +14,8 @@ def document(number):
     text = prose(number, 40 + number % 50)
     if number % 3:
         return number, text, "library", "en"
-    return number, text.upper() if number % 2 and number >= 60 else text.replace("x", "#"), "farm", "en"
+    shouts = number % 2 and number >= 60
+    return number, text.upper() if shouts else text.replace("x", "#"), "farm", "en"
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,7 @@ def test_unlabelled_documents_are_sorted_rightly(docs, model):
     assert_rows(keep_good(docs, model), [document(i) for i in range(600) if i % 3])
 
 
-def test_the_page_view_teaches_the_content_view_junk_that_no_label_shows(spark, docs, labels, model):
+def test_the_page_view_teaches_the_content_view_unlabelled_junk(spark, docs, labels, model):
     shouting = table(spark, [(1, prose(999, 60).upper(), "elsewhere", "en")], DOCS)
     untaught = fit_quality(docs, labels, rounds=0)
     assert untaught.n_pseudo_labels == 0 < model.n_pseudo_labels
@@ -57,7 +58,8 @@ def test_the_model_does_not_depend_on_partitioning_or_repeats(docs, labels, mode
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    rows = [(i % 3 or None, text, None, None) for i, text in enumerate([*ODD_TEXTS, prose(0, 10**5)])]
+    texts = [*ODD_TEXTS, prose(0, 100_000)]
+    rows = [(i % 3 or None, text, None, None) for i, text in enumerate(texts)]
     names = "hashes", "content", "quality_score", "label"
     odd = with_clashes(table(spark, rows, DOCS), *names)
     votes = table(spark, [(1, 1), (1, 0), (2, None), (2, 1), (None, 0), (77, 0)], LABELS)

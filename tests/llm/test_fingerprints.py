@@ -55,7 +55,8 @@ def test_likeness_is_the_share_of_the_common_beginning_and_ending(spark):
 
 
 def test_spans_are_compared_across_documents_and_bad_ones_are_null(spark):
-    rows = [("xéab", [(1, 4), (0, 3), (2, 9), (3, 1), None, (None, 1)]), ("éab", [(0, 3)]), ("", None)]
+    spans = [(1, 4), (0, 3), (2, 9), (3, 1), None, (None, 1)]
+    rows = [("xéab", spans), ("éab", [(0, 3)]), ("", None)]
     docs = table(spark, rows, "text string, spans array<struct<start: int, end: int>>")
     first, second, third = (row.span_fingerprints for row in fingerprint_spans(docs).collect())
     assert second == first[:1] and first[0] != first[1] and first[2:] == [None] * 4 and third == []

@@ -13,11 +13,11 @@ from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, prose, table, with_clashes
 from wordprior.errors import UnusableModelError
 from wordprior.llm.piece_coding import decode_ids, encode_texts, load_piece_model
-from wordprior.llm.piece_model import BacktrackingEncoder, PieceModel
+from wordprior.llm.piece_model import BacktrackingEncoder, parse_model
 from wordprior.llm.queries.tokens import MODEL_FILE
 
 # Runs of spaces have pieces of equal score, and the rest invites long matches that must be undone.
-BITS = [" ", "  ", " " * 7, "\n", "\r", "the", "re", "ing", "s", "tion", "=", "-", "é", "中", "𐍈", "<s>"]
+BITS = [" ", "  ", " " * 7, "\n", "\r", *"the re ing s tion = - é 中 𐍈 <s>".split()]
 
 
 @pytest.fixture(scope="module")
@@ -93,4 +93,4 @@ def test_other_kinds_of_model_are_refused(path):
     proto = sentencepiece_model_pb2.ModelProto.FromString(path.read_bytes())
     proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
     with pytest.raises(UnusableModelError, match="another type"):
-        PieceModel.parse(proto.SerializeToString())
+        parse_model(proto.SerializeToString())

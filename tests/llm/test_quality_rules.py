@@ -7,7 +7,7 @@ from wordprior.llm import quality_rules
 from wordprior.llm.quality_rules import BITS, Policy, ablate_rules, apply_policy, build_ledger
 
 WORD = re.compile("[^ \t-\r]+")
-CLEAN = " ".join(first + second for first in ("ab", "cde", "fg", "hij", "kl") for second in "mnopqr")
+CLEAN = " ".join(stem + end for stem in ("ab", "cde", "fg", "hij", "kl") for end in "mnopqr")
 
 
 def measure(text):

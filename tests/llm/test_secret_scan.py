@@ -16,7 +16,8 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 def strong_spans(text):
     found = [(m.start(), 0, m.end()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 6]
     for rank, pattern, shortest in [(1, "AKIA[A-Z0-9]+", 20), (2, "[0-9a-f]+", 24)]:
-        found += [(m.start(), rank, m.end()) for m in re.finditer(pattern, text) if len(m[0]) >= shortest]
+        matches = re.finditer(pattern, text)
+        found += [(m.start(), rank, m.end()) for m in matches if len(m[0]) >= shortest]
     return sorted(found)
 
 

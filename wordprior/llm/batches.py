@@ -80,7 +80,7 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spans_of(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of true values within each text, and each text's range of runs."""
+    """Starts and ends of the true runs within each text, and each text's range of runs."""
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
@@ -94,7 +94,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """For each position, the eight bytes from there as a little-endian number, padded with zeros."""
+    """The eight bytes from each position on as a little-endian number, padded with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 

@@ -100,9 +100,9 @@ def fit_quality(
     ``max_labels`` labelled documents, picked by a hash of the id, are fitted on. All others compete
     in every round to be among a view's ``picks_per_round`` pseudo-labels. Texts are read only once.
 
-    Null labels and labels of unknown documents are ignored, repeated ones vote, and a tied vote is no
-    label. Rows with a null id teach nothing, and rows with the same id count once. Without any label
-    every document scores 0.5.
+    Null labels and labels of unknown documents are ignored, repeated ones vote, and a tied vote is
+    no label. Rows with a null id teach nothing, and rows with the same id count once. Without any
+    label every document scores 0.5.
     """
 
     def pack(texts: pa.Array, hashes: pa.Array) -> list[pa.Array]:

@@ -95,7 +95,7 @@ class PrefixHashes:
 
 
 def fingerprint_texts(docs: DataFrame, *others: str) -> DataFrame:
-    """Add the ``fingerprint`` of ``text``, and compare it with the text columns named in ``others``.
+    """Add the ``fingerprint`` of ``text``, and compare it with the text columns ``others``.
 
     Each of those adds ``<name>_fingerprint`` and ``near_<name>``, its `PrefixHashes.likeness` to
     ``text``, which is 1 just for equal texts, two empty ones included.

@@ -141,7 +141,8 @@ def _train(model: LanguageModel, words: _Words, labels: np.ndarray, listed: np.n
     squares = [np.ones_like(parameter) for parameter in parameters]
     for _ in range(_N_STEPS):
         run = np.cumsum(random.random(n_words) < 1 / _MEAN_RUN_WORDS)
-        chosen = (random.integers(len(labels), size=n_words)[run] + np.arange(n_words)) % len(labels)
+        jumps = random.integers(len(labels), size=run[-1] + 1)
+        chosen = (jumps[run] + np.arange(n_words)) % len(labels)
         features, word = _features(words.take(chosen))
         scores = model.score(features, word, listed[chosen])
         marginals, expected_moves = forward_backward(scores, model.transitions, lengths)
@@ -214,4 +215,5 @@ def _identify(texts: pa.Array, model: LanguageModel) -> list[pa.Array]:
     )
     fields = [start - origin, end - origin, names.take(labels[runs[:-1]])]
     segments = pa.StructArray.from_arrays(fields, type=_SEGMENT)
-    return [names.take(best), pa.array(score), batches.list_array(segments, runs.searchsorted(bounds))]
+    per_text = batches.list_array(segments, runs.searchsorted(bounds))
+    return [names.take(best), pa.array(score), per_text]

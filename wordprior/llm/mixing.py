@@ -38,9 +38,10 @@ def plan_mix(
 ) -> DataFrame:
     """One row per ``source`` with its ``source_size``, ``target``, ``rate`` and ``seed``.
 
-    ``sized`` has ``doc_id``, ``source`` and ``size``, and is read twice. The sources share ``budget``
-    times the size of the corpus by the ``weight`` that ``weights`` gives them. No target exceeds
-    ``max_rate`` times its source's size; the excess is shared among the others in the same way.
+    ``sized`` has ``doc_id``, ``source`` and ``size``, and is read twice. The sources share
+    ``budget`` times the size of the corpus by the ``weight`` that ``weights`` gives them. No target
+    exceeds ``max_rate`` times its source's size; the excess is shared among the others in the same
+    way.
 
     A few long documents can carry a small source far from its target, so each source takes the one
     of ``seeds`` whose draws come nearest. Give a single seed for plain independent draws.

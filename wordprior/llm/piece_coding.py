@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wordprior.llm import batches
-from wordprior.llm.piece_model import SPACE_MARK, BacktrackingEncoder, PieceModel
+from wordprior.llm.piece_model import SPACE_MARK, BacktrackingEncoder, PieceModel, parse_model
 from wordprior.llm.steps import map_pieces
 
 _REMEMBERED_BYTES = 64 << 20
@@ -26,7 +26,7 @@ _PIECE_BYTES = 2 << 20
 
 def load_piece_model(path: str | Path) -> PieceModel:
     """Read a ``.model`` file. Only the submitting machine needs it, since tasks get a broadcast."""
-    return PieceModel.parse(Path(path).read_bytes())
+    return parse_model(Path(path).read_bytes())
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:

@@ -1,8 +1,8 @@
 """The vocabulary of a merge-type SentencePiece model, and exact encoding by backtracking.
 
 Such a model merges, again and again, the neighbours that form the best-scoring piece. Its result is
-the only sequence of pieces in which every two neighbours are *compatible*: merging their joined text
-gives those same two. So a search from left to right finds it without merging the whole text.
+the only sequence of pieces in which every two neighbours are *compatible*: merging their joined
+text gives those same two. So a search from left to right finds it without merging the whole text.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import ahocorasick
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from wordprior.errors import UnusableModelError
 
@@ -31,35 +32,33 @@ class PieceModel:
     surfaces: list[bytes]
     adds_space: bool
 
-    @classmethod
-    def parse(cls, content: bytes) -> PieceModel:
-        """Read a BPE model with byte fallback that leaves its input as it is; refuse any other."""
-        from sentencepiece import sentencepiece_model_pb2 as schema
-
-        proto = schema.ModelProto.FromString(content)
-        kind, trainer, normalizer = proto.SentencePiece, proto.trainer_spec, proto.normalizer_spec
-        unsupported = {
-            "another type than BPE": trainer.model_type != trainer.BPE,
-            "no byte fallback": not trainer.byte_fallback,
-            "spaces as suffixes": trainer.treat_whitespace_as_suffix,
-            "a normalizer": normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces,
-            "reserved pieces": any(p.type in (kind.USER_DEFINED, kind.UNUSED) for p in proto.pieces),
-        }
-        if faults := [name for name, present in unsupported.items() if present]:
-            raise UnusableModelError(f"the tokenizer model has {' and '.join(faults)}")
-
-        model = cls({}, {}, [0] * 256, [], normalizer.add_dummy_prefix)
-        for piece_id, piece in enumerate(proto.pieces):
-            text = piece.piece.replace(SPACE_MARK, " ")
-            if piece.type == kind.NORMAL:
-                model.ids[text], model.scores[text], surface = piece_id, piece.score, text.encode()
-            elif piece.type == kind.BYTE:
-                surface = bytes([int(text.strip("<>"), 16)])
-                model.byte_ids[surface[0]] = piece_id
-            else:
-                surface = trainer.unk_surface.encode() if piece.type == kind.UNKNOWN else b""
-            model.surfaces.append(surface)
-        return model
+
+def parse_model(content: bytes) -> PieceModel:
+    """Read a BPE model with byte fallback that leaves its input as it is; refuse any other."""
+    proto = ModelProto.FromString(content)
+    kind, trainer, normalizer = proto.SentencePiece, proto.trainer_spec, proto.normalizer_spec
+    unsupported = {
+        "another type than BPE": trainer.model_type != trainer.BPE,
+        "no byte fallback": not trainer.byte_fallback,
+        "spaces as suffixes": trainer.treat_whitespace_as_suffix,
+        "a normalizer": normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces,
+        "reserved pieces": {p.type for p in proto.pieces} & {kind.USER_DEFINED, kind.UNUSED},
+    }
+    if faults := [name for name, present in unsupported.items() if present]:
+        raise UnusableModelError(f"the tokenizer model has {' and '.join(faults)}")
+
+    model = PieceModel({}, {}, [0] * 256, [], normalizer.add_dummy_prefix)
+    for piece_id, piece in enumerate(proto.pieces):
+        text = piece.piece.replace(SPACE_MARK, " ")
+        if piece.type == kind.NORMAL:
+            model.ids[text], model.scores[text], surface = piece_id, piece.score, text.encode()
+        elif piece.type == kind.BYTE:
+            surface = bytes([int(text.strip("<>"), 16)])
+            model.byte_ids[surface[0]] = piece_id
+        else:
+            surface = trainer.unk_surface.encode() if piece.type == kind.UNKNOWN else b""
+        model.surfaces.append(surface)
+    return model
 
 
 class BacktrackingEncoder:
@@ -79,8 +78,9 @@ class BacktrackingEncoder:
         if self._alphabet.issuperset(text):
             pieces = self._search(text)
         else:
-            runs = groupby(text, self._alphabet.__contains__)
-            pieces = [p for known, run in runs for p in (self._search("".join(run)) if known else run)]
+            pieces = []
+            for known, run in groupby(text, self._alphabet.__contains__):
+                pieces += self._search("".join(run)) if known else run
         ids, listed = array("i"), self._model.ids
         for piece in pieces:
             if piece in listed:

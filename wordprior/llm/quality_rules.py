@@ -65,9 +65,9 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines equal to an earlier
     one, and ``n_repeat_words`` the words inside any run of eight that the text has more than once.
 
-    A null text is empty: it measures 0 throughout and fails ``few_words`` alone. Texts of any length
-    are measured whole. Rows are independent, so ids may be null or repeat. Store the result, since
-    a filter on it would measure the texts again.
+    A null text is empty: it measures 0 throughout and fails ``few_words`` alone. Texts of any
+    length are measured whole. Rows are independent, so ids may be null or repeat. Store the result,
+    since a filter on it would measure the texts again.
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -92,7 +92,8 @@ def ablate_rules(ledger: DataFrame, policies: Sequence[Policy] = (STANDARD,)) ->
 
     ``n_failed`` documents fail the rule. Dropping it from the policy would bring back
     ``docs_regained`` of them, with ``words_regained`` words. All of the failing documents also fail
-    the rules in ``always_with``, and some fail those in ``ever_with``. An empty ledger gives no rows.
+    the rules in ``always_with``, and some fail those in ``ever_with``. An empty ledger gives no
+    rows.
     """
     patterns = ledger.groupBy("failure_bits").agg(
         F.count("*").alias("n_docs"), F.sum("n_words").alias("n_words")

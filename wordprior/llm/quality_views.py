@@ -18,8 +18,8 @@ def describe(texts: pa.Array, metadata: pa.Array) -> tuple[np.ndarray, np.ndarra
     """The content view and the page view of each whole text, as rows of values from 0 to 255.
 
     Content is the shares of each byte and of hashed words, and how much the words repeat. The page
-    view sees no letter or word of the text, only the hashes in ``metadata`` and the layout: sizes of
-    the page, its lines and its words, and how evenly long the words are.
+    view sees no letter or word of the text, only the hashes in ``metadata`` and the layout: sizes
+    of the page, its lines and its words, and how evenly long the words are.
     """
     data, offsets = batches.flat_bytes(texts)
     starts, ends, bounds = batches.word_spans(data, offsets)

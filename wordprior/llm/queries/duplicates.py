@@ -41,7 +41,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to earlier ones in passages of 50 bytes, and a digest of the rest."""
+    """What each document loses to earlier ones in 50-byte passages, and a digest of the rest."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return remove_repeats(documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",

@@ -15,12 +15,12 @@ MAX_RATE = 2.0
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """The stored ``doc_id``, ``source`` and ``size`` of each row, so that words are counted once."""
+    """The stored ``doc_id``, ``source`` and ``size`` of each row; words are counted once."""
     return materialize(mixing.with_sizes(docs).select("doc_id", "source", "size"))
 
 
 def training_plan(sizes: DataFrame) -> DataFrame:
-    """Sources weigh 5, 2 and 1 in turn and share 150% of all words, none more than twice its own."""
+    """Sources weigh 5, 2 and 1 in turn and share 150% of all words, none over twice its own."""
     return mixing.plan_mix(sizes, mixing.cycle_weights(sizes, SOURCE_WEIGHTS), BUDGET, MAX_RATE)
 
 

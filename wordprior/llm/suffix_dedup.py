@@ -1,11 +1,11 @@
 """Remove the passages that an earlier document already holds, with a partitioned suffix array.
 
-A *window* is the first ``min_length`` bytes of a suffix. Its *anchor* is the smallest hash among its
-substrings of a shorter, fixed length, so equal windows have equal anchors. A *fragment* is a run of
-consecutive windows with one anchor; they travel together.
+A *window* is the first ``min_length`` bytes of a suffix. Its *anchor* is the smallest hash among
+its substrings of a shorter, fixed length, so equal windows have equal anchors. A *fragment* is a
+run of consecutive windows with one anchor; they travel together.
 
-1. Anchors alone are shuffled. One that no other document has rules out its suffixes for certain, and
-   only the passages that remain are stored.
+1. Anchors alone are shuffled. One that no other document has rules out its suffixes for certain,
+   and only the passages that remain are stored.
 2. Their fragments are dealt to small buckets by anchor. Each bucket builds the suffix array of its
    fragments, in which equal windows are neighbours, and reports all but their first document.
    Fragments overlap, so the buckets take turns in waves that each shuffle less than the corpus.
