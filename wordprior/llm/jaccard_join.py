@@ -1,45 +1,45 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets become one *representative*.
-2. With all sets in one order, common shingles last, similar sets must meet in their first few
-   shingles. A shingle on which they meet has an *anchor*, the first document to hold it.
-3. A *tile* holds the sets with one anchor and one band of sizes. Large tiles are cut into blocks, and
-   a task compares two blocks: by bitmap signatures first, then by intersecting the sorted arrays.
+2. Representatives that could be similar are gathered in size-banded tiles; see
+   `wordprior.llm.tiles`.
+3. Large tiles are cut into blocks. A *cell* compares two blocks, or one with itself: by their
+   bitmap signatures first, and then by intersecting the sorted arrays.
 
 No step loses a similar pair. Shingles are compared as 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprior.llm import batches
 from wordprior.llm.bloom import look_up
 from wordprior.llm.columns import spare_name
 from wordprior.llm.components import connected_components
-from wordprior.llm.shingles import SetBlock, as_lists, shingle_sets
+from wordprior.llm.shingles import (
+    Signatures,
+    as_lists,
+    is_similar,
+    overlap,
+    shingle_sets,
+    signature,
+)
 from wordprior.llm.steps import finish_step
+from wordprior.llm.tiles import TILE, block_capacity, sketch_texts, tile_members
 from wordprior.operators.id_sets import IdSet
-from wordprior.runtime import broadcast_budget, materialize
+from wordprior.runtime import materialize
 
 WIDTH = 5
 PERCENT = 80
 BLOCK_SHINGLES = 1 << 18
 
-_BLOCK_SETS = 2048
-_COUNTING_BYTES = 8 << 20
-_MIN_RECURRENCE = 3
-_BROADCAST_BYTES_PER_SHINGLE = 64
-_TILE = ["anchor", "band"]
 _LINK = pa.struct({"low": pa.int64(), "high": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -47,9 +47,9 @@ class JaccardJoin:
     """Links between documents that share at least ``percent`` of their ``width``-word shingles.
 
     Words lie between ASCII white space, A to Z count as lower case, and texts count whole. A text
-    with fewer words is one shingle. A null text or one without words links with nothing, and neither
-    does a row with a null id. Rows with the same id are one document that has the links of them all.
-    ``block_shingles`` bounds what one task compares at a time, and changes no result.
+    with fewer words is one shingle. A null text or one without words links with nothing, and
+    neither does a row with a null id. Rows with the same id are one document that has the links of
+    them all. ``block_shingles`` bounds what one task compares at a time, and changes no result.
     """
 
     def __init__(
@@ -61,13 +61,13 @@ class JaccardJoin:
     ):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent above 0 and at most 100")
-        self._percent, self._block_shingles = percent, block_shingles
+        self._percent, self._capacity = percent, block_capacity(block_shingles)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        self._sketches = materialize(_sketch(texts, width, percent))
+        self._sketches = materialize(sketch_texts(texts, width, percent))
         linkable = self._sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("low"))
         self._copies = linkable.join(firsts, "digest").where("low < doc_id")
-        self._members = finish_step(_tile_members(finish_step(_meetings(linkable)), percent))
+        self._members = tile_members(linkable, percent, block_shingles)
         self._sets = finish_step(_sets_of(texts, self._members, width))
 
     def membership(self) -> DataFrame:
@@ -92,7 +92,7 @@ class JaccardJoin:
         copies = self._copies.select("low", F.col("doc_id").alias("high"))
         roots = connected_components(finish_step(links.unionByName(copies)))
 
-        large = self._members.where(F.col("n_members") > self._capacity())
+        large = self._members.where(F.col("n_members") > self._capacity)
         if not large.isEmpty():
             labelled = _label(_label(large, roots, "doc_id", "label"), roots, "lead", "core")
             members = materialize(labelled.withColumn("settled", F.col("label") == F.col("core")))
@@ -102,28 +102,23 @@ class JaccardJoin:
         rows = self._sketches.select("doc_id", "n_shingles")
         return _label(rows, roots, "doc_id", "component_id")
 
-    def _capacity(self) -> Column:
-        """How many sets of a tile's band make a block."""
-        fitting = F.floor(self._block_shingles / F.pow(F.lit(2), F.col("band") + 1))
-        return F.least(F.greatest(fitting, F.lit(2)), F.lit(_BLOCK_SETS))
-
     def _own_blocks(self, members: DataFrame) -> DataFrame:
         """Send each set to the cell of its own block, and a tile's lead to those of all blocks."""
-        n_blocks = F.ceil(F.col("n_members") / self._capacity())
+        n_blocks = F.ceil(F.col("n_members") / self._capacity)
         everywhere = F.when(F.col("doc_id") == F.col("lead"), F.sequence(F.lit(0), n_blocks - 1))
-        blocks = everywhere.otherwise(F.array(F.pmod(F.xxhash64("doc_id", *_TILE), n_blocks)))
+        blocks = everywhere.otherwise(F.array(F.pmod(F.xxhash64("doc_id", *TILE), n_blocks)))
         placed = members.withColumn("block", F.explode(blocks))
         return placed.withColumn("partner", F.col("block"))
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Send each set to a cell for every block that it must meet; settled ones need not meet."""
         draw, settled = F.xxhash64("doc_id"), F.col("settled")
-        open_sets = members.where(~settled).groupBy(*_TILE).agg(F.count("*").alias("n_open"))
-        n_open = F.ceil(F.col("n_open") / self._capacity())
-        n_settled = F.ceil((F.col("n_members") - F.col("n_open")) / self._capacity())
+        open_sets = members.where(~settled).groupBy(*TILE).agg(F.count("*").alias("n_open"))
+        n_open = F.ceil(F.col("n_open") / self._capacity)
+        n_settled = F.ceil((F.col("n_members") - F.col("n_open")) / self._capacity)
         block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
         n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
-        placed = members.join(open_sets, _TILE).withColumn("block", block)
+        placed = members.join(open_sets, TILE).withColumn("block", block)
         return placed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
 
     def _compare(self, placed: DataFrame, all_pairs: bool) -> DataFrame:
@@ -134,9 +129,9 @@ class JaccardJoin:
 
         ends = F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("two")
         return (
-            placed.select(*_TILE, *ends, "block", "doc_id", "label", "host")
+            placed.select(*TILE, *ends, "block", "doc_id", "label", "host")
             .join(self._sets, "doc_id")
-            .groupBy(*_TILE, "one", "two")
+            .groupBy(*TILE, "one", "two")
             .applyInArrow(compare, "low long, high long, jaccard double")
         )
 
@@ -162,149 +157,40 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     return judged.where(F.col(stays).isNull()).unionByName(repeated).drop(stays)
 
 
-def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
-    """The shingles that recur most, as many as fit the broadcast budget, with their anchors.
-
-    They only decide the order within the sets, and any order gives the same links.
-    """
-    recurring = finish_step(
-        texts.where("doc_id IS NOT NULL")
-        .mapInArrow(partial(_count_recurring, width=width), "shingle long, n long, anchor long")
-        .groupBy("shingle")
-        .agg(F.floor(8 * F.log2(F.sum("n"))).alias("level"), F.min("anchor").alias("anchor"))
-    )
-    room, lowest = broadcast_budget(texts.sparkSession) // _BROADCAST_BYTES_PER_SHINGLE, None
-    for level, n_shingles in sorted(recurring.groupBy("level").count().collect(), reverse=True):
-        if (room := room - n_shingles) >= 0:
-            lowest = level
-    return recurring.where(F.col("level") >= F.lit(lowest)).toArrow()
-
-
-def _count_recurring(rows: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Count the shingles that several different sets of one piece of the input hold."""
-    for piece in batches.row_pieces(rows, _COUNTING_BYTES):
-        sets = zip(piece["doc_id"].to_numpy(), shingle_sets(piece["text"], width))
-        ids, distinct = zip(*{_digest(own): (doc_id, own) for doc_id, own in sets}.values())
-        values = np.concatenate(distinct)
-        ordered, lag = np.sort(values), _MIN_RECURRENCE - 1
-        recurring = pd.Index(values).isin(ordered[lag:][ordered[lag:] == ordered[:-lag]])
-        holders = np.repeat(ids, [len(own) for own in distinct])
-        found = pa.table({"shingle": values[recurring], "doc_id": holders[recurring]})
-        counts = found.group_by("shingle", use_threads=False).aggregate(
-            [("doc_id", "count"), ("doc_id", "min")]
-        )
-        yield from counts.rename_columns(["shingle", "n", "anchor"]).to_batches()
-
-
-def _sketch(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each set's size and digest, and its prefix: ``rare`` shingles, then ``anchors`` of common ones.
-
-    A set of n shingles shares at least ``percent`` of n with any set that it links to, so their
-    first common shingle is not among its last that many less one.
-    """
-    common = texts.sparkSession.sparkContext.broadcast(
-        _common_shingles(texts, width).to_pandas().set_index("shingle")
-    )
-
-    def sketch(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, anchors = (common.value[name].to_numpy() for name in ("level", "anchor"))
-        for piece in batches.row_pieces(rows):
-            sets = list(shingle_sets(piece["text"], width))
-            sizes = np.array([len(own) for own in sets])
-            listed = common.value.index.get_indexer(np.concatenate(sets))
-            rare, anchored = [], []
-            for own, entries in zip(sets, np.split(listed, np.cumsum(sizes))):
-                n_prefix = len(own) * (100 - percent) // 100 + 1
-                rare.append(own[entries < 0][:n_prefix])
-                entries = entries[entries >= 0]
-                rarest = np.argsort(levels[entries], kind="stable")[: n_prefix - len(rare[-1])]
-                anchored.append(anchors[entries[rarest]])
-            digests = pa.array(map(_digest, sets), pa.binary())
-            yield pa.record_batch(
-                [piece["doc_id"], sizes, digests, as_lists(rare), as_lists(anchored)],
-                ["doc_id", "n_shingles", "digest", "rare", "anchors"],
-            )
-
-    return texts.mapInArrow(
-        sketch, "doc_id long, n_shingles long, digest binary, rare array<long>, anchors array<long>"
-    )
-
-
-def _digest(shingles: np.ndarray) -> bytes:
-    return hashlib.sha256(shingles).digest()[:16]
-
-
-def _meetings(sketches: DataFrame) -> DataFrame:
-    """The anchors under which each representative may meet others, and how early in its prefix."""
-    representatives = sketches.groupBy("digest", "n_shingles", "rare", "anchors").agg(
-        F.min("doc_id").alias("doc_id")
-    )
-    holders = Window.partitionBy("shingle")
-    on_rare = (
-        representatives.select("doc_id", "n_shingles", F.posexplode("rare").alias("at", "shingle"))
-        .withColumns({"anchor": F.min("doc_id").over(holders), "n": F.count("*").over(holders)})
-        .where("n > 1")
-    )
-    on_common = representatives.select("*", F.posexplode("anchors").alias("at", "anchor"))
-    on_common = on_common.withColumn("at", F.col("at") + F.size("rare"))
-    return (
-        on_rare.unionByName(on_common, allowMissingColumns=True)
-        .groupBy("doc_id", "n_shingles", "anchor")
-        .agg(F.min("at").alias("at"))
-    )
-
-
-def _tile_members(meetings: DataFrame, percent: int) -> DataFrame:
-    """The sets of each tile that could hold a link, with the tile's ``n_members`` and ``lead``.
-
-    Band b has the sizes from 2^b up to twice that. A set joins every band that a smaller partner
-    could have. It is a ``host`` in its own band if enough of it follows the meeting for a partner
-    as large as itself, and each link is found from its smaller set, in a tile where that is a host.
-    """
-    size = F.col("n_shingles")
-    own_band, lowest_band = F.floor(F.log2(size)), F.floor(F.log2(F.ceil(size * percent / 100)))
-    enough_follows = (size - F.col("at")) * (100 + percent) >= 2 * percent * size
-    members = meetings.withColumn("band", F.explode(F.sequence(lowest_band, own_band))).withColumn(
-        "host", (F.col("band") == own_band) & enough_follows
-    )
-    tiles = members.groupBy(*_TILE).agg(
-        F.count("*").alias("n_members"),
-        F.min_by("doc_id", F.when(F.col("host"), F.struct("at", "doc_id"))).alias("lead"),
-    )
-    return members.join(tiles.where("n_members > 1 AND lead IS NOT NULL"), _TILE)
-
-
 def _sets_of(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """The whole sets of the documents that are in some tile; no other text is shuffled."""
 
     def compute(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batches.row_pieces(rows):
-            sets = as_lists(list(shingle_sets(piece["text"], width)))
-            yield pa.record_batch([piece["doc_id"], sets], ["doc_id", "shingles"])
+            sets = list(shingle_sets(piece["text"], width))
+            columns = [piece["doc_id"], as_lists(sets), as_lists(list(map(signature, sets)))]
+            yield pa.record_batch(columns, ["doc_id", "shingles", "signature"])
 
     wanted = IdSet(members).select(texts).distinct()
-    return wanted.mapInArrow(compute, "doc_id long, shingles array<long>")
+    return wanted.mapInArrow(compute, "doc_id long, shingles array<long>, signature array<long>")
 
 
 def _compare_cell(cell: pa.Table, percent: int, all_pairs: bool) -> pa.Table:
-    """All links between the cell's two blocks, or just enough of them to connect the same labels."""
-    cell = cell.take(np.lexsort((cell["doc_id"], pc.list_value_length(cell["shingles"]))))
-    sets = SetBlock(cell["shingles"].combine_chunks(), percent)
-    blocks, given = cell["block"].to_numpy(), cell["label"].to_numpy()
-    one_block = cell["one"][0] == cell["two"][0]
+    """All links between the cell's two blocks, or just enough to connect the same labels."""
+    by_size = pc.sort_indices(pc.list_value_length(cell["shingles"]))
+    rows = cell.take(by_size).combine_chunks().to_batches()[0]
+    shingles, offsets = batches.flat_lists(rows["shingles"])
+    sets, sizes = np.split(shingles, offsets[1:-1]), np.diff(offsets)
+    signatures = Signatures(rows["signature"], sizes)
+    blocks, given = rows["block"].to_numpy(), rows["label"].to_numpy()
+    one_block = rows["one"][0] == rows["two"][0]
     labels, links = given.copy(), []
-    for host in np.flatnonzero(cell["host"].to_numpy()[:-1]):
+    for host in np.flatnonzero(rows["host"][:-1]):
         wanted = (labels[host:] != labels[host]) & (one_block | (blocks[host:] != blocks[host]))
-        if not wanted.any():
-            continue
-        others = sets.may_link(host, host + np.flatnonzero(wanted))
+        others = signatures.may_link(host, host + np.flatnonzero(wanted), percent)
         while len(others):
             other, others = others[0], others[1:]
-            if not (overlap := sets.linking_overlap(host, other)):
+            shared, both = overlap(sets[host], sets[other]), sizes[host] + sizes[other]
+            if not is_similar(shared, both, percent):
                 continue
             low, high = sorted((labels[host], labels[other]))
             if all_pairs:
-                links.append((low, high, overlap / (sets.sizes[[host, other]].sum() - overlap)))
+                links.append((low, high, shared / (both - shared)))
             else:
                 labels[labels == high] = low
                 others = others[labels[others] != low]

@@ -1,4 +1,4 @@
-"""Texts as sorted arrays of hashed word shingles, and comparing a block of such sets."""
+"""Texts as sorted arrays of hashed word shingles, and the bitmap signatures of such sets."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from wordprior.llm import batches
 
-_SIGNATURE_BITS_PER_SHINGLE = 8
+_SIGNATURE_BITS_PER_SHINGLE = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -39,37 +39,40 @@ def as_lists(sets: list[np.ndarray]) -> pa.Array:
     return batches.list_array(values, batches.offsets_of([len(own) for own in sets]))
 
 
-class SetBlock:
-    """Sets of similar size with their bitmap signatures, in which each shingle flips one bit.
+def overlap(one: np.ndarray, other: np.ndarray) -> int:
+    """The exact size of the intersection of two sorted sets that are not empty."""
+    return np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
 
-    Shared shingles cancel, so two signatures differ in at most as many bits as the sets do in
+
+def is_similar(shared, both, percent: int):
+    """Whether sets whose sizes add up to ``both`` link with ``shared`` shingles in common."""
+    return 100 * shared >= percent * (both - shared)
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit. Its width is a power of two."""
+    n_bits = 64 << (len(shingles) * _SIGNATURE_BITS_PER_SHINGLE // 64).bit_length()
+    return np.packbits(np.bincount(shingles & (n_bits - 1), minlength=n_bits) & 1).view(np.int64)
+
+
+class Signatures:
+    """The signatures of some sets of similar size, folded to the narrowest width among them.
+
+    Shared shingles cancel, so two signatures differ in at most as many bits as their sets do in
     shingles (Sandes, Teodoro and Melo, 2020). That bounds the overlap from above.
     """
 
-    def __init__(self, sets: pa.Array, percent: int):
-        self._values, self._offsets = batches.flat_lists(sets)
-        self.sizes, self._percent = np.diff(self._offsets), percent
-        n_words = int(self.sizes.max()) * _SIGNATURE_BITS_PER_SHINGLE // 64 + 1
-        self._signatures = np.zeros((len(sets), n_words), np.uint64)
-        bits = self._values.view(np.uint64) % np.uint64(64 * n_words)
-        cells = np.repeat(np.arange(len(sets)) * n_words, self.sizes)
-        cells += (bits // 64).view(np.int64)
-        np.bitwise_xor.at(self._signatures.ravel(), cells, np.uint64(1) << bits % 64)
-
-    def may_link(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` that sizes and signatures do not rule out, the likeliest first."""
-        apart = np.bitwise_count(self._signatures[others] ^ self._signatures[one])
-        both = self.sizes[others] + self.sizes[one]
-        smaller = np.minimum(self.sizes[others], self.sizes[one])
+    def __init__(self, signatures: pa.Array, sizes: np.ndarray):
+        words, offsets = batches.flat_lists(signatures)
+        width = np.diff(offsets).min()
+        rows = words.view(np.uint64).reshape(-1, width)
+        self._bitmaps, self._sizes = np.bitwise_xor.reduceat(rows, offsets[:-1] // width), sizes
+
+    def may_link(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Those of ``others`` that sizes and bit counts do not rule out, the likeliest first."""
+        apart = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[one])
+        both = self._sizes[others] + self._sizes[one]
+        smaller = np.minimum(self._sizes[others], self._sizes[one])
         bound = np.minimum((both - apart.sum(axis=1, dtype=np.int64)) // 2, smaller)
-        passing = np.flatnonzero(self._enough(bound, both))
+        passing = np.flatnonzero(is_similar(bound, both, percent))
         return others[passing[np.argsort(-bound[passing] / both[passing], kind="stable")]]
-
-    def linking_overlap(self, one: int, other: int) -> int:
-        """The exact number of shared shingles if the two sets are similar enough, else 0."""
-        left, right = (self._values[self._offsets[i] : self._offsets[i + 1]] for i in (one, other))
-        overlap = np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
-        return overlap if self._enough(overlap, len(left) + len(right)) else 0
-
-    def _enough(self, overlap, both):
-        return 100 * overlap >= self._percent * (both - overlap)
