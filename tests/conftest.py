@@ -4,8 +4,9 @@ import os
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from tests.compare import plan_of
 from tests.odd_tables import OddTables, write_folder
 from wordprior.runtime import SESSION_SETTINGS
 
@@ -30,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample sf0.001")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -48,6 +51,26 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the plan of every table that is checkpointed or written, which later plans hide."""
+    plans = []
+
+    def record(owner: type, name: str, table_of) -> None:
+        store = getattr(owner, name)
+
+        def recording(self, *args, **options):
+            plans.append(plan_of(table_of(self)))
+            return store(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda table: table)
+    for name in ("parquet", "text"):
+        record(DataFrameWriter, name, lambda writer: writer._df)
+    return plans
+
+
 @pytest.fixture
 def setting(spark):
     """Change one setting of the session for the length of a ``with`` block."""

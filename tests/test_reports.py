@@ -94,9 +94,9 @@ UNWANTED_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
-def test_report_equals_its_sql(spark, data_dir, report):
+def test_report_equals_its_sql(spark, data_dir, stored_plans, report):
     result = report(spark, data_dir)
-    plan = plan_of(result)
+    plan = "".join([*stored_plans, plan_of(result)])
     assert [node for node in UNWANTED_NODES if node in plan] == []
     assert_matches_sql(result, STATEMENTS[report], data_dir)
 

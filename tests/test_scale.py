@@ -10,10 +10,12 @@ from tests import plain
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from wordprior import Settings, fit, predict, runtime
 from wordprior.errors import TooManyRowsError
+from wordprior.operators import scoring
 from wordprior.operators.groups import running_totals, top_per_group
-from wordprior.operators.id_sets import IdSet
+from wordprior.operators.id_sets import IdSet, once_per_id
 from wordprior.operators.lookup import LookupTable
 from wordprior.operators.tokens import word_counts
+from wordprior.operators.trials import TrialModels, count_parts
 from wordprior.operators.vectors import MAX_SUMS
 from wordprior.queries import classification, upkeep, validation, variants
 from wordprior.sources.tables import read_table
@@ -25,11 +27,12 @@ from wordprior.sources.tables import read_table
         (classification.classify_documents, classification.CLASSIFY_DOCUMENTS_SQL, 0),
         (classification.explain_predictions, classification.EXPLAIN_PREDICTIONS_SQL, 2000),
         (validation.cross_validate, validation.CROSS_VALIDATE_SQL, 9000),
+        (validation.prune_vocabulary_sweep, validation.PRUNE_VOCABULARY_SWEEP_SQL, 9000),
         (variants.leave_one_out_predictions, variants.LEAVE_ONE_OUT_PREDICTIONS_SQL, 2000),
         (variants.tfidf_classifier, variants.TFIDF_CLASSIFIER_SQL, 1000),
         (upkeep.update_model_from_changes, upkeep.UPDATE_MODEL_FROM_CHANGES_SQL, 0),
     ],
-    ids=["classify", "explain", "cross-validate", "leave-one-out", "tf-idf", "update"],
+    ids=["classify", "explain", "cross-validate", "prune", "leave-one-out", "tf-idf", "update"],
 )
 def test_a_model_too_large_to_broadcast_gives_the_same_result(
     spark, odd_dir, setting, report, statement, budget
@@ -38,6 +41,30 @@ def test_a_model_too_large_to_broadcast_gives_the_same_result(
         assert_matches_sql(report(spark, odd_dir), statement, odd_dir)
 
 
+@pytest.mark.parametrize("job", [predict, scoring.explain_predictions])
+def test_a_large_model_reads_the_texts_once(spark, odd_dir, setting, stored_plans, job):
+    docs = read_table(spark, odd_dir, "labelled_docs")
+    model = fit(docs, Settings(test_fraction=0))
+    stored_plans.clear()
+    with setting(runtime.BROADCAST_SETTING, 2000):
+        last_plan = plan_of(job(docs, model))
+    assert "".join([*stored_plans, last_plan]).count("FileScan") == 1
+
+
+def test_only_the_copies_of_repeated_ids_are_shuffled(spark):
+    docs = spark.range(0, 1000, numPartitions=2).selectExpr("id % 990 AS doc_id", "'x' AS text")
+    assert_rows(once_per_id(docs), [(i, "x") for i in range(990)])
+    task_sizes = rows_of(once_per_id(docs).groupBy(F.spark_partition_id()).count())
+    assert sorted(task_sizes)[:2] == [(0, 490), (1, 490)]
+
+
+def test_trials_do_not_use_up_the_limit_on_classes(spark, monkeypatch):
+    docs = spark.range(40).selectExpr("id", "string(id % 4) AS label", "'x' AS text")
+    monkeypatch.setattr(runtime, "MAX_SUMMARY_ROWS", 4)
+    models = TrialModels.of(count_parts(docs, F.col("id") % 5), 5, "part != {i}")
+    assert models.n_docs.tolist() == [[8] * 4] * 5
+
+
 def test_hot_tokens_are_not_shuffled_even_if_the_model_lacks_them(spark, setting):
     token = "CASE id % 4 WHEN 0 THEN '7' WHEN 1 THEN 'unseen' WHEN 2 THEN string(id) END AS token"
     occurrences = spark.range(0, 40_000, numPartitions=8).selectExpr("id", token)

@@ -13,5 +13,17 @@ class UnusableModelError(WordpriorError):
     """A model cannot do what was asked of it, for example because it knows no word."""
 
 
+class MissingDocumentError(WordpriorError):
+    """A file that a job was to read is gone."""
+
+
+class CountFilesError(WordpriorError):
+    """Count files are broken, or do not lie where the job expects them."""
+
+
+class NotConvergedError(WordpriorError):
+    """An iterative method did not reach its tolerance."""
+
+
 class TooManyRowsError(WordpriorError):
     """A table that should have about one row per class is far larger than that."""

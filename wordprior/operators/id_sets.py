@@ -65,3 +65,11 @@ class IdSet:
     def exclude(self, docs: DataFrame) -> DataFrame:
         """The rows whose id is not in the set."""
         return self.flag(docs, "is_listed").where("NOT is_listed").drop("is_listed")
+
+
+def once_per_id(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``. Only the rows of ids that occur several times are shuffled."""
+    flagged = IdSet(docs.groupBy("doc_id").count().where("count > 1")).flag(docs, "is_repeated")
+    may_repeat = F.col("is_repeated") | F.col("doc_id").isNull()
+    thinned = flagged.where(may_repeat).dropDuplicates(["doc_id"])
+    return flagged.where(~may_repeat).union(thinned).drop("is_repeated")

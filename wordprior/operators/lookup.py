@@ -8,7 +8,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.runtime import broadcast_budget, collect_summary, materialize_sized, row_bytes
+from wordprior.operators.vectors import sum_vectors
+from wordprior.runtime import (
+    broadcast_budget,
+    collect_summary,
+    materialize,
+    materialize_sized,
+    row_bytes,
+)
 
 
 def count_uses(occurrences: DataFrame, keys: Sequence[str] = ("token",)) -> DataFrame:
@@ -21,7 +28,7 @@ class LookupTable:
     """A table with one row per key, such as a model's weights per token.
 
     Attributes:
-        rows: The table. It may carry the column of `count_uses`, which saves counting again.
+        rows: The table. It may carry ``uses``, how often each key is looked up or was counted.
         keys: The columns to join on.
         n_bytes: What broadcasting it would take; known once it is stored.
     """
@@ -45,32 +52,80 @@ class LookupTable:
         """Left join rows to this table, without shuffling those that have a frequent key.
 
         A table that measures within the broadcast budget is broadcast. Otherwise only its most
-        used rows are, as many as fit, and the other occurrences join by shuffle. None of their
-        keys can be hot, and since word frequencies fall steeply, for tokens they are few as well.
+        used rows are, as many as fit, and the other occurrences join by shuffle. That reads them
+        more than once, so they should be stored or cheap; `sum_weights` does not.
         """
         keys = list(self.keys)
-        budget = broadcast_budget(occurrences.sparkSession)
         table = self.stored()
-        if table.n_bytes > budget and "uses" not in table.rows.columns:
+        if not table._fits() and "uses" not in table.rows.columns:
             # Keys that the table lacks get a row too, since they can be just as hot.
             wanted = count_uses(occurrences, keys).join(table.rows.hint("merge"), keys, "left")
             table = LookupTable(wanted, self.keys).stored()
-        if table.n_bytes <= budget:
+        if table._fits():
             return occurrences.join(F.broadcast(table.rows.drop("uses")), keys, "left")
 
-        is_frequent = _use_level() >= _lowest_level_within(table.rows, budget)
-        tried = occurrences.join(F.broadcast(table.rows.where(is_frequent)), keys, "left")
+        tried, is_settled, rest = table._try_frequent(occurrences)
+        shuffled = tried.where(~is_settled).select(occurrences.columns).join(rest, keys, "left")
+        return tried.where(is_settled).unionByName(shuffled).drop("uses")
+
+    def sum_weights(
+        self,
+        occurrences: DataFrame,
+        by: Sequence[str],
+        width: int,
+        amount: str = "1",
+        counted: str = "token IS NOT NULL",
+    ) -> DataFrame:
+        """``(*by, scores, n_tokens)``: the tokens' ``weights`` summed per group, in one pass.
+
+        ``amount`` is the SQL for how much a row counts, and ``counted`` for whether it adds to
+        ``n_tokens``. The table needs ``uses``. If it is too large to broadcast, the pass folds the
+        hits among its most used rows into one row per group, and stores that with the amounts of
+        the other tokens. Only those are joined by shuffle, where Spark splits any hot unknown
+        token.
+        """
+
+        def add_up(rows: DataFrame, keys: Sequence[str], n: Column, **more: Column) -> DataFrame:
+            total = F.coalesce(F.sum(n), F.lit(0))
+            element = "get(weights, {i}) * amount"
+            return sum_vectors(rows, keys, width, element, "scores", n_tokens=total, **more)
+
+        table, n_counted = self.stored(), F.when(F.expr(counted), F.col("amount"))
+        occurrences = occurrences.select(*by, "token", F.expr(amount).alias("amount"))
+        if table._fits():
+            return add_up(table.look_up(occurrences), by, n_counted)
+
+        tried, is_settled, rest = table._try_frequent(occurrences)
+        sorted_out = tried.withColumn("missed", F.when(~is_settled, F.col("token")))
+        folded = materialize(add_up(sorted_out, [*by, "missed"], n_counted, amount=F.sum("amount")))
+        hits = folded.where("missed IS NULL").selectExpr(
+            *by, "scores AS weights", "1 AS amount", "n_tokens"
+        )
+        misses = (
+            folded.where("missed IS NOT NULL")
+            .selectExpr(*by, "missed AS token", "amount")
+            .join(rest, list(self.keys), "left")
+            .select(*by, "weights", "amount", n_counted)
+        )
+        return add_up(hits.union(misses), by, F.col("n_tokens"))
+
+    def _fits(self) -> bool:
+        return self.n_bytes <= broadcast_budget(self.rows.sparkSession)
+
+    def _try_frequent(self, occurrences: DataFrame) -> tuple[DataFrame, Column, DataFrame]:
+        """The occurrences joined to the most used rows, which that settles, and the other rows."""
+        budget = broadcast_budget(occurrences.sparkSession)
+        is_frequent = _use_level() >= _lowest_level_within(self.rows, budget)
+        tried = occurrences.join(F.broadcast(self.rows.where(is_frequent)), list(self.keys), "left")
         is_settled = F.col("uses").isNotNull()
-        for key in keys:
+        for key in self.keys:
             is_settled |= F.col(key).isNull()
-        rare = tried.where(~is_settled).select(occurrences.columns)
-        shuffled = rare.join(table.rows.where(~is_frequent).hint("merge"), keys, "left")
-        return tried.where(is_settled).unionByName(shuffled).drop("uses")
+        return tried, is_settled, self.rows.where(~is_frequent).hint("merge")
 
 
 def _use_level() -> Column:
     """Rises by one each time the uses double, so there are at most 64 levels."""
-    return F.floor(F.log2("uses"))
+    return F.floor(F.log2(F.greatest("uses", F.lit(1))))
 
 
 def _lowest_level_within(rows: DataFrame, budget: int) -> int:

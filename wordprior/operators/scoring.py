@@ -15,14 +15,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.functions.arrays import argmax, constant, label_at, leaders, position_of, softmax
+from wordprior.functions.arrays import argmax, constant, label_at, leaders, softmax
 from wordprior.functions.numeric import in_millionths
 from wordprior.functions.text import bag
 from wordprior.operators.groups import top_per_group
 from wordprior.operators.lookup import LookupTable
 from wordprior.operators.model import Model
 from wordprior.operators.tokens import tokenize
-from wordprior.operators.vectors import class_vectors, sum_vectors
+from wordprior.operators.vectors import class_vectors
+from wordprior.runtime import materialize
 
 NEGLIGIBLE_PROBABILITY = 1e-12
 
@@ -35,7 +36,7 @@ class Scorer:
         labels: The competing classes, sorted.
         base: The score of an empty document.
         per_token: What every token occurrence adds, known or not.
-        table: ``(token, weights)``: what an occurrence of a known token adds besides.
+        table: ``(token, uses, weights)``: what an occurrence of a known token adds besides.
         tokens: The tokens of a document, as an expression over its ``text``.
     """
 
@@ -75,17 +76,10 @@ class Scorer:
         return self.score_tokens(tokenize(texts, self.tokens, keep_empty=True), keep)
 
     def score_tokens(
-        self, occurrences: DataFrame, keep: Sequence[str] = (), amount: str | None = None
+        self, occurrences: DataFrame, keep: Sequence[str] = (), amount: str = "1"
     ) -> DataFrame:
         """Like `score`, from ``(doc_id, token)`` rows that may be weighted by a column."""
-        sums = sum_vectors(
-            self.table.look_up(occurrences),
-            ["doc_id", *keep],
-            len(self.labels),
-            "get(weights, {i})" + (f" * {amount}" if amount else ""),
-            "scores",
-            n_tokens=F.coalesce(F.sum(amount), F.lit(0)) if amount else F.count("token"),
-        )
+        sums = self.table.sum_weights(occurrences, ["doc_id", *keep], len(self.labels), amount)
         return sums.withColumn("scores", add_base(constant(self.base), constant(self.per_token)))
 
     def predict(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -171,14 +165,12 @@ def explain_predictions(docs: DataFrame, model: Model, count: int = 5) -> DataFr
     Gives ``(doc_id, rank, predicted, runner_up, token, contribution)``.
     """
     scorer = Scorer.of(model).stored()
-    rivals = scorer.compare_leaders(docs).where(F.lit(len(scorer.labels) > 1))
-    tokens = docs.join(rivals, "doc_id").select(
-        "doc_id",
-        position_of(scorer.labels, "predicted").alias("first"),
-        position_of(scorer.labels, "runner_up").alias("second"),
-        "text",
+    bags = materialize(docs.select("doc_id", bag(scorer.tokens).alias("bag")))
+    scored = scorer.score_tokens(bags.select("doc_id", F.inline("bag")), amount="tf")
+    rivals = scored.select("doc_id", leaders("scores", 2).alias("leaders"))
+    tokens = bags.join(rivals.where(F.lit(len(scorer.labels) > 1)), "doc_id").selectExpr(
+        "doc_id", "leaders[0] AS first", "leaders[1] AS second", "inline(bag)"
     )
-    tokens = tokens.select("doc_id", "first", "second", F.inline(bag(scorer.tokens)))
 
     def log_likelihood(position: str) -> Column:
         known = F.coalesce(F.get("weights", position), F.lit(0.0))

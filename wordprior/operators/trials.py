@@ -83,20 +83,21 @@ class TrialModels:
             sum_vectors(part_counts.repartition(*keys), keys, n_trials, element, "n")
         )
         n = F.col("n")
-        totals = collect_summary(
+        of_trial = F.array(
+            F.sum(F.when(~is_word(), n).otherwise(0)),
+            F.sum(F.when(is_word(), n).otherwise(0)),
+            F.count_if(is_word() & (n > 0)),
+        )
+        per_class = collect_summary(
             counts.select(*keys, F.posexplode("n").alias("trial", "n"))
             .groupBy("trial", "label")
-            .agg(
-                F.sum(F.when(~is_word(), n).otherwise(0)),
-                F.sum(F.when(is_word(), n).otherwise(0)),
-                F.count_if(is_word() & (n > 0)),
-            )
+            .agg(of_trial.alias("totals"))
+            .groupBy("label")
+            .agg(F.sort_array(F.collect_list(F.struct("trial", "totals"))).totals)
         )
-        columns = {label: i for i, label in enumerate(sorted({row.label for row in totals}))}
-        matrices = np.zeros((3, n_trials, len(columns)), dtype=np.int64)
-        for trial, label, *values in totals:
-            matrices[:, trial, columns[label]] = values
-        return cls(counts.where(is_word()), list(columns), *matrices)
+        totals = dict(sorted(per_class))
+        matrices = np.array(list(totals.values()), np.int64).reshape(len(totals), n_trials, 3).T
+        return cls(counts.where(is_word()), list(totals), *matrices)
 
     @property
     def n_trials(self) -> int:
@@ -124,13 +125,11 @@ class TrialModels:
         weight = F.log1p(F.get("n", "trial") / trial_value(alphas.tolist(), "double"))
         entries = cases.uses.join(self.counts.hint("merge"), "token", "left")
         weights = class_vectors(entries, self.labels, weight, "weights", keep=["trial", "uses"])
-        sums = sum_vectors(
-            LookupTable(weights, ("token", "trial")).look_up(cases.occurrences),
+        sums = LookupTable(weights, ("token", "trial")).sum_weights(
+            cases.occurrences,
             ["trial", "doc_id", "label"],
             len(self.labels),
-            "get(weights, {i})",
-            "scores",
-            n_tokens=F.count_if(F.array_max("weights") > 0) if skip_unknown else F.count("token"),
+            counted="array_max(weights) > 0" if skip_unknown else "token IS NOT NULL",
         )
         sizes = self.n_distinct if vocab_sizes is None else vocab_sizes
         with np.errstate(divide="ignore"):

@@ -100,7 +100,7 @@ def predict_by_tfidf(docs: DataFrame) -> DataFrame:
         labels,
         [priors[label].log_prior for label in labels],
         [0.0] * len(labels),
-        LookupTable(table.select("token", weights.alias("weights"))),
+        LookupTable(table.select("token", "uses", weights.alias("weights"))),
         words(),
     )
     scored = scorer.score_tokens(damped.where("is_test"), keep=["label"], amount="amount")
@@ -123,7 +123,7 @@ def predict_leaving_one_out(docs: DataFrame) -> DataFrame:
 
     counts = class_vectors(model.term_counts, labels, F.col("n"), "counts")
     weights = F.transform("counts", F.log1p).alias("weights")
-    table = LookupTable(counts.select("token", array_sum("counts").alias("uses"), weights))
+    table = LookupTable(counts.select("token", "uses", weights))
     # Recovering the count from its weight keeps a second array out of the joined table.
     n_others = F.rint(F.expm1(F.get("weights", "own"))) - F.col("tf")
     sums = sum_vectors(

@@ -73,11 +73,14 @@ def class_vectors(
 ) -> DataFrame:
     """Turn rows per ``(label, token)`` into one array per token, 0 for classes without a row.
 
-    ``keep`` names further key columns. The narrow rows are shuffled, not the wide arrays.
+    ``keep`` names further key columns. Unless it is one of them, ``uses`` is the token's total
+    ``n``. The narrow rows are shuffled, not the wide arrays.
     """
-    narrow = entries.select("token", *keep, position_of(labels).alias("slot"), value.alias("value"))
     keys, element = ["token", *keep], "if(slot = {i}, value, NULL)"
-    return sum_vectors(narrow.repartition("token"), keys, len(labels), element, name, "slot")
+    narrow = entries.select(*keys, "n", position_of(labels).alias("slot"), value.alias("value"))
+    uses = {} if "uses" in keep else {"uses": F.sum("n")}
+    dealt = narrow.repartition("token")
+    return sum_vectors(dealt, keys, len(labels), element, name, "slot", **uses)
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:

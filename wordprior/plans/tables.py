@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordprior.operators.id_sets import once_per_id
 from wordprior.operators.model import Model, Settings, fit
 from wordprior.operators.scoring import predict
 from wordprior.operators.sketches import build_count_sketches
@@ -44,13 +45,16 @@ def train_from_table(
 ) -> Model:
     """Train on any table with an id, a label and a text column, and publish the model.
 
-    ``split`` lists ``(doc_id, is_test)``; without it the split is drawn as the settings say.
+    ``split`` lists ``(doc_id, is_test)``. Without it the table's own ``is_test`` column gives the
+    split, null meaning training, and without that the split is drawn as the settings say.
     Fails if no class has a training word.
     """
+    has_own_split = split is None and "is_test" in table.columns
     docs = table.select(
         F.col(id_column).alias("doc_id"),
         F.col(label_column).cast("string").alias("label"),
         F.col(text_column).alias("text"),
+        *([F.col("is_test").eqNullSafe(True).alias("is_test")] if has_own_split else []),
     )
     if split is not None:
         docs = apply_split(docs, split)
@@ -66,7 +70,8 @@ def classify_documents(model_dir: str, docs: DataFrame, output_dir: str) -> Data
     spark = docs.sparkSession
     model = load_model(spark, model_dir).require_words()
     with OutputFolder(spark, output_dir).publish() as version:
-        return version.write("predictions", predict(docs.dropDuplicates(["doc_id"]), model))
+        distinct = once_per_id(docs.select("doc_id", "text"))
+        return version.write("predictions", predict(distinct, model))
 
 
 def save_count_sketches(docs: DataFrame, output_dir: str) -> DataFrame:

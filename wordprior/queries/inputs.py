@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordprior.operators.id_sets import once_per_id
 from wordprior.operators.model import SERVING_SETTINGS, Model, fit
 from wordprior.operators.split import apply_split
 from wordprior.runtime import scratch_folder
@@ -25,7 +26,7 @@ def split_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incoming_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents to classify, each once."""
-    docs = read_table(spark, data_dir, "incoming_docs").dropDuplicates(["doc_id"])
+    docs = once_per_id(read_table(spark, data_dir, "incoming_docs"))
     return spread_if_small(docs, table_path(data_dir, "incoming_docs"))
 
 
