@@ -9,9 +9,13 @@ import pytest
 from tests import plain
 from tests.compare import assert_rows, rows_of
 from wordprior import Settings, fit
+from wordprior.errors import NotConvergedError
 from wordprior.functions.text import HASH_BUCKETS
 from wordprior.operators import learners
-from wordprior.queries import variants
+from wordprior.operators.changes import label_from_reviews
+from wordprior.queries import unlabelled, variants
+from wordprior.queries.inputs import incoming_docs
+from wordprior.sources.tables import read_table
 
 SPLIT_SCHEMA = "doc_id long, label string, text string, is_test boolean"
 
@@ -44,21 +48,21 @@ def test_a_hashed_model_keeps_no_words_and_a_capped_number_of_counts(spark):
 def test_regression_falls_back_to_the_largest_class_with_nothing_to_learn(spark, train):
     rows = [(i, *pair, False) for i, pair in enumerate(train)] + [(9, "new", "x", True)]
     docs = spark.createDataFrame(rows, SPLIT_SCHEMA)
-    assert_rows(learners.predict_by_logistic_regression(docs), [(9, "new", "b")])
+    assert_rows(learners.predict_by_least_squares(docs), [(9, "new", "b")])
 
 
 def test_regression_handles_two_classes_beside_a_count_model(spark):
     rows = [(i, "ab"[i % 2], "xy"[i % 2], i < 2) for i in range(8)]
     docs = spark.createDataFrame(rows, SPLIT_SCHEMA)
     fit(docs)
-    assert_rows(learners.predict_by_logistic_regression(docs), [(0, "a", "a"), (1, "b", "b")])
+    assert_rows(learners.predict_by_least_squares(docs), [(0, "a", "a"), (1, "b", "b")])
 
 
 def test_a_large_catch_all_class_does_not_swallow_the_others(spark):
     pairs = [(label, f"w{n}") for n in range(20) for label in [str(n)] * 3 + ["hot"] * 2]
     rows = [(i, *pair, False) for i, pair in enumerate(pairs)] + [(-1, "7", "w7", True)]
     docs = spark.createDataFrame(rows, SPLIT_SCHEMA)
-    assert_rows(learners.predict_by_logistic_regression(docs), [(-1, "7", "7")])
+    assert_rows(learners.predict_by_least_squares(docs), [(-1, "7", "7")])
 
 
 def test_clusters_recover_topics_and_keep_every_document(spark):
@@ -69,8 +73,40 @@ def test_clusters_recover_topics_and_keep_every_document(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = learners.cluster_documents(docs, n_clusters=3).collect()
     assert sorted(row.doc_id for row in found) == list(range(-3, 90))
-    assert Counter(row.cluster for row in found) == {learners.UNCLUSTERED: 3, 0: 30, 1: 30, 2: 30}
+    assert {row.doc_id for row in found if row.cluster == learners.UNCLUSTERED} == {-1, -3}
+    assert Counter(row.cluster for row in found if row.doc_id >= 0) == {0: 30, 1: 30, 2: 30}
+    sizes = Counter(row.cluster for row in found)
     for row in found:
+        assert row.cluster_size == sizes[row.cluster]
         if row.doc_id >= 0:
-            assert row.cluster_size == 30
             assert set(row.top_words.split()) <= set(topics[row.doc_id % 3])
+
+
+def test_words_rarer_than_twenty_thousand_others_still_count(spark):
+    common = " ".join(f"common{n}" for n in range(20_000))
+    pairs = [(label, common) for label in "aabb"]
+    pairs += [("ab"[n % 2], f"rare{n}") for n in range(100)] * 2
+    rows = [(i, *pair, i >= len(pairs) - 100) for i, pair in enumerate(pairs)]
+    docs = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    assert learners.predict_by_least_squares(docs).where("label = predicted").count() == 100
+    clusters = dict(rows_of(learners.cluster_documents(docs, 5).select("doc_id", "cluster")))
+    assert set(clusters.values()) == set(range(5))
+    assert all(clusters[i] == clusters[i + 100] for i in range(4, 104))
+
+
+def test_training_that_misses_its_tolerance_fails(spark):
+    rows = [(i, "abc"[i % 3], f"x{i % 2} y{i % 5} z{i % 3}", False) for i in range(20)]
+    with pytest.raises(NotConvergedError):
+        learners.predict_by_least_squares(
+            spark.createDataFrame(rows, SPLIT_SCHEMA), tolerance=1e-9, max_iterations=1
+        )
+
+
+def test_clusters_follow_the_reviews_whatever_the_partitioning(spark, sample_dir):
+    found = unlabelled.cluster_unlabelled_documents(spark, sample_dir)
+    again = learners.cluster_documents(incoming_docs(spark, sample_dir).repartition(3))
+    assert_rows(again, rows_of(found))
+    reviewed = label_from_reviews(found, read_table(spark, sample_dir, "doc_reviews"))
+    cells = Counter(rows_of(reviewed.select("cluster", "label")))
+    majorities = {cluster: n for (cluster, _), n in reversed(cells.most_common())}
+    assert sum(majorities.values()) >= 0.7 * cells.total()

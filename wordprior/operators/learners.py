@@ -1,75 +1,88 @@
-"""MLlib learners to set beside the count model: a discriminative rival, and clustering.
+"""Learners to set beside the count model: a discriminative rival, and clustering.
 
-Both see a document as a unit vector over the most common words, weighted by rarity. Fixing the
-number of those words fixes the size of the models, whatever the size of the corpus.
+Both work in a `WordSpace` and use every word. They iterate until a tolerance is met, and store each
+iteration's result, so lineage stays short and a lost executor costs one step.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordprior.functions.arrays import constant, label_at, position_of
-from wordprior.functions.text import words
+from wordprior.errors import NotConvergedError
+from wordprior.functions.arrays import argmax, array_sum, constant, label_at, position_of
+from wordprior.functions.text import marked, words
 from wordprior.operators.counts import class_doc_counts
 from wordprior.operators.groups import top_per_group
+from wordprior.operators.lookup import LookupTable
 from wordprior.operators.split import DEFAULT_SEED
-from wordprior.runtime import broadcast_if_small, collect_summary, materialize, scratch_folder
+from wordprior.operators.tokens import tokenize
+from wordprior.operators.vectors import sum_vectors, vector_total
+from wordprior.operators.word_space import WordSpace, held_words
+from wordprior.runtime import broadcast_if_small, collect_summary, materialize_observing, row_bytes
 
-VOCABULARY_SIZE = 16_384
 UNCLUSTERED = -1
 
+_SEEDS_PER_CLUSTER = 30
+_SEED_DIMENSIONS = 2048
+
 
-def predict_by_logistic_regression(
-    docs: DataFrame, regularization: float = 0.2, iterations: int = 12, balance: float = 0.5
+def predict_by_least_squares(
+    docs: DataFrame,
+    regularization: float = 1.0,
+    balance: float = 0.5,
+    tolerance: float = 0.05,
+    max_iterations: int = 200,
 ) -> DataFrame:
     """``(doc_id, label, predicted)`` of the ``is_test`` documents, trained on the others.
 
-    Regularizing weakens the words but not the intercepts, which lets a large class swallow the
-    others. Documents therefore weigh their class's size to the power of minus ``balance``.
+    Each class's weights minimize the squared error of telling it from the rest, plus a ridge
+    penalty. So that a large class does not swallow the others, documents weigh their class's size
+    to the power of minus ``balance``. Training ends when the gradient has shrunk to ``tolerance``
+    of its first size, and fails if that takes more than ``max_iterations``.
     """
-    docs = _with_words(docs)
-    train, test = materialize(docs.where("NOT is_test")), docs.where("is_test")
+    train, test = docs.where("NOT is_test"), docs.where("is_test")
     sizes = sorted(collect_summary(class_doc_counts(train)), key=lambda c: (-c.n_docs, c.label))
-    labels = [row.label for row in sizes]
-    vectorizer = _fit_vectorizer(train, min_docs=1) if len(labels) > 1 else None
-    if vectorizer is None:
+    labels, n_docs = [row.label for row in sizes], np.array([row.n_docs for row in sizes], float)
+    if len(labels) < 2:
         return test.select("doc_id", "label", label_at(labels, F.lit(0)).alias("predicted"))
-    learner = LogisticRegression(
-        weightCol="weight", family="multinomial", regParam=regularization, maxIter=iterations
+    importances = n_docs**-balance * n_docs.sum() / np.sum(n_docs ** (1 - balance))
+    examples = train.select("doc_id", "text", position_of(labels).alias("slot"))
+    space = WordSpace.of(
+        examples.withColumn("importance", F.get(constant(importances), "slot")), marked(words())
     )
-    examples = vectorizer.transform(train).select("features", position_of(labels).alias("label"))
-    weight = F.get(constant(row.n_docs**-balance for row in sizes), "label")
-    fitted = learner.fit(examples.withColumn("weight", weight))
-    if len(labels) == 2:
-        fitted = _without_summary(fitted, scratch_folder(docs.sparkSession, "regression"))
-    predictions = fitted.transform(vectorizer.transform(test))
-    predicted = label_at(labels, F.col("prediction").cast("int"))
-    return predictions.select("doc_id", "label", predicted.alias("predicted"))
+    weights = _solve_ridge(space, len(labels), regularization, tolerance, max_iterations)
+    held = tokenize(test, F.array_distinct(marked(words())))
+    scored = weights.sum_weights(held, ["doc_id", "label"], len(labels))
+    return scored.select("doc_id", "label", label_at(labels, argmax("scores")).alias("predicted"))
 
 
 def cluster_documents(
-    docs: DataFrame, n_clusters: int = 30, n_top_words: int = 8, seed: int = DEFAULT_SEED
+    docs: DataFrame,
+    n_clusters: int = 30,
+    n_top_words: int = 8,
+    seed: int = DEFAULT_SEED,
+    tolerance: float = 0.002,
 ) -> DataFrame:
     """``(doc_id, cluster, cluster_size, top_words)`` by spherical k-means.
 
+    It runs until a round raises the documents' similarity to their centres by less than the share
+    ``tolerance``. Hashes of the ids choose the start, so partitioning does not matter.
     ``top_words`` are those whose share of documents most exceeds that in the whole input, to help
-    name the cluster. Documents without a usable word form the cluster `UNCLUSTERED`.
+    name the cluster. Only documents without any word are left out, in the cluster `UNCLUSTERED`.
     """
-    docs = materialize(_with_words(docs.select("doc_id", "text")))
-    members = materialize(_assign_clusters(docs, n_clusters, seed))
+    space = WordSpace.of(docs.select("doc_id", "text"), words())
+    members = _assign_clusters(space, n_clusters, seed, tolerance)
     sizes = dict(collect_summary(members.groupBy("cluster").count()))
     size_table = constant((sizes.get(i) for i in range(UNCLUSTERED, n_clusters)), "long")
     size = F.get(size_table, F.col("cluster") - UNCLUSTERED)
 
     overall_share = F.sum("count").over(Window.partitionBy("token")) / sum(sizes.values())
     excesses = (
-        members.where(F.col("cluster") != UNCLUSTERED)
-        .select("cluster", F.explode("words").alias("token"))
+        members.select("cluster", F.explode("words").alias("token"))
         .groupBy("cluster", "token")
         .count()
         .withColumn("excess", F.col("count") / size - overall_share)
@@ -84,40 +97,130 @@ def cluster_documents(
     return described.select("doc_id", "cluster", size.alias("cluster_size"), "top_words")
 
 
-def _assign_clusters(docs: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    vectorizer = _fit_vectorizer(docs, min_docs=2)
-    unclustered = docs.withColumn("cluster", F.lit(UNCLUSTERED))
-    if vectorizer is None:
-        return unclustered
-    vectors = materialize(vectorizer.transform(docs))
-    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda value: value > 0)
-    usable = vectors.where(has_direction)
-    if usable.isEmpty():
-        return unclustered
-    means = KMeans(k=n_clusters, distanceMeasure="cosine", seed=seed, predictionCol="cluster")
-    rest = vectors.where(~has_direction).withColumn("cluster", F.lit(UNCLUSTERED))
-    return means.fit(usable).transform(usable).unionByName(rest).drop("features")
-
-
-def _without_summary(model: LogisticRegressionModel, folder: str) -> LogisticRegressionModel:
-    """A two-class model's training summary holds the session, which cannot be sent to tasks."""
-    model.save(folder)
-    return LogisticRegressionModel.load(folder)
-
-
-def _with_words(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("words", F.array_distinct(words())).drop("text")
-
-
-def _fit_vectorizer(docs: DataFrame, min_docs: int) -> PipelineModel | None:
-    """The steps from ``words`` to ``features``; None if no word is in ``min_docs`` documents."""
-    holders = docs.select(F.explode("words").alias("token")).groupBy("token").count()
-    common = holders.where(F.col("count") >= min_docs).orderBy(F.desc("count"), "token")
-    # Choosing the words here breaks ties the same way on every run, which MLlib would not.
-    chosen = materialize(common.limit(VOCABULARY_SIZE).select(F.array("token").alias("words")))
-    if chosen.isEmpty():
-        return None
-    counter = CountVectorizer(inputCol="words", outputCol="held").fit(chosen)
-    weighting = IDF(inputCol="held", outputCol="weighted")
-    scaling = Normalizer(inputCol="weighted", outputCol="features")
-    return Pipeline(stages=[counter, weighting, scaling]).fit(docs)
+def _solve_ridge(
+    space: WordSpace, width: int, regularization: float, tolerance: float, max_iterations: int
+) -> LookupTable:
+    """``(token, weights)`` by conjugate gradients, preconditioned with the diagonal.
+
+    The weights have the words' rarity folded in, which moves it from the vectors to the penalty.
+    """
+    pull, mass = F.expr("importance * scale"), F.expr("importance * scale * scale")
+    held = held_words(space.docs, ["slot", "importance", "scale"]).withColumn("pull", pull)
+    sums = held.groupBy("token", "slot").agg(F.sum("pull").alias("pull"), F.sum(mass).alias("mass"))
+    targets = sum_vectors(
+        sums, ["token"], width, "if(slot = {i}, pull, 0)", "residual", mass=F.sum("mass")
+    )
+    penalty = regularization / F.col("rarity") ** 2
+    zeros = F.array_repeat(F.lit(0.0), width)
+    state = targets.join(space.vocabulary.rows, "token").withColumns(
+        {"penalty": penalty, "mass": F.col("mass") + penalty, "weights": zeros, "direction": zeros}
+    )
+    gradients: list[float] = []
+    for _ in range(max_iterations + 1):
+        state, seen = materialize_observing(
+            state,
+            gradient=F.sum(_dot("residual", "residual") / F.col("mass")),
+            n_bytes=F.sum(row_bytes(state.select("token", "uses", "weights"))),
+        )
+        gradients.append(seen["gradient"])
+        if gradients[-1] <= tolerance**2 * gradients[0]:
+            return LookupTable(state.select("token", "uses", "weights"), n_bytes=seen["n_bytes"])
+
+        carry = gradients[-1] / gradients[-2] if len(gradients) > 1 else 0.0
+        direction = F.zip_with("residual", "direction", lambda r, d: r / F.col("mass") + carry * d)
+        state = state.withColumn("direction", direction)
+        trial = state.select("token", "uses", F.col("direction").alias("weights"))
+        projected = space.project(LookupTable(trial, n_bytes=seen["n_bytes"]), width)
+        spread = held_words(projected.withColumn("mass", mass), ["mass", "scores"])
+        echoes = sum_vectors(spread, ["token"], width, "get(scores, {i}) * mass", "change")
+        change = _plus("change", F.col("penalty"), "direction")
+        state, seen = materialize_observing(
+            state.join(echoes, "token").withColumn("change", change),
+            curvature=F.sum(_dot("direction", "change")),
+        )
+        step = gradients[-1] / seen["curvature"]
+        moved = {
+            "weights": _plus("weights", step, "direction"),
+            "residual": _plus("residual", -step, "change"),
+        }
+        state = state.withColumns(moved).drop("change")
+    raise NotConvergedError(f"training missed its tolerance after {max_iterations} iterations")
+
+
+def _dot(one: str, other: str) -> Column:
+    return array_sum(F.zip_with(one, other, lambda a, b: a * b))
+
+
+def _plus(vector: str, factor: Column | float, other: str) -> Column:
+    return F.zip_with(vector, other, lambda a, b: a + factor * b)
+
+
+def _assign_clusters(space: WordSpace, n_clusters: int, seed: int, tolerance: float) -> DataFrame:
+    """The space's documents with their ``cluster``. No round lowers the fit, so this ends."""
+    members, fit = _seed_clusters(space, n_clusters, seed), 0.0
+    nearest = F.when(F.size("words") > 0, argmax("scores")).otherwise(UNCLUSTERED)
+    while True:
+        scored = space.project(_centres(space, members, n_clusters), n_clusters)
+        similarity = F.array_max("scores") * F.col("scale")
+        members, seen = materialize_observing(
+            scored.withColumns({"cluster": nearest, "similarity": similarity}).drop("scores"),
+            fit=F.sum("similarity"),
+        )
+        before, fit = fit, seen["fit"] or 0.0
+        if fit <= before * (1 + tolerance):
+            return members
+
+
+def _centres(space: WordSpace, members: DataFrame, width: int) -> LookupTable:
+    """The clusters' unit mean vectors, with each word's rarity folded in once more for scoring."""
+    held = held_words(members, ["cluster", "scale"]).groupBy("token", "cluster")
+    values = (
+        held.agg(F.sum("scale").alias("scale"))
+        .join(space.vocabulary.rows, "token")
+        .withColumn("value", F.col("scale") * F.col("rarity"))
+    )
+    keys, element = ["token", "uses", "rarity"], "if(cluster = {i}, value, NULL)"
+    sums = LookupTable(sum_vectors(values, keys, width, element, "sums", "cluster")).stored()
+    norms = np.sqrt(vector_total(sums.rows, width, "pow(get(sums, {i}), 2)"))
+    weights = F.zip_with(
+        "sums", constant(np.where(norms > 0, norms, 1)), lambda a, norm: a / norm * F.col("rarity")
+    )
+    return sums.replacing("sums", weights.alias("weights"))
+
+
+def _seed_clusters(space: WordSpace, n_clusters: int, seed: int) -> DataFrame:
+    """A few documents per cluster, grouped bottom-up on hashed vectors (Cutting et al., 1992)."""
+    ids = space.docs.where(F.size("words") > 0).select("doc_id")
+    drawn = ids.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(n_clusters * _SEEDS_PER_CLUSTER)
+    sample = space.docs.join(broadcast_if_small(drawn), "doc_id", "left_semi")
+    cells = (
+        space.vocabulary.look_up(held_words(sample, ["scale"]))
+        .groupBy("doc_id", F.pmod(F.xxhash64("token"), _SEED_DIMENSIONS).alias("dimension"))
+        .agg(F.sum(F.expr("scale * rarity * sign(xxhash64(token))")).alias("value"))
+        .toArrow()
+    )
+    doc_ids, rows = np.unique(cells["doc_id"], return_inverse=True)
+    vectors = np.zeros((len(doc_ids), _SEED_DIMENSIONS))
+    # Rounding hides the order in which the sums were taken.
+    vectors[rows, cells["dimension"]] = np.round(cells["value"], 6)
+    grouped = sample.sparkSession.createDataFrame(
+        list(zip(doc_ids.tolist(), _ward_groups(vectors, n_clusters))),
+        ids.withColumn("cluster", F.lit(0)).schema,
+    )
+    return space.docs.join(F.broadcast(grouped), "doc_id")
+
+
+def _ward_groups(vectors: np.ndarray, n_groups: int) -> Sequence[int]:
+    """Keep joining the two groups whose union adds the least variance."""
+    squares = np.sum(vectors**2, axis=1)
+    costs = squares[:, None] + squares - 2 * vectors @ vectors.T
+    np.fill_diagonal(costs, np.inf)
+    groups, sizes = np.arange(len(vectors)), np.ones(len(vectors))
+    for _ in range(len(vectors) - n_groups):
+        a, b = divmod(costs.argmin(), len(costs))
+        joined = (sizes[a] + sizes) * costs[a] + (sizes[b] + sizes) * costs[b] - sizes * costs[a, b]
+        costs[a] = costs[:, a] = joined / (sizes[a] + sizes[b] + sizes)
+        costs[b] = costs[:, b] = np.inf
+        sizes[a] += sizes[b]
+        groups[groups == b] = a
+    return np.unique(groups, return_inverse=True)[1].tolist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordprior.operators import variants
-from wordprior.operators.learners import predict_by_logistic_regression
+from wordprior.operators.learners import predict_by_least_squares
 from wordprior.operators.model import Settings, fit
 from wordprior.operators.scoring import predict
 from wordprior.queries import sql
@@ -115,8 +115,8 @@ def hashed_word_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_rival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the hold-out by logistic regression, to see whether counting is good enough."""
-    return predict_by_logistic_regression(split_docs(spark, data_dir))
+    """Classify the hold-out by a ridge classifier, to see whether counting is good enough."""
+    return predict_by_least_squares(split_docs(spark, data_dir))
 
 
 def leave_one_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
