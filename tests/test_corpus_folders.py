@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyarrow import fs as arrow_fs
-from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.compare import assert_rows
@@ -68,6 +68,22 @@ def test_storage_that_is_not_mounted_gives_the_same_files(spark, odd_root, monke
     assert_rows(corpus.read_all_files(spark, odd_root), ODD_FILES.items())
 
 
+def test_the_folders_of_a_large_class_are_listed_by_all_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "task_count", lambda _: 4)
+    files = {f"hot/year/{n % 20}/{n}": "" for n in range(200)} | {"rare/1": ""}
+    listed = corpus.list_corpus_files(spark, plain.write_tree(tmp_path, files))
+    assert_rows(listed.select("path"), zip(files))
+    assert listed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 50
+
+
+def test_a_manifest_stands_in_for_the_listing(spark, odd_root, monkeypatch):
+    listed = ["a/1.txt", "a/1.txt", "a/_h.txt", "a/sub/3.txt", "stray.txt"]
+    manifest = spark.createDataFrame(list(zip(listed)), ["path"])
+    manifest.write.parquet(f"{odd_root}/{corpus.MANIFEST}")
+    monkeypatch.delattr(corpus, "_open_folders")
+    assert_rows(corpus.read_corpus(spark, odd_root), [("a/1.txt", "a", "1.txt", "x\ny\n")])
+
+
 def test_the_audit_sees_every_file(spark, odd_root, tmp_path):
     files = {row.path: row for row in folders.audit_corpus(spark, odd_root, tmp_path).collect()}
     assert {path: row.n_bytes for path, row in files.items()} == {
@@ -106,7 +122,7 @@ def test_file_counts_are_sorted_text_and_a_rerun_replaces_them(spark, odd_root,
     assert_rows(folders.count_files_per_class(spark, other, out), [("z", 1)])
 
 
-def test_train_then_evaluate(spark, tmp_path):
+def test_train_then_evaluate(spark, tmp_path, capsys):
     root, model_dir = plain.write_tree(tmp_path / "corpus", TOPIC_FILES), tmp_path / "model"
     expected = plain.PlainModel((path[:3], text) for path, text in TOPIC_FILES.items())
     expected.n_docs.subtract(path[:3] for path in HELD_OUT)
@@ -126,8 +142,8 @@ def test_train_then_evaluate(spark, tmp_path):
     assert (micro.tp, micro.fn) == (n_right, len(HELD_OUT) - n_right)
 
     Path(root, HELD_OUT[0]).unlink()
-    with pytest.raises(PythonException, match=HELD_OUT[0]):
-        folders.evaluate_saved_model(spark, root, model_dir)
+    assert main(["evaluate", root, str(model_dir)]) == 1
+    assert capsys.readouterr().err == f"wordprior: a listed document is missing: {HELD_OUT[0]}\n"
 
 
 def test_training_fails_if_no_class_has_a_word(spark, tmp_path):

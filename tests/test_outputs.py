@@ -57,6 +57,16 @@ def test_a_growing_table_stays_in_few_parts(spark, tmp_path, monkeypatch):
     assert_rows(read_output(spark, tmp_path, "log"), zip(range(8)))
 
 
+def test_counts_add_up_across_parts_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PARTS", 2)
+    folder = OutputFolder(spark, tmp_path)
+    for key, n in [(1, 5), (2, 1), (1, -2), (2, -1), (3, 4)]:
+        previous, changes = folder.latest(), spark.range(1).selectExpr(f"{key} AS k", f"{n} AS n")
+        with folder.publish() as version:
+            version.add_counts("counts", changes, ["k"], previous)
+    assert_rows(read_output(spark, tmp_path, "counts"), [(1, 3), (3, 4)])
+
+
 def test_a_loaded_model_equals_the_saved_one(spark, docs, tmp_path):
     settings = Settings("all", "global", "line", smoothing=0.5, test_fraction=0.5, seed=1)
     model = fit(docs, settings)
@@ -76,6 +86,14 @@ def test_any_table_can_be_trained_on(spark, tmp_path):
     assert_rows(model.classes, [("7", 1, 1, 0.0, 1, 1)])
 
 
+def test_a_tables_own_split_is_honoured(spark, tmp_path):
+    rows = [(1, "a", "x", False), (2, "a", "secret", True), (3, "a", "y", None)]
+    table = spark.createDataFrame(rows, ["doc_id", "label", "text", "is_test"])
+    model = tables.train_from_table(table, tmp_path)
+    assert_rows(model.term_counts.select("token"), [("x",), ("y",)])
+    assert_rows(model.split.where("is_test").select("doc_id"), [(2,)])
+
+
 def test_training_without_any_word_fails_and_publishes_nothing(spark, docs, tmp_path):
     with pytest.raises(UnusableModelError):
         tables.train_from_table(docs.where("text IS NULL"), tmp_path)

@@ -13,8 +13,10 @@ from tests.odd_tables import START, write_table
 from wordprior import fit, load_model, read_output, save_model
 from wordprior.cli import main
 from wordprior.operators.model import SERVING_SETTINGS
+from wordprior.plans.upkeep import update_model
 from wordprior.queries.inputs import saved_serving_model
-from wordprior.sources.tables import stream_table
+from wordprior.sources.outputs import OutputFolder
+from wordprior.sources.tables import SCHEMAS, stream_table
 from wordprior.streaming import classify, reviews, sink, train
 
 
@@ -123,6 +125,34 @@ def test_the_streamed_model_is_right_after_every_batch(spark, odd_rows, tmp_path
         )
 
 
+def test_updates_and_a_stream_can_take_turns_on_one_model(spark, tmp_path):
+    corpus = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], ["doc_id", "label", "text"])
+    edits = spark.createDataFrame([(1, 1, False, "b", "z", START)], SCHEMAS["corpus_changes"])
+    live, inbox = tmp_path / "model", Inbox(spark, tmp_path, "labelled_docs")
+    save_model(fit(corpus, SERVING_SETTINGS), live)
+    update_model(live, corpus, edits)
+    train.train_stream(inbox.land([(3, "c", "w", START)]), live).awaitTermination()
+    forget_last_commit(live)
+    deletion = spark.createDataFrame([(2, 2, True, None, None, START)], edits.schema)
+    update_model(live, corpus, edits.union(deletion))
+    train.train_stream(inbox.stream(), live).awaitTermination()
+    model = load_model(spark, live)
+    assert_rows(model.term_counts, [("b", "z", 1), ("c", "w", 1)])
+    assert_rows(model.classes.select("label", "n_train"), [("b", 1), ("c", 1)])
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_model(spark, tmp_path, stored_plans):
+    corpus = spark.range(20_000).selectExpr("id AS doc_id", "'a' AS label", "string(id) AS text")
+    live, inbox = tmp_path / "model", Inbox(spark, tmp_path, "labelled_docs")
+    save_model(fit(corpus, SERVING_SETTINGS), live)
+    stored_plans.clear()
+    train.train_stream(inbox.land([(-1, "a", "7 new", START)]), live).awaitTermination()
+    assert stored_plans and "token:string" not in "".join(stored_plans)
+    assert spark.read.parquet(OutputFolder(spark, live).current().path("term_counts")).count() == 2
+    classes = load_model(spark, live).classes.select("n_train", "total_tokens", "vocab_size")
+    assert_rows(classes, [(20_001, 20_002, 20_001)])
+
+
 def test_the_watcher_counts_old_files_and_new_classes_once(spark, tmp_path):
     root, out = tmp_path / "my corpus+%", tmp_path / "out"
     plain.write_tree(root, {"01/a": "x x", "01/_b": "no", "01/sub/c": "no", "d": "no", "01/e": ""})
@@ -150,6 +180,17 @@ def test_corrections_move_a_documents_words(spark, odd_rows, tmp_path):
     assert_rows(read_output(spark, out, "term_counts"), plain.PlainModel(docs).term_counts())
 
 
+def test_a_late_review_touches_only_its_own_document(spark, tmp_path):
+    docs, labels = Inbox(spark, tmp_path, "incoming_docs"), Inbox(spark, tmp_path, "doc_reviews")
+    docs.land([(i, None, f"w{i}", None, START) for i in range(100)])
+    for wave in ([(i, i, "a", START) for i in range(100)], [(100, 0, "b", START)]):
+        query = reviews.train_from_reviews(docs.stream(), labels.land(wave), tmp_path / "out")
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    written = OutputFolder(spark, tmp_path / "out").current().path("term_counts")
+    assert_rows(spark.read.parquet(written), [("a", "w0", -1), ("b", "w0", 1)])
+
+
 def test_the_matrix_uses_the_last_timely_review(spark, odd_rows, model_dir, predicted, tmp_path):
     out = tmp_path / "out"
     feed_both(spark, odd_rows, tmp_path, lambda *two: reviews.track_confusion(*two, model_dir, out))
@@ -162,15 +203,14 @@ def test_the_matrix_uses_the_last_timely_review(spark, odd_rows, model_dir, pred
     assert_rows(read_output(spark, out, "confusion"), [(*key, n) for key, n in cells.items()])
 
 
-def test_a_failed_batch_is_applied_once_and_old_counts_go(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "KEPT_VERSIONS", 1)
+def test_a_failed_batch_is_applied_once_and_old_counts_go(spark, tmp_path, setting):
     inbox, out = Inbox(spark, tmp_path, "model_classes"), tmp_path / "out"
     for _ in range(3):
         inbox.land([("m", "a")])
 
     def count(rows, previous, version):
-        sink.write_counts("counts", rows.groupBy("label").count(), ["label"], previous, version)
         version.append("log", rows, previous)
+        version.write("counts", version.read("log").groupBy("label").count())
 
     def count_and_fail(rows, previous, version):
         count(rows, previous, version)
@@ -178,7 +218,8 @@ def test_a_failed_batch_is_applied_once_and_old_counts_go(spark, tmp_path, monke
 
     with pytest.raises(StreamingQueryException):
         sink.publish_batches(inbox.stream(), out, count_and_fail).awaitTermination()
-    sink.publish_batches(inbox.stream(), out, count).awaitTermination()
+    with setting(sink.KEPT_VERSIONS_SETTING, 1):
+        sink.publish_batches(inbox.stream(), out, count).awaitTermination()
     assert_rows(read_output(spark, out, "counts"), [("a", 3)])
     assert read_output(spark, out, "log").count() == 3
     assert sorted(path.parent.name[:7] for path in out.glob("v*/counts")) == ["v000001", "v000003"]

@@ -6,7 +6,8 @@ from tests.compare import assert_rows
 from tests.plain import PlainModel
 from wordprior import fit, load_model, save_model
 from wordprior.cli import main
-from wordprior.operators.model import SERVING_SETTINGS
+from wordprior.errors import UnusableModelError
+from wordprior.operators.model import SERVING_SETTINGS, revise
 from wordprior.plans import upkeep
 from wordprior.sources.outputs import OutputFolder
 from wordprior.sources.tables import SCHEMAS, read_table, table_path
@@ -54,6 +55,16 @@ def test_a_model_updated_batch_by_batch_equals_a_fresh_one(
     assert OutputFolder(spark, tmp_path).current().number == 3
 
 
+def test_taking_back_what_was_never_counted_fails(spark, odd_dir, batches, tmp_path):
+    docs = read_table(spark, odd_dir, "labelled_docs")
+    model = save_model(fit(docs.withColumn("text", F.lit("other")), SERVING_SETTINGS), tmp_path)
+    with pytest.raises(UnusableModelError, match="negative"):
+        revise(model, added=docs.limit(0), removed=docs)
+    with pytest.raises(UnusableModelError, match="negative"):
+        upkeep.update_model(tmp_path, docs, batches[0])
+    assert OutputFolder(spark, tmp_path).current().number == 1
+
+
 def test_the_command_line_trains_evaluates_and_updates_from_tables(
     spark, odd_dir, edited_corpus, tmp_path, capsys
 ):

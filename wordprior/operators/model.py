@@ -14,10 +14,11 @@ from wordprior.functions.text import DOCUMENT_MARK, HELD_OUT_MARK, is_word, mark
 from wordprior.operators import counts
 from wordprior.operators.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, split_train_test
 from wordprior.operators.tokens import tokenize
-from wordprior.runtime import collect_summary, materialize
+from wordprior.runtime import broadcast_if_small, collect_summary, materialize_observing
 
 CLASS_COLUMNS = ("label", "n_train", "n_test", "log_prior", "total_tokens", "vocab_size")
 
+_BELOW_ZERO = "a count would be negative; was the model trained on the documents to remove?"
 _TOKENIZERS = {"whitespace": text.words, "line": text.lines}
 _FEATURES = {
     "words": lambda tokens: tokens,
@@ -147,16 +148,33 @@ def from_counts(
 def revise(model: Model, added: DataFrame, removed: DataFrame | None = None) -> Model:
     """The model that training afresh would give, counting only the documents that come and go.
 
-    Both tables have ``label`` and ``text``; ``removed`` holds documents as they were trained on.
+    See `count_changes` for the arguments.
     """
     if model.split is not None:
         raise UnusableModelError("only a model trained without a hold-out can be revised")
+    changes = count_changes(model.settings, added, removed)
+    tallies = _as_tallies(model.classes.withColumnRenamed("n_train", "n_docs"), model.term_counts)
+    return _assemble(counts.add_counts(tallies, changes, ["label", "token"]), model.settings)
+
+
+def count_changes(settings: Settings, added: DataFrame, removed: DataFrame | None) -> DataFrame:
+    """``(label, token, n)`` by which counts rise or fall; those of `DOCUMENT_MARK` are documents.
+
+    Both tables have ``label`` and ``text``; ``removed`` holds documents as they were trained on.
+    """
     docs = added.selectExpr("label", "text", "1 AS n")
     if removed is not None:
         docs = docs.union(removed.selectExpr("label", "text", "-1 AS n"))
-    changes = tokenize(docs.where("label IS NOT NULL"), marked(model.settings.training_tokens()))
-    tallies = _as_tallies(model.classes.withColumnRenamed("n_train", "n_docs"), model.term_counts)
-    return _assemble(counts.add_counts(tallies, changes, ["label", "token"]), model.settings)
+    changes = tokenize(docs.where("label IS NOT NULL"), marked(settings.training_tokens()))
+    return counts.add_counts(None, changes, ["label", "token"])
+
+
+def require_held(changes: DataFrame, doc_counts: DataFrame, term_counts: DataFrame) -> None:
+    """Fail if `count_changes` would take a count below zero. Only falling counts are shuffled."""
+    keys, falling = ["label", "token"], changes.where("n < 0")
+    held = _as_tallies(doc_counts, term_counts).join(broadcast_if_small(falling), keys, "left_semi")
+    if not counts.add_counts(held, falling, keys).where("n < 0").isEmpty():
+        raise UnusableModelError(_BELOW_ZERO)
 
 
 def _as_tallies(doc_counts: DataFrame, term_counts: DataFrame) -> DataFrame:
@@ -166,7 +184,9 @@ def _as_tallies(doc_counts: DataFrame, term_counts: DataFrame) -> DataFrame:
 
 def _assemble(tallies: DataFrame, settings: Settings, split: DataFrame | None = None) -> Model:
     """A model from ``(label, token, n)``, in which the rows of marks count the documents."""
-    tallies = materialize(tallies)
+    tallies, seen = materialize_observing(tallies, n_negative=F.count_if(F.col("n") < 0))
+    if seen["n_negative"]:
+        raise UnusableModelError(_BELOW_ZERO)
 
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))

@@ -78,4 +78,5 @@ def evaluate_saved_model(spark: SparkSession, corpus_dir: str, model_dir: str) -
     if model.split is None:
         raise UnusableModelError(f"the model in {model_dir} has no test list")
     test_list = model.split.where("is_test").select("doc_id", "label")
-    return evaluate_on(corpus.read_texts(test_list, corpus_dir), model)
+    with corpus.missing_documents_reported():
+        return evaluate_on(corpus.read_texts(test_list, corpus_dir), model)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from wordprior.operators.changes import apply_changes, newer_changes
 from wordprior.operators.id_sets import IdSet
 from wordprior.operators.metrics import is_correct
-from wordprior.operators.model import Model, fit, revise
+from wordprior.operators.model import Model, fit
 from wordprior.operators.scoring import predict
 from wordprior.runtime import materialize, materialize_observing
-from wordprior.sources.models import load_model, read_model, save_model, write_model
+from wordprior.sources.models import load_model, save_model, write_revision
 from wordprior.sources.outputs import OutputFolder
 
 
@@ -58,24 +58,30 @@ def merge_backlog(changes: DataFrame, store_dir: str, n_batches: int = 3) -> Non
 
 
 def update_model(model_dir: str, docs: DataFrame, changes: DataFrame) -> Model:
+    """`publish_changes`, and return the model as it then is."""
+    publish_changes(model_dir, docs, changes)
+    return load_model(docs.sparkSession, model_dir)
+
+
+def publish_changes(model_dir: str, docs: DataFrame, changes: DataFrame) -> None:
     """Bring a saved model up to date by recounting only the edited documents.
 
-    ``docs`` is the corpus as the model was first trained on it. The changes applied so far are
-    saved with the counts, so that repeated and outdated ones have no effect.
+    ``docs`` has the documents as the model was first trained on them, by a batch job or a stream.
+    The changes applied so far are saved with the counts, so that repeated and outdated ones have no
+    effect. Fails, and publishes nothing, if a count would fall below zero.
     """
     folder = OutputFolder(docs.sparkSession, model_dir)
     current = folder.current()
     applied = current.read("changes") if current.has("changes") else changes.limit(0)
     fresh, totals = materialize_observing(newer_changes(changes, applied), n_docs=F.count("*"))
     if totals["n_docs"] == 0:
-        return read_model(current)
+        return
 
     edited = IdSet(fresh)
     outdated = apply_changes(edited.select(docs), edited.select(applied))
-    model = revise(read_model(current), added=fresh.where("NOT is_delete"), removed=outdated)
     with folder.publish() as version:
+        write_revision(current, version, added=fresh.where("NOT is_delete"), removed=outdated)
         version.append("changes", fresh, current)
-        return write_model(model, version)
 
 
 def retrain_and_promote(

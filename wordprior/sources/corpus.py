@@ -1,32 +1,45 @@
 """Corpora that keep one folder per class and one file per document.
 
-Listing and reading both run in tasks. Spark's own file sources would hold the name of every file
-in one process, and they skip zero-byte files, which are documents too. Each top-level folder is
-listed by one task; the files are then spread evenly, so a large class is read by all executors.
+Listing and reading both run in tasks. Spark's own file sources would hold the name of every file in
+one process, and they skip zero-byte files, which are documents too. The folders of each level are
+dealt out anew, and so are the files to read, so a large class keeps all executors busy.
+
+A single folder cannot be listed by several tasks. Where one holds millions of files, put a Parquet
+table of all relative paths, in the column ``path``, at ``<root>/_manifest``. It then stands in for
+every listing, so it must be kept complete.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
 from itertools import islice
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from wordprior.errors import MissingDocumentError
 from wordprior.functions import paths
 from wordprior.functions.text import decode_text, lines
-from wordprior.runtime import task_count
+from wordprior.runtime import materialize_observing, task_count
 from wordprior.sources.locations import Location
-from wordprior.sources.tables import ANY_FILE_AGE
+
+MANIFEST = "_manifest"
 
 _PATHS_PER_BATCH = 10_000
 _CONTENT_BYTES_PER_BATCH = 32 * 1024 * 1024
+_PARALLEL_READS = 16
 _ARROW_SCHEMES = {"s3a": "s3"}
+_MISSING = "a listed document is missing: "
 
 
 def open_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -90,26 +103,15 @@ def read_class_lines(spark: SparkSession, root: str, labels: Sequence[str]) -> D
     )
 
 
-def watch_corpus(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``(doc_id, label, name, text)`` of the documents that land in a folder, as a stream.
-
-    Every file is delivered once, however old it is. Zero-byte files are not delivered.
-    """
-    folder = str(Location(spark, root))
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("recursiveFileLookup", True)
-        .option("maxFileAge", ANY_FILE_AGE)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-    )
-    return (
-        files.coalesce(task_count(spark))
-        .withColumn("path", F.substr("path", F.lit(len(folder) + 2)))
-        .where(paths.is_document())
-        .select(*_document_keys(), decode_text("content").alias("text"))
-    )
+@contextmanager
+def missing_documents_reported() -> Iterator[None]:
+    """Turn the failure of a task that did not find its file into a `MissingDocumentError`."""
+    try:
+        yield
+    except PythonException as error:
+        if found := re.search(f"{_MISSING}.*", str(error)):
+            raise MissingDocumentError(found[0]) from error
+        raise
 
 
 def _document_keys() -> tuple[Column, ...]:
@@ -121,47 +123,56 @@ def _document_keys() -> tuple[Column, ...]:
 
 
 def _list_files(spark: SparkSession, root: str, wanted: Column, recursive: bool) -> DataFrame:
-    """The ``path`` of the ``wanted`` files. Top-level folders that are not wanted stay closed."""
-    if not Location(spark, root).exists():
+    """The ``path`` of the ``wanted`` files. Folders that are not wanted stay closed."""
+    location = Location(spark, root)
+    if not location.exists():
         raise FileNotFoundError(f"there is no corpus folder at {root}")
-    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
-    top = _open_folders(start, root, recursive=False).where(wanted)
-    entries = _open_folders(top.repartition(task_count(spark)), root, recursive)
-    return entries.where(~F.col("is_folder") & wanted).select("path")
-
-
-def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace each folder among ``(path, is_folder)`` rows by what it holds."""
-    filesystem, base = open_folder(entries.sparkSession, root)
+    if (location / MANIFEST).exists():
+        return spark.read.parquet(f"{location}/{MANIFEST}").select("path").where(wanted).distinct()
+
+    def below(entries: DataFrame) -> DataFrame:
+        folders = entries.where("is_folder").repartition(task_count(spark))
+        return _open_folders(folders, root).where(wanted)
+
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS path")
+    levels = [_open_folders(start, root).where(wanted)]
+    if not recursive:
+        return below(levels[0]).where("NOT is_folder").select("path")
+    while True:
+        level, seen = materialize_observing(below(levels[-1]), n_folders=F.count_if("is_folder"))
+        levels.append(level)
+        if not seen["n_folders"]:
+            return reduce(DataFrame.union, levels).where("NOT is_folder").select("path")
+
+
+def _open_folders(folders: DataFrame, root: str) -> DataFrame:
+    """``(path, is_folder)`` of all that lies directly in the folders at ``path``."""
+    filesystem, base = open_folder(folders.sparkSession, root)
     schema = pa.schema([("path", pa.string()), ("is_folder", pa.bool_())])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder).cast(schema)
-            for folder in batch["path"].filter(is_folder).to_pylist():
-                found = _walk(filesystem, f"{base}/{folder}" if folder else base, recursive)
+            for folder in batch["path"].to_pylist():
+                found = _entries(filesystem, f"{base}/{folder}" if folder else base)
                 while chunk := list(islice(found, _PATHS_PER_BATCH)):
                     relative = [path[len(base) + 1 :] for path, _ in chunk]
                     yield pa.record_batch([relative, [kind for _, kind in chunk]], schema=schema)
 
-    return entries.mapInArrow(expand, "path string, is_folder boolean")
+    return folders.mapInArrow(expand, "path string, is_folder boolean")
 
 
-def _walk(storage: arrow_fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, bool]]:
+def _entries(storage: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
     """The paths in a folder, and whether each is a folder.
 
     Mounted storage is streamed in constant memory. Arrow hands over other listings in one piece.
     """
     if storage.type_name != "local":
-        for info in storage.get_file_info(arrow_fs.FileSelector(folder, recursive=recursive)):
+        for info in storage.get_file_info(arrow_fs.FileSelector(folder)):
             yield info.path, info.type == arrow_fs.FileType.Directory
         return
     with os.scandir(folder) as entries:
         for entry in entries:
             yield entry.path, entry.is_dir()
-            if recursive and entry.is_dir():
-                yield from _walk(storage, entry.path, recursive)
 
 
 def _with_content(files: DataFrame, root: str, path_column: str) -> DataFrame:
@@ -169,13 +180,28 @@ def _with_content(files: DataFrame, root: str, path_column: str) -> DataFrame:
     spark = files.sparkSession
     filesystem, base = open_folder(spark, root)
 
+    def read_file(path: str) -> bytes:
+        try:
+            with filesystem.open_input_file(f"{base}/{path}") as file:
+                return file.read()
+        except FileNotFoundError:
+            raise FileNotFoundError(_MISSING + path) from None
+
+    def read_files(wanted: list[str]) -> Iterator[bytes]:
+        """Remote storage is slow to answer, so several of its files are fetched at a time."""
+        if filesystem.type_name == "local":
+            yield from map(read_file, wanted)
+            return
+        with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+            for start in range(0, len(wanted), _PARALLEL_READS):
+                yield from pool.map(read_file, wanted[start : start + _PARALLEL_READS])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, held_bytes = [], 0
-            for end, path in enumerate(batch[path_column].to_pylist(), start=1):
-                with filesystem.open_input_file(f"{base}/{path}") as file:
-                    contents.append(file.read())
-                held_bytes += len(contents[-1])
+            for end, content in enumerate(read_files(batch[path_column].to_pylist()), start=1):
+                contents.append(content)
+                held_bytes += len(content)
                 if held_bytes >= _CONTENT_BYTES_PER_BATCH or end == batch.num_rows:
                     rows = batch.slice(end - len(contents), len(contents))
                     yield rows.append_column("content", pa.array(contents, pa.binary()))

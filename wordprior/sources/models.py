@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprior.errors import MissingOutputError, UnusableModelError
-from wordprior.operators.model import Model, Settings
+from wordprior.functions.text import is_word
+from wordprior.operators.model import Model, Settings, count_changes, from_counts, require_held
+from wordprior.runtime import materialize
 from wordprior.sources.outputs import OutputFolder, Version
 
 FORMAT_VERSION = 1
@@ -53,13 +55,43 @@ def write_model(model: Model, version: Version, partition_by: str | None = None)
     )
 
 
+def write_revision(
+    previous: Version, version: Version, added: DataFrame, removed: DataFrame | None = None
+) -> None:
+    """Write the previous version's model as `revise` would change it, storing only the changes.
+
+    Its other tables and notes are carried over, so several jobs can take turns in one folder.
+    """
+    settings = _settings(previous)
+    if previous.has("split") or "run_id" in previous.read("term_counts").columns:
+        raise UnusableModelError("only a single model trained without a hold-out can be revised")
+    changes = materialize(count_changes(settings, added, removed))
+    new_docs = changes.where(~is_word()).selectExpr("label", "n AS n_docs")
+    if previous.has("classes"):
+        doc_counts = previous.read("classes").selectExpr("label", "n_train AS n_docs")
+        new_docs = new_docs.union(doc_counts)
+    else:
+        doc_counts = previous.read("class_sizes")
+    if removed is not None:
+        require_held(changes, doc_counts, previous.read("term_counts"))
+
+    version.notes.update(previous.notes | version.notes)
+    for name in previous.parts.keys() - {"classes"}:
+        version.keep(name, previous)
+    version.add_counts("class_sizes", new_docs, ["label"], previous)
+    version.add_counts("term_counts", changes.where(is_word()), ["label", "token"], previous)
+
+
 def read_model(version: Version) -> Model:
-    """The model that a published version holds."""
+    """The model that a published version holds. Revisions are added up here."""
+    settings = _settings(version)
+    if version.has("class_sizes"):
+        return from_counts(version.read("class_sizes"), version.read("term_counts"), settings)
+    split = version.read("split") if version.has("split") else None
+    return Model(version.read("classes"), version.read("term_counts"), settings, split)
+
+
+def _settings(version: Version) -> Settings:
     if version.notes.get("format_version") != FORMAT_VERSION:
         raise UnusableModelError(f"{version.path()} is not a model of format {FORMAT_VERSION}")
-    return Model(
-        version.read("classes"),
-        version.read("term_counts"),
-        Settings(**version.notes["settings"]),
-        version.read("split") if version.has("split") else None,
-    )
+    return Settings(**version.notes["settings"])

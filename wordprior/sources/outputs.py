@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -29,11 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wordprior.errors import MissingOutputError
+from wordprior.operators.counts import add_counts
 from wordprior.sources.locations import Location
 
 # A growing table's newest parts are merged once it has this many.
 MAX_PARTS = 32
 
+_SAVED_FIELDS = ("name", "notes", "schemas", "parts", "count_keys")
+
 
 @dataclass
 class Version:
@@ -46,6 +49,7 @@ class Version:
         notes: Whatever the job wants to remember; must fit JSON.
         schemas: The schema of each table, as JSON.
         parts: For each table, the paths below ``root`` that hold its rows, with their sizes.
+        count_keys: For each table whose parts are counts to add up, the columns to add them by.
     """
 
     root: Location
@@ -54,6 +58,7 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     parts: dict[str, dict[str, int]] = field(default_factory=dict)
+    count_keys: dict[str, list[str]] = field(default_factory=dict)
 
     def path(self, name: str = "") -> str:
         """Where this version's files lie, or those of one of its tables or folders."""
@@ -71,7 +76,8 @@ class Version:
             location = self.root / part
             if not location.exists() or location.total_bytes() != n_bytes:
                 raise MissingOutputError(f"{location} is missing or incomplete")
-        return self._scan(name, self.parts[name])
+        rows = self._scan(name, self.parts[name])
+        return self._merged(name, rows) if len(self.parts[name]) > 1 else rows
 
     def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table as Parquet and return the stored copy."""
@@ -86,6 +92,8 @@ class Version:
     def keep(self, name: str, previous: Version) -> None:
         """Carry a table over from the previous version without copying it."""
         self.schemas[name], self.parts[name] = previous.schemas[name], previous.parts[name]
+        if name in previous.count_keys:
+            self.count_keys[name] = previous.count_keys[name]
 
     def append(self, name: str, rows: DataFrame, previous: Version | None) -> None:
         """Store a table as the previous version's rows, which stay where they lie, plus new ones.
@@ -98,10 +106,24 @@ class Version:
             merged = dict([kept.popitem(), kept.popitem()])
             while kept and next(reversed(kept.values())) <= sum(merged.values()):
                 merged.update([kept.popitem()])
-            rows = rows.unionByName(previous._scan(name, merged)).hint("rebalance")
+            rows = self._merged(name, rows.unionByName(previous._scan(name, merged)))
+            rows = rows.hint("rebalance")
         self.write(name, rows)
         self.parts[name] = kept | self.parts[name]
 
+    def add_counts(
+        self, name: str, changes: DataFrame, keys: Sequence[str], previous: Version | None
+    ) -> None:
+        """Store a table of counts as the previous version's plus changes, which may be negative.
+
+        Only the changes are written. They are added up when the table is read or its parts merged.
+        """
+        self.count_keys[name] = list(keys)
+        self.append(name, self._merged(name, changes), previous)
+
+    def _merged(self, name: str, rows: DataFrame) -> DataFrame:
+        return add_counts(None, rows, self.count_keys[name]) if name in self.count_keys else rows
+
     def _scan(self, name: str, parts: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self.schemas[name])
         paths = (f"{self.root}/{part}" for part in parts)
@@ -147,7 +169,7 @@ class OutputFolder:
         number = previous.number + 1 if previous else 1
         version = Version(self.root, number, f"v{number:06d}-{uuid.uuid4().hex[:8]}", notes)
         yield version
-        saved = {key: getattr(version, key) for key in ("name", "notes", "schemas", "parts")}
+        saved = {key: getattr(version, key) for key in _SAVED_FIELDS}
         draft = self._markers / f"{version.name}.draft"
         draft.write_text(json.dumps(saved))
         draft.rename(self._marker(number))

@@ -29,7 +29,7 @@ SCHEMAS = {
 }
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "3650000d"
+_ANY_FILE_AGE = "3650000d"
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -71,4 +71,4 @@ def stream_table(
 ) -> DataFrame:
     """The rows of Parquet files that land in a folder, as a stream with the schema of ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(folder)
+    return reader.option("maxFileAge", _ANY_FILE_AGE).parquet(folder)

@@ -18,7 +18,7 @@ from wordprior.functions.dates import hours_between, utc_date
 from wordprior.operators.scoring import Scorer
 from wordprior.sources.models import read_model
 from wordprior.sources.outputs import OutputFolder, Version
-from wordprior.streaming.sink import UNTIL_CAUGHT_UP, Trigger, publish_batches, write_counts
+from wordprior.streaming.sink import UNTIL_CAUGHT_UP, Trigger, publish_batches
 
 LATE_AFTER_HOURS = 48
 
@@ -72,7 +72,7 @@ def count_daily_volume(
         changes = scorer.predict(rows, keep=["day", "is_late"]).selectExpr(
             "day", "predicted", "bigint(NOT is_late) AS n_docs", "bigint(is_late) AS n_late"
         )
-        write_counts("daily_volume", changes, ["day", "predicted"], previous, version)
+        version.add_counts("daily_volume", changes, ["day", "predicted"], previous)
 
     return publish_batches(_first_deliveries(dated), output_dir, apply_batch, trigger)
 

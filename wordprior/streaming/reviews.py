@@ -1,30 +1,33 @@
 """Matching a stream of documents with the labels that people give them later.
 
 A document's label is that of its last review. Either side may arrive first, and a correction has
-to take back what the earlier label added, which a stream-stream join cannot do. Both sides are
-therefore logged, and each batch works out which of the documents it touches have moved.
+to take back what the earlier label added, which a stream-stream join cannot do. Spark's state store
+therefore keeps each document's text and label, and a batch touches only the ids that it brings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wordprior.functions.dates import hours_between
-from wordprior.operators.changes import REVIEW_ORDER
-from wordprior.operators.id_sets import IdSet
-from wordprior.operators.lookup import LookupTable
 from wordprior.operators.tokens import tokenize_whitespace
-from wordprior.runtime import materialize
 from wordprior.sources.outputs import OutputFolder, Version
 from wordprior.streaming.classify import serving_scorer
-from wordprior.streaming.sink import UNTIL_CAUGHT_UP, Trigger, publish_batches, write_counts
+from wordprior.streaming.sink import UNTIL_CAUGHT_UP, Trigger, publish_batches
 
 REVIEW_WINDOW_HOURS = 168
 
+_MICROS_PER_HOUR = 3_600_000_000
+_EVENT = ["is_review", "moment", "review_id", "payload"]
+_STATE = "received long, text string, moments array<long>, ids array<long>, labels array<string>"
+
 
 def track_confusion(
     docs: DataFrame,
@@ -35,21 +38,23 @@ def track_confusion(
 ) -> StreamingQuery:
     """Keep ``confusion``, which is ``(label, predicted, n_docs)``, current.
 
-    Only reviews within `REVIEW_WINDOW_HOURS` of a document's ``received_at`` count.
+    Only reviews within `REVIEW_WINDOW_HOURS` of a document's ``received_at`` count. The matrix
+    stays with the model version that was current when it was begun, also after a restart.
     """
-    scorer = serving_scorer(OutputFolder(docs.sparkSession, model_dir).current())
-    is_timely = F.abs(hours_between("received_at", "reviewed_at")) <= REVIEW_WINDOW_HOURS
-
-    def classify(new_docs: DataFrame) -> DataFrame:
-        return scorer.predict(new_docs, keep=["received_at"]).drop("score")
+    models = OutputFolder(docs.sparkSession, model_dir)
+    begun = OutputFolder(docs.sparkSession, output_dir).latest()
+    serving = models.version(begun.notes["model_version"]) if begun else models.current()
+    scorer = serving_scorer(serving)
 
-    def apply_batch(events: DataFrame, previous: Version | None, version: Version) -> None:
-        moves = _label_moves(*_log_batch(events, previous, version, classify), is_timely)
-        changes = moves.select("label", "predicted", F.col("n").alias("n_docs"))
-        write_counts("confusion", changes, ["label", "predicted"], previous, version)
+    def apply_batch(moves: DataFrame, previous: Version | None, version: Version) -> None:
+        predictions = scorer.predict(moves, keep=["label", "n"])
+        changes = predictions.select("label", "predicted", F.col("n").alias("n_docs"))
+        version.notes["model_version"] = serving.number
+        version.add_counts("confusion", changes, ["label", "predicted"], previous)
 
-    events = _as_events(docs.select("doc_id", "text", "received_at"), reviews)
-    return publish_batches(events, output_dir, apply_batch, trigger)
+    timed = docs.where("received_at IS NOT NULL"), reviews.where("reviewed_at IS NOT NULL")
+    moves = _label_moves(*timed, REVIEW_WINDOW_HOURS)
+    return publish_batches(moves, output_dir, apply_batch, trigger)
 
 
 def train_from_reviews(
@@ -57,70 +62,65 @@ def train_from_reviews(
 ) -> StreamingQuery:
     """Keep ``term_counts`` of the reviewed documents current; a correction moves their words."""
 
-    def texts(new_docs: DataFrame) -> DataFrame:
-        return new_docs.select("doc_id", "text")
-
-    def apply_batch(events: DataFrame, previous: Version | None, version: Version) -> None:
-        moves = _label_moves(*_log_batch(events, previous, version, texts), is_valid=F.lit(True))
+    def apply_batch(moves: DataFrame, previous: Version | None, version: Version) -> None:
         changes = tokenize_whitespace(moves.select("label", "text", "n"))
-        write_counts("term_counts", changes, ["label", "token"], previous, version)
-
-    events = _as_events(docs.select("doc_id", "text"), reviews)
-    return publish_batches(events, output_dir, apply_batch, trigger)
-
-
-def _as_events(docs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Both streams as one, so that they share their progress. Documents have no ``review_id``."""
-    labelled = reviews.where(F.col("label").isNotNull()).select("doc_id", "label", *REVIEW_ORDER)
-    return docs.unionByName(labelled, allowMissingColumns=True)
+        version.add_counts("term_counts", changes, ["label", "token"], previous)
+
+    untimed = docs.withColumn("received_at", F.lit(None).cast("timestamp"))
+    moves = _label_moves(untimed, reviews, window_hours=math.inf)
+    return publish_batches(moves, output_dir, apply_batch, trigger)
+
+
+def _label_moves(docs: DataFrame, reviews: DataFrame, window_hours: float) -> DataFrame:
+    """``(doc_id, label, text, n)`` as labels change: ``n`` is 1 for the new one, -1 for the old."""
+
+    def events(rows: DataFrame, is_review: bool, *values: Column) -> DataFrame:
+        # Nulls would turn whole numbers into floats in pandas. Their stand-in sorts first too.
+        stand_ins = F.lit(-(2**63)), F.lit(-(2**63)), F.lit("")
+        filled = rows.select("doc_id", F.lit(is_review), *map(F.coalesce, values, stand_ins))
+        return filled.toDF("doc_id", *_EVENT).where("doc_id IS NOT NULL")
+
+    def thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Drop copies where they are read, so that a flood of them does not land on one task."""
+        return (chunk.drop_duplicates(["doc_id", *_EVENT[:-1]]) for chunk in chunks)
+
+    arrivals = events(docs, False, F.unix_micros("received_at"), F.lit(None), F.col("text"))
+    labelled, reviewed = reviews.where("label IS NOT NULL"), F.unix_micros("reviewed_at")
+    verdicts = events(labelled, True, reviewed, F.col("review_id"), F.col("label"))
+    moves = docs.selectExpr("doc_id", "text AS label", "text", "1L AS n").schema
+    advance = partial(_advance, window=window_hours * _MICROS_PER_HOUR)
+    return (
+        arrivals.union(verdicts)
+        .mapInPandas(thin_out, arrivals.schema)
+        .groupBy("doc_id")
+        .applyInPandasWithState(advance, moves, _STATE, "append", GroupStateTimeout.NoTimeout)
+    )
 
 
-def _log_batch(
-    events: DataFrame,
-    previous: Version | None,
-    version: Version,
-    remember: Callable[[DataFrame], DataFrame],
-) -> tuple[DataFrame, DataFrame]:
-    """Add a batch to the logs, and give all documents and all reviews of the ids that it touches.
+def _advance(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, window: float
+) -> Iterator[pd.DataFrame]:
+    """Apply a batch to one document.
 
-    ``remember`` turns new documents into what is kept of them. The columns ``knew_doc`` and
-    ``knew_review`` tell which rows were in the logs before.
-    """
-    arrived = events.where("review_id IS NULL").dropDuplicates(["doc_id"])
-    if previous:
-        touched = IdSet(events)
-        known_docs = materialize(touched.select(previous.read("documents")))
-        known_reviews = touched.select(previous.read("reviews"))
-        arrived = arrived.join(known_docs, "doc_id", "left_anti")
-    docs = materialize(remember(arrived))
-    reviews = events.where("review_id IS NOT NULL").select("doc_id", "label", *REVIEW_ORDER)
-    version.append("documents", docs, previous)
-    version.append("reviews", reviews, previous)
-
-    docs = docs.withColumn("knew_doc", F.lit(False))
-    reviews = reviews.withColumn("knew_review", F.lit(False))
-    if previous:
-        docs = docs.unionByName(known_docs.withColumn("knew_doc", F.lit(True)))
-        reviews = reviews.unionByName(known_reviews.withColumn("knew_review", F.lit(True)))
-    return docs, reviews
-
-
-def _label_moves(docs: DataFrame, reviews: DataFrame, is_valid: Column) -> DataFrame:
-    """The documents whose label a batch changes: ``n`` is 1 for the new ``label``, -1 for the old.
-
-    ``is_valid`` tells, from the columns of both, whether a review of a document counts.
+    Until the document has come, any review may turn out to count. After that only the last one
+    does.
     """
-    order = F.struct(*REVIEW_ORDER)
-    labels = (
-        LookupTable(docs.drop("text"), keys=("doc_id",))
-        .look_up(reviews)
-        .where(is_valid)
-        .groupBy("doc_id")
-        .agg(
-            F.max_by("label", F.when(F.col("knew_doc") & F.col("knew_review"), order)).alias("old"),
-            F.max_by("label", order).alias("new"),
-        )
-        .where("old IS DISTINCT FROM new")
-    )
-    moves = labels.selectExpr("doc_id", "stack(2, old, -1L, new, 1L) AS (label, n)")
-    return moves.where(F.col("label").isNotNull()).join(docs, "doc_id")
+    received, text, *kept = state.get if state.exists else (None, None, [], [], [])
+    reviews = set(zip(*kept))
+    old = max(reviews)[-1] if reviews and text is not None else None
+    for chunk in chunks:
+        columns = (chunk[name].tolist() for name in _EVENT)
+        for is_review, moment, review_id, payload in zip(*columns):
+            if is_review:
+                reviews.add((moment, review_id, payload))
+            elif text is None:
+                received, text = moment, payload
+        if text is not None:
+            reviews = {review for review in reviews if abs(review[0] - received) <= window}
+        if reviews and (text is not None or window == math.inf):
+            reviews = {max(reviews)}
+    state.update((received, text, *([review[i] for review in reviews] for i in range(3))))
+    new = max(reviews)[-1] if reviews and text is not None else None
+    if old != new:
+        rows = [(key[0], label, text, n) for label, n in ((old, -1), (new, 1)) if label is not None]
+        yield pd.DataFrame(rows, columns=["doc_id", "label", "text", "n"])

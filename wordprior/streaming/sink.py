@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wordprior.errors import WordpriorError
-from wordprior.operators.counts import add_counts
 from wordprior.runtime import scratch_folder
 from wordprior.sources.locations import Location
 from wordprior.sources.outputs import OutputFolder, Version
@@ -21,8 +20,9 @@ ApplyBatch = Callable[[DataFrame, Version | None, Version], None]
 # Work through what has arrived, then stop. Pass ``{"processingTime": "1 minute"}`` to keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# How many of its versions a running stream keeps readable for those who are still using them.
-KEPT_VERSIONS = 20
+# If set, a running stream removes the tables that it wrote itself and that none of its last so many
+# versions needs. Readers must then be done with a version before it is that old.
+KEPT_VERSIONS_SETTING = "spark.wordprior.keptVersions"
 
 
 def publish_batches(
@@ -35,7 +35,7 @@ def publish_batches(
     """
     spark = stream.sparkSession
     output = OutputFolder(spark, output_dir)
-    own_tables = _OwnTables()
+    own_tables = OwnTables(spark)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         previous = output.latest()
@@ -70,21 +70,17 @@ def for_each_batch(
     return writer.option("checkpointLocation", progress_dir).start()
 
 
-def write_counts(
-    name: str, changes: DataFrame, keys: Sequence[str], previous: Version | None, version: Version
-) -> None:
-    """Write a table of counts as its previous state plus the changes."""
-    version.write(name, add_counts(previous.read(name) if previous else None, changes, keys))
+class OwnTables:
+    """Removes the tables that this run of a stream wrote, as `KEPT_VERSIONS_SETTING` allows."""
 
-
-class _OwnTables:
-    """Removes the tables that this run of a stream wrote, once no recent version needs them."""
-
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession):
+        n_kept = int(spark.conf.get(KEPT_VERSIONS_SETTING, "0"))
         self._written: set[str] = set()
-        self._needed: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
+        self._needed: deque[set[str]] = deque(maxlen=n_kept)
 
     def advance_to(self, version: Version) -> None:
+        if not self._needed.maxlen:
+            return
         parts = {part for table in version.parts.values() for part in table}
         self._needed.append(parts)
         self._written |= {part for part in parts if part.startswith(f"{version.name}/")}

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wordprior.operators.model import SERVING_SETTINGS, Settings, fit, revise
+from wordprior.operators.model import SERVING_SETTINGS, Settings, fit
 from wordprior.operators.tokens import tokenize_whitespace
-from wordprior.plans.upkeep import update_model
-from wordprior.sources.corpus import watch_corpus
-from wordprior.sources.models import read_model, write_model
-from wordprior.sources.outputs import Version
+from wordprior.plans.upkeep import publish_changes
+from wordprior.runtime import materialize
+from wordprior.sources.corpus import list_documents, read_texts
+from wordprior.sources.models import write_model, write_revision
+from wordprior.sources.outputs import OutputFolder, Version
 from wordprior.streaming.sink import (
     UNTIL_CAUGHT_UP,
+    OwnTables,
     Trigger,
     for_each_batch,
     publish_batches,
-    write_counts,
 )
 
 
@@ -28,14 +29,17 @@ def train_stream(
 ) -> StreamingQuery:
     """Merge each batch of ``(doc_id, label, text)`` into a model that is loadable at all times.
 
-    A model that the folder already holds is trained further, under its own settings.
+    A model that the folder already holds is trained further, under its own settings. A batch writes
+    only its own counts, whatever the size of the model.
     """
     if settings.test_fraction:
         raise ValueError("a stream trains on every document; set test_fraction to 0")
 
     def apply_batch(rows: DataFrame, previous: Version | None, version: Version) -> None:
-        model = revise(read_model(previous), added=rows) if previous else fit(rows, settings)
-        write_model(model, version)
+        if previous:
+            write_revision(previous, version, added=rows)
+        else:
+            write_model(fit(rows, settings), version)
 
     return publish_batches(docs.select("doc_id", "label", "text"), model_dir, apply_batch, trigger)
 
@@ -45,11 +49,11 @@ def follow_changes(
 ) -> StreamingQuery:
     """Publish an updated model for each batch of edits to ``docs``, the model's first corpus.
 
-    A repeated batch needs no care here, because `update_model` ignores changes that it has seen.
+    A repeated batch needs no care here, because `publish_changes` ignores what it has seen.
     """
 
     def handle(rows: DataFrame, _: int) -> None:
-        update_model(model_dir, docs, rows)
+        publish_changes(model_dir, docs, rows)
 
     return for_each_batch(changes, f"{model_dir}/_changes_progress", handle, trigger)
 
@@ -57,11 +61,27 @@ def follow_changes(
 def count_watched_folder(
     spark: SparkSession, corpus_dir: str, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep ``term_counts`` current as files and class folders appear in a corpus folder."""
+    """Keep ``term_counts`` current as files and class folders appear in a corpus folder.
 
-    def apply_batch(rows: DataFrame, previous: Version | None, version: Version) -> None:
-        changes = tokenize_whitespace(rows).selectExpr("label", "token", "1L AS n")
-        write_counts("term_counts", changes, ["label", "token"], previous, version)
-
-    docs = watch_corpus(spark, corpus_dir).select("label", "text")
-    return publish_batches(docs, output_dir, apply_batch, trigger)
+    Spark's file source would keep every file name in one process. Here the stream only sets the
+    pace: each of its batches lists the folder in tasks and takes what the table ``files`` lacks.
+    Both tables are published together, so no file counts twice, however old it is.
+    """
+    output, own_tables = OutputFolder(spark, output_dir), OwnTables(spark)
+
+    def count_new_files(_tick: DataFrame, _batch_id: int) -> None:
+        previous, files = output.latest(), list_documents(spark, corpus_dir).drop("name")
+        if previous:
+            files = files.join(previous.read("files"), "doc_id", "left_anti")
+        files = materialize(files)
+        if previous and files.isEmpty():
+            return
+        tokens = tokenize_whitespace(read_texts(files, corpus_dir))
+        changes = tokens.selectExpr("label", "token", "1L AS n")
+        with output.publish() as version:
+            version.append("files", files.select("doc_id"), previous)
+            version.add_counts("term_counts", changes, ["label", "token"], previous)
+        own_tables.advance_to(version)
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks.load(), str(output.root / "_progress"), count_new_files, trigger)
