@@ -7,9 +7,10 @@ from tests.compare import assert_rows, rows_of
 from tests.odd_tables import HIGH_CHARACTERS
 from tests.plain import write_tree
 from wordprior import load_model, predict, read_output
-from wordprior.errors import MissingOutputError
+from wordprior.cli import main
+from wordprior.errors import CountFilesError, MissingOutputError
 from wordprior.operators.model import from_counts
-from wordprior.plans import count_runs
+from wordprior.plans import count_runs, folders
 from wordprior.sources import count_files
 
 # Made up for the tests; runs "bad" and "short" are broken on purpose.
@@ -149,3 +150,51 @@ def test_merging_skips_known_runs_and_takes_a_repaired_one(spark, tmp_path):
     assert_rows(count_runs.merge_runs(spark, runs, store), first)
     write_tree(tmp_path / "runs", {"bad/terms/a/part-r-00000": "y\t2\n"})
     assert_rows(count_runs.merge_runs(spark, runs, store).where("token = 'y'"), [("a", "y", 3, 2)])
+
+
+@pytest.mark.parametrize("block_bytes", ["7", "128m"])
+def test_a_first_key_keeps_its_byte_order_mark(spark, tmp_path, setting, block_bytes):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}w"
+    lines = f"{marked}\t3\nw\t5\n"
+    runs = tmp_path / "a b+%"
+    write_tree(runs, {"1/terms/a +%/part-r-0": lines, "1/doc_counts/part-r-0": lines})
+    expected = [(marked, 3), ("w", 5)]
+    with setting("spark.sql.files.maxPartitionBytes", block_bytes):
+        assert_rows(count_files.read_doc_counts(spark, runs / "1/doc_counts"), expected)
+        assert_rows(count_files.read_term_counts(spark, runs / "1/terms").drop("label"), expected)
+        imported = count_runs.import_term_counts(spark, runs, tmp_path / "out")
+    assert_rows(imported.select("token", "n"), expected)
+
+
+def test_class_folders_and_document_counts_give_a_saved_model(spark, tmp_path, capsys):
+    files = {"a/part-r-00000": "x\t1\nx\t3\n", "b/part-r-00000": "y\t9\n", "notes": ""}
+    terms, out = write_tree(tmp_path / "words", files), str(tmp_path / "model")
+    sizes = write_tree(tmp_path / "sizes", {"part-r-00000": "a\t1\nb\t2\n"})
+    assert main(["import-counts", terms, sizes, out]) == 0
+    expected = [("a", 1, 4, 1), ("b", 2, 9, 1)]
+    assert_rows(load_model(spark, out).classes.drop("n_test", "log_prior"), expected)
+
+    assert main(["import-counts", sizes, terms, out]) == 1
+    write_tree(tmp_path / "words", {"b/part-r-00001": "z\tmany\n"})
+    assert main(["import-counts", terms, sizes, out]) == 1
+    assert "some counts are broken" in capsys.readouterr().err
+
+
+def test_runs_of_an_unknown_layout_are_refused(spark, tmp_path):
+    runs = write_tree(tmp_path / "runs", {"1/a/part-r-00000": "x\t1\n"})
+    with pytest.raises(CountFilesError, match="1/a/part-r-00000"):
+        count_runs.build_models(spark, runs, tmp_path / "out")
+
+
+def test_replaced_exports_are_never_pooled(spark, tmp_path):
+    exports, store = tmp_path / "exports", tmp_path / "store"
+
+    def export(text):
+        folders.export_term_counts(spark, write_tree(tmp_path / "corpus", {"a/1": text}), exports)
+
+    export("old")
+    export("new")
+    assert_rows(count_runs.merge_runs(spark, exports, store), [("a", "new", 1, 1)])
+    export("newer")
+    with pytest.raises(CountFilesError, match="replaces"):
+        count_runs.merge_runs(spark, exports, store)

@@ -47,7 +47,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def train_table(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train and save a model from a Parquet table of doc_id, label and text."""
+    """Train and save a model from a Parquet table of doc_id, label, text and perhaps is_test."""
     split = spark.read.parquet(args.split) if args.split else None
     tables.train_from_table(spark.read.parquet(args.table), args.output, _settings(args), split)
 
@@ -71,6 +71,11 @@ def classify(spark: SparkSession, args: argparse.Namespace) -> None:
     tables.classify_documents(args.model, docs, args.output)
 
 
+def import_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save a model from a folder of per-class word counts and a folder of document counts."""
+    count_runs.build_model(spark, args.terms, args.doc_counts, args.output)
+
+
 def import_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save a model for each sound run in a folder of counting runs."""
     count_runs.build_models(spark, args.runs, args.output)
@@ -84,7 +89,7 @@ def merge_runs(spark: SparkSession, args: argparse.Namespace) -> None:
 def update_model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a Parquet table of corpus edits to the model of a Parquet table."""
     docs, changes = spark.read.parquet(args.table), spark.read.parquet(args.changes)
-    upkeep.update_model(args.output, docs, changes)
+    upkeep.publish_changes(args.output, docs, changes)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("evaluate-table", evaluate_table, "table", "model")
     classifying = command("classify", classify, "model", "documents", "output")
     classifying.add_argument("--folder", action="store_true", help="documents is a folder of texts")
+    command("import-counts", import_counts, "terms", "doc_counts", "output")
     command("import-runs", import_runs, "runs", "output")
     command("merge-runs", merge_runs, "runs", "output")
     updating = command("update-model", update_model, "table", "changes")

@@ -11,10 +11,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordprior.errors import CountFilesError
+from wordprior.functions import paths
+from wordprior.functions.count_lines import DOC_COUNTS_FOLDER, TERMS_FOLDER
 from wordprior.operators import count_runs
 from wordprior.operators.counts import add_counts
+from wordprior.operators.model import Model
 from wordprior.runtime import collect_summary
-from wordprior.sources.count_files import read_run_lines
+from wordprior.sources.count_files import read_result_lines, read_run_lines
 from wordprior.sources.models import write_model
 from wordprior.sources.outputs import OutputFolder, Version
 
@@ -39,6 +43,26 @@ def build_models(spark: SparkSession, runs_dir: str, models_dir: str) -> DataFra
         return write_model(models, version, partition_by="run_id").classes
 
 
+def build_model(spark: SparkSession, terms_dir: str, doc_counts_dir: str, model_dir: str) -> Model:
+    """Publish the model of a single run whose two kinds of counts lie in folders of any name.
+
+    ``terms_dir`` has a folder of word counts for each class. Fails if a line is broken, or if no
+    class has both words and a document count.
+    """
+    terms = read_result_lines(spark, terms_dir, numbered=True).where(paths.depth() == 2)
+    sizes = read_result_lines(spark, doc_counts_dir, numbered=True).where(paths.depth() == 1)
+    lines = (
+        terms.withColumn("folder", F.concat(F.lit(f"{TERMS_FOLDER}/"), paths.top_folder()))
+        .union(sizes.withColumn("folder", F.lit(DOC_COUNTS_FOLDER)))
+        .withColumns({"run_id": F.lit(""), "file_name": paths.file_name()})
+    )
+    with OutputFolder(spark, model_dir).publish() as version:
+        accepted = _accept(count_runs.parse_lines(lines), version)
+        if version.notes["rejected_runs"]:
+            raise CountFilesError(f"some counts are broken; see {version.path('invalid_lines')}")
+        return write_model(count_runs.pooled_model(accepted).require_words(), version)
+
+
 def merge_runs(spark: SparkSession, runs_dir: str, store_dir: str) -> DataFrame:
     """Add runs to the stored table ``term_counts``, which is ``(label, token, n, n_runs)``.
 

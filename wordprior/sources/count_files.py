@@ -10,16 +10,26 @@ What this module writes has the same shape, so new counts can be pooled with tho
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordprior.errors import CountFilesError
 from wordprior.functions import count_lines, paths
-from wordprior.functions.count_lines import RESULT_PREFIX, TERMS_FOLDER
+from wordprior.functions.arrays import constant
+from wordprior.functions.count_lines import DOC_COUNTS_FOLDER, RESULT_PREFIX, TERMS_FOLDER
+from wordprior.functions.text import BYTE_ORDER_MARK
 from wordprior.runtime import broadcast_if_small, materialize
+from wordprior.sources.corpus import open_folder
 from wordprior.sources.locations import Location
+from wordprior.sources.outputs import OutputFolder
+
+_IN_A_RUN = re.compile(f"[^/]+/({DOC_COUNTS_FOLDER}|{TERMS_FOLDER}/[^/]+)/[^/]+")
+_FILES_PER_TASK = 100
 
 
 def write_doc_counts(doc_counts: DataFrame, folder: str) -> None:
@@ -74,50 +84,111 @@ def read_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 def read_run_lines(spark: SparkSession, runs_folder: str, skip: Collection[str] = ()) -> DataFrame:
     """``(run_id, folder, file_name, line_no, line)`` of the result files of all runs in a folder.
 
-    Large files are read in blocks by many tasks. A line's number is its place in its block plus
-    the number of lines in the blocks before it. The files of the runs in ``skip`` are not opened.
+    The files of the runs in ``skip`` are not opened. Of an output folder only the current version
+    is a run. Fails if there are result files but none of them lies where a run keeps its counts.
     """
     root = Location(spark, runs_folder)
     if not root.exists():
         raise FileNotFoundError(f"there is no folder of counting runs at {runs_folder}")
     lines = _scan(spark, list(_folders_to_scan(root, skip)))
+    files = _scanned_paths(lines, root)
+    if files and not skip and not any(map(_IN_A_RUN.fullmatch, files)):
+        raise CountFilesError(
+            f"{runs_folder} has no <run>/{TERMS_FOLDER}/<label> or <run>/{DOC_COUNTS_FOLDER} "
+            f"folder with counts, only files like {files[0]}"
+        )
+    places = (
+        paths.top_folder().alias("run_id"),
+        F.regexp_extract("path", "(?s)/(.*)/", 1).alias("folder"),
+        paths.file_name().alias("file_name"),
+    )
+    return _numbered(lines, root, _files_with_mark(root, files), *places).where("folder != ''")
+
+
+def read_result_lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """``(path, line)`` of the result files at any depth, and ``line_no`` if ``numbered``.
+
+    Paths are relative to the folder.
+    """
+    root = Location(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no folder of count files at {folder}")
+    lines = _scan(spark, [str(root)])
+    marked = _files_with_mark(root, _scanned_paths(lines, root))
+    if not numbered and not marked:
+        return lines.select(_path_below(root).alias("path"), "line")
+    found = _numbered(lines, root, marked, F.col("path"))
+    return found if numbered else found.drop("line_no")
+
+
+def _scan(spark: SparkSession, folders: list[str]) -> DataFrame:
+    found = spark.read.text(folders, recursiveFileLookup=True, pathGlobFilter=f"{RESULT_PREFIX}*")
+    return found.selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS line"
+    )
+
+
+def _scanned_paths(lines: DataFrame, root: Location) -> list[str]:
+    """The relative paths of a scan's files, which Spark has listed already."""
+    above = len(unquote(urlsplit(root.uri).path)) + 1
+    return [unquote(urlsplit(uri).path)[above:] for uri in lines.inputFiles()]
+
+
+def _files_with_mark(root: Location, files: list[str]) -> list[str]:
+    """The files that start with U+FEFF, which Spark's reader drops from their first key."""
+    storage, base = open_folder(root.spark, str(root))
+
+    def has_mark(path: str) -> bool:
+        with storage.open_input_stream(f"{base}/{path}") as file:
+            return file.read(len(BYTE_ORDER_MARK)) == BYTE_ORDER_MARK
+
+    def keep_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(map(has_mark, batch["path"].to_pylist()), pa.bool_()))
+
+    listed = root.spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
+    if len(files) > _FILES_PER_TASK:
+        listed = listed.repartition(len(files) // _FILES_PER_TASK)
+    return [row.path for row in listed.mapInArrow(keep_marked, listed.schema).collect()]
+
+
+def _numbered(lines: DataFrame, root: Location, marked: list[str], *places: Column) -> DataFrame:
+    """``(*places, line_no, line)``, where ``places`` are expressions over a file's ``path``.
+
+    Large files are read in blocks by many tasks. A line's number is its place in its block plus
+    the number of lines in the blocks before it.
+    """
     found = materialize(lines.withColumn("row_id", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("uri").orderBy("block")
     blocks = (
         found.groupBy("uri", "block")
         .agg(F.max("row_id").alias("last_id"), F.count("*").alias("n_lines"))
         .withColumn("path", _path_below(root))
-        .where(paths.depth() > 2)
         .select(
             "uri",
             "block",
             (F.sum("n_lines").over(so_far) - F.col("last_id")).alias("shift"),
-            paths.top_folder().alias("run_id"),
-            F.regexp_extract("path", "(?s)/(.*)/", 1).alias("folder"),
-            paths.file_name().alias("file_name"),
+            F.array_contains(constant(marked, "string"), F.col("path")).alias("has_mark"),
+            *places,
         )
     )
+    line_no = F.col("row_id") + F.col("shift")
+    mark = F.when(F.col("has_mark") & (line_no == 1), BYTE_ORDER_MARK.decode()).otherwise("")
     return found.join(broadcast_if_small(blocks), ["uri", "block"]).select(
-        "run_id", "folder", "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
-    )
-
-
-def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, line)`` of the result files at any depth, with paths relative to the folder."""
-    root = Location(spark, folder)
-    return _scan(spark, [str(root)]).select(_path_below(root).alias("path"), "line")
-
-
-def _scan(spark: SparkSession, folders: list[str]) -> DataFrame:
-    found = spark.read.text(folders, recursiveFileLookup=True, pathGlobFilter=f"{RESULT_PREFIX}*")
-    return found.selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS line"
+        *blocks.columns[-len(places) :],
+        line_no.alias("line_no"),
+        F.concat(mark, "line").alias("line"),
     )
 
 
 def _folders_to_scan(root: Location, skip: Collection[str]) -> Iterator[str]:
     """The run folders, and class folders that look hidden, which Spark enters only if named."""
-    for run in sorted(set(root.children()).difference(skip)):
+    runs = set(root.children())
+    if current := OutputFolder(root.spark, str(root)).latest():
+        if replaced := runs.intersection(skip) - {current.name}:
+            raise CountFilesError(f"{current.path()} replaces {min(replaced)}, which was merged")
+        runs = {current.name}
+    for run in sorted(runs.difference(skip)):
         if not run.startswith(paths.HIDDEN_PREFIXES):
             yield f"{root}/{run}"
             terms = root / run / TERMS_FOLDER
