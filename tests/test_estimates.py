@@ -14,7 +14,7 @@ from tests.plain import PlainData, PlainModel
 from wordprior.operators import sketches
 from wordprior.operators.counts import add_counts
 from wordprior.operators.monitoring import bootstrap_intervals
-from wordprior.queries import classification, evaluation, inputs, unlabelled, vocabulary
+from wordprior.queries import classification, evaluation, inputs, monitoring, unlabelled, vocabulary
 
 
 def test_vocabulary_estimates_are_close(spark, data_dir):
@@ -114,6 +114,18 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark):
     assert sorted(rows_of(bootstrap_intervals(log.repartition(3)))) == found
 
 
+def test_the_intervals_of_the_logged_models_hold_their_accuracy(spark, odd_dir, odd_rows):
+    hits = defaultdict(list)
+    for _, name, label, predicted in {row[:4] for row in odd_rows["prediction_log"]}:
+        if label is not None and predicted is not None:
+            hits[name].append(label == predicted)
+    found = monitoring.bootstrap_metric_intervals(spark, odd_dir).where(
+        "metric = 'accuracy' AND estimate BETWEEN low AND high"
+    )
+    expected = [(name, len(own), sum(own) / len(own)) for name, own in hits.items()]
+    assert_rows(found.select("model_name", "n_docs", "estimate"), expected)
+
+
 def test_soft_labelling_equals_brute_force(spark, odd_dir):
     data = PlainData(odd_dir)
     texts = [*data.incoming.values(), *(text for _, text in data.labelled)]

@@ -2,15 +2,12 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
+from tests import plain
 from tests.compare import assert_rows, rows_of
 from wordprior import Settings, evaluate, fit, predict, score_documents
 from wordprior.errors import UnusableModelError
-from wordprior.functions.arrays import position_of
-from wordprior.functions.text import words
 from wordprior.operators import scoring
 from wordprior.operators.model import revise
 from wordprior.operators.validation import compare_counting_modes
@@ -117,13 +114,14 @@ def test_the_smoothing_vocabulary_can_change_the_winner(spark, vocabulary, winne
     assert_rows(predict(new, model), [(0, winner, math.log(likelihood))])
 
 
-def test_global_smoothing_agrees_with_mllib(spark):
-    docs = split_docs(spark).where("NOT is_test")
-    bags = docs.select("doc_id", position_of(CLASSES).alias("label"), words().alias("words"))
-    vectors = CountVectorizer(inputCol="words", outputCol="features").fit(bags).transform(bags)
-    theirs = NaiveBayes(smoothing=1.0).fit(vectors).transform(vectors).collect()
+def test_global_smoothing_follows_the_textbook_formula(spark):
+    docs, train = split_docs(spark), [row[1:3] for row in CORPUS if not row[3]]
+    model = plain.PlainModel(train)
+    vocab_size = len({word for _, text in train for word in plain.words(text)})
     expected = [
-        (row.doc_id, *pair) for row in theirs for pair in zip(CLASSES, row.rawPrediction.tolist())
+        (doc_id, *pair)
+        for doc_id, _, text, _ in CORPUS
+        for pair in model.scores(plain.words(text), vocab_size).items()
     ]
     assert_rows(score_documents(docs, fit(docs, Settings(vocabulary="global"))), expected)
 

@@ -4,8 +4,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
+from tests.plain import PlainData
 from wordprior.functions.numeric import uniform_draw
 from wordprior.operators.split import split_train_test, stratified_split
+from wordprior.queries import splits
 
 SIZES = {"one": 1, "two": 2, "ten": 10, "eleven": 11, "hot": 60_000}
 
@@ -35,3 +37,9 @@ def test_stratified_split_fills_each_quota_evenly_and_reproducibly(spark):
     in_lower_half = sum(doc_id < len(rows) / 2 for doc_id, _ in held_out)
     assert abs(in_lower_half - len(held_out) / 2) < 2 * math.sqrt(len(held_out))
     assert_rows(stratified_split(docs.repartition(5)), rows)
+
+
+def test_the_stratified_report_holds_out_a_tenth_of_each_class(spark, data_dir):
+    sizes = Counter(label for label, _ in PlainData(data_dir).labelled)
+    held_out = splits.stratified_split(spark, data_dir).where("is_test").groupBy("label").count()
+    assert_rows(held_out, [(label, math.ceil(n / 10)) for label, n in sizes.items() if n > 1])
