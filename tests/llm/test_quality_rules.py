@@ -44,6 +44,7 @@ def test_each_rule_sets_its_own_bit(spark):
         ("shouting", CLEAN.upper()),
         ("bullet_lines", "\n".join(f"- {word}" for word in words)),
         ("cut_off_lines", "...\n".join(words)),
+        ("stutter", " ".join(f"{word} {word}" for word in words)),
     ]
     ledger = build_ledger(table(spark, cases, "rule string, text string"))
     names = quality_rules.rule_names(ledger["failure_bits"])

@@ -31,6 +31,7 @@ RULES = {
     "shouting": "100 * n_capitals > 50 * (word_chars - n_non_letters)",
     "bullet_lines": "100 * n_bullet_lines > 90 * n_lines",
     "cut_off_lines": "100 * n_cut_off_lines > 30 * n_lines",
+    "stutter": "100 * n_doubled_words > 30 * n_words",
 }
 BITS = {name: 1 << position for position, name in enumerate(RULES)}
 
@@ -53,7 +54,8 @@ class Policy:
 
 MINIMAL = Policy(1, ("few_words", "repeated_passages"))
 STANDARD = Policy(
-    2, (*MINIMAL.rules, "symbols", "short_words", "long_words", "few_letters", "shouting")
+    2,
+    (*MINIMAL.rules, "symbols", "short_words", "long_words", "few_letters", "shouting", "stutter"),
 )
 STRICT = Policy(3, (*STANDARD.rules, "repeated_lines", "bullet_lines", "cut_off_lines"))
 
@@ -138,6 +140,7 @@ def _measure(text: Column, tokens: Column, lines: Column) -> Column:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": lines_like(r"^\s*[-*•]\s"),
         "n_cut_off_lines": count_matches(text, r"(?m)(\.\.\.|…)[ \t]*$"),
+        "n_doubled_words": F.size(F.filter(tokens, lambda word, i: word == F.get(tokens, i - 1))),
         "n_repeat_words": _repeat_words(tokens),
     }
     return F.struct(*(value.cast("long").alias(name) for name, value in measurements.items()))

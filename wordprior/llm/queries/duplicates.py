@@ -15,13 +15,15 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i ROWS 4 PRECEDING) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS i FROM worded)
+    QUALIFY i >= least(n - 1, 4)
 ), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))),
-        lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingles
-    FROM worded
-), held AS (
-    SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets
+    SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY 1
+), held AS MATERIALIZED (
+    FROM shingles JOIN sets USING (doc_id)
 ), links AS (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM held a JOIN held b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
@@ -30,7 +32,7 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, doc_id FROM sets
     UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON r.other = l.one
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
+SELECT doc_id, n AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1) USING (doc_id)
 """
 

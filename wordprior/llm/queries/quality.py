@@ -17,27 +17,29 @@ WITH parts AS (
                        lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT row_no, unnest(range(1, len(words) - 6)) AS i,
-           unnest(list_transform(range(1, len(words) - 6), lambda i: words[i:i + 7])) AS passage
-    FROM parts
+    SELECT row_no, i,
+           list(word) OVER (PARTITION BY row_no ORDER BY i ROWS 7 PRECEDING) AS passage
+    FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS i FROM parts)
+    QUALIFY i >= 7
 ), repeated AS (
     SELECT row_no, i FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, passage) > 1
 ), covered AS (
     SELECT row_no, count(DISTINCT place) AS n
-    FROM (SELECT row_no, unnest(range(i, i + 8)) AS place FROM repeated) GROUP BY row_no
+    FROM (SELECT row_no, unnest(range(i - 7, i + 1)) AS place FROM repeated) GROUP BY row_no
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,
            length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n, 0) AS n_repeat_words,
+           len(list_filter(list_zip(words, words[2:]), lambda two: two[1] = two[2])) AS n_doubled,
            len(regexp_extract_all(body, '[\pL\pM]')) AS n_letters,
            len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals
     FROM parts LEFT JOIN covered USING (row_no)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
-       NOT base_failed AND 10 * n_symbols <= n_words
+       NOT base_failed AND 10 * n_symbols <= n_words AND 10 * n_doubled <= 3 * n_words
            AND word_chars BETWEEN 2 * n_words AND 15 * n_words
            AND 2 * n_letters >= word_chars AND 2 * n_capitals <= n_letters AS kept
 FROM measured
