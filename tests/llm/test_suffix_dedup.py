@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, edit, prose, table, with_clashes
+from wordprior.llm import suffix_dedup
 from wordprior.llm.deep_shallow import sort_suffixes
 from wordprior.llm.suffix_dedup import remove_repeats
 
@@ -73,7 +74,8 @@ def test_copies_passages_and_odd_rows_equal_brute_force(spark):
 
 
 @pytest.mark.parametrize("length", [1, 7, 50])
-def test_crowded_buckets_are_split_without_changing_the_result(spark, length):
+def test_waves_and_split_buckets_do_not_change_the_result(spark, monkeypatch, length):
+    monkeypatch.setattr(suffix_dedup, "_SMALLEST_WAVE_BYTES", 1)
     draw, line = random.Random(0), "a line that most documents have in them"
     noise = ("".join(draw.choices("ab", k=draw.randrange(25))) for _ in range(600))
     rows = [(i, f"{next(noise)}{line}{next(noise)}") for i in draw.sample(range(999), 300)]

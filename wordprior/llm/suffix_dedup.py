@@ -10,7 +10,7 @@ run of consecutive windows with one anchor; they travel together.
    fragments, in which equal windows are neighbours, and reports all but their first document.
    Fragments overlap, so the buckets take turns in waves that each shuffle less than the corpus.
 3. A bucket that a common anchor overfills is split by document. The windows that come first in
-   their part meet in a second suffix array, dealt by their own hash.
+   their part are then matched across the parts, by an aggregate on their bytes.
 """
 
 from __future__ import annotations
@@ -96,12 +96,12 @@ def _repeated_runs(texts: DataFrame, length: int, bucket_windows: int) -> DataFr
     dealt = fragments.join(broadcast_if_small(crowded), "bucket", "left").withColumn("part", part)
     n_waves = (n_windows + n_fragments * length) // max(n_bytes, _SMALLEST_WAVE_BYTES) + 1
     waves = (dealt.where(F.col("bucket") % n_waves == wave) for wave in range(n_waves))
-    first_pass = reduce(DataFrame.union, (finish_step(_sort_buckets(w, length)) for w in waves))
+    found = reduce(DataFrame.union, (finish_step(_sort_buckets(wave, length)) for wave in waves))
 
-    undecided = first_pass.where(F.col("text").isNotNull())
-    bucket = F.pmod(F.xxhash64("text"), F.lit(undecided.count() * length // bucket_windows + 1))
-    dealt = undecided.withColumns({"bucket": bucket, "part": F.lit(None).cast("long")})
-    return first_pass.where(F.col("text").isNull()).union(_sort_buckets(dealt, length))
+    undecided = found.where(F.col("text").isNotNull())
+    owners = undecided.groupBy("text").agg(F.min("doc_id").alias("owner"))
+    later = undecided.join(owners, "text").where("owner < doc_id")
+    return found.where(F.col("text").isNull()).select(*_PLACE).union(later.select(*_PLACE))
 
 
 def _merge_runs(places: DataFrame, overhang: int) -> DataFrame:
