@@ -152,8 +152,11 @@ def test_merging_skips_known_runs_and_takes_a_repaired_one(spark, tmp_path):
     assert_rows(count_runs.merge_runs(spark, runs, store).where("token = 'y'"), [("a", "y", 3, 2)])
 
 
-@pytest.mark.parametrize("block_bytes", ["7", "128m"])
-def test_a_first_key_keeps_its_byte_order_mark(spark, tmp_path, setting, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "files_per_task"), [("7", 1), ("128m", 9)])
+def test_a_first_key_keeps_its_byte_order_mark(
+    spark, tmp_path, setting, monkeypatch, block_bytes, files_per_task
+):
+    monkeypatch.setattr(count_files, "_FILES_PER_TASK", files_per_task)
     marked = "\N{ZERO WIDTH NO-BREAK SPACE}w"
     lines = f"{marked}\t3\nw\t5\n"
     runs = tmp_path / "a b+%"

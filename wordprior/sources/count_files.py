@@ -29,7 +29,7 @@ from wordprior.sources.locations import Location
 from wordprior.sources.outputs import OutputFolder
 
 _IN_A_RUN = re.compile(f"[^/]+/({DOC_COUNTS_FOLDER}|{TERMS_FOLDER}/[^/]+)/[^/]+")
-_FILES_PER_TASK = 100
+_FILES_PER_TASK = 500
 
 
 def write_doc_counts(doc_counts: DataFrame, folder: str) -> None:
@@ -146,10 +146,11 @@ def _files_with_mark(root: Location, files: list[str]) -> list[str]:
         for batch in batches:
             yield batch.filter(pa.array(map(has_mark, batch["path"].to_pylist()), pa.bool_()))
 
-    listed = root.spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
-    if len(files) > _FILES_PER_TASK:
-        listed = listed.repartition(len(files) // _FILES_PER_TASK)
-    return [row.path for row in listed.mapInArrow(keep_marked, listed.schema).collect()]
+    if len(files) <= _FILES_PER_TASK:
+        return list(filter(has_mark, files))
+    listed = root.spark.createDataFrame(pa.table({"path": files}))
+    dealt = listed.repartition(len(files) // _FILES_PER_TASK)
+    return [row.path for row in dealt.mapInArrow(keep_marked, listed.schema).collect()]
 
 
 def _numbered(lines: DataFrame, root: Location, marked: list[str], *places: Column) -> DataFrame:
