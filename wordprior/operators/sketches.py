@@ -80,7 +80,7 @@ def estimate_counts(sketches: DataFrame, tokens: DataFrame) -> DataFrame:
     """``(label, token, n_estimate)`` for distinct tokens and all classes; never too low."""
     labels = sorted(label for (label,) in collect_summary(sketches.select("label").distinct()))
     entries = sketches.withColumnRenamed("cell", "token")
-    cells = broadcast_if_small(class_vectors(entries, labels, F.col("n"), "counts"))
+    cells = broadcast_if_small(class_vectors(entries, labels, F.col("n"), "counts").drop("uses"))
     found = tokens.select("token")
     for row in range(SKETCH_DEPTH):
         counts = cells.toDF(f"cell_{row}", f"counts_{row}")
