@@ -1,6 +1,7 @@
 """The corpus reports on the sample tables."""
 
 import os
+import re
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.llm.test_secret_scan import strong_spans
 from tests.llm.test_suffix_dedup import brute_force
 from wordprior.llm.queries import credentials, duplicates, languages, mixture, quality, tokens
@@ -41,6 +42,14 @@ def test_report_equals_its_sql(spark, sample_dir, report, statement):
     assert_matches_sql(report(spark, sample_dir), statement, sample_dir)
 
 
+@pytest.mark.parametrize(
+    "report", [quality.rule_verdicts, mixture.words_taken, credentials.secret_spans]
+)
+def test_report_needs_neither_python_workers_nor_a_product(spark, sample_dir, stored_plans, report):
+    plans = plan_of(report(spark, sample_dir)) + "".join(stored_plans)
+    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plans)
+
+
 def test_repeated_passages_equal_brute_force(spark, sample_dir, texts):
     expected = []
     for doc_id, runs, kept in brute_force(texts.items(), 50):

@@ -22,7 +22,7 @@ def test_spellings_of_one_page_have_one_canonical_url(spark):
         ("HTTPS://me@WWW.Shop.test.:443//a//b/index.html#top", "shop.test/a/b"),
         ("http://shop.test/a?utm_x=1&z=1&a=2", "shop.test/a?a=2&z=1"),
         ("http://shop.test:8080/A/?ref=x", "shop.test:8080/A"),
-        ("http://shop.test?reference=1", "shop.test?reference=1"),
+        ("http://shop.test?refund=1", "shop.test?refund=1"),
         ("shop.test/a", None),
         ("file:///a", None),
     ]
