@@ -22,6 +22,8 @@ from wordprior.llm.steps import map_pieces
 _REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 140
 _PIECE_BYTES = 2 << 20
+_IDS = {"ids": pa.list_(pa.int32())}
+_DECODED = {"decoded": pa.string()}
 
 
 def load_piece_model(path: str | Path) -> PieceModel:
@@ -35,8 +37,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     Null and empty texts have no ids, and bytes that are not UTF-8 count as U+FFFD. Rows are
     independent, so their other columns may be null or repeat.
     """
-    added = {"ids": pa.list_(pa.int32())}
-    return map_pieces(docs, ["text"], _BatchEncoder(model), added, _PIECE_BYTES)
+    return map_pieces(docs, ["text"], _BatchEncoder(model), _IDS, _PIECE_BYTES)
 
 
 def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -45,7 +46,18 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null array is empty, and null elements and control ids stand for nothing. Each byte id that is
     no part of a character becomes U+FFFD. An id outside the vocabulary fails the job.
     """
-    return map_pieces(encoded, ["ids"], _BatchDecoder(model), {"decoded": pa.string()})
+    return map_pieces(encoded, ["ids"], _BatchDecoder(model), _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, with one Python worker per task instead of two."""
+    encode, decode = _BatchEncoder(model), _BatchDecoder(model)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        encoded = encode(texts)
+        return encoded + decode(*encoded)
+
+    return map_pieces(docs, ["text"], both, _IDS | _DECODED, _PIECE_BYTES)
 
 
 class _BatchEncoder:

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordprior.llm.piece_coding import decode_ids, encode_texts, load_piece_model
+from wordprior.llm.piece_coding import encode_and_decode, load_piece_model
 from wordprior.llm.queries.inputs import documents
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -20,8 +20,7 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     The folder of the model defaults to the environment variable ``TOKENIZER_DIR``.
     """
     model = load_piece_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    encoded = encode_texts(docs.select("doc_id", "text"), model).drop("text")
-    return decode_ids(encoded, model).select(
+    return encode_and_decode(docs.select("doc_id", "text"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
