@@ -7,12 +7,15 @@ Out-of-fold scores of the labelled documents then calibrate the two and weigh th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.llm import batches
@@ -189,19 +192,19 @@ def _confident_picks(
 
     taken = F.broadcast(views.sparkSession.createDataFrame(used))
     unused = views.join(taken, "doc_id", "left_anti")
-    scored = map_pieces(unused, _VIEWS, score, {f"{name}_odds": pa.float64() for name in _VIEWS})
-    opinions = F.posexplode(F.array(*(f"{name}_odds" for name in _VIEWS))).alias("teacher", "odds")
-    # Rounding keeps the order the same however the rows were batched.
-    surest = Window.partitionBy("teacher", "label").orderBy(-F.round(F.abs("odds"), 6), "doc_id")
-    quota = F.when(F.col("label") == 1, good_share).otherwise(1 - good_share) * n_picks
-    picks = _fetch(
-        scored.select("doc_id", *_VIEWS, opinions)
-        .where(F.abs("odds") >= float(np.log(CONFIDENCE / (1 - CONFIDENCE))))
-        .withColumn("label", (F.col("odds") > 0).cast("long"))
-        .withColumn("turn", F.row_number().over(surest))
-        .where((F.col("turn") <= n_picks) & (F.col("turn") <= quota)),
-        "teacher",
-    )
+    added = {f"{name}_odds": pa.float64() for name in _VIEWS}
+    scored = materialize(map_pieces(unused, _VIEWS, score, added).drop(*_VIEWS))
+
+    def surest(teacher: int, label: int) -> DataFrame:
+        # Rounding keeps the order the same however the rows were batched.
+        odds = F.round(f"{_VIEWS[teacher]}_odds", 6) * (1 if label else -1)
+        sure = scored.where(odds >= math.log(CONFIDENCE / (1 - CONFIDENCE)))
+        quota = int(n_picks * (good_share if label else 1 - good_share))
+        best = sure.orderBy(odds.desc(), "doc_id").limit(quota)
+        return best.selectExpr("doc_id", f"{label}L AS label", f"{teacher} AS teacher")
+
+    chosen = reduce(DataFrame.union, starmap(surest, product(range(len(_VIEWS)), (0, 1))))
+    picks = _fetch(views.join(F.broadcast(chosen), "doc_id"), "teacher")
     teachers = picks["teacher"].to_numpy()
     return [picks.filter(teachers == i).drop_columns("teacher") for i in range(len(_VIEWS))]
 
