@@ -36,6 +36,7 @@ _PSEUDO_LABEL_WEIGHT = 0.3
 _CALIBRATION_FOLDS = 4
 _PENALTY = 0.05
 _TOLERANCE = 1e-4
+_N_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,10 @@ class Logistic:
         while True:
             chances = _sigmoid(design @ weights)
             gradient = design.T @ (importance * (chances - labels)) + _PENALTY * (weights - around)
-            scaled = design * np.sqrt(importance * chances * (1 - chances))[:, None]
-            step = np.linalg.solve(scaled.T @ scaled + _PENALTY * np.eye(len(weights)), gradient)
+            spreads = np.sqrt(importance * chances * (1 - chances))[:, None]
+            blocks = map(np.multiply, *(np.array_split(a, _N_BLOCKS) for a in (design, spreads)))
+            curvature = sum((block.T @ block for block in blocks), _PENALTY * np.eye(len(weights)))
+            step = np.linalg.solve(curvature, gradient)
             if step @ gradient < _TOLERANCE:
                 return cls(weights)
             while loss(weights - step) > loss(weights):
@@ -224,10 +227,10 @@ def _fit_view(name: str, labelled: pa.Table, taught: pa.Table) -> Logistic:
 def _out_of_fold_odds(name: str, labelled: pa.Table, taught: pa.Table) -> np.ndarray:
     """A view's log odds for each labelled document, from a fit that has not seen its label."""
     folds, odds = np.arange(len(labelled)) % _CALIBRATION_FOLDS, np.zeros((len(labelled), 1))
-    rows = _matrix(labelled[name].combine_chunks(), name)
     for fold in range(_CALIBRATION_FOLDS):
         classifier = _fit_view(name, labelled.filter(folds != fold), taught)
-        odds[folds == fold, 0] = classifier.log_odds(rows[folds == fold])
+        rows = _matrix(labelled[name].filter(folds == fold).combine_chunks(), name)
+        odds[folds == fold, 0] = classifier.log_odds(rows)
     return odds
 
 
@@ -238,7 +241,7 @@ def _platt_targets(labels: np.ndarray) -> np.ndarray:
 
 
 def _matrix(view: pa.Array, name: str) -> np.ndarray:
-    return batches.flat_bytes(view)[0].reshape(-1, VIEW_WIDTHS[name]) / 255
+    return batches.flat_bytes(view)[0].reshape(-1, VIEW_WIDTHS[name]) / np.float32(255)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
