@@ -169,6 +169,15 @@ def test_a_first_key_keeps_its_byte_order_mark(
     assert_rows(imported.select("token", "n"), expected)
 
 
+def test_counts_are_read_from_storage_that_only_spark_can_reach(spark, tmp_path):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}w"
+    write_tree(tmp_path, {"terms/a/part-r-0": f"{marked}\t3\n", "terms/b/part-r-0": "w\t5\n"})
+    mount = "fs.viewfs.mounttable.counts.link./run"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    counts = count_files.read_term_counts(spark, "viewfs://counts/run/terms")
+    assert_rows(counts, [("a", marked, 3), ("b", "w", 5)])
+
+
 def test_class_folders_and_document_counts_give_a_saved_model(spark, tmp_path, capsys):
     files = {"a/part-r-00000": "x\t1\nx\t3\n", "b/part-r-00000": "y\t9\n", "notes": ""}
     terms, out = write_tree(tmp_path / "words", files), str(tmp_path / "model")

@@ -11,7 +11,8 @@ What this module writes has the same shape, so new counts can be pooled with tho
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -30,12 +31,13 @@ from wordprior.sources.outputs import OutputFolder
 
 _IN_A_RUN = re.compile(f"[^/]+/({DOC_COUNTS_FOLDER}|{TERMS_FOLDER}/[^/]+)/[^/]+")
 _FILES_PER_TASK = 500
+_PARALLEL_RENAMES = 16
 
 
 def write_doc_counts(doc_counts: DataFrame, folder: str) -> None:
     """Write ``(label, n_docs)`` to a new folder, sorted by label across its files."""
     doc_counts.orderBy("label").select(F.concat_ws("\t", "label", "n_docs")).write.text(folder)
-    _number_result_files(Location(doc_counts.sparkSession, folder))
+    _rename_all(_result_names(Location(doc_counts.sparkSession, folder)))
 
 
 def write_term_counts(term_counts: DataFrame, folder: str) -> None:
@@ -55,10 +57,13 @@ def write_term_counts(term_counts: DataFrame, folder: str) -> None:
         .text(folder)
     )
     root = Location(term_counts.sparkSession, folder)
-    for name in root.children():
-        if name.startswith("label="):
-            _number_result_files(root / name)
-            (root / name).rename(root / unquote(name.removeprefix("label=")))
+    classes = [
+        (root / name, root / unquote(name.removeprefix("label=")))
+        for name in root.children()
+        if name.startswith("label=")
+    ]
+    _rename_all([move for written, _ in classes for move in _result_names(written)])
+    _rename_all(classes)
 
 
 def read_doc_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +140,14 @@ def _scanned_paths(lines: DataFrame, root: Location) -> list[str]:
 
 
 def _files_with_mark(root: Location, files: list[str]) -> list[str]:
-    """The files that start with U+FEFF, which Spark's reader drops from their first key."""
-    storage, base = open_folder(root.spark, str(root))
+    """The files that start with U+FEFF, which Spark's reader drops from their first key.
+
+    On storage that Arrow cannot reach, the files are probed in turn through Spark's own access.
+    """
+    try:
+        storage, base = open_folder(root.spark, str(root))
+    except (OSError, pa.ArrowException):
+        return [path for path in files if (root / path).starts_with(BYTE_ORDER_MARK)]
 
     def has_mark(path: str) -> bool:
         with storage.open_input_stream(f"{base}/{path}") as file:
@@ -208,9 +219,15 @@ def _count_or_fail() -> Column:
     return F.coalesce(count_lines.count(), F.raise_error(message))
 
 
-def _number_result_files(folder: Location) -> None:
-    """Give the files that Spark has just written their result names, keeping their order."""
+def _result_names(folder: Location) -> list[tuple[Location, Location]]:
+    """The files that Spark has just written, each with the result name that keeps their order."""
     written = [name for name in folder.children() if name.startswith("part-")]
     written.sort(key=lambda name: int(name.split("-")[1]))
-    for number, name in enumerate(written):
-        (folder / name).rename(folder / f"{RESULT_PREFIX}-{number:05d}")
+    return [(folder / name, folder / f"{RESULT_PREFIX}-{i:05d}") for i, name in enumerate(written)]
+
+
+def _rename_all(moves: Sequence[tuple[Location, Location]]) -> None:
+    """Object stores rename by copying, so several renames are under way at a time."""
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        for renaming in [pool.submit(source.rename, target) for source, target in moves]:
+            renaming.result()

@@ -57,6 +57,14 @@ class Location:
         finally:
             stream.close()
 
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether these are the file's first bytes."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
         stream = self._fs.create(self._path, False)
