@@ -1,6 +1,7 @@
 """The paths that only large or lopsided data takes, forced on small data, and the plans' shape."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -10,14 +11,14 @@ from tests import plain
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from wordprior import Settings, fit, predict, runtime
 from wordprior.errors import TooManyRowsError
-from wordprior.operators import scoring
+from wordprior.operators import scoring, unlabelled
 from wordprior.operators.groups import running_totals, top_per_group
 from wordprior.operators.id_sets import IdSet, once_per_id
 from wordprior.operators.lookup import LookupTable
 from wordprior.operators.tokens import word_counts
 from wordprior.operators.trials import TrialModels, count_parts
 from wordprior.operators.vectors import MAX_SUMS
-from wordprior.queries import classification, upkeep, validation, variants
+from wordprior.queries import classification, monitoring, upkeep, validation, variants
 from wordprior.sources.tables import read_table
 
 
@@ -58,6 +59,22 @@ def test_only_the_copies_of_repeated_ids_are_shuffled(spark):
     assert sorted(task_sizes)[:2] == [(0, 490), (1, 490)]
 
 
+@pytest.mark.parametrize("job", [unlabelled.expectation_maximization, unlabelled.self_train])
+def test_iterations_leave_the_stored_texts_in_place(spark, odd_dir, setting, stored_plans, job):
+    docs = read_table(spark, odd_dir, "labelled_docs")
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        job(fit(docs, Settings(test_fraction=0)), docs)
+    stored_texts = r".*Scan ExistingRDD\[doc_id#\w+,text#"
+    assert re.search(stored_texts, "".join(stored_plans))
+    assert not re.search(rf"Exchange .*\n(.*Filter .*\n)?{stored_texts}", "".join(stored_plans))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_confusion_reports_read_only_their_columns_of_the_log(spark, odd_dir):
+    plan = plan_of(monitoring.confusion_matrix(spark, odd_dir))
+    assert "confidence" not in plan and "SortAggregate" not in plan
+
+
 def test_trials_do_not_use_up_the_limit_on_classes(spark, monkeypatch):
     docs = spark.range(40).selectExpr("id", "string(id % 4) AS label", "'x' AS text")
     monkeypatch.setattr(runtime, "MAX_SUMMARY_ROWS", 4)

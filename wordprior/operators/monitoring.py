@@ -23,8 +23,12 @@ _DRAWS_AT_ONCE = 500
 
 
 def judged_predictions(log: DataFrame) -> DataFrame:
-    """The entries that have both a true and a predicted class, each once."""
-    return log.dropna(subset=["label", "predicted"]).distinct()
+    """The entries that have both a true and a predicted class, each once.
+
+    Entries of one document and model are copies, so confidence and time are read only if needed.
+    """
+    judged = log.dropna(subset=["label", "predicted"])
+    return judged.dropDuplicates(["doc_id", "model_name", "label", "predicted"])
 
 
 def confusion_matrix(judged: DataFrame) -> DataFrame:

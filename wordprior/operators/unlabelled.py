@@ -1,6 +1,7 @@
 """Learning from documents that have no label.
 
-Each iteration stores its result, so lineage stays short and a lost executor costs one step.
+Each iteration stores its result, so lineage stays short and a lost executor costs one step. The
+texts are dealt out by id once, and no iteration shuffles them again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from wordprior.operators.model import Model
 from wordprior.operators.scoring import Scorer, with_winner
 from wordprior.operators.tokens import tokenize
 from wordprior.operators.vectors import class_vectors, sum_vectors, vector_total
-from wordprior.runtime import materialize, materialize_observing
+from wordprior.runtime import materialize, materialize_by, materialize_observing
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def expectation_maximization(model: Model, docs: DataFrame, iterations: int = 5)
 
     Smoothing is over the vocabulary of the model and the documents together.
     """
-    docs = materialize(docs.select("doc_id", "text"))
+    docs = materialize_by(docs.select("doc_id", "text"), "doc_id")
     labelled = SoftCounts.of(model, docs)
     new_words = labelled.table.rows.where(array_sum("counts") == 0)
     vocab_size = model.count_vocabulary() + new_words.count()
@@ -113,7 +114,7 @@ def self_train(
 
     Adoption is final, so each iteration scores only the documents that are still open.
     """
-    open_docs = materialize(docs.select("doc_id", "text"))
+    open_docs = materialize_by(docs.select("doc_id", "text"), "doc_id")
     counts = SoftCounts.of(model, open_docs)
     vocab_sizes = np.array([row.vocab_size for row in model.candidates()])
     vocab_elsewhere = vocab_sizes - counts.count_distinct()
@@ -135,7 +136,7 @@ def self_train(
         settled.append(adopted)
         counts = counts.plus(open_docs, adopted.withColumn("shares", whole_share))
         vocab_sizes = vocab_elsewhere + counts.count_distinct()
-        open_docs = materialize(open_docs.join(adopted, "doc_id", "left_anti"))
+        open_docs = materialize_by(open_docs.join(adopted, "doc_id", "left_anti"), "doc_id")
     return reduce(DataFrame.union, settled).select("doc_id", "adopted_round", "predicted")
 
 

@@ -28,6 +28,7 @@ SESSION_SETTINGS = {
     ),
 }
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -71,6 +72,18 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_by(table: DataFrame, key: str) -> DataFrame:
+    """Materialize a table dealt out and sorted by a key, so that joins on it leave it in place."""
+    spark = table.sparkSession
+    before = spark.conf.get(_ADAPTIVE_SETTING)
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    spark.conf.set(_ADAPTIVE_SETTING, "false")
+    try:
+        return materialize(table.repartition(task_count(spark), key).sortWithinPartitions(key))
+    finally:
+        spark.conf.set(_ADAPTIVE_SETTING, before)
+
+
 def materialize_observing(table: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a table and compute aggregates of it in the same pass."""
     observation = Observation()
