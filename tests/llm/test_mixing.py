@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpora import assert_untouched, prose, table, with_clashes
@@ -46,10 +47,27 @@ def test_copies_meet_the_targets_however_the_rows_lie(spark, setting):
     assert Counter(rows_of(mixed)) == Counter({(row.doc_id,): row.n_copies for row in counted})
 
 
+def test_neither_many_sources_nor_a_hot_one_gather_in_one_task(spark, setting, stored_plans):
+    source = "CASE WHEN id = 1 THEN '' WHEN id % 3 > 0 THEN string(id) END AS source"
+    docs = spark.range(0, 9000, numPartitions=8).selectExpr("id AS doc_id", source, "10L AS size")
+    with (
+        setting(BROADCAST_SETTING, 2000),
+        setting("spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        plan = plan_mix(docs, cycle_weights(docs, [5, 2, 1]), budget=1.5, seeds=[0])
+        counted = count_copies(docs, plan).withColumn("task", F.spark_partition_id()).collect()
+    assert len(counted) == 9000
+    assert max(Counter(row.task for row in counted).values()) < 1000
+    assert all(row.target == pytest.approx(15_000 if row.source is None else 20) for row in counted)
+    steps = "".join(stored_plans).splitlines()
+    gathered = [below for step, below in zip(steps, steps[1:]) if "SinglePartition" in step]
+    assert all("keys=[range_no" in step for step in gathered)
+
+
 def test_odd_rows_an_empty_table_and_clashing_columns(spark):
     rows = [(None, None, None), (1, "", "a"), *[(2, prose(0, 100_000), "a")] * 2, (None, "x", "a")]
     docs = table(spark, rows, "doc_id long, text string, source string")
-    names = "rate", "seed", "row", "n_copies", "size", "mix_source"
+    names = "rate", "seed", "row", "n_copies", "size", "key", "uses", "found"
     docs = with_clashes(docs, *names)
     mixed = mix(docs, plan_mix(with_sizes(docs), cycle_weights(docs, [1]), budget=2))
     assert_untouched(mixed, *names)

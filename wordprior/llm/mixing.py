@@ -1,18 +1,21 @@
 """Mix sources to target weights by repeating or thinning their documents.
 
 `plan_mix` turns sizes and weights into a repetition rate per source. `count_copies` and `mix` apply
-such a plan row by row, so a source that holds most of the corpus is spread like any other.
+such a plan row by row, so a source that holds most of the corpus is spread like any other. No
+step gathers the sources in one task, so they may be as many as the hosts of a crawl.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.llm.columns import WORD, count_matches, spare_name, text_or_empty, with_fields
-from wordprior.runtime import broadcast_if_small
+from wordprior.operators.groups import running_totals
+from wordprior.operators.lookup import LookupTable
+from wordprior.runtime import materialize_observing
 
 _PLAN_COLUMNS = ("source_size", "target", "rate", "seed")
 
@@ -24,9 +27,10 @@ def with_sizes(docs: DataFrame) -> DataFrame:
 
 def cycle_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Deal ``weights`` out in turn to the sources in code point order, the null source last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in weights])[turn % len(weights)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct().withColumn("one", F.lit(1))
+    ranked = running_totals(sources, [], F.asc_nulls_last("source"), rank="one")
+    turn = ((F.col("rank") - 1) % len(weights)).cast("int")
+    return ranked.select("source", F.lit(list(map(float, weights)))[turn].alias("weight"))
 
 
 def plan_mix(
@@ -38,7 +42,7 @@ def plan_mix(
 ) -> DataFrame:
     """One row per ``source`` with its ``source_size``, ``target``, ``rate`` and ``seed``.
 
-    ``sized`` has ``doc_id``, ``source`` and ``size``, and is read twice. The sources share
+    ``sized`` has ``doc_id``, ``source`` and ``size``, and is read several times. The sources share
     ``budget`` times the size of the corpus by the ``weight`` that ``weights`` gives them. No target
     exceeds ``max_rate`` times its source's size; the excess is shared among the others in the same
     way.
@@ -95,26 +99,31 @@ def _share_out(sources: DataFrame, budget: float, max_rate: float) -> DataFrame:
     Sources fill up in the order of their room per weight. Supposing that those before a source are
     full gives a share per weight for the rest, and the true share is the largest of these.
     """
-    room = F.col("source_size") * float(max_rate)
-    filling = Window.orderBy(F.try_divide(room, F.col("weight")).asc_nulls_last(), "source")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def rest(whole: Column, spent: Column) -> Column:
-        return F.sum(whole).over(everyone) - F.coalesce(F.sum(spent).over(before), F.lit(0.0))
-
-    weight = F.col("weight")
-    share = F.try_divide(rest(F.col("source_size") * float(budget), room), rest(weight, weight))
-    supposed = sources.withColumn("share", F.when(weight > 0, share).otherwise(0.0))
-    return supposed.withColumn("target", F.least(room, weight * F.max("share").over(everyone)))
+    size, weight = F.col("source_size"), F.col("weight")
+    stored, totals = materialize_observing(
+        sources,
+        wanted=F.sum(size) * float(budget),
+        weighted_size=F.sum(F.when(weight > 0, size)),
+    )
+    last_to_fill_first = F.struct(F.try_divide(size, weight), "source").desc()
+    unfilled = running_totals(
+        stored.where(weight > 0), [], last_to_fill_first, sizes="source_size", weights="weight"
+    )
+    spent = (F.lit(totals["weighted_size"] or 0) - F.col("sizes")) * float(max_rate)
+    shares = (F.lit(totals["wanted"] or 0.0) - spent) / F.col("weights")
+    share = unfilled.agg(F.max(shares)).first()[0] or 0.0
+    return stored.withColumn("target", F.least(size * float(max_rate), weight * share))
 
 
 def _join_sources(docs: DataFrame, sources: DataFrame, names: Sequence[str]) -> DataFrame:
-    spare = {name: spare_name(docs, f"mix_{name}") for name in ("source", *names)}
-    side = broadcast_if_small(sources.select(*(F.col(n).alias(s) for n, s in spare.items())))
-    joined = docs.join(side, F.col("source").eqNullSafe(F.col(spare["source"])), "left")
-    fields = F.struct(*(F.col(spare[name]).alias(name) for name in names))
-    return with_fields(joined, fields).drop(*spare.values())
+    """Add columns of each row's source. Of too many sources, the largest are still broadcast."""
+    # The prefix leaves the empty key to the null source.
+    key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    joined = LookupTable(sources.select(key, *names), ("key",)).look_up(rows)
+    found = spare_name(docs, "found")
+    unpacked = joined.select("row.*", F.struct(*names).alias(found))
+    return with_fields(unpacked, F.col(found)).drop(found)
 
 
 def _copies(seed: Column) -> Column:
