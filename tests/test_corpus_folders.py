@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.compare import assert_rows
-from wordprior import load_model
+from wordprior import fit, load_model, read_output, save_model
 from wordprior.cli import main
 from wordprior.errors import MissingOutputError, UnusableModelError
 from wordprior.plans import folders
@@ -146,6 +146,24 @@ def test_train_then_evaluate(spark, tmp_path, capsys):
     assert capsys.readouterr().err == f"wordprior: a listed document is missing: {HELD_OUT[0]}\n"
 
 
+def test_only_a_file_at_the_very_path_counts_as_found(spark, odd_root, tmp_path, capsys):
+    present = ["01/1.txt", "a/empty.txt", "b c+%/2 +%20:[x]*.gz"]
+    absent = ["1/1.txt", "a/3.txt", "a/sub", "stray.txt/1", "b c+%/2 + :[x]*.gz"]
+    rows = [(path, path.split("/")[0], "x", True) for path in present + absent]
+    rows.append(("a/gone.txt", "a", "x", False))
+    model_dir, out = str(tmp_path / "model"), str(tmp_path / "out")
+    save_model(fit(spark.createDataFrame(rows, ["doc_id", "label", "text", "is_test"])), model_dir)
+
+    assert main(["evaluate", odd_root, model_dir]) == 1
+    message = "wordprior: a listed document is missing: 1/1.txt (and 4 more)\n"
+    assert capsys.readouterr() == ("", message)
+    assert main(["check-test-files", odd_root, model_dir, out]) == 0
+    assert_rows(
+        read_output(spark, out, "test_files"),
+        [(*path.split("/"), path in present) for path in present + absent],
+    )
+
+
 def test_training_fails_if_no_class_has_a_word(spark, tmp_path):
     root = plain.write_tree(tmp_path / "corpus", {"a/1": "", "b/1": " \n"})
     with pytest.raises(UnusableModelError):

@@ -8,6 +8,7 @@ from wordprior.queries import (
     count_files,
     evaluation,
     monitoring,
+    refinement,
     splits,
     texts,
     training,
@@ -59,6 +60,8 @@ STATEMENTS = {
     evaluation.evaluate_on_prose: evaluation.EVALUATE_ON_PROSE_SQL,
     evaluation.language_precision_recall: evaluation.LANGUAGE_PRECISION_RECALL_SQL,
     evaluation.one_vs_rest_auc: evaluation.ONE_VS_REST_AUC_SQL,
+    refinement.merge_confused_classes: refinement.MERGE_CONFUSED_CLASSES_SQL,
+    refinement.triage_incoming_documents: refinement.TRIAGE_INCOMING_DOCUMENTS_SQL,
     monitoring.confusion_counts: monitoring.CONFUSION_COUNTS_SQL,
     monitoring.pooled_confusion: monitoring.POOLED_CONFUSION_SQL,
     monitoring.macro_metrics: monitoring.MACRO_METRICS_SQL,

@@ -10,9 +10,11 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from wordprior.errors import WordpriorError
+from wordprior.operators.coarsening import DEFAULT_CONFUSION_PERCENT
 from wordprior.operators.metrics import evaluate
 from wordprior.operators.model import Settings
-from wordprior.plans import count_runs, folders, tables, upkeep
+from wordprior.operators.triage import DEFAULT_PRECISION_PERCENT
+from wordprior.plans import count_runs, folders, refinement, tables, upkeep
 from wordprior.runtime import collect_summary, create_session
 from wordprior.sources.corpus import read_unlabelled
 from wordprior.sources.models import load_model
@@ -57,6 +59,13 @@ def evaluate_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_report(folders.evaluate_saved_model(spark, args.corpus, args.model))
 
 
+def check_test_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table that tells which held-out files of a saved model are still in the corpus."""
+    files = folders.check_test_files(spark, args.corpus, args.model)
+    with OutputFolder(spark, args.output).publish() as version:
+        version.write("test_files", files)
+
+
 def evaluate_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print how a saved model does on its held-out rows of a Parquet table."""
     _print_report(evaluate(spark.read.parquet(args.table), load_model(spark, args.model)))
@@ -71,6 +80,23 @@ def classify(spark: SparkSession, args: argparse.Namespace) -> None:
     tables.classify_documents(args.model, docs, args.output)
 
 
+def merge_classes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the classes that a saved model mixes up on a Parquet table of held-out documents."""
+    test_docs = spark.read.parquet(args.held_out)
+    refinement.merge_confused_classes(args.model, test_docs, args.output, args.percent)
+
+
+def learn_thresholds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save a model with the margins at which it is precise on a Parquet table of held-out texts."""
+    model, test_docs = load_model(spark, args.model), spark.read.parquet(args.held_out)
+    refinement.save_with_thresholds(model, test_docs, args.output, args.percent)
+
+
+def triage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split a Parquet table of doc_id and text into accepted predictions and a review queue."""
+    refinement.triage_documents(args.model, spark.read.parquet(args.documents), args.output)
+
+
 def import_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save a model from a folder of per-class word counts and a folder of document counts."""
     count_runs.build_model(spark, args.terms, args.doc_counts, args.output)
@@ -119,9 +145,17 @@ def build_parser() -> argparse.ArgumentParser:
     from_table.add_argument("--split", help="a Parquet table of doc_id and is_test")
     _add_settings(from_table, Settings())
     command("evaluate", evaluate_folder, "corpus", "model")
+    command("check-test-files", check_test_files, "corpus", "model", "output")
     command("evaluate-table", evaluate_table, "table", "model")
     classifying = command("classify", classify, "model", "documents", "output")
     classifying.add_argument("--folder", action="store_true", help="documents is a folder of texts")
+    for name, run, percent in [
+        ("merge-classes", merge_classes, DEFAULT_CONFUSION_PERCENT),
+        ("learn-thresholds", learn_thresholds, DEFAULT_PRECISION_PERCENT),
+    ]:
+        refining = command(name, run, "model", "held_out", "output")
+        refining.add_argument("--percent", type=float, default=percent, help="default: %(default)s")
+    command("triage", triage, "model", "documents", "output")
     command("import-counts", import_counts, "terms", "doc_counts", "output")
     command("import-runs", import_runs, "runs", "output")
     command("merge-runs", merge_runs, "runs", "output")

@@ -23,7 +23,7 @@ from wordprior.operators.lookup import LookupTable
 from wordprior.operators.model import Model
 from wordprior.operators.tokens import tokenize
 from wordprior.operators.vectors import class_vectors
-from wordprior.runtime import materialize
+from wordprior.runtime import broadcast_if_small, materialize
 
 NEGLIGIBLE_PROBABILITY = 1e-12
 
@@ -86,14 +86,15 @@ class Scorer:
         """``(doc_id, *keep, predicted, score)``; both are null if no class competes."""
         return self.score(docs, keep).transform(with_winner, self.labels).drop("n_tokens")
 
-    def compare_leaders(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, n_tokens, predicted, runner_up, margin)``, null where a class is lacking."""
+    def compare_leaders(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``(doc_id, *keep, n_tokens, predicted, runner_up, margin)``; null for want of a class."""
         first, second = F.col("leaders")[0], F.col("leaders")[1]
         return (
-            self.score(docs)
+            self.score(docs, keep)
             .withColumn("leaders", leaders("scores", 2))
             .select(
                 "doc_id",
+                *keep,
                 "n_tokens",
                 label_at(self.labels, first).alias("predicted"),
                 label_at(self.labels, second).alias("runner_up"),
@@ -222,3 +223,13 @@ def log_likelihoods(model: Model) -> DataFrame:
     unseen_value = F.get(constant(scorer.per_token), position_of(scorer.labels))
     value = F.log1p(F.col("n") / model.settings.smoothing) + unseen_value
     return model.term_counts.unionByName(unseen).withColumn("log_likelihood", value)
+
+
+def word_parameters(model: Model) -> DataFrame:
+    """``(label, token, n, log_likelihood, log_prior)``, also of the classes that lack a prior."""
+    smoothing, is_global = model.settings.smoothing, model.settings.vocabulary == "global"
+    size = F.lit(model.count_vocabulary()) if is_global else F.col("vocab_size")
+    likelihood = (F.col("n") + smoothing) / (F.col("total_tokens") + smoothing * size)
+    return model.term_counts.join(broadcast_if_small(model.classes), "label").select(
+        "label", "token", "n", F.log(likelihood).alias("log_likelihood"), "log_prior"
+    )

@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprior.errors import CountFilesError
-from wordprior.functions import paths
-from wordprior.functions.count_lines import DOC_COUNTS_FOLDER, TERMS_FOLDER
 from wordprior.operators import count_runs
 from wordprior.operators.counts import add_counts
 from wordprior.operators.model import Model
 from wordprior.runtime import collect_summary
-from wordprior.sources.count_files import read_result_lines, read_run_lines
+from wordprior.sources.count_files import read_run_lines, read_single_run
 from wordprior.sources.models import write_model
 from wordprior.sources.outputs import OutputFolder, Version
 
@@ -46,21 +44,25 @@ def build_models(spark: SparkSession, runs_dir: str, models_dir: str) -> DataFra
 def build_model(spark: SparkSession, terms_dir: str, doc_counts_dir: str, model_dir: str) -> Model:
     """Publish the model of a single run whose two kinds of counts lie in folders of any name.
 
-    ``terms_dir`` has a folder of word counts for each class. Fails if a line is broken, or if no
-    class has both words and a document count.
+    ``terms_dir`` has a folder of word counts for each class. Fails, publishing nothing, if either
+    folder has no result file where one belongs, or if a line is broken; the first one is named.
     """
-    terms = read_result_lines(spark, terms_dir, numbered=True).where(paths.depth() == 2)
-    sizes = read_result_lines(spark, doc_counts_dir, numbered=True).where(paths.depth() == 1)
-    lines = (
-        terms.withColumn("folder", F.concat(F.lit(f"{TERMS_FOLDER}/"), paths.top_folder()))
-        .union(sizes.withColumn("folder", F.lit(DOC_COUNTS_FOLDER)))
-        .withColumns({"run_id": F.lit(""), "file_name": paths.file_name()})
-    )
+    parsed = count_runs.parse_lines(read_single_run(spark, terms_dir, doc_counts_dir))
     with OutputFolder(spark, model_dir).publish() as version:
-        accepted = _accept(count_runs.parse_lines(lines), version)
+        accepted = _accept(parsed, version)
         if version.notes["rejected_runs"]:
-            raise CountFilesError(f"some counts are broken; see {version.path('invalid_lines')}")
-        return write_model(count_runs.pooled_model(accepted).require_words(), version)
+            fatal = version.read("invalid_lines").where("is_fatal")
+            first = fatal.orderBy("folder", "file_name", "line_no").first()
+            label = first.folder.partition("/")[2]
+            folder = f"{terms_dir}/{label}" if label else doc_counts_dir
+            raise CountFilesError(
+                f"line {first.line_no} of {folder}/{first.file_name} has no valid count: "
+                f"{first.line!r}; see {version.path('invalid_lines')}"
+            )
+        model = write_model(count_runs.pooled_model(accepted), version)
+    if not model.candidates():
+        logger.warning("no class has both words and a document count, so none can be predicted")
+    return model
 
 
 def merge_runs(spark: SparkSession, runs_dir: str, store_dir: str) -> DataFrame:

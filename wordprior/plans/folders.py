@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wordprior.errors import UnusableModelError
+from wordprior.functions import paths
 from wordprior.functions.count_lines import DOC_COUNTS_FOLDER, TERMS_FOLDER
 from wordprior.operators import counts
 from wordprior.operators.metrics import evaluate_on
@@ -69,14 +70,29 @@ def train_from_folder(
         return write_model(model, version)
 
 
+def check_test_files(spark: SparkSession, corpus_dir: str, model_dir: str) -> DataFrame:
+    """``(label, name, found)``: whether each file of a saved model's test list is still there."""
+    files = corpus.with_found(_test_list(load_model(spark, model_dir), model_dir), corpus_dir)
+    return files.select(
+        paths.top_folder("doc_id").alias("label"), paths.file_name("doc_id").alias("name"), "found"
+    )
+
+
 def evaluate_saved_model(spark: SparkSession, corpus_dir: str, model_dir: str) -> DataFrame:
     """Report how a saved model classifies its held-out files, opening only those.
 
-    Fails if the model or any file of its test list is missing.
+    Fails, before any scoring, if the model or a file of its test list is missing.
+    `check_test_files` then tells all that are.
     """
     model = load_model(spark, model_dir).require_words()
-    if model.split is None:
-        raise UnusableModelError(f"the model in {model_dir} has no test list")
-    test_list = model.split.where("is_test").select("doc_id", "label")
+    test_list = _test_list(model, model_dir)
+    corpus.require_found(corpus.with_found(test_list, corpus_dir))
+    # A file can still go between the check and its reading.
     with corpus.missing_documents_reported():
         return evaluate_on(corpus.read_texts(test_list, corpus_dir), model)
+
+
+def _test_list(model: Model, model_dir: str) -> DataFrame:
+    if model.split is None:
+        raise UnusableModelError(f"the model in {model_dir} has no test list")
+    return model.split.where("is_test").selectExpr("string(doc_id) AS doc_id", "label")

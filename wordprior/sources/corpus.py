@@ -25,7 +25,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
 from wordprior.errors import MissingDocumentError
 from wordprior.functions import paths
@@ -103,6 +103,37 @@ def read_class_lines(spark: SparkSession, root: str, labels: Sequence[str]) -> D
     )
 
 
+def with_found(documents: DataFrame, root: str) -> DataFrame:
+    """Add ``found``: whether a file, even an empty one, lies at the path ``doc_id`` below ``root``.
+
+    Tasks ask for just these paths, so no folder is listed and no file is opened.
+    """
+    spark = documents.sparkSession
+    filesystem, base = open_folder(spark, root)
+
+    def is_file(path: str) -> bool:
+        return filesystem.get_file_info(f"{base}/{path}").is_file
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+            apply = map if filesystem.type_name == "local" else pool.map
+            for batch in batches:
+                found = list(apply(is_file, batch["doc_id"].to_pylist()))
+                yield batch.append_column("found", pa.array(found, pa.bool_()))
+
+    schema = StructType([*documents.schema, StructField("found", BooleanType())])
+    return documents.repartition(task_count(spark), "doc_id").mapInArrow(probe, schema)
+
+
+def require_found(documents: DataFrame) -> None:
+    """Fail if `with_found` missed a file, in one line that names the first."""
+    n_missing, first = documents.where("NOT found").agg(F.count("*"), F.min("doc_id")).first()
+    if n_missing:
+        name = first if first.isprintable() else repr(first)
+        others = f" (and {n_missing - 1} more)" if n_missing > 1 else ""
+        raise MissingDocumentError(f"{_MISSING}{name}{others}")
+
+
 @contextmanager
 def missing_documents_reported() -> Iterator[None]:
     """Turn the failure of a task that did not find its file into a `MissingDocumentError`."""

@@ -30,6 +30,7 @@ from wordprior.sources.locations import Location
 from wordprior.sources.outputs import OutputFolder
 
 _IN_A_RUN = re.compile(f"[^/]+/({DOC_COUNTS_FOLDER}|{TERMS_FOLDER}/[^/]+)/[^/]+")
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 _FILES_PER_TASK = 500
 _PARALLEL_RENAMES = 16
 
@@ -110,24 +111,51 @@ def read_run_lines(spark: SparkSession, runs_folder: str, skip: Collection[str]
     return _numbered(lines, root, _files_with_mark(root, files), *places).where("folder != ''")
 
 
-def read_result_lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
-    """``(path, line)`` of the result files at any depth, and ``line_no`` if ``numbered``.
+def read_single_run(spark: SparkSession, terms_folder: str, doc_counts_folder: str) -> DataFrame:
+    """Like `read_run_lines`, for one run whose two folders have any name and place.
 
-    Paths are relative to the folder.
+    Its ``run_id`` is empty. Fails if a folder is missing or has no result file where one belongs.
     """
+    terms, sizes = _count_folder(spark, terms_folder), _count_folder(spark, doc_counts_folder)
+
+    def lines_of(root: Location, scanned: list[str], depth: int, folder: Column) -> DataFrame:
+        lines = _scan(spark, scanned)
+        files = [path for path in _scanned_paths(lines, root) if path.count("/") == depth - 1]
+        if not files:
+            raise CountFilesError(f"{root} has no file {'<label>/' * (depth - 1)}{RESULT_PREFIX}*")
+        places = (
+            F.lit("").alias("run_id"),
+            F.when(paths.depth() == depth, folder).alias("folder"),
+            paths.file_name().alias("file_name"),
+        )
+        numbered = _numbered(lines, root, _files_with_mark(root, files), *places)
+        return numbered.where("folder IS NOT NULL")
+
+    classes = {f"{terms}/{name}" for name in terms.subfolders()} - {str(sizes)}
+    class_folder = F.concat(F.lit(f"{TERMS_FOLDER}/"), paths.top_folder())
+    doc_counts = lines_of(sizes, [str(sizes)], 1, F.lit(DOC_COUNTS_FOLDER))
+    return doc_counts.union(lines_of(terms, sorted(classes), 2, class_folder))
+
+
+def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, line)`` of the result files at any depth. Paths are relative to the folder."""
+    root = _count_folder(spark, folder)
+    lines = _scan(spark, [str(root)])
+    if marked := _files_with_mark(root, _scanned_paths(lines, root)):
+        return _numbered(lines, root, marked, F.col("path")).drop("line_no")
+    return lines.select(_path_below(root).alias("path"), "line")
+
+
+def _count_folder(spark: SparkSession, folder: str) -> Location:
     root = Location(spark, folder)
     if not root.exists():
         raise FileNotFoundError(f"there is no folder of count files at {folder}")
-    lines = _scan(spark, [str(root)])
-    marked = _files_with_mark(root, _scanned_paths(lines, root))
-    if not numbered and not marked:
-        return lines.select(_path_below(root).alias("path"), "line")
-    found = _numbered(lines, root, marked, F.col("path"))
-    return found if numbered else found.drop("line_no")
+    return root
 
 
 def _scan(spark: SparkSession, folders: list[str]) -> DataFrame:
-    found = spark.read.text(folders, recursiveFileLookup=True, pathGlobFilter=f"{RESULT_PREFIX}*")
+    literal = [_GLOB_SIGN.sub(r"\\\g<0>", folder) for folder in folders]
+    found = spark.read.text(literal, recursiveFileLookup=True, pathGlobFilter=f"{RESULT_PREFIX}*")
     return found.selectExpr(
         "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS line"
     )

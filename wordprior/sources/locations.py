@@ -45,6 +45,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders in a folder."""
+        entries = self._fs.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def total_bytes(self) -> int:
         """The size of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

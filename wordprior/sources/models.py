@@ -14,6 +14,7 @@ from wordprior.runtime import materialize
 from wordprior.sources.outputs import OutputFolder, Version
 
 FORMAT_VERSION = 1
+THRESHOLDS = "thresholds"
 
 
 def save_model(model: Model, model_dir: str) -> Model:
@@ -61,6 +62,7 @@ def write_revision(
     """Write the previous version's model as `revise` would change it, storing only the changes.
 
     Its other tables and notes are carried over, so several jobs can take turns in one folder.
+    Acceptance thresholds are not, since they hold only for the counts that they were learnt with.
     """
     settings = _settings(previous)
     if previous.has("split") or "run_id" in previous.read("term_counts").columns:
@@ -76,7 +78,7 @@ def write_revision(
         require_held(changes, doc_counts, previous.read("term_counts"))
 
     version.notes.update(previous.notes | version.notes)
-    for name in previous.parts.keys() - {"classes"}:
+    for name in previous.parts.keys() - {"classes", THRESHOLDS}:
         version.keep(name, previous)
     version.add_counts("class_sizes", new_docs, ["label"], previous)
     version.add_counts("term_counts", changes.where(is_word()), ["label", "token"], previous)
