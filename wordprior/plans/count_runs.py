@@ -56,7 +56,7 @@ def build_model(spark: SparkSession, terms_dir: str, doc_counts_dir: str, model_
             label = first.folder.partition("/")[2]
             folder = f"{terms_dir}/{label}" if label else doc_counts_dir
             raise CountFilesError(
-                f"line {first.line_no} of {folder}/{first.file_name} has no valid count: "
+                f"some counts are broken: line {first.line_no} of {folder}/{first.file_name} is "
                 f"{first.line!r}; see {version.path('invalid_lines')}"
             )
         model = write_model(count_runs.pooled_model(accepted), version)
