@@ -105,3 +105,13 @@ def test_a_model_without_words_is_not_refined(spark, tmp_path):
     with pytest.raises(UnusableModelError):
         refinement.save_with_thresholds(wordless, docs, tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+def test_the_command_line_refines_a_saved_model_by_the_given_percent(spark, model, tmp_path):
+    saved, held_out, out = (str(tmp_path / name) for name in ("model", "held_out", "out"))
+    save_model(model, saved)
+    documents(spark, [("a", "x"), ("b", "x")]).write.parquet(held_out)
+    assert main(["learn-thresholds", saved, held_out, out, "--percent", "50"]) == 0
+    assert_rows(read_output(spark, out, "thresholds"), [("a", LN_2)])
+    assert main(["merge-classes", saved, held_out, out, "--percent", "51"]) == 0
+    assert_rows(read_output(spark, out, "merged_labels"), zip("abc", "abc"))
