@@ -1,12 +1,14 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, edit, prose, table, with_clashes
 from wordprior.llm.jaccard_join import JaccardJoin, drop_near_duplicates
+from wordprior.llm.steps import map_groups
 from wordprior.operators.components import connected_components
 from wordprior.runtime import BROADCAST_SETTING
 
@@ -53,6 +55,24 @@ def test_large_tiles_are_cut_into_blocks_without_losing_links(spark, setting, bu
         assert_like_brute_force(spark, copies + footed, block_shingles=2000)
 
 
+def test_texts_that_only_share_a_passage_do_not_go_whole_to_every_block(
+    spark, setting, monkeypatch
+):
+    compare, n_sent = JaccardJoin._compare, []
+
+    def counting(self, placed, all_pairs):
+        n_sent.append(placed.select("doc_id").distinct().count())
+        return compare(self, placed, all_pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    texts = [f"{prose(seed, 70)} {prose(1000, 40)}" for seed in range(150)]
+    rows = list(enumerate([*texts, *(edit(text, 1, 1) for text in texts[:3])]))
+    with setting(BROADCAST_SETTING, 1):
+        found = JaccardJoin(table(spark, rows), block_shingles=500).components()
+    assert_rows(found, brute_force(rows, 5, 80)[1])
+    assert n_sent[0] > 100 and n_sent[1] <= 6
+
+
 def test_other_widths_and_thresholds(spark):
     texts = [prose(seed, seed % 30, vocabulary=6) for seed in range(90)]
     assert_like_brute_force(spark, texts, width=2, percent=45)
@@ -64,6 +84,21 @@ def test_a_long_chain_becomes_one_component(spark):
     assert_rows(connected_components(links), [(min(ids), i) for i in ids if i != min(ids)])
 
 
+def test_small_groups_share_a_call_and_none_is_cut(spark, setting):
+    def describe(rows, bounds):
+        groups = [rows["id"][start:end].to_pylist() for start, end in pairwise(bounds)]
+        return pa.record_batch({"groups": [groups]})
+
+    rows = spark.range(2000).selectExpr("id", "least(id div 4, 400) a", "id % 2 b", "array(id) c")
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", 75):
+        found = map_groups(rows, ["a", "b"], "id", "c", describe, "groups array<array<long>>")
+        calls = [row.groups for row in found.collect()]
+    small = [[i, i + 2] for i in range(1600) if i % 4 < 2]
+    large = [list(range(first, 2000, 2)) for first in (1600, 1601)]
+    assert sorted(group for call in calls for group in call) == small + large
+    assert len(calls) < 50
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(5, 100), prose(6, 100)
     rows = [(3, text), (2, edit(text, 1, 1)), (7, other), (7, other), (7, "a"), (8, other)]

@@ -12,11 +12,12 @@ No step loses a similar pair. Shingles are compared as 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprior.llm import batches
@@ -30,8 +31,8 @@ from wordprior.llm.shingles import (
     shingle_sets,
     signature,
 )
-from wordprior.llm.steps import finish_step
-from wordprior.llm.tiles import TILE, block_capacity, sketch_texts, tile_members
+from wordprior.llm.steps import finish_step, map_groups
+from wordprior.llm.tiles import TILE, block_capacity, signature_capacity, sketch_texts, tile_members
 from wordprior.operators.components import connected_components
 from wordprior.operators.id_sets import IdSet
 from wordprior.runtime import materialize
@@ -40,6 +41,7 @@ WIDTH = 5
 PERCENT = 80
 BLOCK_SHINGLES = 1 << 18
 
+_CELL = [*TILE, "one", "two"]
 _LINK = pa.struct({"low": pa.int64(), "high": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -62,6 +64,7 @@ class JaccardJoin:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent above 0 and at most 100")
         self._percent, self._capacity = percent, block_capacity(block_shingles)
+        self._signature_capacity = signature_capacity(block_shingles)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         self._sketches = materialize(sketch_texts(texts, width, percent))
         linkable = self._sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -77,7 +80,7 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every linked pair of representatives, as ids ``low`` < ``high`` and their ``jaccard``."""
         members = self._members.withColumns({"label": F.col("doc_id"), "settled": F.lit(False)})
-        links = self._compare(self._block_pairs(members), all_pairs=True)
+        links = self._compare(_block_pairs(members, self._capacity), all_pairs=True)
         return links.groupBy("low", "high").agg(F.max("jaccard").alias("jaccard"))
 
     def components(self) -> DataFrame:
@@ -85,7 +88,8 @@ class JaccardJoin:
 
         Sets that are already connected are not compared. Each block is first compared within itself
         and with its tile's most typical set, which connects most of a large group of near copies in
-        linear time. Only the sets left over are then compared with all other blocks.
+        linear time. Only the sets left over are then compared with all other blocks: by their
+        signatures alone, and whole only if these allow a link.
         """
         members = self._members.withColumn("label", F.col("doc_id"))
         links = self._compare(self._own_blocks(members), all_pairs=False).select("low", "high")
@@ -96,7 +100,8 @@ class JaccardJoin:
         if not large.isEmpty():
             labelled = _label(_label(large, roots, "doc_id", "label"), roots, "lead", "core")
             members = materialize(labelled.withColumn("settled", F.col("label") == F.col("core")))
-            links = finish_step(self._compare(self._block_pairs(members), all_pairs=False))
+            placed = _block_pairs(self._screen(members), self._capacity)
+            links = finish_step(self._compare(placed, all_pairs=False))
             if not links.isEmpty():
                 roots = connected_components(roots.unionByName(links.select("low", "high")))
         rows = self._sketches.select("doc_id", "n_shingles")
@@ -110,29 +115,29 @@ class JaccardJoin:
         placed = members.withColumn("block", F.explode(blocks))
         return placed.withColumn("partner", F.col("block"))
 
-    def _block_pairs(self, members: DataFrame) -> DataFrame:
-        """Send each set to a cell for every block that it must meet; settled ones need not meet."""
-        draw, settled = F.xxhash64("doc_id"), F.col("settled")
-        open_sets = members.where(~settled).groupBy(*TILE).agg(F.count("*").alias("n_open"))
-        n_open = F.ceil(F.col("n_open") / self._capacity)
-        n_settled = F.ceil((F.col("n_members") - F.col("n_open")) / self._capacity)
-        block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-        n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
-        placed = members.join(open_sets, TILE).withColumn("block", block)
-        return placed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    def _screen(self, members: DataFrame) -> DataFrame:
+        """The tiles with only those sets whose signature allows a link to another label."""
+        signatures = self._sketches.where("n_shingles > 0")["doc_id", "n_shingles", "signature"]
+        signatures = IdSet(members).select(signatures).distinct()
+        passing = map_groups(
+            _cells(_block_pairs(members, self._signature_capacity)).join(signatures, "doc_id"),
+            _CELL,
+            "n_shingles",
+            "signature",
+            partial(_screen_cells, percent=self._percent),
+            "anchor long, band long, doc_id long",
+        )
+        kept = finish_step(members.drop("n_members").join(passing.distinct(), passing.columns))
+        return kept.join(kept.groupBy(*TILE).agg(F.count("*").alias("n_members")), TILE)
 
     def _compare(self, placed: DataFrame, all_pairs: bool) -> DataFrame:
-        percent = self._percent
-
-        def compare(cell: pa.Table) -> pa.Table:
-            return _compare_cell(cell, percent, all_pairs)
-
-        ends = F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("two")
-        return (
-            placed.select(*TILE, *ends, "block", "doc_id", "label", "host")
-            .join(self._sets, "doc_id")
-            .groupBy(*TILE, "one", "two")
-            .applyInArrow(compare, "low long, high long, jaccard double")
+        return map_groups(
+            _cells(placed).join(self._sets, "doc_id").withColumn("n_shingles", F.size("shingles")),
+            _CELL,
+            "n_shingles",
+            "shingles",
+            partial(_compare_cells, percent=self._percent, all_pairs=all_pairs),
+            "low long, high long, jaccard double",
         )
 
 
@@ -170,32 +175,69 @@ def _sets_of(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
     return wanted.mapInArrow(compute, "doc_id long, shingles array<long>, signature array<long>")
 
 
-def _compare_cell(cell: pa.Table, percent: int, all_pairs: bool) -> pa.Table:
-    """All links between the cell's two blocks, or just enough to connect the same labels."""
-    by_size = pc.sort_indices(pc.list_value_length(cell["shingles"]))
-    rows = cell.take(by_size).combine_chunks().to_batches()[0]
+def _block_pairs(members: DataFrame, capacity: Column) -> DataFrame:
+    """Send each set to a cell for every block that it must meet; settled ones need not meet."""
+    draw, settled = F.xxhash64("doc_id"), F.col("settled")
+    open_sets = members.where(~settled).groupBy(*TILE).agg(F.count("*").alias("n_open"))
+    n_open = F.ceil(F.col("n_open") / capacity)
+    n_settled = F.ceil((F.col("n_members") - F.col("n_open")) / capacity)
+    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
+    placed = members.join(open_sets, TILE).withColumn("block", block)
+    return placed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+
+
+def _cells(placed: DataFrame) -> DataFrame:
+    """Name each row's cell by its two blocks, the lower one first."""
+    ends = F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("two")
+    return placed.select(*TILE, *ends, "block", "doc_id", "label", "host")
+
+
+def _screen_cells(rows: pa.RecordBatch, bounds: list[int], percent: int) -> pa.RecordBatch:
+    """The sets that signatures do not keep from a link between their cell's two blocks."""
+    words, offsets = batches.flat_lists(rows["signature"])
+    one_block, passing = np.equal(rows["one"], rows["two"]), np.zeros(len(rows), bool)
+    columns = [np.asarray(rows[name]) for name in ("n_shingles", "block", "label", "host")]
+    for start, end in pairwise(bounds):
+        sizes, blocks, labels, hosts = (column[start:end] for column in columns)
+        signatures, passed = Signatures(words, offsets[start : end + 1], sizes), passing[start:end]
+        for host in np.flatnonzero(hosts[:-1]):
+            may_meet = one_block[start] | (blocks[host:] != blocks[host])
+            wanted = may_meet & (labels[host:] != labels[host]) & ~(passed[host:] & passed[host])
+            if len(others := signatures.may_link(host, host + np.flatnonzero(wanted), percent)):
+                passed[host] = passed[others] = True
+    return rows.select([*TILE, "doc_id"]).filter(passing)
+
+
+def _compare_cells(
+    rows: pa.RecordBatch, bounds: list[int], percent: int, all_pairs: bool
+) -> pa.RecordBatch:
+    """All links between each cell's two blocks, or just enough to connect the same labels."""
     shingles, offsets = batches.flat_lists(rows["shingles"])
-    sets, sizes = np.split(shingles, offsets[1:-1]), np.diff(offsets)
-    signatures = Signatures(rows["signature"], sizes)
-    blocks, given = rows["block"].to_numpy(), rows["label"].to_numpy()
-    one_block = rows["one"][0] == rows["two"][0]
-    labels, links = given.copy(), []
-    for host in np.flatnonzero(rows["host"][:-1]):
-        wanted = (labels[host:] != labels[host]) & (one_block | (blocks[host:] != blocks[host]))
-        others = signatures.may_link(host, host + np.flatnonzero(wanted), percent)
-        while len(others):
-            other, others = others[0], others[1:]
-            shared, both = overlap(sets[host], sets[other]), sizes[host] + sizes[other]
-            if not is_similar(shared, both, percent):
-                continue
-            low, high = sorted((labels[host], labels[other]))
-            if all_pairs:
-                links.append((low, high, shared / (both - shared)))
-            else:
-                labels[labels == high] = low
-                others = others[labels[others] != low]
-    links += [(low, high, None) for low, high in set(zip(labels, given)) if low < high]
-    return pa.Table.from_struct_array(pa.array(links, _LINK))
+    words, word_offsets = batches.flat_lists(rows["signature"])
+    columns = [np.split(shingles, offsets[1:-1]), np.diff(offsets)]
+    columns += [np.asarray(rows[name]) for name in ("block", "label", "host")]
+    one_block, links = np.equal(rows["one"], rows["two"]), []
+    for start, end in pairwise(bounds):
+        sets, sizes, blocks, given, hosts = (column[start:end] for column in columns)
+        signatures, labels = Signatures(words, word_offsets[start : end + 1], sizes), given.copy()
+        for host in np.flatnonzero(hosts[:-1]):
+            may_meet = one_block[start] | (blocks[host:] != blocks[host])
+            wanted = may_meet & (labels[host:] != labels[host])
+            others = signatures.may_link(host, host + np.flatnonzero(wanted), percent)
+            while len(others):
+                other, others = others[0], others[1:]
+                shared, both = overlap(sets[host], sets[other]), sizes[host] + sizes[other]
+                if not is_similar(shared, both, percent):
+                    continue
+                low, high = sorted((labels[host], labels[other]))
+                if all_pairs:
+                    links.append((low, high, shared / (both - shared)))
+                else:
+                    labels[labels == high] = low
+                    others = others[labels[others] != low]
+        links += [(low, high, None) for low, high in set(zip(labels, given)) if low < high]
+    return pa.RecordBatch.from_struct_array(pa.array(links, _LINK))
 
 
 def _label(rows: DataFrame, roots: DataFrame, id_column: str, name: str) -> DataFrame:

@@ -59,14 +59,15 @@ class Signatures:
     """The signatures of some sets of similar size, folded to the narrowest width among them.
 
     Shared shingles cancel, so two signatures differ in at most as many bits as their sets do in
-    shingles (Sandes, Teodoro and Melo, 2020). That bounds the overlap from above.
+    shingles (Sandes, Teodoro and Melo, 2020). That bounds the overlap from above. Each signature
+    lies in ``words`` between two of the ``offsets``.
     """
 
-    def __init__(self, signatures: pa.Array, sizes: np.ndarray):
-        words, offsets = batches.flat_lists(signatures)
-        width = np.diff(offsets).min()
-        rows = words.view(np.uint64).reshape(-1, width)
-        self._bitmaps, self._sizes = np.bitwise_xor.reduceat(rows, offsets[:-1] // width), sizes
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, sizes: np.ndarray):
+        width = (offsets[1:] - offsets[:-1]).min()
+        rows = words[offsets[0] : offsets[-1]].view(np.uint64).reshape(-1, width)
+        self._bitmaps = np.bitwise_xor.reduceat(rows, (offsets[:-1] - offsets[0]) // width)
+        self._sizes = sizes
 
     def may_link(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
         """Those of ``others`` that sizes and bit counts do not rule out, the likeliest first."""

@@ -1,18 +1,20 @@
-"""Two ways to run a step: over bounded pieces of rows, and with its shuffles released after it."""
+"""Ways to run a step: over bounded pieces of rows or groups, and releasing its shuffles after."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from wordprior.llm.batches import PIECE_BYTES, row_pieces
+from wordprior.llm.batches import PIECE_BYTES, row_pieces, run_bounds
 from wordprior.runtime import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PIECE_ELEMENTS = 1 << 18
 
 
 def map_pieces(
@@ -40,6 +42,34 @@ def map_pieces(
     return table.toDF(*(f"c{i}" for i in range(len(names)))).mapInArrow(extend, result)
 
 
+def map_groups(
+    table: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    bulk: str,
+    compute: Callable[[pa.RecordBatch, list[int]], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply ``compute`` to whole groups, many at a time, as a call costs more than a small group.
+
+    It gets their rows, each group sorted by ``order``, and the offsets between which the groups
+    lie. ``keys`` are numbers and never null. The lists in ``bulk`` bound the size of a call.
+    """
+
+    def apply(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for piece in row_pieces(rows, _PIECE_ELEMENTS, bulk):
+            held = pa.concat_batches([*unfinished, piece])
+            changes = np.concatenate([run_bounds(held[key].to_numpy()) for key in keys])
+            bounds = np.unique(changes)[:-1].tolist()
+            if bounds[-1]:
+                yield compute(held[: bounds[-1]], bounds)
+            unfinished = [held[bounds[-1] :]]
+        yield from (compute(last, [0, len(last)]) for last in unfinished)
+
+    return table.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(apply, schema)
+
+
 def finish_step(table: DataFrame) -> DataFrame:
     """Store a table in the shared folder, and have Spark release the shuffles behind it at once."""
     settings = table.sparkSession.conf

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wordprior.llm import batches
 from wordprior.llm.shingles import Signatures, as_lists, shingle_sets, signature
-from wordprior.llm.steps import finish_step
+from wordprior.llm.steps import finish_step, map_groups
 from wordprior.runtime import broadcast_budget
 
 TILE = ["anchor", "band"]
@@ -91,16 +92,15 @@ def tile_members(sketches: DataFrame, percent: int, block_shingles: int) -> Data
         .withColumn("host", (F.col("band") == own_band) & enough_follows)
     )
 
-    def split(tile: pa.Table) -> pa.Table:
-        return _split_tile(tile, percent)
-
-    fits = F.col("n_members") <= block_capacity(_SIGNATURES_PER_SET * block_shingles)
+    fits = F.col("n_members") <= signature_capacity(block_shingles)
     signatures = sketches.select("doc_id", "n_shingles", "signature").distinct()
-    groups = (
-        members.where(fits)
-        .join(signatures, ["doc_id", "n_shingles"])
-        .groupBy(*TILE)
-        .applyInArrow(split, "doc_id long, band long, at int, host boolean, anchor long")
+    groups = map_groups(
+        members.where(fits).drop("n_members", "lead").join(signatures, ["doc_id", "n_shingles"]),
+        TILE,
+        "n_shingles",
+        "signature",
+        partial(_split_tiles, percent=percent),
+        "doc_id long, band long, at int, host boolean, anchor long",
     )
     regrouped = groups.union(members.where(~fits).select(groups.columns)).groupBy("doc_id", *TILE)
     once = regrouped.agg(F.min("at").alias("at"), F.bool_or("host").alias("host"))
@@ -113,6 +113,11 @@ def block_capacity(block_shingles: int) -> Column:
     return F.least(F.greatest(fitting, F.lit(2)), F.lit(_BLOCK_SETS))
 
 
+def signature_capacity(block_shingles: int) -> Column:
+    """How many signatures of a row's band take about as much room as a block of its sets."""
+    return block_capacity(_SIGNATURES_PER_SET * block_shingles)
+
+
 def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
     """The shingles that recur most, as many as fit the broadcast budget, with their anchors.
 
@@ -180,16 +185,19 @@ def _with_totals(members: DataFrame) -> DataFrame:
     return finish_step(members.join(tiles.where("n_members > 1 AND lead IS NOT NULL"), TILE))
 
 
-def _split_tile(tile: pa.Table, percent: int) -> pa.Table:
+def _split_tiles(sets: pa.RecordBatch, bounds: list[int], percent: int) -> pa.RecordBatch:
     """The sets that may have a link, each anchored at the first document of its connected group."""
-    sets = tile.sort_by("n_shingles").combine_chunks().to_batches()[0]
-    signatures = Signatures(sets["signature"], sets["n_shingles"].to_numpy())
-    ids = sets["doc_id"].to_numpy()
-    anchors = ids.copy()
-    for host in np.flatnonzero(sets["host"][:-1]):
-        others = host + np.flatnonzero(anchors[host:] != anchors[host])
-        if len(others) and len(found := signatures.may_link(host, others, percent)):
-            joined = anchors[np.append(found, host)]
-            anchors[np.isin(anchors, joined)] = joined.min()
+    words, offsets = batches.flat_lists(sets["signature"])
+    ids, sizes, hosts = (np.asarray(sets[name]) for name in ("doc_id", "n_shingles", "host"))
+    all_anchors, linked = ids.copy(), np.zeros(len(ids), bool)
+    for start, end in pairwise(bounds):
+        signatures = Signatures(words, offsets[start : end + 1], sizes[start:end])
+        anchors = all_anchors[start:end]
+        for host in np.flatnonzero(hosts[start : end - 1]):
+            others = host + np.flatnonzero(anchors[host:] != anchors[host])
+            if len(others) and len(found := signatures.may_link(host, others, percent)):
+                joined = anchors[np.append(found, host)]
+                group = np.isin(anchors, joined)
+                anchors[group], linked[start:end][group] = joined.min(), True
     kept = {name: sets[name] for name in ("doc_id", "band", "at", "host")}
-    return pa.table(kept | {"anchor": anchors}).filter(np.isin(anchors, anchors[anchors != ids]))
+    return pa.record_batch(kept | {"anchor": all_anchors}).filter(linked)
