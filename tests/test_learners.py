@@ -3,18 +3,24 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.compare import assert_rows, rows_of
 from wordprior import Settings, fit
 from wordprior.errors import NotConvergedError
-from wordprior.functions.text import HASH_BUCKETS
+from wordprior.functions.text import HASH_BUCKETS, words
 from wordprior.operators import learners
 from wordprior.operators.changes import label_from_reviews
+from wordprior.operators.word_space import WordSpace
 from wordprior.queries import unlabelled, variants
 from wordprior.queries.inputs import incoming_docs
+from wordprior.runtime import shared_folder
 from wordprior.sources.tables import read_table
 
 SPLIT_SCHEMA = "doc_id long, label string, text string, is_test boolean"
@@ -102,6 +108,35 @@ def test_training_that_misses_its_tolerance_fails(spark):
         )
 
 
+def test_more_iterations_keep_no_more_tables_on_disk(spark):
+    rows = [(i, "abc"[i % 3], f"x{i % 2} y{i % 5} z{i % 7}", False) for i in range(40)]
+    docs = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    folder = Path(urlparse(shared_folder(spark)).path)
+
+    def tables_kept(n_iterations):
+        before = set(folder.iterdir())
+        with pytest.raises(NotConvergedError):
+            learners.predict_by_least_squares(docs, tolerance=0, max_iterations=n_iterations)
+        return len(set(folder.iterdir()) - before)
+
+    assert tables_kept(4) <= tables_kept(0) <= 4
+
+
+def test_blocks_of_documents_give_the_exact_ridge_weights(spark, monkeypatch):
+    monkeypatch.setattr("wordprior.operators.word_blocks.BLOCK_BYTES", 700)
+    holds = np.random.default_rng(0).random((30, 6)) < [1, 0.7, 0.5, 0.3, 0.2, 0.1]
+    rows = [(i, " ".join(map(str, np.flatnonzero(h))), i % 3) for i, h in enumerate(holds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, slot int")
+    space = WordSpace.of(docs.withColumn("importance", F.lit(1.0)), words())
+    found = learners._solve_ridge(space, 3, 0.5, 1e-9, 10).rows.orderBy("token").collect()
+
+    rarity = 1 + np.log(len(holds) / holds.sum(axis=0))
+    vectors = holds * rarity / np.linalg.norm(holds * rarity, axis=1, keepdims=True)
+    targets = np.eye(3)[np.arange(len(holds)) % 3]
+    exact = np.linalg.solve(vectors.T @ vectors + 0.5 * np.eye(6), vectors.T @ targets)
+    np.testing.assert_allclose([row.weights for row in found], exact * rarity[:, None], atol=1e-8)
+
+
 def test_clusters_follow_the_reviews_whatever_the_partitioning(spark, sample_dir):
     found = unlabelled.cluster_unlabelled_documents(spark, sample_dir)
     again = learners.cluster_documents(incoming_docs(spark, sample_dir).repartition(3))

@@ -21,8 +21,16 @@ from wordprior.operators.lookup import LookupTable
 from wordprior.operators.split import DEFAULT_SEED
 from wordprior.operators.tokens import tokenize
 from wordprior.operators.vectors import sum_vectors, vector_total
+from wordprior.operators.word_blocks import WordBlocks
 from wordprior.operators.word_space import WordSpace, held_words
-from wordprior.runtime import broadcast_if_small, collect_summary, materialize_observing, row_bytes
+from wordprior.runtime import (
+    broadcast_if_small,
+    collect_summary,
+    keeping_partitions,
+    materialize_observing,
+    row_bytes,
+)
+from wordprior.scratch import Shelf
 
 UNCLUSTERED = -1
 
@@ -103,6 +111,7 @@ def _solve_ridge(
     """``(token, weights)`` by conjugate gradients, preconditioned with the diagonal.
 
     The weights have the words' rarity folded in, which moves it from the vectors to the penalty.
+    This uses the space up. Only the newest state is kept, so more iterations take no more disk.
     """
     pull, mass = F.expr("importance * scale"), F.expr("importance * scale * scale")
     held = held_words(space.docs, ["slot", "importance", "scale"]).withColumn("pull", pull)
@@ -115,35 +124,38 @@ def _solve_ridge(
     state = targets.join(space.vocabulary.rows, "token").withColumns(
         {"penalty": penalty, "mass": F.col("mass") + penalty, "weights": zeros, "direction": zeros}
     )
+    blocks, states, changes = WordBlocks(space, mass, width), Shelf(), Shelf()
+    state, _ = states.store(state.join(blocks.places(), "token"))
+    space.shelf.clear()
+    state = blocks.by_token(state)
     gradients: list[float] = []
     for _ in range(max_iterations + 1):
-        state, seen = materialize_observing(
-            state,
-            gradient=F.sum(_dot("residual", "residual") / F.col("mass")),
-            n_bytes=F.sum(row_bytes(state.select("token", "uses", "weights"))),
-        )
+        with keeping_partitions(state.sparkSession):
+            state, seen = states.store(
+                state,
+                gradient=F.sum(_dot("residual", "residual") / F.col("mass")),
+                n_bytes=F.sum(row_bytes(state.select("token", "uses", "weights"))),
+            )
+        changes.clear()
         gradients.append(seen["gradient"])
         if gradients[-1] <= tolerance**2 * gradients[0]:
+            blocks.clear()
             return LookupTable(state.select("token", "uses", "weights"), n_bytes=seen["n_bytes"])
 
         carry = gradients[-1] / gradients[-2] if len(gradients) > 1 else 0.0
         direction = F.zip_with("residual", "direction", lambda r, d: r / F.col("mass") + carry * d)
         state = state.withColumn("direction", direction)
-        trial = state.select("token", "uses", F.col("direction").alias("weights"))
-        projected = space.project(LookupTable(trial, n_bytes=seen["n_bytes"]), width)
-        spread = held_words(projected.withColumn("mass", mass), ["mass", "scores"])
-        echoes = sum_vectors(spread, ["token"], width, "get(scores, {i}) * mass", "change")
-        change = _plus("change", F.col("penalty"), "direction")
-        state, seen = materialize_observing(
-            state.join(echoes, "token").withColumn("change", change),
-            curvature=F.sum(_dot("direction", "change")),
-        )
+        product = blocks.multiply(state, "direction", "penalty", "change")
+        with keeping_partitions(state.sparkSession):
+            change, seen = changes.store(product, curvature=F.sum("dot"))
         step = gradients[-1] / seen["curvature"]
         moved = {
             "weights": _plus("weights", step, "direction"),
             "residual": _plus("residual", -step, "change"),
         }
-        state = state.withColumns(moved).drop("change")
+        # Unless Spark sees that the tokens are distinct, each join squares its estimate of size.
+        change = change.dropDuplicates(["token"]).hint("merge")
+        state = state.join(change, "token").withColumns(moved).drop("change", "dot")
     raise NotConvergedError(f"training missed its tolerance after {max_iterations} iterations")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.operators.lookup import LookupTable, count_uses
-from wordprior.runtime import materialize, materialize_observing
+from wordprior.scratch import Shelf
 
 
 @dataclass(frozen=True)
@@ -23,16 +23,19 @@ class WordSpace:
     Attributes:
         docs: ``(doc_id, words, scale)`` and any further columns, stored.
         vocabulary: ``(token, uses, rarity)``, stored.
+        shelf: Where ``docs`` lies; clear it once they are no longer needed.
     """
 
     docs: DataFrame
     vocabulary: LookupTable
+    shelf: Shelf
 
     @classmethod
     def of(cls, docs: DataFrame, tokens: Column) -> WordSpace:
         """The space of the distinct ``tokens`` of each ``text``, which is read once."""
         listed = docs.withColumn("words", F.array_distinct(tokens)).drop("text")
-        listed, seen = materialize_observing(listed, n_docs=F.count("*"))
+        shelf = Shelf()
+        listed, seen = shelf.store(listed, n_docs=F.count("*"))
         rarity = 1 + F.log(seen["n_docs"] / F.col("uses"))
         held = held_words(listed)
         vocabulary = LookupTable(count_uses(held).withColumn("rarity", rarity)).stored()
@@ -41,7 +44,8 @@ class WordSpace:
             .groupBy("doc_id")
             .agg((F.sum(F.col("rarity") ** 2) ** -0.5).alias("scale"))
         )
-        return cls(materialize(listed.join(scales, "doc_id")), vocabulary)
+        scaled, _ = shelf.store(listed.join(scales, "doc_id"))
+        return cls(scaled, vocabulary, shelf)
 
     def project(self, table: LookupTable, width: int) -> DataFrame:
         """``docs`` with ``scores``, the sum of the table's ``weights`` over each one's words."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql.types import ArrayType, StringType
 from wordprior.errors import TooManyRowsError, WordpriorError
 
 BROADCAST_SETTING = "spark.wordprior.broadcastBytes"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 MAX_SUMMARY_ROWS = 200_000
 
@@ -66,6 +69,23 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def keeping_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block whose materialized tables remember how they are dealt out and sorted."""
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    return changed_setting(spark, _ADAPTIVE_SETTING, "false")
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
@@ -75,13 +95,8 @@ def materialize(table: DataFrame) -> DataFrame:
 def materialize_by(table: DataFrame, key: str) -> DataFrame:
     """Materialize a table dealt out and sorted by a key, so that joins on it leave it in place."""
     spark = table.sparkSession
-    before = spark.conf.get(_ADAPTIVE_SETTING)
-    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
-    spark.conf.set(_ADAPTIVE_SETTING, "false")
-    try:
+    with keeping_partitions(spark):
         return materialize(table.repartition(task_count(spark), key).sortWithinPartitions(key))
-    finally:
-        spark.conf.set(_ADAPTIVE_SETTING, before)
 
 
 def materialize_observing(table: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
