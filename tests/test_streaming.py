@@ -1,6 +1,7 @@
 """Each stream is fed in waves and restarted between them, and must end with the batch result."""
 
 import os
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -203,6 +204,29 @@ def test_the_matrix_uses_the_last_timely_review(spark, odd_rows, model_dir, pred
     assert_rows(read_output(spark, out, "confusion"), [(*key, n) for key, n in cells.items()])
 
 
+def assert_runs_no_python(query, capsys):
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("InPandas|InArrow|EvalPython", plan)
+
+
+def test_the_matrix_follows_corrections_without_python_per_document(
+    spark, model_dir, odd_rows, predicted, tmp_path, capsys
+):
+    docs, labels = Inbox(spark, tmp_path, "incoming_docs"), Inbox(spark, tmp_path, "doc_reviews")
+    (i, _, text, *_), out = odd_rows["incoming_docs"][0], tmp_path / "out"
+    doc, edge = (i, None, text, None, START), START + timedelta(hours=168)
+    for arrivals, wave, expected in [
+        ([], [(1, i, "a", START), (2, i, "late", edge + timedelta(microseconds=1))], []),
+        ([doc, doc], [], ["a"]),
+        ([doc], [(3, i, "b", edge), (1, i, "a", START)], ["b"]),
+    ]:
+        query = reviews.track_confusion(docs.land(arrivals), labels.land(wave), model_dir, out)
+        query.awaitTermination()
+        assert_rows(read_output(spark, out, "confusion"), [(x, predicted[i], 1) for x in expected])
+    assert_runs_no_python(query, capsys)
+
+
 def test_a_failed_batch_is_applied_once_and_old_counts_go(spark, tmp_path, setting):
     inbox, out = Inbox(spark, tmp_path, "model_classes"), tmp_path / "out"
     for _ in range(3):

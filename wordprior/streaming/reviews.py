@@ -2,7 +2,8 @@
 
 A document's label is that of its last review. Either side may arrive first, and a correction has
 to take back what the earlier label added, which a stream-stream join cannot do. Spark's state store
-therefore keeps each document's text and label, and a batch touches only the ids that it brings.
+therefore keeps each document's text and reviews, and gives the present label of the ids that a
+batch brings. The table ``counted_labels`` of the output tells what they counted under until then.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from wordprior.operators.counts import add_counts
+from wordprior.operators.id_sets import IdSet
 from wordprior.operators.tokens import tokenize_whitespace
+from wordprior.runtime import materialize
 from wordprior.sources.outputs import OutputFolder, Version
 from wordprior.streaming.classify import serving_scorer
 from wordprior.streaming.sink import UNTIL_CAUGHT_UP, Trigger, publish_batches
@@ -25,6 +29,7 @@ from wordprior.streaming.sink import UNTIL_CAUGHT_UP, Trigger, publish_batches
 REVIEW_WINDOW_HOURS = 168
 
 _MICROS_PER_HOUR = 3_600_000_000
+_COUNTED = "counted_labels"
 _EVENT = ["is_review", "moment", "review_id", "payload"]
 _STATE = "received long, text string, moments array<long>, ids array<long>, labels array<string>"
 
@@ -46,15 +51,20 @@ def track_confusion(
     serving = models.version(begun.notes["model_version"]) if begun else models.current()
     scorer = serving_scorer(serving)
 
-    def apply_batch(moves: DataFrame, previous: Version | None, version: Version) -> None:
+    def apply_batch(labelled: DataFrame, previous: Version | None, version: Version) -> None:
+        moves = _record_moves(labelled, previous, version)
         predictions = scorer.predict(moves, keep=["label", "n"])
         changes = predictions.select("label", "predicted", F.col("n").alias("n_docs"))
         version.notes["model_version"] = serving.number
         version.add_counts("confusion", changes, ["label", "predicted"], previous)
 
     timed = docs.where("received_at IS NOT NULL"), reviews.where("reviewed_at IS NOT NULL")
-    moves = _label_moves(*timed, REVIEW_WINDOW_HOURS)
-    return publish_batches(moves, output_dir, apply_batch, trigger)
+    received, window = F.col("doc.received"), REVIEW_WINDOW_HOURS * _MICROS_PER_HOUR
+    # Until the document has come, any review may turn out to count.
+    known = _gather(*timed, F.collect_set("review"), received=F.unix_micros("received_at"))
+    timely = F.filter("kept", lambda review: F.abs(review["moment"] - received) <= window)
+    labelled = _labelled(known, F.array_max(timely))
+    return publish_batches(labelled, output_dir, apply_batch, trigger, "update")
 
 
 def train_from_reviews(
@@ -71,6 +81,41 @@ def train_from_reviews(
     return publish_batches(moves, output_dir, apply_batch, trigger)
 
 
+def _gather(docs: DataFrame, reviews: DataFrame, kept: Column, **fields: Column) -> DataFrame:
+    """``(doc_id, doc, kept)``: each id's text with ``fields``, and an aggregate of its ``review``.
+
+    Spark merges copies where they are read, so that a flood of them does not land on one task.
+    """
+    text = F.coalesce("text", F.lit("")).alias("text")
+    doc = F.struct(text, *(value.alias(name) for name, value in fields.items()))
+    review = F.struct(F.unix_micros("reviewed_at").alias("moment"), "review_id", "label")
+    verdicts = reviews.where("label IS NOT NULL").select("doc_id", review.alias("review"))
+    return (
+        docs.select("doc_id", doc.alias("doc"))
+        .unionByName(verdicts, allowMissingColumns=True)
+        .where("doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.first("doc", ignorenulls=True).alias("doc"), kept.alias("kept"))
+    )
+
+
+def _labelled(known: DataFrame, review: Column) -> DataFrame:
+    """``(doc_id, label, text)`` of the documents that have come and have such a review."""
+    return known.select("doc_id", review["label"].alias("label"), "doc.text").dropna()
+
+
+def _record_moves(labelled: DataFrame, previous: Version | None, version: Version) -> DataFrame:
+    """``(doc_id, label, n, text)`` as labels change: ``n`` is 1 for the new one, -1 for the old."""
+    moves = labelled.selectExpr("doc_id", "label", "1L AS n")
+    if previous and _COUNTED in previous.parts:
+        counted = IdSet(labelled).select(previous.read(_COUNTED))
+        moves = materialize(
+            add_counts(moves, counted.withColumn("n", -F.col("n")), ["doc_id", "label"])
+        )
+    version.append(_COUNTED, moves, previous)
+    return moves.join(labelled.drop("label"), "doc_id")
+
+
 def _label_moves(docs: DataFrame, reviews: DataFrame, window_hours: float) -> DataFrame:
     """``(doc_id, label, text, n)`` as labels change: ``n`` is 1 for the new one, -1 for the old."""
 

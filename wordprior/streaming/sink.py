@@ -26,12 +26,17 @@ KEPT_VERSIONS_SETTING = "spark.wordprior.keptVersions"
 
 
 def publish_batches(
-    stream: DataFrame, output_dir: str, apply_batch: ApplyBatch, trigger: Trigger = UNTIL_CAUGHT_UP
+    stream: DataFrame,
+    output_dir: str,
+    apply_batch: ApplyBatch,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that calls ``apply_batch(rows, previous, version)`` to write each next version.
 
     A version records its batch number. After a stop Spark delivers the last batch again, and it is
     applied only if its version was not published. The stream's progress lies in the folder too.
+    ``mode`` is Spark's output mode: with ``"update"``, an aggregate gives the rows a batch touched.
     """
     spark = stream.sparkSession
     output = OutputFolder(spark, output_dir)
@@ -47,11 +52,15 @@ def publish_batches(
                 apply_batch(rows, previous, version)
             own_tables.advance_to(version)
 
-    return for_each_batch(stream, str(output.root / "_progress"), handle, trigger)
+    return for_each_batch(stream, str(output.root / "_progress"), handle, trigger, mode)
 
 
 def for_each_batch(
-    stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, int], None], trigger: Trigger
+    stream: DataFrame,
+    progress_dir: str,
+    handle: Callable[[DataFrame, int], None],
+    trigger: Trigger,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that hands every batch over as an ordinary stored table.
 
@@ -66,7 +75,7 @@ def for_each_batch(
         handle(spark.read.schema(batch.schema).parquet(landed), batch_id)
         Location(spark, landed).remove()
 
-    writer = stream.writeStream.foreachBatch(land_and_handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(land_and_handle).trigger(**trigger)
     return writer.option("checkpointLocation", progress_dir).start()
 
 
