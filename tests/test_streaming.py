@@ -227,6 +227,17 @@ def test_the_matrix_follows_corrections_without_python_per_document(
     assert_runs_no_python(query, capsys)
 
 
+def test_words_move_there_and_back_without_python_per_document(spark, tmp_path, capsys):
+    docs, labels = Inbox(spark, tmp_path, "incoming_docs"), Inbox(spark, tmp_path, "doc_reviews")
+    doc, out = (1, None, "x x", None, START), tmp_path / "out"
+    for review_id, label, expected in [(2, "a", "a"), (3, "b", "b"), (1, "c", "b"), (4, "a", "a")]:
+        review = (review_id, 1, label, START)
+        query = reviews.train_from_reviews(docs.land([doc]), labels.land([review]), out)
+        query.awaitTermination()
+        assert_rows(read_output(spark, out, "term_counts"), [(expected, "x", 2)])
+    assert_runs_no_python(query, capsys)
+
+
 def test_a_failed_batch_is_applied_once_and_old_counts_go(spark, tmp_path, setting):
     inbox, out = Inbox(spark, tmp_path, "model_classes"), tmp_path / "out"
     for _ in range(3):

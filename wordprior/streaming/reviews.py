@@ -8,15 +8,9 @@ batch brings. The table ``counted_labels`` of the output tells what they counted
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordprior.operators.counts import add_counts
 from wordprior.operators.id_sets import IdSet
@@ -30,8 +24,6 @@ REVIEW_WINDOW_HOURS = 168
 
 _MICROS_PER_HOUR = 3_600_000_000
 _COUNTED = "counted_labels"
-_EVENT = ["is_review", "moment", "review_id", "payload"]
-_STATE = "received long, text string, moments array<long>, ids array<long>, labels array<string>"
 
 
 def track_confusion(
@@ -72,13 +64,13 @@ def train_from_reviews(
 ) -> StreamingQuery:
     """Keep ``term_counts`` of the reviewed documents current; a correction moves their words."""
 
-    def apply_batch(moves: DataFrame, previous: Version | None, version: Version) -> None:
+    def apply_batch(labelled: DataFrame, previous: Version | None, version: Version) -> None:
+        moves = _record_moves(labelled, previous, version)
         changes = tokenize_whitespace(moves.select("label", "text", "n"))
         version.add_counts("term_counts", changes, ["label", "token"], previous)
 
-    untimed = docs.withColumn("received_at", F.lit(None).cast("timestamp"))
-    moves = _label_moves(untimed, reviews, window_hours=math.inf)
-    return publish_batches(moves, output_dir, apply_batch, trigger)
+    labelled = _labelled(_gather(docs, reviews, F.max("review")), F.col("kept"))
+    return publish_batches(labelled, output_dir, apply_batch, trigger, "update")
 
 
 def _gather(docs: DataFrame, reviews: DataFrame, kept: Column, **fields: Column) -> DataFrame:
@@ -114,58 +106,3 @@ def _record_moves(labelled: DataFrame, previous: Version | None, version: Versio
         )
     version.append(_COUNTED, moves, previous)
     return moves.join(labelled.drop("label"), "doc_id")
-
-
-def _label_moves(docs: DataFrame, reviews: DataFrame, window_hours: float) -> DataFrame:
-    """``(doc_id, label, text, n)`` as labels change: ``n`` is 1 for the new one, -1 for the old."""
-
-    def events(rows: DataFrame, is_review: bool, *values: Column) -> DataFrame:
-        # Nulls would turn whole numbers into floats in pandas. Their stand-in sorts first too.
-        stand_ins = F.lit(-(2**63)), F.lit(-(2**63)), F.lit("")
-        filled = rows.select("doc_id", F.lit(is_review), *map(F.coalesce, values, stand_ins))
-        return filled.toDF("doc_id", *_EVENT).where("doc_id IS NOT NULL")
-
-    def thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Drop copies where they are read, so that a flood of them does not land on one task."""
-        return (chunk.drop_duplicates(["doc_id", *_EVENT[:-1]]) for chunk in chunks)
-
-    arrivals = events(docs, False, F.unix_micros("received_at"), F.lit(None), F.col("text"))
-    labelled, reviewed = reviews.where("label IS NOT NULL"), F.unix_micros("reviewed_at")
-    verdicts = events(labelled, True, reviewed, F.col("review_id"), F.col("label"))
-    moves = docs.selectExpr("doc_id", "text AS label", "text", "1L AS n").schema
-    advance = partial(_advance, window=window_hours * _MICROS_PER_HOUR)
-    return (
-        arrivals.union(verdicts)
-        .mapInPandas(thin_out, arrivals.schema)
-        .groupBy("doc_id")
-        .applyInPandasWithState(advance, moves, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-
-
-def _advance(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, window: float
-) -> Iterator[pd.DataFrame]:
-    """Apply a batch to one document.
-
-    Until the document has come, any review may turn out to count. After that only the last one
-    does.
-    """
-    received, text, *kept = state.get if state.exists else (None, None, [], [], [])
-    reviews = set(zip(*kept))
-    old = max(reviews)[-1] if reviews and text is not None else None
-    for chunk in chunks:
-        columns = (chunk[name].tolist() for name in _EVENT)
-        for is_review, moment, review_id, payload in zip(*columns):
-            if is_review:
-                reviews.add((moment, review_id, payload))
-            elif text is None:
-                received, text = moment, payload
-        if text is not None:
-            reviews = {review for review in reviews if abs(review[0] - received) <= window}
-        if reviews and (text is not None or window == math.inf):
-            reviews = {max(reviews)}
-    state.update((received, text, *([review[i] for review in reviews] for i in range(3))))
-    new = max(reviews)[-1] if reviews and text is not None else None
-    if old != new:
-        rows = [(key[0], label, text, n) for label, n in ((old, -1), (new, 1)) if label is not None]
-        yield pd.DataFrame(rows, columns=["doc_id", "label", "text", "n"])
