@@ -19,7 +19,7 @@ from wordprior.operators.tokens import word_counts
 from wordprior.operators.trials import TrialModels, count_parts
 from wordprior.operators.vectors import MAX_SUMS
 from wordprior.queries import classification, monitoring, upkeep, validation, variants
-from wordprior.sources.tables import read_table
+from wordprior.sources.tables import SCHEMAS, read_table, table_path
 
 
 @pytest.mark.parametrize(
@@ -165,3 +165,45 @@ def test_a_side_is_broadcast_only_within_the_budget(spark, setting):
 def test_only_small_summaries_are_fetched(spark):
     with pytest.raises(TooManyRowsError):
         runtime.collect_summary(spark.range(10**9))
+
+
+def test_the_pair_report_builds_no_weights_that_the_hold_out_never_uses(
+    spark, tmp_path, setting, monkeypatch
+):
+    texts = [" ".join(f"w{i}.{j}" for j in range(50)) for i in range(20)] + ["w0.0 w0.1 new"]
+    rows = [(i, f"class {i % 2}", text, None) for i, text in enumerate(texts)]
+    for name, content in {"labelled_docs": rows, "saved_split": [(20, "class 0", True)]}.items():
+        spark.createDataFrame(content, SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+    looked_up_in, sum_weights = [], LookupTable.sum_weights
+
+    def recording(table, *args, **options):
+        looked_up_in.extend(row.token for row in table.rows.collect())
+        return sum_weights(table, *args, **options)
+
+    monkeypatch.setattr(LookupTable, "sum_weights", recording)
+    with setting(runtime.BROADCAST_SETTING, 0):
+        predictions = variants.word_pair_classifier(spark, str(tmp_path))
+    assert sorted(looked_up_in) == ["w0.0", "w0.0\nw0.1", "w0.1"]
+    assert_matches_sql(predictions, variants.WORD_PAIR_CLASSIFIER_SQL, str(tmp_path))
+
+
+@pytest.mark.parametrize(("budget", "n_classes"), [(0, 2), (300, 2), (10**6, 2), (0, MAX_SUMS + 1)])
+def test_few_docs_changes_no_prediction_even_of_odd_rows(spark, setting, budget, n_classes):
+    schema = "doc_id long, label string, text string"
+    training = [(i, f"class {i}", f"a b w{i} a b") for i in range(n_classes)] + [(-1, "mute", None)]
+    settings = Settings(features="pairs", test_fraction=0)
+    model = fit(spark.createDataFrame(training, schema), settings)
+    rows = [(1, "x", "a b w1"), (1, "x", "a b w1"), (1, "y", "w0"), (None, None, "b w1 a")]
+    rows += [(2, "x", None), (3, "x", ""), (4, None, " \n"), (5, "x", "new new new"), (6, "x", "z")]
+    docs = spark.createDataFrame(rows, schema)
+    with setting(runtime.BROADCAST_SETTING, budget):
+        for some in (docs, docs.limit(0)):
+            expected = rows_of(predict(some, model, ["label"]))
+            assert_rows(predict(some, model, ["label"], few_docs=True), expected)
+
+
+def test_a_hot_unknown_token_of_few_docs_is_among_the_most_used_weights(spark):
+    training = spark.range(1).selectExpr("id AS doc_id", "'x' AS label", "'seen spare' AS text")
+    docs = spark.range(100).selectExpr("id AS doc_id", "concat('hot seen rare', id) AS text")
+    scorer = scoring.Scorer.of(fit(training, Settings(test_fraction=0)), only_for=docs)
+    assert_rows(scorer.table.rows.select("token", "uses"), [("hot", 100), ("seen", 100)])

@@ -75,6 +75,7 @@ class LookupTable:
         width: int,
         amount: str = "1",
         counted: str = "token IS NOT NULL",
+        reread: bool = False,
     ) -> DataFrame:
         """``(*by, scores, n_tokens)``: the tokens' ``weights`` summed per group, in one pass.
 
@@ -82,7 +83,8 @@ class LookupTable:
         ``n_tokens``. The table needs ``uses``. If it is too large to broadcast, the pass folds the
         hits among its most used rows into one row per group, and stores that with the amounts of
         the other tokens. Only those are joined by shuffle, where Spark splits any hot unknown
-        token.
+        token. With ``reread``, a second pass finds those tokens instead, so that they and the
+        folded hits are each shuffled once and not twice.
         """
 
         def add_up(rows: DataFrame, keys: Sequence[str], n: Column, **more: Column) -> DataFrame:
@@ -92,7 +94,7 @@ class LookupTable:
 
         table, n_counted = self.stored(), F.when(F.expr(counted), F.col("amount"))
         occurrences = occurrences.select(*by, "token", F.expr(amount).alias("amount"))
-        if table._fits():
+        if table._fits() or reread:
             return add_up(table.look_up(occurrences), by, n_counted)
 
         tried, is_settled, rest = table._try_frequent(occurrences)

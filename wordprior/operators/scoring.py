@@ -19,7 +19,7 @@ from wordprior.functions.arrays import argmax, constant, label_at, leaders, posi
 from wordprior.functions.numeric import in_millionths
 from wordprior.functions.text import bag
 from wordprior.operators.groups import top_per_group
-from wordprior.operators.lookup import LookupTable
+from wordprior.operators.lookup import LookupTable, count_uses
 from wordprior.operators.model import Model
 from wordprior.operators.tokens import tokenize
 from wordprior.operators.vectors import class_vectors
@@ -38,6 +38,7 @@ class Scorer:
         per_token: What every token occurrence adds, known or not.
         table: ``(token, uses, weights)``: what an occurrence of a known token adds besides.
         tokens: The tokens of a document, as an expression over its ``text``.
+        reread: Whether the documents are cheap to read again; see `LookupTable.sum_weights`.
     """
 
     labels: Sequence[str]
@@ -45,15 +46,18 @@ class Scorer:
     per_token: Sequence[float]
     table: LookupTable
     tokens: Column
+    reread: bool = False
 
     @classmethod
-    def of(cls, model: Model) -> Scorer:
-        """The scorer of a naive Bayes model."""
+    def of(cls, model: Model, only_for: DataFrame | None = None) -> Scorer:
+        """The scorer of a naive Bayes model, for any documents or ``only_for`` some stored ones."""
         classes, smoothing = model.candidates(), model.settings.smoothing
         labels = [row.label for row in classes]
         shared_size = model.count_vocabulary() if model.settings.vocabulary == "global" else None
+        tokens = model.settings.scoring_tokens()
+        wanted = None if only_for is None else count_uses(tokenize(only_for, tokens))
         weights = class_vectors(
-            model.term_counts, labels, F.log1p(F.col("n") / smoothing), "weights"
+            model.term_counts, labels, F.log1p(F.col("n") / smoothing), "weights", wanted=wanted
         )
         return cls(
             labels,
@@ -63,7 +67,8 @@ class Scorer:
                 for row in classes
             ],
             LookupTable(weights),
-            model.settings.scoring_tokens(),
+            tokens,
+            reread=only_for is not None,
         )
 
     def stored(self) -> Scorer:
@@ -79,7 +84,9 @@ class Scorer:
         self, occurrences: DataFrame, keep: Sequence[str] = (), amount: str = "1"
     ) -> DataFrame:
         """Like `score`, from ``(doc_id, token)`` rows that may be weighted by a column."""
-        sums = self.table.sum_weights(occurrences, ["doc_id", *keep], len(self.labels), amount)
+        sums = self.table.sum_weights(
+            occurrences, ["doc_id", *keep], len(self.labels), amount, reread=self.reread
+        )
         return sums.withColumn("scores", add_base(constant(self.base), constant(self.per_token)))
 
     def predict(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -124,9 +131,17 @@ def with_winner(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def predict(docs: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
-    """``(doc_id, *keep, predicted, score)``: the most likely class of every document."""
-    return Scorer.of(model).predict(docs, keep)
+def predict(
+    docs: DataFrame, model: Model, keep: Sequence[str] = (), few_docs: bool = False
+) -> DataFrame:
+    """``(doc_id, *keep, predicted, score)``: the most likely class of every document.
+
+    ``few_docs`` changes no result. It suits documents that use only a small share of a large
+    model: their texts are stored, and weights are built only for the tokens that they hold.
+    """
+    if few_docs:
+        docs = materialize(docs.select("doc_id", *keep, "text"))
+    return Scorer.of(model, docs if few_docs else None).predict(docs, keep)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:

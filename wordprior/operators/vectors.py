@@ -70,15 +70,22 @@ def class_vectors(
     value: Column,
     name: str,
     keep: Sequence[str] = (),
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Turn rows per ``(label, token)`` into one array per token, 0 for classes without a row.
 
     ``keep`` names further key columns. Unless it is one of them, ``uses`` is the token's total
     ``n``. The narrow rows are shuffled, not the wide arrays.
+
+    ``wanted``, a table of ``(token, uses)``, limits the result to its tokens and supplies their
+    ``uses``. One that has no entries gets zeros if it recurs, since it can be as hot as any other.
     """
     keys, element = ["token", *keep], "if(slot = {i}, value, NULL)"
     narrow = entries.select(*keys, "n", position_of(labels).alias("slot"), value.alias("value"))
     uses = {} if "uses" in keep else {"uses": F.sum("n")}
+    if wanted is not None:
+        narrow = wanted.join(narrow.hint("merge"), "token", "left")
+        narrow, uses = narrow.where("slot IS NOT NULL OR uses > 1"), {"uses": F.max("uses")}
     dealt = narrow.repartition("token")
     return sum_vectors(dealt, keys, len(labels), element, name, "slot", **uses)
 

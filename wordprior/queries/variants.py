@@ -96,7 +96,8 @@ classes AS (
 def word_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the hold-out by words and pairs of adjacent words, so that set phrases count."""
     docs = split_docs(spark, data_dir)
-    return predict(docs.where("is_test"), fit(docs, Settings(features="pairs")), keep=["label"])
+    model = fit(docs, Settings(features="pairs"))
+    return predict(docs.where("is_test"), model, keep=["label"], few_docs=True)
 
 
 _WITH_PAIRS = f"""list_transform(
