@@ -17,6 +17,7 @@ from wordprior.operators.id_sets import IdSet, once_per_id
 from wordprior.operators.lookup import LookupTable
 from wordprior.operators.tokens import word_counts
 from wordprior.operators.trials import TrialModels, count_parts
+from wordprior.operators.validation import cross_validate
 from wordprior.operators.vectors import MAX_SUMS
 from wordprior.queries import classification, monitoring, upkeep, validation, variants
 from wordprior.sources.tables import SCHEMAS, read_table, table_path
@@ -207,3 +208,23 @@ def test_a_hot_unknown_token_of_few_docs_is_among_the_most_used_weights(spark):
     docs = spark.range(100).selectExpr("id AS doc_id", "concat('hot seen rare', id) AS text")
     scorer = scoring.Scorer.of(fit(training, Settings(test_fraction=0)), only_for=docs)
     assert_rows(scorer.table.rows.select("token", "uses"), [("hot", 100), ("seen", 100)])
+
+
+def test_folds_shuffle_nothing_between_counting_and_scoring(spark, odd_dir, setting, stored_plans):
+    with setting(runtime.BROADCAST_SETTING, 0):
+        validation.cross_validate(spark, odd_dir)
+    counting, *later = stored_plans
+    assert "FileScan" in counting and later
+    assert not any("Exchange" in plan for plan in later)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+@pytest.mark.parametrize("budget", [0, 10**6])
+def test_folds_of_nulls_repeated_ids_and_empty_texts(spark, setting, budget):
+    rows = [(0, "x", "a a once"), (0, "x", "a a once"), (0, "y", "b"), (2, "y", None)]
+    rows += [(1, "x", "a only"), (-1, "y", "b b"), (3, "y", ""), (None, "x", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, label string, text string")
+    with setting(runtime.BROADCAST_SETTING, budget):
+        outcomes = cross_validate(docs, 2).select("fold", "n_test", "n_correct")
+        assert_rows(outcomes, [(0, 3, 3), (1, 3, 1), (None, 1, 0)])
+        assert cross_validate(docs.limit(0)).isEmpty()

cross_validate: shuffle counts and document scores only once

Symptom: Ten-fold cross-validation shuffled 594 MB for 0.05 GB of input.
Evidence: Stored counts forgot their partitioning and were dealt out three more times on their way to weights (86 MB). Each document's scores and rare words were shuffled to be stored (129 MB), then again to be joined and summed.
Fix: Counts are stored by word, so the folds' weights are made in place, and a word that a fold uses once and never trained on gets none. If the weights exceed the fixed broadcast budget, a second pass over the texts finds the rare words, in place of the stored table of scores.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 910 s, shuffle 4.38 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.49 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 445 -> 361 MB; at 6 GB of input CPU 3482 -> 3305 s, shuffle 25.86 -> 16.67 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 8.92 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 906 -> 814 MB; with hot keys, at 1 GB of input CPU 822 -> 858 s, shuffle 4.38 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.49 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 445 -> 361 MB.

@@ -22,7 +22,7 @@ from wordprior.operators.metrics import is_correct
 from wordprior.operators.scoring import add_base, with_winner
 from wordprior.operators.tokens import tokenize
 from wordprior.operators.vectors import class_vectors, sum_vectors, vector_total
-from wordprior.runtime import collect_summary, materialize
+from wordprior.runtime import collect_summary, keeping_partitions, materialize
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ class TrialCases:
         """Each document for the trial that has the number of its own part."""
         tested = docs.select("doc_id", "label", "text", part.alias("trial"))
         uses = part_counts.where(is_word()).groupBy("token", F.col("part").alias("trial"))
-        return cls(tokenize(tested, words(), keep_empty=True), uses.agg(F.sum("n").alias("uses")))
+        stored = store_by_token(uses.agg(F.sum("n").alias("uses")))
+        return cls(tokenize(tested, words(), keep_empty=True), stored)
 
     def union(self, other: TrialCases) -> TrialCases:
         """These cases and those of other trials."""
@@ -63,7 +64,8 @@ class TrialModels:
     """The counts of several models, numbered from 0.
 
     Attributes:
-        counts: ``(label, token, n)``, where ``n`` is an array with one count per trial.
+        counts: ``(label, token, n)``, where ``n`` is an array with one count per trial. They
+            are stored by token, so that making weights of them needs no shuffle.
         labels: All labels, sorted.
         n_docs, n_tokens, n_distinct: Class totals, with a row per trial and a column per label.
     """
@@ -79,9 +81,9 @@ class TrialModels:
         """Add up rows of `count_parts`; the SQL ``trains`` tells if trial ``{i}`` uses a row."""
         element = f"if({trains}, n, 0)"
         keys = ["label", "token"]
-        counts = materialize(
-            sum_vectors(part_counts.repartition(*keys), keys, n_trials, element, "n")
-        )
+        with keeping_partitions(part_counts.sparkSession):
+            dealt = part_counts.repartition("token")
+            counts = materialize(sum_vectors(dealt, keys, n_trials, element, "n"))
         n = F.col("n")
         of_trial = F.array(
             F.sum(F.when(~is_word(), n).otherwise(0)),
@@ -115,21 +117,26 @@ class TrialModels:
         smoothing: float | Sequence[float] = 1.0,
         vocab_sizes: np.ndarray | None = None,
         skip_unknown: bool = False,
+        reread: bool = False,
     ) -> DataFrame:
         """``(trial, n_train, n_entries, n_test, n_correct, accuracy, macro_recall)`` per trial.
 
         ``smoothing`` may differ by trial, and ``vocab_sizes`` replaces ``n_distinct`` in it. With
-        ``skip_unknown``, tokens that no class of the trial has seen are not scored at all.
+        ``skip_unknown``, tokens that no class of the trial has seen are not scored at all. For
+        ``reread``, see `LookupTable.sum_weights`.
         """
         alphas = np.broadcast_to(np.asarray(smoothing, dtype=float), self.n_trials)
         weight = F.log1p(F.get("n", "trial") / trial_value(alphas.tolist(), "double"))
         entries = cases.uses.join(self.counts.hint("merge"), "token", "left")
+        # A token that a trial never saw adds nothing, and needs a row only in case it is hot.
+        entries = entries.where("get(n, trial) > 0 OR uses > 1")
         weights = class_vectors(entries, self.labels, weight, "weights", keep=["trial", "uses"])
         sums = LookupTable(weights, ("token", "trial")).sum_weights(
             cases.occurrences,
             ["trial", "doc_id", "label"],
             len(self.labels),
             counted="array_max(weights) > 0" if skip_unknown else "token IS NOT NULL",
+            reread=reread,
         )
         sizes = self.n_distinct if vocab_sizes is None else vocab_sizes
         with np.errstate(divide="ignore"):
@@ -172,6 +179,15 @@ def count_parts(docs: DataFrame, part: Column) -> DataFrame:
     )
 
 
+def store_by_token(counts: DataFrame) -> DataFrame:
+    """Materialize a table dealt out by token, so that sums and joins per token leave it in place.
+
+    A token has at most one row per label and part, so even a hot one burdens no task.
+    """
+    with keeping_partitions(counts.sparkSession):
+        return materialize(counts.repartition("token"))
+
+
 def trial_value(values: Sequence, element_type: str) -> Column:
     """The one of ``values`` that belongs to the row's ``trial``."""
     return F.get(constant(values, element_type), "trial")

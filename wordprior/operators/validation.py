@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from wordprior.functions.arrays import constant
 from wordprior.functions.dates import utc_date
 from wordprior.functions.text import is_word, lines, words
-from wordprior.operators.trials import TrialCases, TrialModels, count_parts, trial_value
+from wordprior.operators.trials import (
+    TrialCases,
+    TrialModels,
+    count_parts,
+    store_by_token,
+    trial_value,
+)
 from wordprior.runtime import collect_summary, materialize
 
 _OUTCOME = ("n_test", "n_correct", "accuracy")
@@ -24,10 +30,10 @@ _OUTCOME = ("n_test", "n_correct", "accuracy")
 def cross_validate(docs: DataFrame, n_folds: int = 10) -> DataFrame:
     """Test each fold, the numeric ``doc_id`` modulo ``n_folds``, on a model of the others."""
     fold = F.pmod("doc_id", n_folds).cast("int")
-    counts = materialize(count_parts(docs, fold))
+    counts = store_by_token(count_parts(docs, fold))
     models = TrialModels.of(counts, n_folds, "part != {i}")
     return (
-        models.test(TrialCases.by_part(docs, fold, counts))
+        models.test(TrialCases.by_part(docs, fold, counts), reread=True)
         .where(F.col("n_test") > 0)
         .select(F.col("trial").alias("fold"), *_OUTCOME, "macro_recall")
     )
