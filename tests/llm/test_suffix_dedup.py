@@ -11,6 +11,7 @@ from tests.llm.corpora import ODD_TEXTS, assert_untouched, edit, prose, table, w
 from wordprior.llm import suffix_dedup
 from wordprior.llm.deep_shallow import sort_suffixes
 from wordprior.llm.suffix_dedup import remove_repeats
+from wordprior.runtime import BROADCAST_SETTING
 
 
 def brute_force(rows, length):
@@ -87,3 +88,26 @@ def test_an_empty_table_and_clashing_columns(spark):
     names = "version", "start", "row", "found", "fields", "bucket"
     docs = with_clashes(table(spark, [(1, prose(1, 20)), (2, prose(1, 20))]), "kept", *names)
     assert_untouched(remove_repeats(docs), *names)
+
+
+def test_whole_copies_are_set_aside_before_any_passage_is_sought(spark, monkeypatch):
+    searched, shared_passages = [], suffix_dedup._shared_passages
+
+    def recording(texts, *args):
+        searched.extend(row.doc_id for row in texts.select("doc_id").collect())
+        return shared_passages(texts, *args)
+
+    monkeypatch.setattr(suffix_dedup, "_shared_passages", recording)
+    text = prose(1, 30)
+    assert_like_brute_force(spark, [*((i, text) for i in range(9, 1, -1)), (10, f"{text} more")])
+    assert sorted(searched) == [2, 10]
+
+
+@pytest.mark.parametrize("budget", [0, 10**6])
+def test_whole_copies_among_nulls_and_repeated_ids(spark, setting, budget):
+    one, other, own, long = prose(1, 30), prose(2, 30), prose(3, 30), prose(4, 20_000)
+    rows = [(None, one), (1, one), (1, one), (2, other), (3, one), (3, one), (3, other)]
+    rows += [(4, one), (4, own), (4, None), (5, own), (6, f"<{own}>"), (7, long), (8, long)]
+    rows += [(9, None), (10, None), (11, ""), (12, ""), (13, one[:49]), (14, one[:49])]
+    with setting(BROADCAST_SETTING, budget):
+        assert_like_brute_force(spark, [*rows, (15, "x" * 50), (16, "x" * 50)])

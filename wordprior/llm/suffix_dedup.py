@@ -4,11 +4,14 @@ A *window* is the first ``min_length`` bytes of a suffix. Its *anchor* is the sm
 its substrings of a shorter, fixed length, so equal windows have equal anchors. A *fragment* is a
 run of consecutive windows with one anchor; they travel together.
 
+A document that is a whole copy of an earlier one loses everything, and holds no window that its
+original lacks. Such copies are set aside first, and the other documents go through three steps.
+
 1. Anchors alone are shuffled. One that no other document has rules out its suffixes for certain,
    and only the passages that remain are stored.
 2. Their fragments are dealt to small buckets by anchor. Each bucket builds the suffix array of its
    fragments, in which equal windows are neighbours, and reports all but their first document.
-   Fragments overlap, so the buckets take turns in waves that each shuffle less than the corpus.
+   Fragments overlap, so the buckets take turns in waves of at most half the corpus's size.
 3. A bucket that a common anchor overfills is split by document. The windows that come first in
    their part are then matched across the parts, by an aggregate on their bytes.
 """
@@ -20,7 +23,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprior.llm import batches
@@ -28,7 +31,8 @@ from wordprior.llm.columns import spare_name, text_or_empty, with_fields
 from wordprior.llm.deep_shallow import sort_suffixes
 from wordprior.llm.spans import merge_spans, outside
 from wordprior.llm.steps import finish_step, map_pieces
-from wordprior.runtime import broadcast_if_small, task_count
+from wordprior.operators.id_sets import IdSet
+from wordprior.runtime import broadcast_if_small, materialize_observing, task_count
 
 MIN_LENGTH = 50
 BUCKET_WINDOWS = 250_000
@@ -51,9 +55,10 @@ def remove_repeats(
     """Add ``removed``, the maximal runs of repeated bytes, and ``kept``, the other bytes joined.
 
     A byte of the UTF-8 text is repeated if it lies in ``min_length`` consecutive bytes that a
-    document with a smaller ``doc_id`` also has. Bytes are compared, so the result is exact. A run
-    has ``start`` and ``end``, from 0 with the end excluded, and may cut through a character, which
-    is why ``kept`` is binary. ``bucket_windows`` sizes the suffix arrays and changes no result.
+    document with a smaller ``doc_id`` also has. Passages are compared by their bytes and whole
+    texts by their SHA-256, so the result is exact. A run has ``start`` and ``end``, from 0 with the
+    end excluded, and may cut through a character, which is why ``kept`` is binary.
+    ``bucket_windows`` sizes the suffix arrays and changes no result.
 
     A null text is empty. Rows with the same id never remove anything from each other. A row with a
     null id is neither earlier nor later than any other, and stays whole.
@@ -75,8 +80,12 @@ def remove_repeats(
 
 def _repeated_runs(texts: DataFrame, length: int, bucket_windows: int) -> DataFrame:
     """Runs of consecutive windows that an earlier document has too."""
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    passages = finish_step(_shared_passages(texts, length, n_bytes))
+    digests, seen = materialize_observing(
+        texts.selectExpr(*_ROW, "length(text) AS size", "unhex(sha2(text, 256)) AS digest"),
+        n_bytes=F.sum("size"),
+    )
+    n_bytes, copies = seen["n_bytes"] or 0, finish_step(_whole_copies(digests, length))
+    passages = finish_step(_shared_passages(IdSet(copies).exclude(texts), length, n_bytes))
     totals = passages.agg(F.sum(F.length("text") - (length - 1)), F.sum(F.size("fragments")))
     n_windows, n_fragments = (total or 0 for total in totals.first())
     offset = F.col("offset")
@@ -94,14 +103,29 @@ def _repeated_runs(texts: DataFrame, length: int, bucket_windows: int) -> DataFr
     )
     part = F.pmod(F.xxhash64("doc_id", F.floor(F.col("start") / bucket_windows)), "n_parts")
     dealt = fragments.join(broadcast_if_small(crowded), "bucket", "left").withColumn("part", part)
-    n_waves = (n_windows + n_fragments * length) // max(n_bytes, _SMALLEST_WAVE_BYTES) + 1
+    n_waves = (n_windows + n_fragments * length) // max(n_bytes // 2, _SMALLEST_WAVE_BYTES) + 1
     waves = (dealt.where(F.col("bucket") % n_waves == wave) for wave in range(n_waves))
     found = reduce(DataFrame.union, (finish_step(_sort_buckets(wave, length)) for wave in waves))
 
     undecided = found.where(F.col("text").isNotNull())
     owners = undecided.groupBy("text").agg(F.min("doc_id").alias("owner"))
     later = undecided.join(owners, "text").where("owner < doc_id")
-    return found.where(F.col("text").isNull()).select(*_PLACE).union(later.select(*_PLACE))
+    decided = found.where(F.col("text").isNull())
+    return decided.select(*_PLACE).union(later.select(*_PLACE)).union(copies)
+
+
+def _whole_copies(digests: DataFrame, length: int) -> DataFrame:
+    """One run of all its windows for each row whose text an earlier document has.
+
+    Copies are set aside by id, so rows that share an id count only if all of them are copies.
+    """
+    holders = digests.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
+    # Spark splits the partition of a much-copied text only if no aggregate shares the join's stage.
+    owners = finish_step(holders.where("n > 1").drop("n"))
+    is_later = F.coalesce("owner", "doc_id") < F.col("doc_id")
+    is_copy = F.bool_and(is_later).over(Window.partitionBy("doc_id"))
+    copies = digests.join(owners, "digest", "left").withColumn("is_copy", is_copy).where("is_copy")
+    return copies.select(*_ROW, F.lit(0), F.col("size") - (length - 1)).toDF(*_PLACE)
 
 
 def _merge_runs(places: DataFrame, overhang: int) -> DataFrame:
